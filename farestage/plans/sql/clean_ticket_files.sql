@@ -1,0 +1,3 @@
+SELECT DISTINCT ON (raw_text) COLUMNS('^etd_')
+FROM @judged_rows
+WHERE source = 'file' AND kept

@@ -1,0 +1,73 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, addressed as Spark addresses it."""
+
+    context: SparkContext
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.context, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+
+    def holds(self, other: "Location") -> bool:
+        """Whether ``other`` is this location or lies below it."""
+        return other._qualified().startswith(self._qualified())
+
+    def touch(self) -> None:
+        """Create an empty file here, and the folders above it."""
+        system, path = self._resolve()
+        system.createNewFile(path)
+
+    def new_folder(self, label: str) -> "OwnFolder":
+        """Create a folder with an unused name in this one."""
+        folder = OwnFolder(self.context, (self / f"{label}-{uuid4().hex}").path)
+        system, path = folder._resolve()
+        system.mkdirs(path)
+        return folder
+
+    def _qualified(self) -> str:
+        system, path = self._resolve()
+        return system.makeQualified(path).toString().rstrip("/") + "/"
+
+    def _resolve(self):
+        path = self.context._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.context._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Location):
+    """A folder that this run created, which is the only kind that it may remove."""
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder and its content when the Spark application ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
+
+def locate(spark: SparkSession, path: str) -> Location:
+    """The location of ``path`` on the session's file systems."""
+    return Location(spark.sparkContext, str(path))

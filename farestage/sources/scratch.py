@@ -1,0 +1,78 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farestage.sources.filesystem import Location, OwnFolder, locate
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now, write them to scratch space and read them from there.
+
+    This cuts the lineage, so several consumers or a lost executor do not repeat the work. It also
+    tells Spark the true size, which decides whether later joins broadcast the table or shuffle it.
+    The result belongs to ``spark``, by default the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the application or the current :func:`scratch_scope`."""
+    return (_current_folder(spark) / f"{label}-{uuid4().hex}").path
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder ``name`` in ``output_dir``, or scratch space if no ``output_dir`` is given."""
+    if output_dir is None:
+        return scratch_path(spark, name)
+    return (locate(spark, output_dir) / name).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block uses when it ends, for long-lived applications.
+
+    DataFrames built inside the block must be consumed inside it.
+    """
+    folder = _current_folder(spark).new_folder("scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    return _scope.get() or _application_folder(locate(spark, _shared_folder(spark)))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+
+
+@cache
+def _application_folder(shared: Location) -> OwnFolder:
+    folder = shared.new_folder("farestage")
+    folder.remove_on_exit()
+    return folder
