@@ -1,6 +1,6 @@
 """Travel cards: their balances, their holders' journeys and how many holders there are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farestage import fields
@@ -60,22 +60,20 @@ def journey_flows(tickets: DataFrame, transfer_minutes: int = TRANSFER_MINUTES)
     Legs are chained within each hour first. Only an hour's first and last chain can reach into
     another hour, so at most two rows per hour are ever sorted by card alone.
     """
-    leg = F.struct("issue_minute", *PAIR)
+    leg = F.struct("hour", "issue_minute", *PAIR)
     legs = (
         card_tickets(tickets)
         .select("card_no", ticket.issue_minute(), ticket.origin(), ticket.destination())
         .dropna(subset="issue_minute")
         .distinct()
-        .select(
-            "card_no",
-            F.floor(F.col("issue_minute") / 60).alias("hour"),
-            leg.alias("first"),
-            leg.alias("last"),
-            F.lit(1).alias("legs"),
-        )
+        .withColumn("hour", F.floor(F.col("issue_minute") / 60))
+        .select("card_no", "hour", leg.alias("first"), leg.alias("last"), F.lit(1).alias("legs"))
     )
-    hourly = materialize(_chain(legs, ["card_no", "hour"], transfer_minutes))
-    across_hours = _chain(hourly.where("at_edge"), ["card_no"], transfer_minutes)
+    wait = F.col("first.issue_minute") - F.col("before.issue_minute")
+    is_transfer = (F.col("first.from_stage") == F.col("before.to_stage")) & (wait <= transfer_minutes)
+    in_later_hour = F.col("first.hour") > F.col("before.hour")
+    hourly = materialize(_chain(legs, ["card_no", "hour"], is_transfer))
+    across_hours = _chain(hourly.where("at_edge"), ["card_no"], is_transfer & in_later_hour)
     return (
         across_hours.unionByName(hourly.where(~F.col("at_edge")).drop("hour"))
         .groupBy("first.from_stage", "last.to_stage")
@@ -107,20 +105,16 @@ def distinct_riders(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _chain(parts: DataFrame, keys: list[str], transfer_minutes: int) -> DataFrame:
+def _chain(parts: DataFrame, keys: list[str], continues: Column) -> DataFrame:
     """Join the parts of journeys that follow each other within ``keys``.
 
-    A part runs from its ``first`` to its ``last`` leg. ``at_edge`` marks the results that have
-    nothing before them or nothing after them.
+    A part runs from its ``first`` to its ``last`` leg, and ``continues`` compares it with the leg
+    ``before`` it. ``at_edge`` marks the results that have nothing before or nothing after them.
     """
     in_order = Window.partitionBy(keys).orderBy("first")
-    before = F.col("before")
-    continues = (F.col("first.from_stage") == before["to_stage"]) & (
-        F.col("first.issue_minute") - before["issue_minute"] <= transfer_minutes
-    )
     return (
         parts.withColumn("before", F.lag("last").over(in_order))
-        .withColumn("at_edge", before.isNull() | F.lead("legs").over(in_order).isNull())
+        .withColumn("at_edge", F.isnull("before") | F.isnull(F.lead("legs").over(in_order)))
         .withColumn("journey", F.sum(F.when(continues, 0).otherwise(1)).over(in_order))
         .groupBy(*keys, "journey")
         .agg(
