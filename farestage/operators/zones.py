@@ -2,7 +2,7 @@
 
 The search starts from the stages' catchments. Each pass finds the best move for every stage and the
 best merger for every zone, as the Louvain method (Blondel et al., 2008) would, but all at once.
-Changes made together can get in each other's way, so a pass that disappoints is redone with only
+Moves made together can get in each other's way, so a pass that disappoints is redone with only
 changes that share no zone. Their gains add up exactly, hence modularity rises in every pass.
 """
 
@@ -16,6 +16,8 @@ from farestage.operators.flows import PAIR, between_stages
 from farestage.operators.network import catchments
 from farestage.sources.scratch import materialize
 
+_CHANGE = ["gain", "stage", "zone", "target"]
+
 
 @dataclass(frozen=True)
 class _Zoning:
@@ -34,11 +36,15 @@ class _Zoning:
         return self.options.dropna(subset="stage").select("stage", "weight", "zone")
 
     @property
-    def changes(self) -> DataFrame:
-        return self.options.where(F.col("gain") > 0)
+    def moves(self) -> DataFrame:
+        return self.options.where(F.col("stage").isNotNull() & (F.col("gain") > 0)).select(_CHANGE)
+
+    @property
+    def mergers(self) -> DataFrame:
+        return self.options.where(F.col("stage").isNull() & (F.col("gain") > 0)).select(_CHANGE)
 
 
-def travel_zones(pairs: DataFrame, tolerance: float = 0.002) -> DataFrame:
+def travel_zones(pairs: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """Each connected stage's zone, named after its smallest member, and the modularity reached.
 
     The search ends when the last pass gained at most ``tolerance`` and no single move or merger
@@ -59,9 +65,11 @@ def travel_zones(pairs: DataFrame, tolerance: float = 0.002) -> DataFrame:
     while zoning.best_gain > 0 and (
         max(gained, zoning.best_gain) > tolerance or zoning.modularity < 0
     ):
-        better = _assess(_apply(zoning, _without_swaps(zoning.changes)), edges, total_weight)
+        bold = zoning.moves.union(_sharing_no_zone(zoning.mergers))
+        better = _assess(_apply(zoning, bold), edges, total_weight)
         if better.modularity < zoning.modularity + zoning.best_gain / 2:
-            better = _assess(_apply(zoning, _sharing_no_zone(zoning.changes)), edges, total_weight)
+            cautious = _sharing_no_zone(zoning.moves.union(zoning.mergers))
+            better = _assess(_apply(zoning, cautious), edges, total_weight)
         zoning, gained = better, better.modularity - zoning.modularity
 
     names = zoning.members.groupBy("zone").agg(F.min("stage").alias("zone_name"))
@@ -91,37 +99,30 @@ def _assess(members: DataFrame, edges: DataFrame, total_weight: float) -> _Zonin
     )
     at_home, share = F.col("target") == F.col("zone"), F.col("weight") / total_weight
     pull = F.col("tickets") - share * F.col("volume")
-    hold = F.col("inside") - share * (F.col("own_volume") - F.col("weight"))
+    whole_zone = F.col("stage").isNull()
+    left_behind = F.col("own_volume") - F.col("weight")
+    hold = F.when(whole_zone, 0).otherwise(F.col("inside") - share * left_behind)
     options = materialize(
         ties.groupBy("stage", "weight", "zone", "own_volume")
         .agg(
             or_zero(F.sum(F.when(at_home, F.col("tickets")))).alias("inside"),
-            F.max(F.when(~at_home, F.struct(pull.alias("pull"), "volume", "target"))).alias("best"),
+            F.max(F.when(~at_home, F.struct(pull.alias("pull"), "target"))).alias("best"),
         )
         .select("*", "best.*")
         .withColumn("gain", 2 * (F.col("pull") - hold) / total_weight)
-        .drop("best", "pull")
+        .select(*_CHANGE, "weight", "inside")
     )
-    excess = F.when(F.col("stage").isNull(), F.col("inside") - share * F.col("weight"))
+    excess = F.when(whole_zone, F.col("inside") - share * F.col("weight"))
     summary = options.agg(or_zero(F.sum(excess) / total_weight), or_zero(F.max("gain")))
     return _Zoning(options, *summary.first())
 
 
-def _without_swaps(changes: DataFrame) -> DataFrame:
-    """All moves of stages, and the mergers into a heavier zone that itself stays where it is."""
-    mergers = changes.where(
-        F.col("stage").isNull() & (F.struct("own_volume", "zone") < F.struct("volume", "target"))
-    )
-    absorbed = mergers.select(F.col("zone").alias("target"))
-    return changes.dropna(subset="stage").unionByName(mergers.join(absorbed, "target", "left_anti"))
-
-
 def _sharing_no_zone(changes: DataFrame) -> DataFrame:
     """The changes that are the best on offer for both of the zones they touch."""
     return (
         changes.withColumn("touched", F.explode(F.array("zone", "target")))
         .groupBy("touched")
-        .agg(F.max(F.struct("gain", "stage", "zone", "target")).alias("change"))
+        .agg(F.max(F.struct(_CHANGE)).alias("change"))
         .groupBy("change")
         .count()
         .where(F.col("count") == 2)
