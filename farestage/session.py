@@ -1,14 +1,26 @@
 """A Spark session set up for these jobs. Any other session works too."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The jobs, and the steps of the iterative ones, repeat the same stages. Compile each once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Ticket text compresses more than tenfold, so a small file is still a lot of work.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Listing a year of daily partitions takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``SETTINGS`` and then ``settings``. Without a master, spark-submit's is used."""
-    builder = SparkSession.builder.appName("farestage").config(map=SETTINGS | (settings or {}))
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with ``SETTINGS``, then ``settings``. Without a master, spark-submit's is used."""
+    builder = SparkSession.builder.appName("farestage").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
