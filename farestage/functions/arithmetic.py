@@ -1,5 +1,8 @@
 """Sums, ratios and choices that hold up against nulls, NaN, zero divisors and ties."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +37,8 @@ def heaviest(value: Column | str, weight: Column | str) -> Column:
 def bucket(*keys: Column | str) -> Column:
     """A stable partition number for tables that have no date to be partitioned by."""
     return F.pmod(F.xxhash64(*keys), BUCKETS).cast("int")
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A literal array, sent to Spark in one piece rather than element by element as ``lit`` does."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -6,7 +6,7 @@ raw text too, so a ticket whose number is unreadable stays, with a null number.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -34,21 +34,25 @@ _READERS = {
 }
 
 
+@cache
 def clean_value(name: str) -> Column:
     """The clean value of one raw field, under the field's name."""
-    return _READERS.get(name, parsing.text)(F.col(name)).alias(name)
+    return _READERS.get(name, parsing.text)(F.col(_quoted(name))).alias(name)
 
 
-def texts(names: Iterable[str]) -> list[Column]:
-    """Raw fields as they are compared to find copies: untyped, with empty text as null."""
-    return [parsing.text(F.col(name)).alias(name) for name in names]
+@cache
+def raw_value(name: str) -> Column:
+    """One raw field as it is compared to find copies: untyped, with empty text as null."""
+    return parsing.text(F.col(_quoted(name))).alias(name)
 
 
+@cache
 def is_complete() -> Column:
     """True if a raw row has text in every required field; false or null otherwise."""
     return reduce(and_, (F.col(name) != "" for name in fields.REQUIRED))
 
 
+@cache
 def is_acceptable() -> Column:
     """True if a raw row is complete and its amount and distance are each at least 0 or NaN."""
     return reduce(and_, (clean_value(name) >= 0 for name in NON_NEGATIVE_FIELDS), is_complete())
@@ -61,7 +65,7 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
 
 def drop_copies(raw: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every text. Empty text becomes null first."""
-    return raw.select(texts(raw.columns)).distinct()
+    return raw.select(*map(raw_value, raw.columns)).distinct()
 
 
 def cast_integers(raw: DataFrame) -> DataFrame:
@@ -106,7 +110,12 @@ def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     carries 16 bytes and the wanted values per ticket rather than the whole row. Later filters on
     those values are pushed below the shuffle.
     """
-    return fingerprinted_columns(raw, columns).distinct().drop(*FINGERPRINT)
+    return (
+        raw.where(is_acceptable())
+        .select(*fingerprint(raw, raw.columns), *map(clean_value, columns))
+        .distinct()
+        .drop(*FINGERPRINT)
+    )
 
 
 def accepted_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,12 +127,6 @@ def accepted_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return raw.where(is_acceptable()).select(*map(clean_value, columns))
 
 
-def fingerprinted_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`accepted_columns` with the ``FINGERPRINT`` of each raw row."""
-    accepted = raw.where(is_acceptable())
-    return accepted.select(*fingerprint(raw, raw.columns), *map(clean_value, columns))
-
-
 def fingerprint(
     rows: DataFrame, columns: Sequence[str], names: Sequence[str] = FINGERPRINT
 ) -> list[Column]:
@@ -134,8 +137,8 @@ def fingerprint(
     types = dict(rows.dtypes)
     # xxhash64 skips nulls, so each one has to leave a mark or (a, null) would equal (null, a).
     values = ", ".join(
-        f"coalesce(`{name}`, '')" if types[name] == "string" else f"`{name}`, isnull(`{name}`)"
-        for name in columns
+        f"coalesce({column}, '')" if types[name] == "string" else f"{column}, isnull({column})"
+        for name, column in zip(columns, map(_quoted, columns))
     )
     return [F.expr(f"xxhash64({seed}, {values})").alias(name) for seed, name in enumerate(names)]
 
@@ -143,3 +146,8 @@ def fingerprint(
 def _clean_in_place(raw: DataFrame, names: Iterable[str]) -> DataFrame:
     present = set(raw.columns)
     return raw.withColumns({name: clean_value(name) for name in names if name in present})
+
+
+def _quoted(name: str) -> str:
+    """A column name as an identifier, since an export's header may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"

@@ -19,11 +19,18 @@ def number_conflicts(raw: DataFrame) -> DataFrame:
     what they add beyond the dearest of them. Both the raw and the clean row travel as fingerprints.
     """
     version = ("version_high", "version_low")
-    cleaned = cleaning.fingerprinted_columns(raw, raw.columns)
+    others = [name for name in raw.columns if name not in cleaning.INTEGER_FIELDS]
+    # One loop reads all the integers. Spelt out, they make a method too long for the JIT compiler.
+    integers = F.transform(F.array(*cleaning.INTEGER_FIELDS), parsing.integer).cast("string")
+    cleaned = raw.where(cleaning.is_acceptable()).select(
+        *cleaning.fingerprint(raw, raw.columns),
+        *map(cleaning.clean_value, [*fields.IDENTITY, *others]),
+        integers.alias("integers"),
+    )
     tickets = (
         cleaned.select(
             *cleaning.FINGERPRINT,
-            *cleaning.fingerprint(cleaned, raw.columns, version),
+            *cleaning.fingerprint(cleaned, ["integers", *others], version),
             F.col(fields.WAYBILL_NO).alias("waybill_no"),
             F.col(fields.TICKET_NO).alias("ticket_no"),
             F.nanvl(fields.AMOUNT, F.lit(0.0)).alias("amount"),

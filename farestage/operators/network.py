@@ -6,7 +6,8 @@ given an edge to itself, which carries its state through a step without a second
 """
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import combinations_with_replacement, count, pairwise
+from operator import mul
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def stage_importance(
         .select(*PAIR, passed_on.alias("share")),
         stages,
     )
-    scores = _converged_scores(edges, stages.select("stage"), damping, tolerance)
+    scores = _converged_scores(edges, stages, damping, tolerance)
     scaled = F.col("score") / scores.agg(F.sum("score")).scalar()
     return stages.join(scores, "stage").withColumn("score", scaled)
 
@@ -148,40 +149,44 @@ def _converged_scores(
     After each run of steps it goes on from the mix of their results whose changes best cancel out.
     """
     names = [f"score_{step}" for step in range(_RANK_STEPS_PER_WRITE + 1)]
-    changes = [F.col(later) - F.col(earlier) for earlier, later in zip(names, names[1:])]
-    overlaps = F.array([F.array([F.sum(a * b) for b in changes]) for a in changes])
-    scores = stages.withColumn("score", F.lit(1.0))
-    for steps_done in count(_RANK_STEPS_PER_WRITE, _RANK_STEPS_PER_WRITE):
+    carried = [F.max(F.when(F.col("carries"), F.col(name))).alias(name) for name in names]
+    stepped = [
+        (1 - damping + F.sum(F.col("share") * F.col(earlier))).alias(later)
+        for earlier, later in pairwise(names)
+    ]
+    changes = [F.col(later) - F.col(earlier) for earlier, later in pairwise(names)]
+    progress = [
+        F.max(F.abs(changes[-1]) / F.greatest(names[-1], F.lit(1 - damping))),
+        F.avg(F.abs(changes[-1])),
+        F.array([F.sum(a * b) for a, b in combinations_with_replacement(changes, 2)]),
+    ]
+
+    scores = stages.select("stage", F.lit(1.0))
+    for steps_done in count(len(stepped), len(stepped)):
         trail = scores.toDF("stage", names[0])
-        for step, name in enumerate(names[1:], start=1):
-            trail = (
-                trail.join(edges, "stage")
-                .groupBy(F.col("to_stage").alias("stage"))
-                .agg(
-                    *(F.max(F.when(F.col("carries"), F.col(n))).alias(n) for n in names[:step]),
-                    (1 - damping + F.sum(F.col("share") * F.col(names[step - 1]))).alias(name),
-                )
-            )
+        for known, step in enumerate(stepped, start=1):
+            arrivals = trail.join(edges, "stage").groupBy(F.col("to_stage").alias("stage"))
+            trail = arrivals.agg(*carried[:known], step)
         trail = materialize(trail)
-        last_change = F.abs(changes[-1])
-        largest, mean, gram = trail.agg(
-            F.max(last_change / F.greatest(names[-1], F.lit(1 - damping))),
-            F.avg(last_change),
-            overlaps,
-        ).first()
-        scores = trail.select("stage", F.col(names[-1]).alias("score"))
-        if largest is None or largest <= tolerance:
-            return scores
+        largest_change, mean_change, overlaps = trail.agg(*progress).first()
+        scores = trail.select("stage", names[-1])
+        if largest_change is None or largest_change <= tolerance:
+            return scores.toDF("stage", "score")
         # Plain steps are sure to converge at this rate, so extrapolate only while ahead of it.
-        if mean <= 2 * damping**steps_done:
-            mix = sum(w * F.col(name) for w, name in zip(_cancelling_weights(gram), names[1:]))
-            scores = trail.select("stage", mix.alias("score"))
+        if mean_change <= 2 * damping**steps_done:
+            weights = _cancelling_weights(overlaps, len(changes))
+            scores = trail.select("stage", sum(map(mul, weights, map(F.col, names[1:]))))
+
 
+def _cancelling_weights(overlaps: list[float], size: int) -> list[float]:
+    """Weights that add up to 1 and make a weighted sum of vectors shortest.
 
-def _cancelling_weights(gram: list[list[float]]) -> list[float]:
-    """Weights that add up to 1 and make the weighted sum of some vectors shortest."""
-    matrix = np.array(gram)
-    weights = np.linalg.solve(matrix + 1e-12 * np.diag(matrix.diagonal()), np.ones(len(matrix)))
+    ``overlaps`` is the upper triangle of the matrix of their dot products.
+    """
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = overlaps
+    damped = upper + upper.T - (1 - 1e-12) * np.diag(upper.diagonal())
+    weights = np.linalg.solve(damped, np.ones(size))
     return (weights / weights.sum()).tolist()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farestage.functions import ticket
+from farestage.functions.arithmetic import constant_array
 from farestage.sources.scratch import materialize
 
 CLUSTERS = 6
@@ -62,11 +63,11 @@ def _seed(profiles: DataFrame, centres: list[Profile], wanted: int) -> list[Prof
 
 def _regroup(profiles: DataFrame, centres: list[Profile]) -> tuple[list[Profile], float, float]:
     """Group by nearest centre: the groups' means, and the cost around those and around ``centres``."""
-    shares = [F.col("hourly_shares")[hour] for hour in _HOURS]
+    mean_profile = F.array([F.expr(f"avg(hourly_shares[{hour}])") for hour in _HOURS])
     groups = sorted(
         _with_nearest(profiles, centres)
         .groupBy("cluster_id")
-        .agg(F.array(*map(F.avg, shares)), F.count("*"), F.sum("squared_distance"))
+        .agg(mean_profile, F.count("*"), F.sum("squared_distance"))
         .collect()
     )
     around_centres = sum(cost for *_, cost in groups)
@@ -93,4 +94,4 @@ def _distances(centres: list[Profile]) -> Column:
         squares = F.zip_with("hourly_shares", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
-    return F.transform(F.lit(centres).cast("array<array<double>>"), distance)
+    return F.transform(constant_array(centres, "array<double>"), distance)

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farestage.functions.arithmetic import constant_array
 from farestage.sources.scratch import materialize
 
 RANGE_CHUNK = 256
@@ -56,9 +57,8 @@ def explode_range(rows: DataFrame, start: Column, end: Column, name: str) -> Dat
 
     Ranges are dealt out to the tasks in chunks, so one long range does not hold up a single task.
     """
-    chunks = rows.where(start < end).withColumn(
-        "chunk", F.explode(F.sequence(start.cast("long"), end - 1, F.lit(RANGE_CHUNK)))
-    )
+    chunk_starts = F.sequence(start.cast("long"), F.greatest(start, end - 1), F.lit(RANGE_CHUNK))
+    chunks = rows.where(start < end).withColumn("chunk", F.explode(chunk_starts))
     chunk_end = F.least(F.col("chunk") + RANGE_CHUNK, end)
     return (
         spread(chunks, *chunks.columns)
@@ -73,11 +73,12 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _slice_starts(sliced: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
     """For each value, its sum over all slices before a row's own."""
-    sums = [F.sum(value).alias(name) for name, value in values.items()]
-    subtotals = {row["slice"]: row for row in sliced.groupBy("slice").agg(*sums).collect()}
+    sums = sliced.groupBy("slice").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    subtotals = {row["slice"]: row for row in sums.collect()}
     earlier = [subtotals.get(index) for index in range(max(subtotals, default=0))]
-    starts = {
-        name: list(accumulate((row[name] if row else 0 for row in earlier), initial=0))
-        for name in values
-    }
-    return {name: F.lit(starts[name])[F.col("slice")] for name in values}
+
+    def starts(name: str, data_type: str) -> Column:
+        so_far = accumulate((row[name] if row else 0 for row in earlier), initial=0)
+        return constant_array(list(so_far), data_type)[F.col("slice")]
+
+    return {name: starts(name, data_type) for name, data_type in sums.drop("slice").dtypes}

@@ -93,16 +93,14 @@ def loadable_tickets(raw: DataFrame, batch_day: Column) -> DataFrame:
     Each has its ``ticket_date``, the fingerprint by which later copies of its raw row are known,
     and the earliest ``batch_day`` on which that row came.
     """
-    distinct = (
+    return (
         raw.where(cleaning.is_acceptable())
-        .groupBy(*cleaning.texts(fields.ALL))
-        .agg(F.min(batch_day).alias("batch_day"))
-    )
-    return distinct.select(
-        *map(cleaning.clean_value, fields.ALL),
-        *cleaning.fingerprint(distinct, fields.ALL),
-        "batch_day",
-        ticket.date(),
+        .select(*cleaning.fingerprint(raw, fields.ALL), "*", batch_day.alias("batch_day"))
+        .groupBy(*cleaning.FINGERPRINT, *map(cleaning.raw_value, fields.ALL))
+        .agg(F.min("batch_day").alias("batch_day"))
+        .select(
+            *map(cleaning.clean_value, fields.ALL), *cleaning.FINGERPRINT, "batch_day", ticket.date()
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farestage import fields
 from farestage.functions import parsing
-from farestage.functions.arithmetic import or_zero
+from farestage.functions.arithmetic import constant_array, or_zero
 from farestage.operators import cleaning
 from farestage.operators.spreading import explode_range
 
@@ -56,7 +56,7 @@ def schema_violations(raw: DataFrame) -> DataFrame:
 
     Values are counted first, so each distinct text is judged once however often it occurs.
     """
-    declared_types = F.lit(list(fields.DECLARED_TYPES.values()))
+    declared_types = constant_array(list(fields.DECLARED_TYPES.values()), "string")
     text, rows = F.col("text"), F.col("rows")
     fits = F.coalesce(
         *(
@@ -81,7 +81,8 @@ def schema_violations(raw: DataFrame) -> DataFrame:
             F.min(F.when(invalid, F.struct(-rows, text)))["text"].alias("commonest_invalid"),
         )
     )
-    every_field = raw.sparkSession.tvf.posexplode(F.lit(list(fields.ALL))).toDF("field", "field_name")
+    names = constant_array(fields.ALL, "string")
+    every_field = raw.sparkSession.tvf.posexplode(names).toDF("field", "field_name")
     tallies = ("missing_count", "invalid_count", "valid_count", "distinct_count")
     return every_field.join(counts, "field", "left").select(
         "field_name",
@@ -102,7 +103,7 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
         .when(kms < 0, "negative_kms")
     )
     distinct = (
-        raw.groupBy(cleaning.texts(raw.columns))
+        raw.groupBy(*map(cleaning.raw_value, raw.columns))
         .agg(F.count("*").alias("copies"))
         .withColumn("fault", fault)
     )

@@ -59,7 +59,7 @@ def ticket_incremental_load(
     for start in range(0, len(pending), days_per_append):
         dates, names = zip(*pending[start : start + days_per_append])
         arrived = uploads.loadable_tickets(received.where(day.isin(*dates)), day)
-        store.append(names, arrived, cleaning.FINGERPRINT)
+        store.append(names, materialize(arrived), cleaning.FINGERPRINT)
     return uploads.load_summary(store.read())
 
 
@@ -81,12 +81,9 @@ def ticket_corrections_upsert(
     unidentified = received.where(~uploads.has_identity())
     store_parquet(unidentified, output_path(spark, output_dir, "unidentified_uploads"))
     latest = materialize(uploads.latest_uploads(received))
-    store.upsert(
-        received.agg(uploads.batch_name()).first()[0],
-        latest.where(~F.col("voided")).select("*", ticket.date()),
-        IDENTITY,
-        removed=uploads.superseded(store.read(), latest),
-    )
+    replacements = latest.where(~F.col("voided")).select("*", ticket.date())
+    removed = materialize(uploads.superseded(store.read(), latest).select(*IDENTITY, "ticket_date"))
+    store.upsert(received.agg(uploads.batch_name()).first()[0], replacements, IDENTITY, removed)
     return store.read().select(*fields.ALL, "upload_id")
 
 
@@ -102,7 +99,7 @@ def daily_totals_backfill(
     before = materialize(demand.daily_route_totals(tickets))
     path = output_path(spark, output_dir, "daily_route_totals")
     store = StoredTable(spark, path, before.schema, "ticket_date")
-    store.initialize(before)
+    store.upsert("export", before, ["route_name"])
 
     received = read_table(spark, data_dir, "ticket_uploads")
     latest = materialize(uploads.latest_uploads(received, columns))

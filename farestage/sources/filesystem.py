@@ -30,8 +30,12 @@ class Location:
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def holds(self, other: "Location") -> bool:
-        """Whether ``other`` is this location or lies below it."""
-        return other._qualified().startswith(self._qualified())
+        """Whether anything that ``other`` names, itself or as a glob, lies here or below."""
+        system, path = self._resolve()
+        here = system.makeQualified(path).toString().rstrip("/") + "/"
+        other_system, pattern = other._resolve()
+        found = other_system.globStatus(pattern) or []
+        return any(f"{entry.getPath().toString()}/".startswith(here) for entry in found)
 
     def touch(self) -> None:
         """Create an empty file here, and the folders above it."""
@@ -45,10 +49,6 @@ class Location:
         system.mkdirs(path)
         return folder
 
-    def _qualified(self) -> str:
-        system, path = self._resolve()
-        return system.makeQualified(path).toString().rstrip("/") + "/"
-
     def _resolve(self):
         path = self.context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.context._jsc.hadoopConfiguration()), path

@@ -1,6 +1,6 @@
 """A Parquet table that jobs revise a few partitions at a time, each change exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 from urllib.parse import quote
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
+from farestage.operators.spreading import spread
 from farestage.sources.filesystem import Location, locate
-from farestage.sources.scratch import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ROWS_PER_FILE = 1_000_000
 
 
 class StoredTable:
@@ -23,6 +24,7 @@ class StoredTable:
 
     Spark's dynamic partition overwrite is not atomic. The partitions' new content is therefore
     written to ``<path>/staged`` first, and opening the table finishes any change left there.
+    ``append`` and ``upsert`` read their input more than once, so it should be stored already.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
@@ -51,17 +53,18 @@ class StoredTable:
         return (self._applied / _marker(change)).exists()
 
     def initialize(self, rows: DataFrame, change: str = "initial") -> None:
-        """Fill the table with ``rows`` if it is new."""
+        """Fill the table if it is new, in a single pass over ``rows``."""
         if self.is_new():
             self._write(rows, "overwrite")
-            (self._applied / _marker(change)).touch()
+            self._record(change)
 
     def append(self, changes: Sequence[str], rows: DataFrame, key: Sequence[str]) -> None:
         """Add the ``rows`` whose ``key`` is not yet in their partition. Safe to repeat."""
-        rows = materialize(rows)
-        self._write(_without(rows, self._read_partitions_of(rows), key), "append")
+        sizes = self._partition_sizes(rows)
+        new_rows = _without(rows, self._read_partitions(sizes), self._address(key))
+        self._write(new_rows, "append", sizes)
         for change in changes:
-            (self._applied / _marker(change)).touch()
+            self._record(change)
 
     def upsert(
         self, change: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -70,16 +73,17 @@ class StoredTable:
 
         ``removed`` names further rows to delete, by key and partition. Null matches null.
         """
-        self.initialize(rows, change)
-        if self.has_applied(change):
-            return
-        address = list(dict.fromkeys([*key, self._partition]))
-        rows = materialize(rows.select(self._schema.names))
-        outgoing = rows.select(address)
-        if removed is not None:
-            outgoing = outgoing.union(materialize(removed.select(address)))
-        kept = _without(self._read_partitions_of(outgoing), outgoing, address)
-        self.replace_partitions(change, kept.unionByName(rows), outgoing)
+        if self.is_new():
+            self._write(rows, "overwrite", self._partition_sizes(rows))
+            self._record(change)
+        elif not self.has_applied(change):
+            address = self._address(key)
+            outgoing = rows.select(address)
+            if removed is not None:
+                outgoing = outgoing.union(removed.select(address))
+            stored = self._read_partitions(self._partition_sizes(outgoing))
+            kept = _without(stored, outgoing, address)
+            self.replace_partitions(change, kept.union(rows.select(kept.columns)), outgoing)
 
     def replace_partitions(self, change: str, rows: DataFrame, touched: DataFrame) -> None:
         """Make ``rows`` the content of their partitions, and empty any others in ``touched``."""
@@ -101,26 +105,40 @@ class StoredTable:
             self._spark.read.schema(self._schema).parquet((staging / name).path)
             for name in ("rows", "touched")
         )
-        self._write(rows, "overwrite")
-        filled = self._partitions_of(rows)
-        for value in self._partitions_of(touched) - filled:
-            folder = self._data / f"{self._partition}={_NULL_PARTITION if value is None else value}"
-            self._no_rows().drop(self._partition).write.parquet(folder.path, mode="overwrite")
+        sizes = self._partition_sizes(rows)
+        self._write(rows, "overwrite", sizes)
+        for (value,) in touched.select(self._partition).collect():
+            if value not in sizes:
+                self._empty_partition(value)
         markers[0].touch()
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gathers each partition into few files, yet splits one that is very large.
-        writer = rows.select(self._schema.names).hint("rebalance", self._partition).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
+    def _write(self, rows: DataFrame, mode: str, sizes: dict | None = None) -> None:
+        """Write each partition as one file, or as few as its size allows."""
+        rows = rows.select(self._schema.names)
+        if sizes and max(sizes.values()) <= _ROWS_PER_FILE:
+            arranged = spread(rows, self._partition)
+        else:
+            arranged = rows.hint("rebalance", self._partition)
+        arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
             self._data.path, mode=mode, partitionBy=self._partition
         )
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+    def _empty_partition(self, value) -> None:
+        folder = self._data / f"{self._partition}={_NULL_PARTITION if value is None else value}"
+        self._no_rows().drop(self._partition).write.parquet(folder.path, mode="overwrite")
+
+    def _address(self, key: Sequence[str]) -> list[str]:
+        return list(dict.fromkeys([*key, self._partition]))
+
+    def _record(self, change: str) -> None:
+        (self._applied / _marker(change)).touch()
+
+    def _partition_sizes(self, rows: DataFrame) -> dict:
+        return dict(rows.groupBy(self._partition).count().collect())
 
-    def _read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        values, column = self._partitions_of(rows), F.col(self._partition)
-        named = column.isin(values - {None})
+    def _read_partitions(self, values: Collection) -> DataFrame:
+        column = F.col(self._partition)
+        named = column.isin([value for value in values if value is not None])
         return self.read().where(named | column.isNull() if None in values else named)
 
     def _no_rows(self) -> DataFrame:

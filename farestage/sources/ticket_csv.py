@@ -32,6 +32,6 @@ def write_ticket_csv(tickets: DataFrame, path: str) -> None:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Clean tickets from a folder that :func:`write_ticket_csv` filled, with their types back."""
-    stored = read_ticket_csv(spark, path, names_from_header=True)
+    stored = spark.read.options(**DIALECT).csv(path, multiLine=True)
     # CSV cannot tell the empty stage name from null, but a clean ticket has no null stage.
     return stored.select(*map(clean_value, stored.columns)).fillna("", subset=fields.STAGES)

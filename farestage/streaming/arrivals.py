@@ -39,5 +39,9 @@ def arriving_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     the 16-byte fingerprint of each accepted row.
     """
     raw = arriving_rows(spark, data_dir, "tickets", fields.RAW_SCHEMA)
-    unique = cleaning.fingerprinted_columns(raw, columns).dropDuplicates(cleaning.FINGERPRINT)
-    return unique.drop(*cleaning.FINGERPRINT)
+    return (
+        raw.where(cleaning.is_acceptable())
+        .select(*cleaning.fingerprint(raw, fields.ALL), *columns)
+        .dropDuplicates(cleaning.FINGERPRINT)
+        .select(*map(cleaning.clean_value, columns))
+    )

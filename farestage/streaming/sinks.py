@@ -65,7 +65,8 @@ def merge_sessions_to(
         minutes = materialize(activity.selling_minutes(batch))
         near = materialize(activity.sessions_near(table.read(), minutes, gap_minutes))
         merged = activity.merge_sessions(minutes.unionByName(near.drop(_PART)), gap_minutes)
-        table.upsert(change, merged.withColumn(_PART, week), ["machine_no", "first_issue"], near)
+        merged = materialize(merged.withColumn(_PART, week))
+        table.upsert(change, merged, ["machine_no", "first_issue"], removed=near)
 
     _run_batches(tickets, merge, path, every)
     return table.read().drop(_PART)
