@@ -60,6 +60,7 @@ LUGGAGE = "etd_lugg"
 TIME = "etd_ticket_time"
 DATE = "etd_ticket_date"
 AMOUNT = "etd_amount"
+UPLOAD_DATE = "etd_last_upd_date"
 CARD_COUNTER = "etd_rfid_slno"
 CARD_NO = "etd_rfid_cardno"
 CARD_BALANCE = "etd_rfid_bal_amt"

@@ -19,6 +19,16 @@ def destination() -> Column:
     return F.col(fields.DESTINATION).alias("to_stage")
 
 
+def depot() -> Column:
+    """The depot's name, exactly as exported."""
+    return F.col(fields.DEPOT).alias("depot_name")
+
+
+def bus_type() -> Column:
+    """The class of service, exactly as exported."""
+    return F.col(fields.BUS_TYPE).alias("bus_type_name")
+
+
 def route() -> Column:
     """The route's name, exactly as exported."""
     return F.col(fields.ROUTE).alias("route_name")

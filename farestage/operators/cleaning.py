@@ -88,6 +88,14 @@ def standardize_stages(raw: DataFrame) -> DataFrame:
     return _clean_in_place(raw, fields.STAGES)
 
 
+def standardize_dates(rows: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite dates that fit a Spark ``pattern``, such as ``dd/MM/yyyy``, as ``yyyy-MM-dd``."""
+    names = [name for name in rows.columns if fields.DECLARED_TYPES.get(name) == "date"]
+    return rows.withColumns(
+        {name: F.coalesce(F.try_to_date(name, pattern).cast("string"), name) for name in names}
+    )
+
+
 def clean_tickets(raw: DataFrame) -> DataFrame:
     """Typed, valid, de-duplicated tickets with all the columns of ``raw``.
 
@@ -112,7 +120,7 @@ def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     return (
         raw.where(is_acceptable())
-        .select(*fingerprint(raw, raw.columns), *map(clean_value, columns))
+        .select(*fingerprint(raw.columns), *map(clean_value, columns))
         .distinct()
         .drop(*FINGERPRINT)
     )
@@ -127,20 +135,14 @@ def accepted_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return raw.where(is_acceptable()).select(*map(clean_value, columns))
 
 
-def fingerprint(
-    rows: DataFrame, columns: Sequence[str], names: Sequence[str] = FINGERPRINT
-) -> list[Column]:
-    """Two independently seeded 64-bit hashes of ``columns``, empty text counting as null.
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """The ``FINGERPRINT`` of raw columns: two differently seeded 64-bit hashes of their texts.
 
     Among a trillion different rows, the chance that any two share both is about 1e-15.
     """
-    types = dict(rows.dtypes)
-    # xxhash64 skips nulls, so each one has to leave a mark or (a, null) would equal (null, a).
-    values = ", ".join(
-        f"coalesce({column}, '')" if types[name] == "string" else f"{column}, isnull({column})"
-        for name, column in zip(columns, map(_quoted, columns))
-    )
-    return [F.expr(f"xxhash64({seed}, {values})").alias(name) for seed, name in enumerate(names)]
+    # xxhash64 skips nulls, which would make (a, null) equal (null, a). Empty text leaves a mark.
+    texts = ", ".join(f"coalesce({_quoted(name)}, '')" for name in columns)
+    return [F.expr(f"xxhash64({n}, {texts})").alias(name) for n, name in enumerate(FINGERPRINT)]
 
 
 def _clean_in_place(raw: DataFrame, names: Iterable[str]) -> DataFrame:

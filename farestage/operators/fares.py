@@ -104,10 +104,7 @@ def fit_fare_rates(tickets: DataFrame) -> DataFrame:
     )
     distances_differ = F.min(kms) < F.max(kms)
     return (
-        single_fares.groupBy(
-            F.col(fields.BUS_TYPE).alias("bus_type_name"),
-            F.trunc(ticket.date(), "month").alias("month_start"),
-        )
+        single_fares.groupBy(ticket.bus_type(), F.trunc(ticket.date(), "MM").alias("month_start"))
         .agg(
             F.count("*").alias("n_tickets"),
             F.when(distances_differ, F.regr_intercept(amount, kms)).alias("base_fare"),
@@ -129,7 +126,7 @@ def rate_quantiles(
     by_percentile = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "earning_per_km")
     return (
         tickets.where(is_finite(fields.AMOUNT) & is_finite(fields.KMS) & (F.col(fields.KMS) > 0))
-        .groupBy(F.col(fields.BUS_TYPE).alias("bus_type_name"))
+        .groupBy(ticket.bus_type())
         .agg(F.count("*").alias("n_tickets"), rates.alias("earning_per_km"))
         .select("bus_type_name", "n_tickets", F.inline(by_percentile))
         .select("bus_type_name", "pct", "n_tickets", "earning_per_km")

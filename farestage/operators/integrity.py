@@ -1,12 +1,13 @@
-"""Faults that survive cleaning: repeated serials, missing serials and misspelt stages."""
+"""Faults that survive cleaning: repeated and missing serials, split names and late uploads."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farestage import fields
-from farestage.functions import parsing
+from farestage.functions import parsing, ticket
 from farestage.functions.arithmetic import heaviest
 from farestage.operators import cleaning
+from farestage.operators.flows import PAIR, ticket_count
 from farestage.sources.scratch import materialize
 
 _SERIAL_BLOCK_BITS = 16
@@ -16,35 +17,22 @@ def number_conflicts(raw: DataFrame) -> DataFrame:
     """Serials that a waybill has on several clean tickets, and the takings counted too often.
 
     ``versions`` is how many of the ``copies`` still differ after cleaning. ``excess_amount`` is
-    what they add beyond the dearest of them. Both the raw and the clean row travel as fingerprints.
+    what they add beyond the dearest of them. A first pass over two columns finds the serials that
+    repeat at all, and only their rows are cleaned.
     """
-    version = ("version_high", "version_low")
-    others = [name for name in raw.columns if name not in cleaning.INTEGER_FIELDS]
-    # One loop reads all the integers. Spelt out, they make a method too long for the JIT compiler.
-    integers = F.transform(F.array(*cleaning.INTEGER_FIELDS), parsing.integer).cast("string")
-    cleaned = raw.where(cleaning.is_acceptable()).select(
-        *cleaning.fingerprint(raw, raw.columns),
-        *map(cleaning.clean_value, [*fields.IDENTITY, *others]),
-        integers.alias("integers"),
-    )
-    tickets = (
-        cleaned.select(
-            *cleaning.FINGERPRINT,
-            *cleaning.fingerprint(cleaned, ["integers", *others], version),
-            F.col(fields.WAYBILL_NO).alias("waybill_no"),
-            F.col(fields.TICKET_NO).alias("ticket_no"),
-            F.nanvl(fields.AMOUNT, F.lit(0.0)).alias("amount"),
-        )
-        .dropna(subset=["waybill_no", "ticket_no"])
-        .distinct()
+    repeated = materialize(
+        _serials(raw).groupBy("waybill_no", "serial").count().where(F.col("count") > 1)
     )
+    waybill_no, ticket_no = map(cleaning.clean_value, fields.IDENTITY)
+    is_repeated = (waybill_no == F.col("waybill_no")) & (ticket_no == F.col("serial"))
+    tickets = cleaning.clean_tickets(raw.join(repeated, is_repeated, "left_semi"))
+    amount, copies = F.nanvl(fields.AMOUNT, F.lit(0.0)), F.col("count")
     return (
-        tickets.groupBy("waybill_no", "ticket_no")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(*version).alias("versions"),
-            (F.sum("amount") - F.max("amount")).alias("excess_amount"),
-        )
+        tickets.groupBy(*fields.ALL)
+        .count()
+        .groupBy(*fields.IDENTITY)
+        .agg(F.sum(copies), F.count("*"), F.sum(amount * copies) - F.max(amount))
+        .toDF("waybill_no", "ticket_no", "copies", "versions", "excess_amount")
         .where(F.col("copies") > 1)
     )
 
@@ -55,9 +43,8 @@ def number_gaps(raw: DataFrame) -> DataFrame:
     Serials are gathered in blocks of 2^16. A block holds at most that many, and a waybill at most
     that many blocks, so no task has to sort all of a very large waybill.
     """
-    numbered = raw.select(*map(cleaning.clean_value, fields.IDENTITY)).toDF("waybill_no", "serial")
     blocks = materialize(
-        numbered.dropna()
+        _serials(raw)
         .distinct()
         .groupBy("waybill_no", F.shiftright("serial", _SERIAL_BLOCK_BITS).alias("block"))
         .agg(F.sort_array(F.collect_list("serial")).alias("serials"))
@@ -86,21 +73,99 @@ def number_gaps(raw: DataFrame) -> DataFrame:
 
 def stage_name_variants(tickets: DataFrame) -> DataFrame:
     """Each name under which a stage code appears, with its share and the code's usual name."""
+    spellings = materialize(_spellings(tickets, F.lit(1)))
+    return (
+        spellings.join(_usual_names(spellings), "stage_code")
+        .withColumn("use_share", F.col("uses") / F.col("code_uses"))
+        .drop("code_uses")
+    )
+
+
+def pair_counts_by_usual_name(tickets: DataFrame) -> DataFrame:
+    """Pair counts with every stage under the usual name of its code.
+
+    An end without a usable code keeps its own name. ``renamed_tickets`` is how many of the counted
+    tickets stand under another pair in the plain table.
+    """
+    rides = materialize(
+        tickets.groupBy(*fields.STAGE_CODES, *fields.STAGES).agg(
+            F.count("*").alias("tickets"), ticket_count()
+        )
+    )
+    usual = _usual_names(_spellings(rides, F.col("tickets"))).select("stage_code", "usual_name")
+    for code, name, end in zip(fields.STAGE_CODES, fields.STAGES, PAIR):
+        rides = (
+            rides.withColumn("stage_code", parsing.integer(F.col(code)))
+            .join(usual, "stage_code", "left")
+            .select(*rides.columns, F.coalesce("usual_name", name).alias(end))
+        )
+    renamed = F.when(F.array(*fields.STAGES) != F.array(PAIR), F.col("ticket_count")).otherwise(0)
+    return rides.groupBy(PAIR).agg(
+        F.sum("ticket_count").alias("ticket_count"), F.sum(renamed).alias("renamed_tickets")
+    )
+
+
+def route_name_variants(tickets: DataFrame) -> DataFrame:
+    """Route names that differ from a commoner one only in case or white space.
+
+    Each of them gets a series and a forecast of its own, and is missing from the usual name's.
+    """
+    folded = F.upper(F.trim(F.regexp_replace("route_name", r"\s+", " ")))
+    names = materialize(
+        tickets.dropna(subset=fields.ROUTE)
+        .groupBy(ticket.route())
+        .agg(F.count("*").alias("n_tickets"))
+        .withColumn("folded", folded)
+    )
+    routes = names.groupBy("folded").agg(
+        heaviest("route_name", "n_tickets").alias("usual_name"),
+        F.sum("n_tickets").alias("route_tickets"),
+    )
+    share = (F.col("n_tickets") / F.col("route_tickets")).alias("ticket_share")
+    return (
+        names.join(routes, "folded")
+        .where(F.col("route_name") != F.col("usual_name"))
+        .select("route_name", "usual_name", "n_tickets", share)
+    )
+
+
+def upload_delays(tickets: DataFrame) -> DataFrame:
+    """Each depot's tickets by the days from sale to upload, and the share uploaded by then.
+
+    That share tells how complete the totals of recent days are. A negative delay is a wrong clock.
+    """
+    delay = F.datediff(parsing.date(F.col(fields.UPLOAD_DATE)), ticket.date())
+    depot = Window.partitionBy("depot_name")
+    so_far, overall = (F.sum("n_tickets").over(w) for w in (depot.orderBy("delay_days"), depot))
+    return (
+        tickets.groupBy(ticket.depot(), delay.alias("delay_days"))
+        .agg(F.count("*").alias("n_tickets"))
+        .dropna(subset="delay_days")
+        .withColumn("uploaded_share", so_far / overall)
+    )
+
+
+def _spellings(rides: DataFrame, tickets: Column) -> DataFrame:
+    """The ``uses`` of each stage code and name at either end of rows that stand for ``tickets``."""
 
     def end(code: str, name: str) -> Column:
         return F.struct(parsing.integer(F.col(code)).alias("stage_code"), F.col(name).alias("name"))
 
-    spellings = materialize(
-        tickets.select(F.inline(F.array(*map(end, fields.STAGE_CODES, fields.STAGES))))
+    return (
+        rides.select("*", F.inline(F.array(*map(end, fields.STAGE_CODES, fields.STAGES))))
         .where(F.col("stage_code") > 0)
         .groupBy("stage_code", F.col("name").alias("stage_name"))
-        .agg(F.count("*").alias("uses"))
+        .agg(F.sum(tickets).alias("uses"))
     )
-    codes = spellings.groupBy("stage_code").agg(
+
+
+def _usual_names(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy("stage_code").agg(
         heaviest("stage_name", "uses").alias("usual_name"), F.sum("uses").alias("code_uses")
     )
-    return (
-        spellings.join(codes, "stage_code")
-        .withColumn("use_share", F.col("uses") / F.col("code_uses"))
-        .drop("code_uses")
-    )
+
+
+def _serials(raw: DataFrame) -> DataFrame:
+    """The waybill and ticket number of each raw row in which both are readable."""
+    typed = raw.select(*map(cleaning.clean_value, fields.IDENTITY))
+    return typed.toDF("waybill_no", "serial").dropna()

@@ -96,11 +96,7 @@ def kpi_rollup(tickets: DataFrame, assumed: Assumptions = STANDARD) -> DataFrame
     """
     names = ("depot_name", "bus_type_name", "route_name")
     routes = materialize(
-        tickets.groupBy(
-            F.col(fields.DEPOT).alias("depot_name"),
-            F.col(fields.BUS_TYPE).alias("bus_type_name"),
-            ticket.route(),
-        ).agg(*ticket_totals())
+        tickets.groupBy(ticket.depot(), ticket.bus_type(), ticket.route()).agg(*ticket_totals())
     )
     sums = [or_zero(F.sum(name)).alias(name) for name in ("n_tickets", "earning", "kms")]
     level = (

@@ -85,7 +85,9 @@ class OdMatrix:
 
     def block(self, bounds: Block = DEFAULT_BLOCK) -> DataFrame:
         """The cells of one block. ``intensity`` scales their counts over the whole matrix."""
-        return self.requested_blocks(self._one_row(**asdict(bounds)))
+        rows = range(self.n_rows)[bounds.start_row : bounds.end_row]
+        origins = self.origins.where(F.col("row_pos").between(rows.start, rows.stop - 1))
+        return self._cells(self._one_row(**asdict(bounds)), origins)
 
     def all_cells(self) -> DataFrame:
         """Every origin with every destination."""
@@ -96,6 +98,30 @@ class OdMatrix:
 
         A request has the columns of :class:`Block`; a null bound takes the default.
         """
+        return self._cells(requests, self.origins, *keys)
+
+    def wide(self) -> DataFrame:
+        """A row per origin, with ``ticket_counts`` for all destinations in axis order."""
+        filled = F.col("filled")
+
+        def after_its_zeros(cell: Column, index: Column) -> Column:
+            previous = F.coalesce(F.get(filled, index - 1)["col_pos"], F.lit(-1))
+            return F.array_append(_zeros(cell["col_pos"] - previous - 1), cell["ticket_count"])
+
+        trailing_zeros = _zeros(self.n_cols - 1 - F.element_at(filled, -1)["col_pos"])
+        counts = F.concat(F.flatten(F.transform(filled, after_its_zeros)), trailing_zeros)
+        return (
+            spread(self._filled_cells(self.origins), "row_pos")
+            .groupBy("from_stage", "row_pos")
+            .agg(F.sort_array(F.collect_list(F.struct("col_pos", "ticket_count"))).alias("filled"))
+            .select("from_stage", "row_pos", counts.alias("ticket_counts"))
+        )
+
+    def headings(self) -> DataFrame:
+        """The destination names in axis order: the header row that goes with :meth:`wide`."""
+        return self.destinations.agg(F.sort_array(F.collect_list("to_stage")).alias("names"))
+
+    def _cells(self, requests: DataFrame, origins: DataFrame, *keys: str) -> DataFrame:
         blocks = requests.select(
             *keys,
             *(_resolve(name, self.n_rows) for name in ("start_row", "end_row")),
@@ -116,8 +142,8 @@ class OdMatrix:
         count = or_zero(F.try_element_at("counts", "col_pos"))
         smallest, largest = (F.lit(end).cast("long") for end in (self.smallest, self.largest))
         return (
-            strips.join(self._strip_counts(), ["row_pos", "strip"], "left")
-            .join(self.origins, "row_pos", "left")
+            strips.join(self._strip_counts(origins), ["row_pos", "strip"], "left")
+            .join(origins, "row_pos", "left")
             .join(self._strip_names(), "strip", "left")
             .withColumn("col_pos", F.explode(wanted))
             .select(
@@ -131,38 +157,17 @@ class OdMatrix:
             )
         )
 
-    def wide(self) -> DataFrame:
-        """A row per origin, with ``ticket_counts`` for all destinations in axis order."""
-        filled = F.col("filled")
-
-        def after_its_zeros(cell: Column, index: Column) -> Column:
-            previous = F.coalesce(F.get(filled, index - 1)["col_pos"], F.lit(-1))
-            return F.array_append(_zeros(cell["col_pos"] - previous - 1), cell["ticket_count"])
-
-        trailing_zeros = _zeros(self.n_cols - 1 - F.element_at(filled, -1)["col_pos"])
-        counts = F.concat(F.flatten(F.transform(filled, after_its_zeros)), trailing_zeros)
-        return (
-            spread(self._filled_cells(), "row_pos")
-            .groupBy("from_stage", "row_pos")
-            .agg(F.sort_array(F.collect_list(F.struct("col_pos", "ticket_count"))).alias("filled"))
-            .select("from_stage", "row_pos", counts.alias("ticket_counts"))
-        )
-
-    def headings(self) -> DataFrame:
-        """The destination names in axis order: the header row that goes with :meth:`wide`."""
-        return self.destinations.agg(F.sort_array(F.collect_list("to_stage")).alias("names"))
-
     def _one_row(self, **numbers: int | None) -> DataFrame:
         columns = [F.lit(number).cast("long").alias(name) for name, number in numbers.items()]
         return self._pairs.sparkSession.range(1, numPartitions=1).select(columns)
 
-    def _filled_cells(self) -> DataFrame:
-        return self._pairs.join(self.origins, "from_stage").join(self.destinations, "to_stage")
+    def _filled_cells(self, origins: DataFrame) -> DataFrame:
+        return self._pairs.join(origins, "from_stage").join(self.destinations, "to_stage")
 
-    def _strip_counts(self) -> DataFrame:
+    def _strip_counts(self, origins: DataFrame) -> DataFrame:
         counts = F.map_from_entries(F.collect_list(F.struct("col_pos", "ticket_count")))
         strip = _strip(F.col("col_pos")).alias("strip")
-        return self._filled_cells().groupBy("row_pos", strip).agg(counts.alias("counts"))
+        return self._filled_cells(origins).groupBy("row_pos", strip).agg(counts.alias("counts"))
 
     def _strip_names(self) -> DataFrame:
         strip = _strip(F.col("col_pos")).alias("strip")

@@ -21,12 +21,12 @@ from farestage.sources.scratch import materialize
 
 DAMPING = 0.85
 
-_RANK_STEPS_PER_WRITE = 8
+_RANK_STEPS_PER_WRITE = 10
 _DISTANCE_STEPS_PER_WRITE = 4
 
 
 def stage_importance(
-    pairs: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8
+    pairs: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10
 ) -> DataFrame:
     """Weighted PageRank of every stage, until no score moves by ``tolerance`` of itself in a step.
 

@@ -12,7 +12,6 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
@@ -36,7 +35,7 @@ def reconciled_forecast(
     Tickets after ``as_of`` are ignored. A null depot or route is a group of its own.
     """
     dated = tickets.select(
-        F.col(fields.DEPOT).alias("depot_name"),
+        ticket.depot(),
         ticket.route(),
         ticket.origin(),
         ticket.destination(),

@@ -7,7 +7,7 @@ worked on by itself, and one subtotal per slice tells the slices where they star
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farestage.functions.arithmetic import constant_array
@@ -22,14 +22,18 @@ def row_in_partition() -> Column:
     return F.monotonically_increasing_id() % (1 << _ROW_IN_PARTITION_BITS)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The shuffle partitions that the session was given, but at least one for every core."""
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(chosen, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all cores ahead of work that is heavy for their size.
 
     Adaptive execution goes by bytes and would otherwise pack such rows into a few tasks.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -73,6 +77,8 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _slice_starts(sliced: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
     """For each value, its sum over all slices before a row's own."""
+    if len(sliced.inputFiles()) <= 1:
+        return dict.fromkeys(values, F.lit(0))
     sums = sliced.groupBy("slice").agg(*(F.sum(value).alias(name) for name, value in values.items()))
     subtotals = {row["slice"]: row for row in sums.collect()}
     earlier = [subtotals.get(index) for index in range(max(subtotals, default=0))]

@@ -1,10 +1,10 @@
-"""The rhythm of the day, read from ticket times: peak hours and waits between buses.
+"""The rhythm of the day, read from ticket times: peak hours, waits and running times.
 
-Both sum by the minute before they use a window, so a window holds no more rows than a day has
-minutes, plus the hour that wraps past midnight.
+Tickets are summed by the minute before any window is used, so a window holds at most one row for each
+minute of a day or a trip.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farestage import fields
@@ -52,14 +52,7 @@ def stage_headways(tickets: DataFrame) -> DataFrame:
     A trip calls at a stage when it sells its first ticket there. Nights are not gaps: only calls on
     the same date are compared. Calls in the same minute are 0 minutes apart.
     """
-    calls = (
-        tickets.select(*fields.TRIP, ticket.origin(), ticket.issue_minute())
-        .dropna()
-        .groupBy(*fields.TRIP, "from_stage")
-        .agg(F.min("issue_minute").alias("minute"))
-        .groupBy("from_stage", "minute")
-        .agg(F.count("*").alias("calls"))
-    )
+    calls = _calls(tickets).groupBy("from_stage", "minute").agg(F.count("*").alias("calls"))
     minute, gap = F.col("minute"), F.col("gap")
     same_day = Window.partitionBy("from_stage", F.floor(minute / MINUTES_PER_DAY)).orderBy(minute)
     gaps = F.count(gap) + F.sum(F.col("calls") - 1)
@@ -74,3 +67,35 @@ def stage_headways(tickets: DataFrame) -> DataFrame:
         )
         .where(F.col("gaps") > 0)
     )
+
+
+def running_times(tickets: DataFrame) -> DataFrame:
+    """Minutes that each route's buses take from one stage to the next at which they pick up.
+
+    A trip calls at a stage when it sells its first ticket there. A minute in which it seems to call
+    at several stages says nothing about their order, so runs to and from it are left out.
+    """
+    trip = ["route_name", *fields.TRIP]
+    only_stage = F.when(F.count("*") == 1, F.min("from_stage"))
+    calls = (
+        _calls(tickets, ticket.route()).groupBy(*trip, "minute").agg(only_stage.alias("from_stage"))
+    )
+    in_order = Window.partitionBy(trip).orderBy("minute")
+    return (
+        calls.withColumn("to_stage", F.lead("from_stage").over(in_order))
+        .withColumn("minutes", F.lead("minute").over(in_order) - F.col("minute"))
+        .dropna()
+        .groupBy("route_name", "from_stage", "to_stage")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("minutes").alias("fastest_minutes"),
+            F.avg("minutes").alias("mean_minutes"),
+            F.max("minutes").alias("slowest_minutes"),
+        )
+    )
+
+
+def _calls(tickets: DataFrame, *keys: Column) -> DataFrame:
+    """The ``minute`` of each trip's first sale at each stage."""
+    sales = tickets.select(*keys, *fields.TRIP, ticket.origin(), ticket.issue_minute()).dropna()
+    return sales.groupBy(sales.columns[:-1]).agg(F.min("issue_minute").alias("minute"))

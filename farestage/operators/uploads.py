@@ -95,7 +95,7 @@ def loadable_tickets(raw: DataFrame, batch_day: Column) -> DataFrame:
     """
     return (
         raw.where(cleaning.is_acceptable())
-        .select(*cleaning.fingerprint(raw, fields.ALL), "*", batch_day.alias("batch_day"))
+        .select(*cleaning.fingerprint(fields.ALL), "*", batch_day.alias("batch_day"))
         .groupBy(*cleaning.FINGERPRINT, *map(cleaning.raw_value, fields.ALL))
         .agg(F.min("batch_day").alias("batch_day"))
         .select(

@@ -149,16 +149,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("n_fields", commas + 1).withColumn("line_class", line_class)
 
 
-def malformed_lines(classified: DataFrame) -> DataFrame:
+def tally_lines(classified: DataFrame) -> DataFrame:
+    """Count each file's ``lines`` by class. A short or long one stays a row of its own."""
+    line = F.struct("line_no", "line_text", "n_fields")
+    malformed = F.when(F.col("line_class").isin("short", "long"), line).alias("malformed")
+    return classified.groupBy("file_name", "line_class", malformed).agg(F.count("*").alias("lines"))
+
+
+def malformed_lines(tally: DataFrame) -> DataFrame:
     """The lines with too few or too many fields."""
-    return classified.where(F.col("line_class").isin("short", "long"))
+    return tally.dropna(subset="malformed").select("file_name", "malformed.*", "line_class")
 
 
-def file_audit(classified: DataFrame) -> DataFrame:
+def file_audit(tally: DataFrame) -> DataFrame:
     """For each file, whether its header is the declared one, and its other lines by class."""
-    line_class = F.col("line_class")
-    return classified.groupBy("file_name").agg(
-        F.bool_or(line_class == "header").alias("header_ok"),
-        F.count_if(F.col("line_no") != 1).alias("data_lines"),
-        *(F.count_if(line_class == kind).alias(name) for kind, name in _LINE_COUNTS.items()),
+
+    def lines_of(*classes: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("line_class").isin(*classes), F.col("lines"))))
+
+    return tally.groupBy("file_name").agg(
+        (lines_of("header") > 0).alias("header_ok"),
+        lines_of(*_LINE_COUNTS).alias("data_lines"),
+        *(lines_of(line_class).alias(name) for line_class, name in _LINE_COUNTS.items()),
     )

@@ -81,6 +81,22 @@ def travel_zones(pairs: DataFrame, tolerance: float = 0.004) -> DataFrame:
     )
 
 
+def zone_flows(pairs: DataFrame, zones: DataFrame) -> DataFrame:
+    """The pair table summed over zones, with each flow's share of the tickets from its zone.
+
+    A stage that is in no zone, because nobody rides between it and another, stands for itself.
+    """
+    for end, zone in zip(PAIR, ("from_zone", "to_zone")):
+        named = zones.select(F.col("stage").alias(end), F.col("zone_name").alias(zone))
+        pairs = pairs.join(named, end, "left").withColumn(zone, F.coalesce(zone, end))
+    flows = materialize(
+        pairs.groupBy("from_zone", "to_zone").agg(F.sum("ticket_count").alias("ticket_count"))
+    )
+    origins = flows.groupBy("from_zone").agg(F.sum("ticket_count").alias("zone_tickets"))
+    share = F.try_divide("ticket_count", "zone_tickets").alias("origin_share")
+    return flows.join(origins, "from_zone").select(*flows.columns, share)
+
+
 def _assess(members: DataFrame, edges: DataFrame, total_weight: float) -> _Zoning:
     members = materialize(members)
     neighbours = members.select(F.col("stage").alias("neighbour"), F.col("zone").alias("target"))

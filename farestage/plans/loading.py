@@ -14,11 +14,19 @@ from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_
 from farestage.sources.ticket_csv import read_ticket_csv, write_ticket_csv
 
 
-def clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed, valid, de-duplicated tickets, also stored as the CSV folder ``clean_tickets``."""
+def clean_tickets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_pattern: str | None = None,
+) -> DataFrame:
+    """Typed, valid, de-duplicated tickets, also stored as the CSV folder ``clean_tickets``.
+
+    Give a ``date_pattern`` such as ``dd/MM/yyyy`` if the export does not write ``yyyy-MM-dd``.
+    """
     path = output_path(spark, output_dir, "clean_tickets")
     require_apart(spark, source=data_dir, target=path)
-    return _clean_to_csv(read_raw_tickets(spark, data_dir), path)
+    return _clean_to_csv(read_raw_tickets(spark, data_dir), path, date_pattern)
 
 
 def clean_ticket_files(
@@ -26,11 +34,12 @@ def clean_ticket_files(
     csv_path: str,
     output_dir: str | None = None,
     names_from_header: bool = False,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """The load from file to file: clean the CSV exports at a path into ``clean_tickets``."""
     path = output_path(spark, output_dir, "clean_tickets")
     require_apart(spark, source=csv_path, target=path)
-    return _clean_to_csv(read_ticket_csv(spark, csv_path, names_from_header), path)
+    return _clean_to_csv(read_ticket_csv(spark, csv_path, names_from_header), path, date_pattern)
 
 
 def declared_schema_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +120,10 @@ def daily_totals_backfill(
     return uploads.totals_before_and_after(before, store.read())
 
 
-def _clean_to_csv(raw: DataFrame, path: str) -> DataFrame:
-    tickets = materialize(cleaning.clean_tickets(raw))
+def _clean_to_csv(raw: DataFrame, path: str, date_pattern: str | None) -> DataFrame:
+    tickets = cleaning.clean_tickets(raw)
+    if date_pattern:
+        tickets = cleaning.standardize_dates(tickets, date_pattern)
+    tickets = materialize(tickets)
     write_ticket_csv(tickets, path)
     return tickets

@@ -31,6 +31,12 @@ def travel_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.travel_zones(od_counts(spark, data_dir))
 
 
+def od_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origin-destination table of the travel zones: the whole network on one page."""
+    pairs = materialize(od_counts(spark, data_dir))
+    return zones.zone_flows(pairs, zones.travel_zones(pairs))
+
+
 def od_link_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets on each link of ``route_stages`` if everyone took a shortest path."""
     tickets = read_clean_tickets(spark, data_dir, *STAGE_CODES)

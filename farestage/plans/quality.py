@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farestage.fields import STAGE_CODES, STAGES
+from farestage.fields import DATE, DEPOT, ROUTE, STAGE_CODES, STAGES, TICKET_NO, UPLOAD_DATE
 from farestage.operators import integrity, validation
 from farestage.sources.outputs import store_parquet
-from farestage.sources.scratch import output_path
+from farestage.sources.scratch import materialize, output_path
 from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_table
 
 
@@ -14,9 +14,10 @@ def ticket_file_audit(
 ) -> DataFrame:
     """The shape of each CSV export. Short and long lines are stored in ``malformed_lines``."""
     lines = validation.classify_lines(read_table(spark, data_dir, "ticket_file_lines"))
+    tally = materialize(validation.tally_lines(lines))
     quarantine = output_path(spark, output_dir, "malformed_lines")
-    store_parquet(validation.malformed_lines(lines), quarantine)
-    return validation.file_audit(lines)
+    store_parquet(validation.malformed_lines(tally), quarantine)
+    return validation.file_audit(tally)
 
 
 def ticket_quarantine(
@@ -47,3 +48,19 @@ def ticket_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one stage across the matrix, and the usual name for its code."""
     return integrity.stage_name_variants(read_clean_tickets(spark, data_dir, *STAGE_CODES, *STAGES))
+
+
+def od_counts_by_usual_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair counts with misspelt stages put back under their usual names."""
+    tickets = read_clean_tickets(spark, data_dir, *STAGE_CODES, *STAGES, TICKET_NO)
+    return integrity.pair_counts_by_usual_name(tickets)
+
+
+def route_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split one route's demand over several series and forecasts."""
+    return integrity.route_name_variants(read_clean_tickets(spark, data_dir, ROUTE))
+
+
+def upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each depot takes to upload its tickets, and so when a day's totals are final."""
+    return integrity.upload_delays(read_clean_tickets(spark, data_dir, DEPOT, DATE, UPLOAD_DATE))

@@ -23,6 +23,9 @@ def ticket_report(
     end_row: int = Block.end_row,
     start_col: int = Block.start_col,
     end_col: int = Block.end_col,
+    fare_per_km: float = kpis.FARE_PER_KM,
+    seats: int = kpis.SEATS,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Clean the export once, store everything the report shows, and return each table's row count.
 
@@ -30,13 +33,14 @@ def ticket_report(
     all six, so a run that stopped is simply repeated. ``routes`` limits the forecasts; they also
     stand in for ``report_requests`` if the data folder has no such table.
     """
-    tickets = clean_tickets(spark, data_dir, output_dir)
+    assumed = kpis.Assumptions(fare_per_km, seats)
+    tickets = clean_tickets(spark, data_dir, output_dir, date_pattern)
     matrix = OdMatrix(flows.pair_counts(tickets))
     daily = materialize(demand.daily_route_passengers(tickets))
     models = forecast.fit_models(demand.only_routes(daily, routes, "route_name"))
     requests = _requests(spark, data_dir, routes)
     results = {
-        "network_kpis": kpis.network_kpis(tickets),
+        "network_kpis": kpis.network_kpis(tickets, assumed),
         "od_heatmap_cells": matrix.block(Block(start_row, end_row, start_col, end_col)),
         "origin_stage_list": with_default_choice(matrix.origins),
         "route_demand_forecast": forecast.point_forecasts(models),

@@ -87,3 +87,9 @@ def route_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often buses pick up at each stage, and the wait that this means."""
     return timing.stage_headways(read_accepted_tickets(spark, data_dir, *TRIP, ORIGIN, *ISSUE_TIME))
+
+
+def stage_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each route's buses take between stages, to check timetables against."""
+    tickets = read_accepted_tickets(spark, data_dir, ROUTE, *TRIP, ORIGIN, *ISSUE_TIME)
+    return timing.running_times(tickets)

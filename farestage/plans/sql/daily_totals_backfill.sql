@@ -1,7 +1,7 @@
 WITH corrected AS (
     SELECT
         etd_route_name AS route_name,
-        TRY_CAST(regexp_extract(etd_ticket_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE)
+        TRY_CAST(regexp_extract(etd_ticket_date, '^\d{4}-\d\d-\d\d$') AS DATE)
             AS ticket_date,
         sum(coalesce(etd_adult, 0)::BIGINT + coalesce(etd_child, 0))::BIGINT AS passengers_after,
         sum(if(isnan(etd_amount), 0, etd_amount)) AS amount_after

@@ -15,7 +15,7 @@ WITH typed AS (
             COLUMNS(['etd_amount', 'etd_rfid_bal_amt', 'etd_kms']),
             '^ *([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN) *$', 1
         ) AS DOUBLE),
-        TRY_CAST(regexp_extract(COLUMNS('_date$'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE),
+        TRY_CAST(regexp_extract(COLUMNS('_date$'), '^\d{4}-\d\d-\d\d$') AS DATE),
         nullif(regexp_extract(COLUMNS('_time$'), '^([01][0-9]|2[0-3]):[0-5][0-9]$'), '')
     FROM tickets
 )

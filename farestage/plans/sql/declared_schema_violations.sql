@@ -20,7 +20,7 @@ WITH declared AS (
             WHEN 'number' THEN regexp_full_match(
                 written, ' *([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN) *'
             )
-            WHEN 'date' THEN regexp_full_match(written, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            WHEN 'date' THEN regexp_full_match(written, '\d{4}-\d\d-\d\d')
                 AND TRY_CAST(written AS DATE) IS NOT NULL
             WHEN 'time' THEN regexp_full_match(written, '([01][0-9]|2[0-3]):[0-5][0-9]')
             ELSE true

@@ -1,6 +1,6 @@
 SELECT
     nullif(etd_ticket_date, '') AS etd_ticket_date,
-    TRY_CAST(regexp_extract(etd_ticket_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS ticket_date,
+    TRY_CAST(regexp_extract(etd_ticket_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS ticket_date,
     count(*) AS row_count
 FROM tickets
 GROUP BY 1, 2

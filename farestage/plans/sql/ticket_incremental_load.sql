@@ -1,5 +1,5 @@
 SELECT
-    TRY_CAST(regexp_extract(etd_ticket_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS ticket_date,
+    TRY_CAST(regexp_extract(etd_ticket_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS ticket_date,
     count(*) AS n_tickets,
     count(*) FILTER (source = 'upload') AS added_tickets,
     sum(if(isnan(etd_amount), 0, etd_amount)) AS amount

@@ -29,6 +29,8 @@ from farestage.sources.scratch import output_path
 from farestage.streaming import sinks
 from farestage.streaming.arrivals import UPLOAD_SCHEMA, arriving_rows, arriving_tickets
 
+WAYBILLS_PER_PARTITION = 1_000_000
+
 
 def stream_clean_tickets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -98,4 +100,6 @@ def stream_latest_uploads(
         {WAYBILL_NO: "waybill_no", TICKET_NO: "ticket_no", AMOUNT: "amount"}
     )
     path = output_path(spark, output_dir, "live_uploads")
-    return sinks.upsert_to(latest, path, ["waybill_no", "ticket_no"], bucket("waybill_no"), every)
+    # Waybills are numbered as they are issued, so a batch falls into a few ranges of them.
+    waybill_range = F.floor(F.col("waybill_no") / WAYBILLS_PER_PARTITION)
+    return sinks.upsert_to(latest, path, ["waybill_no", "ticket_no"], waybill_range, every)

@@ -26,10 +26,17 @@ def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clean_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The named columns of the clean tickets."""
+    """The named columns of the clean tickets.
+
+    They are cleaned from the export, unless the folder has them ready as ``clean_tickets``.
+    """
+    if has_table(spark, data_dir, "clean_tickets"):
+        return read_table(spark, data_dir, "clean_tickets").select(*columns)
     return cleaning.clean_columns(read_raw_tickets(spark, data_dir), columns)
 
 
 def read_accepted_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The named columns of the clean tickets and their copies, for jobs that copies cannot sway."""
+    """Like :func:`read_clean_tickets` but maybe with copies, for jobs that copies cannot sway."""
+    if has_table(spark, data_dir, "clean_tickets"):
+        return read_clean_tickets(spark, data_dir, *columns)
     return cleaning.accepted_columns(read_raw_tickets(spark, data_dir), columns)

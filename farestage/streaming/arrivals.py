@@ -41,7 +41,7 @@ def arriving_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     raw = arriving_rows(spark, data_dir, "tickets", fields.RAW_SCHEMA)
     return (
         raw.where(cleaning.is_acceptable())
-        .select(*cleaning.fingerprint(raw, fields.ALL), *columns)
+        .select(*cleaning.fingerprint(fields.ALL), *columns)
         .dropDuplicates(cleaning.FINGERPRINT)
         .select(*map(cleaning.clean_value, columns))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farestage.operators import activity
+from farestage.operators.spreading import task_count
 from farestage.sources.filesystem import locate
 from farestage.sources.scratch import materialize, scratch_scope
 from farestage.sources.stored_table import StoredTable
@@ -96,9 +97,10 @@ def _run(spark: SparkSession, writer: DataStreamWriter, path: str, every: str |
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so these need to hold only that long."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

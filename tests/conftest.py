@@ -25,28 +25,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Plan small data as large data is planned: many partitions and no automatic broadcasts."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session that plans small data as large data is planned: many partitions, no broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -69,9 +69,10 @@ def test_tickets_split_equally_over_all_shortest_paths(spark, max_broadcast_link
     assert_same_rows(result.collect(), loads_by_listing_paths(LINKS, rides))
 
 
-def test_sample_loads_with_origins_that_straddle_batches(spark, sample_dir, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    rows = planning.od_link_assignment(spark, sample_dir).collect()
+def test_sample_loads_with_origins_that_straddle_batches(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = planning.od_link_assignment(session, sample_dir).collect()
     rides = run_sql(sample_dir, f"SELECT COLUMNS('stage_ucode') FROM ({statement('clean_tickets')})")
     assert sum(row.assigned_tickets for row in rows) > len(rides)
     assert_same_rows(rows, loads_by_listing_paths({row[:2]: row.metres for row in rows}, rides))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from farestage import cli
 from tests import made_up
+from tests.comparison import assert_matches_sql
 
 
 def test_options_take_the_types_of_the_jobs_parameters():
@@ -24,6 +25,12 @@ def test_a_result_is_shown_or_stored(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("A", "B", 1)]
 
 
+def test_jobs_read_tickets_that_were_cleaned_once(spark, awkward_dir, tmp_path):
+    cli.main(["clean_tickets", awkward_dir, "--result", str(tmp_path / "clean_tickets.parquet")])
+    for name in ("route_od_flows", "stage_headways"):
+        assert_matches_sql(cli.jobs()[name](spark, str(tmp_path)), awkward_dir, name)
+
+
 def test_every_job_is_in_the_help_and_the_readme():
     readme = Path(__file__).parent.parent.joinpath("README.md").read_text(encoding="utf-8")
     help_text = cli.build_parser().format_help()

@@ -5,24 +5,28 @@ import pytest
 from farestage.cli import jobs
 from farestage.plans import sql
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import side_by_side
 
 JOBS = jobs()
 
-# These two read CSV files, not a data folder, and are compared in test_ticket_csv.
-CSV_STATEMENTS = {"clean_ticket_files", "ticket_csv_rows"}
-STATED = sorted(set(JOBS) & set(sql.names()) - CSV_STATEMENTS)
+# clean_ticket_files reads CSV files, not a data folder, and is compared in test_ticket_csv.
+STATED = sorted(set(JOBS) & set(sql.names()) - {"clean_ticket_files"})
+
+
+def comparison_on(spark, data_dir):
+    return lambda name: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
+def test_sample_tables(request, spark, sample_dir, name):
+    side_by_side(request, comparison_on(spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_planned_as_if_large(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+def test_awkward_tables_planned_as_if_large(request, large_spark, awkward_dir, name):
+    side_by_side(request, comparison_on(large_spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, name)
+def test_empty_tables(request, spark, empty_dir, name):
+    side_by_side(request, comparison_on(spark, empty_dir))

@@ -77,10 +77,10 @@ def test_every_wide_file_has_a_labelled_column_per_destination(spark, awkward_di
 
 
 def test_the_stored_pair_table_is_replaced_and_has_unique_ids(
-    spark, sample_dir, awkward_dir, tmp_path, as_if_large
+    large_spark, sample_dir, awkward_dir, tmp_path
 ):
-    flows.od_table_store(spark, sample_dir, str(tmp_path))
-    rows = flows.od_table_store(spark, awkward_dir, str(tmp_path)).collect()
+    flows.od_table_store(large_spark, sample_dir, str(tmp_path))
+    rows = flows.od_table_store(large_spark, awkward_dir, str(tmp_path)).collect()
     assert len({row.id for row in rows if row.id > 0}) == len(rows)
     assert_same_rows([row[1:] for row in rows], run_sql(awkward_dir, statement("od_counts")))
 

@@ -46,7 +46,7 @@ def assert_is_pagerank(rows, counts: dict) -> None:
     flows[outgoing == 0] = 1
     moves = 0.85 * flows / flows.sum(axis=1, keepdims=True) + 0.15 / len(stages)
     scores = np.linalg.matrix_power(moves, 512)[0]
-    assert_same_rows(rows, zip(stages, map(int, outgoing), scores), tolerance=1e-8)
+    assert_same_rows(rows, zip(stages, map(int, outgoing), scores), tolerance=1e-10)
 
 
 def assert_are_good_zones(rows, counts: dict) -> None:

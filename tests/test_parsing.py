@@ -61,10 +61,11 @@ def read_all(spark, read, texts) -> list:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("read", CASES, ids=lambda read: read.__name__)
-def test_text_is_read_alike_in_ansi_and_legacy_sessions(spark, configure, read, ansi):
-    configure("spark.sql.ansi.enabled", ansi)
+def test_text_is_read_alike_in_ansi_and_legacy_sessions(spark, read, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
     expected = UNREADABLE | CASES[read]
-    assert_same_rows(read_all(spark, read, expected), expected.items())
+    assert_same_rows(read_all(session, read, expected), expected.items())
 
 
 def test_stage_names_lose_only_outer_spaces(spark):

@@ -16,15 +16,15 @@ from tests.comparison import assert_same_rows
 NUMBERS = random.Random(4).sample(range(1000), 500)
 
 
-def test_positions_run_on_from_slice_to_slice(spark, as_if_large):
-    rows = spark.createDataFrame([(n % 3 or None, n) for n in NUMBERS], "kind int, n int")
+def test_positions_run_on_from_slice_to_slice(large_spark):
+    rows = large_spark.createDataFrame([(n % 3 or None, n) for n in NUMBERS], "kind int, n int")
     expected = enumerate(sorted(NUMBERS, key=lambda n: (n % 3, -n)))
     placed = with_position(rows, ["kind", F.desc("n")], "place")
     assert_same_rows(placed.select("place", "n").collect(), expected)
 
 
-def test_running_totals_run_on_from_slice_to_slice(spark, as_if_large):
-    rows = spark.createDataFrame([(n,) for n in NUMBERS], "n int")
+def test_running_totals_run_on_from_slice_to_slice(large_spark):
+    rows = large_spark.createDataFrame([(n,) for n in NUMBERS], "n int")
     totals = with_running_totals(rows, ["n"], whole=F.col("n") * 2**40, halves=F.col("n") / 2)
     ordered = sorted(NUMBERS)
     expected = [(n, total * 2**40, total / 2) for n, total in zip(ordered, accumulate(ordered))]

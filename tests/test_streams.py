@@ -10,6 +10,7 @@ from farestage.plans import streams
 from farestage.streaming.sinks import STATE_DEFAULTS
 from tests import made_up
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import side_by_side
 
 STATEMENTS = {
     streams.stream_clean_tickets: "clean_tickets",
@@ -30,21 +31,29 @@ def forget_commit(output_dir, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, STATEMENTS[job])
+def test_sample_tables(request, spark, sample_dir, job):
+    def check(job) -> None:
+        assert_matches_sql(job(spark.newSession(), sample_dir), sample_dir, STATEMENTS[job])
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, job):
-    tables, output_dir = made_up.awkward_tables(), tmp_path / "out"
-    data_dir = made_up.write_tables(tmp_path / "in")
-    assert job(spark, data_dir, str(output_dir)).isEmpty()
-    for half in (0, 1):
-        for table in ("tickets", "ticket_uploads"):
-            made_up.add_file(data_dir, table, tables[table][half::2])
-        job(spark, data_dir, str(output_dir))
-    forget_commit(output_dir, batch_id=2)
-    assert_matches_sql(job(spark, data_dir, str(output_dir)), data_dir, STATEMENTS[job])
+def test_batches_restarts_and_replays_do_not_matter(request, spark, tmp_path, job):
+    tables = made_up.awkward_tables()
+
+    def check(job) -> None:
+        session, output_dir = spark.newSession(), tmp_path / job.__name__
+        data_dir = made_up.write_tables(output_dir / "in")
+        assert job(session, data_dir, str(output_dir)).isEmpty()
+        for half in (0, 1):
+            for table in ("tickets", "ticket_uploads"):
+                made_up.add_file(data_dir, table, tables[table][half::2])
+            job(session, data_dir, str(output_dir))
+        forget_commit(output_dir, batch_id=2)
+        assert_matches_sql(job(session, data_dir, str(output_dir)), data_dir, STATEMENTS[job])
+
+    side_by_side(request, check)
 
 
 def test_a_late_ticket_joins_two_sessions_across_a_week_end(spark, tmp_path):

@@ -69,6 +69,13 @@ def test_jobs_run_on_a_csv_export_whose_columns_are_in_any_order(spark, tmp_path
     assert revenue.network_kpis(spark, str(tmp_path)).first() == (0.05, 20.0, 400.0, 3.0)
 
 
+def test_dates_in_another_pattern_are_rewritten(spark, tmp_path):
+    rows = [made_up.ticket(date=text) for text in ("02/10/2023", "2023-10-03", "31/02/2023")]
+    data_dir = made_up.write_tables(tmp_path, tickets=rows)
+    tickets = loading.clean_tickets(spark, data_dir, date_pattern="dd/MM/yyyy").collect()
+    assert sorted(row[fields.DATE] for row in tickets) == ["2023-10-02", "2023-10-03", "31/02/2023"]
+
+
 def test_fields_are_counted_outside_quotes(spark):
     counts = {",": 2, '"a,b",c': 2, 'a"b,c"d': 2, '"a\\",b",c': 2, 'a,"open,to the end': 2}
     counts |= {'"",""': 2, '"a"b,"c,d"': 2, ' "a,b"': 2, '"' + "x," * 50_000 + '"': 1}
