@@ -40,5 +40,5 @@ def bucket(*keys: Column | str) -> Column:
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
-    """A literal array, sent to Spark in one piece rather than element by element as ``lit`` does."""
+    """A literal array, sent to Spark in one piece. ``lit`` would make a call for each element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

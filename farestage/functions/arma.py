@@ -19,14 +19,15 @@ _LIMIT = 0.999
 _FIRST_STEP = 0.025
 _FINAL_STEP = 2e-4
 _MAX_MOVES = 40
-_SERIES_AT_ONCE = 32
+_SERIES_AT_ONCE = 512
+_SCORES_AT_ONCE = 20_000
 
 
 def fit(series: Series, orders: Sequence[Order]) -> list[list[dict]]:
     """For each series, its zero-mean model of each ``(p, q)`` order. No series may be all zeros.
 
     Orders up to (1, 1) start from the best point of a grid. A higher order starts from the fits one
-    order below, which must come earlier in ``orders``, so its likelihood is never lower than theirs.
+    order below, which must come earlier in ``orders``, so it is never less likely than they are.
     """
     models = [[] for _ in series]
     longest_first = sorted(range(len(series)), key=lambda index: -len(series[index]))
@@ -57,27 +58,37 @@ def _lattice(values: Sequence[float], dimensions: int) -> np.ndarray:
 
 def _climb(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
     """Pattern search from each series' best candidate: stride on after a gain, else close in."""
-    rows = np.arange(len(batch))
-    winner = _score(batch, p, candidates)[0].argmax(axis=1)
-    centre = np.broadcast_to(candidates, (len(batch), *candidates.shape[1:]))[rows, winner]
+    centre = _likeliest(batch, p, candidates)
     moves = _lattice((-1, 0, 1), centre.shape[1])
     step = np.full(len(batch), _FIRST_STEP)
     for _ in range(_MAX_MOVES):
-        if step.max() < _FINAL_STEP:
+        rows = np.flatnonzero(step >= _FINAL_STEP)
+        if not rows.size:
             break
-        stride = np.where(step < _FINAL_STEP, 0, step)[:, None, None]
-        candidates = np.clip(centre[:, None] + stride * moves, -_LIMIT, _LIMIT)
-        winner = _score(batch, p, candidates)[0].argmax(axis=1)
-        centre, step = candidates[rows, winner], step * np.where(winner > 0, 1.5, 0.4)
+        around = np.clip(centre[rows, None] + step[rows, None, None] * moves, -_LIMIT, _LIMIT)
+        best = _likeliest([batch[row] for row in rows], p, around)
+        step[rows] *= np.where((best != centre[rows]).any(axis=1), 1.5, 0.4)
+        centre[rows] = best
     return centre
 
 
+def _likeliest(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
+    """Each series' best candidate, scored in pieces that fit the processor's cache."""
+    own = np.broadcast_to(candidates, (len(batch), *candidates.shape[1:]))
+    size = max(1, _SCORES_AT_ONCE // candidates.shape[1])
+    pieces = [slice(start, start + size) for start in range(0, len(batch), size)]
+    # Candidates that all series share keep their single row, which halves the work.
+    shared = len(candidates) == 1
+    scores = [_score(batch[piece], p, candidates if shared else own[piece])[0] for piece in pieces]
+    return own[np.arange(len(batch)), np.concatenate(scores).argmax(axis=1)]
+
+
 def _describe(batch: Series, p: int, points: np.ndarray) -> list[dict]:
     log_likelihood, variance, next_value = _score(batch, p, points[:, None])[:, :, 0]
     return [
         {
             "ar": _polynomial(point[:p]),
-            "ma": [-weight for weight in _polynomial(-point[p:])],
+            "ma": _moving_average(point[p:]),
             "log_likelihood": log_likelihood[row],
             "sigma2": variance[row],
             "next_value": next_value[row],
@@ -94,6 +105,11 @@ def _polynomial(partials: Sequence) -> list:
     return weights
 
 
+def _moving_average(partials: np.ndarray) -> list:
+    """Invertible moving-average coefficients, in the convention that adds their terms."""
+    return [-weight for weight in _polynomial(-partials)]
+
+
 def _autocovariances(ar_partials: np.ndarray, ma: list, count: int) -> list:
     """The first ``count`` autocovariances of an ARMA process with unit noise variance."""
     pure_ar = [1 / np.prod(1 - ar_partials**2, axis=0)]
@@ -108,28 +124,38 @@ def _autocovariances(ar_partials: np.ndarray, ma: list, count: int) -> list:
 
 
 def _score(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
-    """Log-likelihood, likeliest noise variance and expected next value, by series and candidate.
-
-    ``batch`` is ordered longest first, so the series still running are always its first rows.
-    """
+    """Log-likelihood, likeliest noise variance and expected next value, by series and candidate."""
     partials = np.ascontiguousarray(np.moveaxis(candidates, -1, 0))
-    size, shape = max(p, len(partials) - p, 1), candidates.shape[:2]
-    ar, gain = np.zeros((2, size, *shape))
+    size = max(p, len(partials) - p, 1)
+    ar, gain = np.zeros((2, size, *candidates.shape[:2]))
     for lag, weight in enumerate(_polynomial(partials[:p])):
         ar[lag] = weight
-    gamma = _autocovariances(partials[:p], [-w for w in _polynomial(-partials[p:])], size + 1)
+    gamma = _autocovariances(partials[:p], _moving_average(partials[p:]), size + 1)
     for lag in range(size):
         gain[lag] = gamma[lag + 1] - sum(ar[j] * gamma[lag - j] for j in range(lag))
 
+    squares, log_variances, next_value = _filter(batch, ar, gain, gamma[0])
+    lengths = np.array([[len(values)] for values in batch])
+    sigma2 = squares / lengths
+    log_likelihood = -(lengths * (np.log(2 * np.pi * sigma2) + 1) + log_variances) / 2
+    return np.array([log_likelihood, sigma2, next_value])
+
+
+def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """Predict each day from those before it, starting from the stationary gain and variance.
+
+    Returns the sum of squared errors over their variances, the sum of the log variances, and the
+    last prediction. ``batch`` is longest first, so the series still running are its first rows.
+    """
+
     def advance(vector: np.ndarray) -> np.ndarray:
         moved = ar * vector[0]
         moved[:-1] += vector[1:]
         return moved
 
-    change, variance = gain, gamma[0]
-    state = np.zeros((size, len(batch), shape[1]))
-    squares, log_variances = np.zeros_like(state[0]), np.zeros(shape)
-    scores, day = np.empty((3, *squares.shape)), 0
+    change, state = gain, np.zeros((len(ar), len(batch), ar.shape[-1]))
+    squares, log_variances = np.zeros_like(state[0]), np.zeros_like(variance)
+    results, day = np.empty((3, *squares.shape)), 0
     for length in sorted({len(values) for values in batch}):
         stretch = np.array([values[day:length] for values in batch if len(values) >= length])
         running, day = len(stretch), length
@@ -145,7 +171,5 @@ def _score(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
             state = advance(state) + gain * weighted
             variance = np.maximum(variance - change[0] * shrink, 1)
             gain, change = gain - moved * shrink, moved - gain * shrink
-        sigma2 = squares / length
-        log_likelihood = -(length * (np.log(2 * np.pi * sigma2) + 1) + log_variances) / 2
-        scores[:, :running] = log_likelihood, sigma2, state[0]
-    return scores
+        results[:, :running] = squares, log_variances, state[0]
+    return results

@@ -59,10 +59,10 @@ def sessions_near(
 ) -> DataFrame:
     """The ``sessions`` that ``new`` minutes may join: those within reach on the same days."""
     reach = _minutes(gap_minutes)
-    days = F.sequence(F.to_date(F.col("first_issue") - reach), F.to_date(F.col("last_issue") + reach))
+    earliest, latest = F.col("first_issue") - reach, F.col("last_issue") + reach
     new_days = new.select("machine_no", F.to_date("first_issue").alias("day")).distinct()
     return (
-        sessions.withColumn("day", F.explode(days))
+        sessions.withColumn("day", F.explode(F.sequence(F.to_date(earliest), F.to_date(latest))))
         .join(new_days, ["machine_no", "day"], "left_semi")
         .select(sessions.columns)
         .distinct()

@@ -1,8 +1,8 @@
 """All-or-nothing assignment: which links all tickets would use if they took the shortest way.
 
 Stages are known by their codes here. Origins are independent of each other, so they are dealt out
-to tasks that each search a broadcast copy of the links. A network too large to broadcast is searched
-with joins instead, with the same result.
+to tasks that each search a broadcast copy of the links. A network too large to broadcast is
+searched with joins instead, with the same result.
 """
 
 from collections import Counter, defaultdict
@@ -108,7 +108,7 @@ def _loads_by_joins(links: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _sum_along(amounts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Send ``(start, stage, amount)`` down every path of each start's acyclic ``(start, from, to)``.
+    """Send ``(start, stage, amount)`` down all paths of the acyclic ``(start, from, to)`` edges.
 
     Returns the total that arrives at each stage, its own amount included.
     """

@@ -70,7 +70,8 @@ def journey_flows(tickets: DataFrame, transfer_minutes: int = TRANSFER_MINUTES)
         .select("card_no", "hour", leg.alias("first"), leg.alias("last"), F.lit(1).alias("legs"))
     )
     wait = F.col("first.issue_minute") - F.col("before.issue_minute")
-    is_transfer = (F.col("first.from_stage") == F.col("before.to_stage")) & (wait <= transfer_minutes)
+    at_same_stage = F.col("first.from_stage") == F.col("before.to_stage")
+    is_transfer = at_same_stage & (wait <= transfer_minutes)
     in_later_hour = F.col("first.hour") > F.col("before.hour")
     hourly = materialize(_chain(legs, ["card_no", "hour"], is_transfer))
     across_hours = _chain(hourly.where("at_edge"), ["card_no"], is_transfer & in_later_hour)
@@ -91,12 +92,13 @@ def distinct_riders(tickets: DataFrame) -> DataFrame:
     One HyperLogLog sketch is built per route and week; the wider groups merge those sketches.
     """
     keys = ["route_name", "week_start"]
+    sketch = F.hll_sketch_agg("card_no", _SKETCH_BITS)
     return (
         card_tickets(tickets)
         .select(ticket.route(), ticket.week_start(), "card_no")
         .dropna(subset=keys)
         .groupBy(keys)
-        .agg(F.count("*").alias("tickets"), F.hll_sketch_agg("card_no", _SKETCH_BITS).alias("cards"))
+        .agg(F.count("*").alias("tickets"), sketch.alias("cards"))
         .cube(keys)
         .agg(
             F.sum("tickets").alias("card_tickets"),

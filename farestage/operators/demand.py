@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero, total
+from farestage.sources.scratch import materialize
 
 
 def on_route_days(tickets: DataFrame) -> GroupedData:
@@ -90,7 +91,7 @@ def route_status(requests: DataFrame, daily: DataFrame, origins: DataFrame) -> D
     )
     return (
         requests.select("request_id", F.coalesce("route_name", default_choice).alias("route_name"))
-        .join(routes, "route_name", "left")
+        .join(materialize(routes), "route_name", "left")
         .select(
             "request_id",
             "route_name",

@@ -7,6 +7,8 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest
 from farestage.operators.cards import card_tickets
+from farestage.operators.flows import PAIR
+from farestage.operators.joins import join_null_safe
 from farestage.sources.scratch import materialize
 
 TEST_DAYS = 14
@@ -50,38 +52,27 @@ def predict(boardings: DataFrame, history: DataFrame) -> DataFrame:
     opposite direction included, since commuters go back), anyone on this bus, anyone from this
     stage. The view most sure of its answer wins. If none applies, the network's commonest does.
     """
-    returns = history.select(
-        "card_no", F.col("to_stage").alias("from_stage"), F.col("from_stage").alias("to_stage"), "rides"
-    )
-    views = [
-        (history, BOARDING),
-        (returns.unionByName(history.select(returns.columns)), ["card_no", "from_stage"]),
-        (history, ["route_name", "trip_direction", "from_stage"]),
-        (history, ["from_stage"]),
-    ]
-    guessed, guesses = boardings, [f"guess_{index}" for index in range(len(views))]
-    for name, (rides, keys) in zip(guesses, views):
-        # A struct as the key lets a null route or direction match itself.
-        guessed = guessed.withColumn("key", F.struct(*keys)).join(
-            _commonest(rides, keys).withColumnRenamed("guess", name), "key", "left"
-        )
-    anywhere = (
-        history.groupBy("to_stage")
-        .agg(F.sum("rides").alias("rides"))
-        .agg(heaviest("to_stage", "rides"))
-        .scalar()
-    )
-    predicted = F.coalesce(F.greatest(*guesses)["stage"], anywhere)
-    return guessed.select(*boardings.columns, predicted.alias("predicted_stage"))
+    returns = history.withColumns(dict(zip(PAIR, map(F.col, reversed(PAIR)))))
+    views = {
+        "card_on_bus": (history, BOARDING),
+        "card_at_stage": (history.union(returns), ["card_no", "from_stage"]),
+        "anyone_on_bus": (history, ["route_name", "trip_direction", "from_stage"]),
+        "anyone_at_stage": (history, ["from_stage"]),
+    }
+    guessed = boardings
+    for name, (rides, keys) in views.items():
+        guessed = join_null_safe(guessed, materialize(_commonest(rides, keys, name)), keys, "left")
+    predicted = F.coalesce(F.greatest(*views), _commonest(history, [], "anywhere").scalar())
+    return guessed.select(*boardings.columns, predicted["stage"].alias("predicted_stage"))
 
 
-def _commonest(rides: DataFrame, keys: list[str]) -> DataFrame:
+def _commonest(rides: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Each key's commonest destination and its share, shrunk so that one ride is no certainty."""
     confidence = F.max("rides") / (F.sum("rides") + 1)
     guess = F.struct(confidence.alias("confidence"), heaviest("to_stage", "rides").alias("stage"))
     return (
         rides.groupBy(*keys, "to_stage")
         .agg(F.sum("rides").alias("rides"))
-        .groupBy(F.struct(*keys).alias("key"))
-        .agg(guess.alias("guess"))
+        .groupBy(keys)
+        .agg(guess.alias(name))
     )

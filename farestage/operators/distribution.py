@@ -87,7 +87,7 @@ def _with_totals(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 def _least_squares(means: np.ndarray, covariances: np.ndarray) -> dict[str, float | None]:
     """The regression of the last variable on the others; empty if it is not unique."""
     among, with_outcome, variance = covariances[:-1, :-1], covariances[:-1, -1], covariances[-1, -1]
-    if np.linalg.eigvalsh(among).min() < _MIN_VARIANCE:
+    if not np.isfinite(covariances).all() or np.linalg.eigvalsh(among).min() < _MIN_VARIANCE:
         return {}
     powers = np.linalg.solve(among, with_outcome)
     return {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero, total
+from farestage.operators.joins import with_share
 from farestage.sources.scratch import materialize
 
 PAIR = ["from_stage", "to_stage"]
@@ -57,14 +58,12 @@ def heavy_pairs(pairs: DataFrame, one_in: int = 1000) -> DataFrame:
 def top_destinations(pairs: DataFrame, limit: int = 5) -> DataFrame:
     """Each origin's ``limit`` main destinations and the share of its tickets that each takes."""
     pairs = materialize(pairs.where(F.col("ticket_count") > 0))
-    origins = pairs.groupBy("from_stage").agg(F.sum("ticket_count").alias("origin_tickets"))
     # Spark applies a limit on row_number before the shuffle too, so a hub's pairs never gather.
     by_traffic = Window.partitionBy("from_stage").orderBy(F.desc("ticket_count"), "to_stage")
     return (
-        pairs.withColumn("destination_rank", F.row_number().over(by_traffic))
+        with_share(pairs, ["from_stage"], "ticket_count", "origin_share")
+        .withColumn("destination_rank", F.row_number().over(by_traffic))
         .where(F.col("destination_rank") <= limit)
-        .join(origins, "from_stage")
-        .withColumn("origin_share", F.col("ticket_count") / F.col("origin_tickets"))
         .select("from_stage", "destination_rank", "to_stage", "ticket_count", "origin_share")
     )
 
@@ -95,7 +94,7 @@ def stages_of(pairs: DataFrame) -> DataFrame:
 
 
 def route_flows(tickets: DataFrame) -> DataFrame:
-    """Each route's own pair table, with the pair's share of the route and the route's of the pair."""
+    """Each route's own pair table, with every row's share of its route and of its pair."""
     flows = materialize(
         tickets.dropna(subset=fields.ROUTE)
         .groupBy(ticket.route(), ticket.origin(), ticket.destination())
@@ -105,17 +104,8 @@ def route_flows(tickets: DataFrame) -> DataFrame:
             total(fields.AMOUNT).alias("earning"),
         )
     )
-    routes = flows.groupBy("route_name").agg(F.sum("ticket_count").alias("route_tickets"))
-    pairs = flows.groupBy(*PAIR).agg(F.sum("ticket_count").alias("pair_tickets"))
-    return (
-        flows.join(routes, "route_name")
-        .join(pairs, PAIR)
-        .select(
-            *flows.columns,
-            F.try_divide("ticket_count", "route_tickets").alias("route_share"),
-            F.try_divide("ticket_count", "pair_tickets").alias("pair_share"),
-        )
-    )
+    flows = with_share(flows, ["route_name"], "ticket_count", "route_share")
+    return with_share(flows, PAIR, "ticket_count", "pair_share")
 
 
 def hourly_flows(tickets: DataFrame) -> DataFrame:

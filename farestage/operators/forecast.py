@@ -109,7 +109,9 @@ def history_with_forecast(daily: DataFrame, horizon: int = HORIZON_DAYS) -> Data
     return history.unionByName(future, allowMissingColumns=True)
 
 
-def chart_range(timeline: DataFrame, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
+def chart_range(
+    timeline: DataFrame, first_day: datetime.date, last_day: datetime.date
+) -> DataFrame:
     """The days of a timeline that a chart shows, both ends included, labelled by month."""
     return timeline.where(F.col("day").between(first_day, last_day)).withColumns(
         {"month_start": F.trunc("day", "month"), "month_label": F.monthname("day")}

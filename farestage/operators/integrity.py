@@ -8,6 +8,7 @@ from farestage.functions import parsing, ticket
 from farestage.functions.arithmetic import heaviest
 from farestage.operators import cleaning
 from farestage.operators.flows import PAIR, ticket_count
+from farestage.operators.joins import with_group_totals
 from farestage.sources.scratch import materialize
 
 _SERIAL_BLOCK_BITS = 16
@@ -45,9 +46,8 @@ def number_gaps(raw: DataFrame) -> DataFrame:
     """
     blocks = materialize(
         _serials(raw)
-        .distinct()
         .groupBy("waybill_no", F.shiftright("serial", _SERIAL_BLOCK_BITS).alias("block"))
-        .agg(F.sort_array(F.collect_list("serial")).alias("serials"))
+        .agg(F.sort_array(F.collect_set("serial")).alias("serials"))
     )
     serials, steps = F.col("serials"), F.size("serials") - 1
     neighbours = F.arrays_zip(
@@ -73,12 +73,7 @@ def number_gaps(raw: DataFrame) -> DataFrame:
 
 def stage_name_variants(tickets: DataFrame) -> DataFrame:
     """Each name under which a stage code appears, with its share and the code's usual name."""
-    spellings = materialize(_spellings(tickets, F.lit(1)))
-    return (
-        spellings.join(_usual_names(spellings), "stage_code")
-        .withColumn("use_share", F.col("uses") / F.col("code_uses"))
-        .drop("code_uses")
-    )
+    return _spellings(tickets, F.lit(1))
 
 
 def pair_counts_by_usual_name(tickets: DataFrame) -> DataFrame:
@@ -92,7 +87,7 @@ def pair_counts_by_usual_name(tickets: DataFrame) -> DataFrame:
             F.count("*").alias("tickets"), ticket_count()
         )
     )
-    usual = _usual_names(_spellings(rides, F.col("tickets"))).select("stage_code", "usual_name")
+    usual = _spellings(rides, F.col("tickets")).where(F.col("stage_name") == F.col("usual_name"))
     for code, name, end in zip(fields.STAGE_CODES, fields.STAGES, PAIR):
         rides = (
             rides.withColumn("stage_code", parsing.integer(F.col(code)))
@@ -117,15 +112,14 @@ def route_name_variants(tickets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_tickets"))
         .withColumn("folded", folded)
     )
-    routes = names.groupBy("folded").agg(
-        heaviest("route_name", "n_tickets").alias("usual_name"),
-        F.sum("n_tickets").alias("route_tickets"),
+    names = with_group_totals(
+        names, ["folded"], usual_name=heaviest("route_name", "n_tickets"), total=F.sum("n_tickets")
     )
-    share = (F.col("n_tickets") / F.col("route_tickets")).alias("ticket_share")
-    return (
-        names.join(routes, "folded")
-        .where(F.col("route_name") != F.col("usual_name"))
-        .select("route_name", "usual_name", "n_tickets", share)
+    return names.where(F.col("route_name") != F.col("usual_name")).select(
+        "route_name",
+        "usual_name",
+        "n_tickets",
+        (F.col("n_tickets") / F.col("total")).alias("ticket_share"),
     )
 
 
@@ -146,23 +140,21 @@ def upload_delays(tickets: DataFrame) -> DataFrame:
 
 
 def _spellings(rides: DataFrame, tickets: Column) -> DataFrame:
-    """The ``uses`` of each stage code and name at either end of rows that stand for ``tickets``."""
+    """:func:`stage_name_variants` of rows that each stand for a number of ``tickets``."""
 
     def end(code: str, name: str) -> Column:
         return F.struct(parsing.integer(F.col(code)).alias("stage_code"), F.col(name).alias("name"))
 
-    return (
+    spellings = materialize(
         rides.select("*", F.inline(F.array(*map(end, fields.STAGE_CODES, fields.STAGES))))
         .where(F.col("stage_code") > 0)
         .groupBy("stage_code", F.col("name").alias("stage_name"))
         .agg(F.sum(tickets).alias("uses"))
     )
-
-
-def _usual_names(spellings: DataFrame) -> DataFrame:
-    return spellings.groupBy("stage_code").agg(
-        heaviest("stage_name", "uses").alias("usual_name"), F.sum("uses").alias("code_uses")
+    spellings = with_group_totals(
+        spellings, ["stage_code"], usual_name=heaviest("stage_name", "uses"), total=F.sum("uses")
     )
+    return spellings.withColumn("use_share", F.col("uses") / F.col("total")).drop("total")
 
 
 def _serials(raw: DataFrame) -> DataFrame:

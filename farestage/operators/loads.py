@@ -2,7 +2,7 @@
 
 A route table lists each route's stages by ``route_ucode``, ``stage_seq`` and ``stage_ucode``; a
 *segment* joins two neighbours. Rides are not expanded into their segments. Each adds its riders at
-its lower end and takes them off at its higher end, and a running sum along the route gives the load.
+its lower end and takes them off at its higher end, and a running sum along the route is the load.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest, or_zero
 from farestage.operators.kpis import SEATS
+from farestage.sources.scratch import materialize
 
 
 def segment_loads(tickets: DataFrame, route_stages: DataFrame) -> DataFrame:
@@ -69,14 +70,14 @@ def trip_peak_loads(tickets: DataFrame, route_stages: DataFrame, seats: int = SE
 def _placed_rides(tickets: DataFrame, route_stages: DataFrame, *keys: Column) -> DataFrame:
     """Tickets summed by ``keys``, route and the stops where each ``boards`` and ``alights``.
 
-    A stop is a ``stage_seq`` with its ``place``, which counts from 1 even where ``stage_seq`` skips.
+    A stop is a ``stage_seq`` with its ``place``, which counts on even where ``stage_seq`` skips.
     A stage that a route passes twice takes its first stop.
     """
     place = F.row_number().over(Window.partitionBy("route_ucode").orderBy("stage_seq"))
-    stops = (
+    stops = materialize(
         route_stages.withColumn("place", place)
         .groupBy("route_ucode", "stage_ucode")
-        .agg(F.struct(F.min("stage_seq").alias("stage_seq"), F.min("place").alias("place")))
+        .agg(F.min(F.struct("stage_seq", "place")).alias("stop"))
     )
     rides = (
         tickets.where(F.col(fields.ORIGIN_CODE) != F.col(fields.DESTINATION_CODE))
@@ -94,7 +95,8 @@ def _load_changes(rides: DataFrame, keys: list[str]) -> DataFrame:
         F.struct(F.least("boards", "alights").alias("stop"), F.lit(1).alias("sign")),
         F.struct(F.greatest("boards", "alights").alias("stop"), F.lit(-1).alias("sign")),
     )
-    changes = [F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("n_tickets", "passengers")]
+    sign = F.col("sign")
+    changes = [F.sum(sign * F.col(name)).alias(name) for name in ("n_tickets", "passengers")]
     return (
         rides.select("*", F.inline(ends))
         .groupBy(*keys, "stop.stage_seq", "stop.place")

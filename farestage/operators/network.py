@@ -1,7 +1,7 @@
 """Stages as a graph whose edges are the flows between them.
 
-Every algorithm here is a loop of joins and aggregations. Its state is written to scratch space every
-few steps, which keeps plans short and bounds what a lost executor has to redo. Each stage is also
+Every algorithm here is a loop of joins and aggregations. Its state is written to scratch space
+every few steps, which keeps plans short and bounds what a lost executor has to redo. Each stage is
 given an edge to itself, which carries its state through a step without a second join.
 """
 
@@ -17,6 +17,7 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest, is_finite
 from farestage.operators.flows import PAIR, between_stages, stages_of
+from farestage.operators.joins import with_group_totals
 from farestage.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -63,11 +64,9 @@ def catchments(pairs: DataFrame) -> DataFrame:
     links = stages_of(pairs).join(
         main.agg(heaviest("to_stage", "ticket_count").alias("main_destination")), "stage", "left"
     )
-    grouped = _follow_links(links)
-    groups = grouped.groupBy("group").agg(
-        F.min("stage").alias("catchment"), F.count("*").alias("catchment_size")
-    )
-    return grouped.join(groups, "group").drop("group")
+    return with_group_totals(
+        _follow_links(links), ["group"], catchment=F.min("stage"), catchment_size=F.count("*")
+    ).drop("group")
 
 
 def hub_reach(tickets: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def cluster_profiles(
 
 
 def _seed(profiles: DataFrame, centres: list[Profile], wanted: int) -> list[Profile]:
-    """Top up the centres with profiles drawn in proportion to their squared distance (k-means++)."""
+    """Add centres, drawing profiles in proportion to their squared distance (k-means++)."""
     while len(centres) < wanted:
         uniform = (F.pmod(F.xxhash64("from_stage", F.lit(len(centres))), 2**32) + 0.5) / 2**32
         weight = F.coalesce(F.array_min(_distances(centres)), F.lit(1.0))
@@ -62,7 +62,7 @@ def _seed(profiles: DataFrame, centres: list[Profile], wanted: int) -> list[Prof
 
 
 def _regroup(profiles: DataFrame, centres: list[Profile]) -> tuple[list[Profile], float, float]:
-    """Group by nearest centre: the groups' means, and the cost around those and around ``centres``."""
+    """Group by nearest centre. Gives the means, and the cost around means and around centres."""
     mean_profile = F.array([F.expr(f"avg(hourly_shares[{hour}])") for hour in _HOURS])
     groups = sorted(
         _with_nearest(profiles, centres)

@@ -16,6 +16,7 @@ from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.forecast import HORIZON_DAYS, with_forecast_days
+from farestage.operators.joins import join_null_safe, with_share
 from farestage.sources.scratch import materialize
 
 RECENT_WEEKS = 6
@@ -32,87 +33,74 @@ def reconciled_forecast(
 ) -> DataFrame:
     """Passengers per ``group_level`` on the days after ``as_of``, by default the last ticket date.
 
-    Tickets after ``as_of`` are ignored. A null depot or route is a group of its own.
+    Tickets after ``as_of`` are ignored. A null depot or route is a group of its own. If the history
+    is shorter than ``weeks``, its whole weeks are used.
     """
-    dated = tickets.select(
-        ticket.depot(),
-        ticket.route(),
-        ticket.origin(),
-        ticket.destination(),
-        ticket.date(),
-        F.greatest(ticket.passengers(), F.lit(0)).alias("passengers"),
-    ).where(F.col("ticket_date") <= (as_of or datetime.date.max))
-    daily = materialize(_passengers_by(dated, *_NAMES, "ticket_date"))
-    last_date = F.lit(as_of or daily.agg(F.max("ticket_date")).first()[0]).cast("date")
-
-    pairs = _share_within(_passengers_by(daily, *_NAMES), _ROUTE, F.col("passengers"), "pair_share")
-    pair_days = (
-        _keyed(pairs, _ROUTE)
-        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .join(_route_forecasts(daily, last_date, weeks), ["key", "weekday"], "left")
+    names = (ticket.depot(), ticket.route(), ticket.origin(), ticket.destination())
+    daily = materialize(
+        tickets.where(ticket.date() <= (as_of or datetime.date.max))
+        .groupBy(*names, ticket.date())
+        .agg(F.sum(F.greatest(ticket.passengers(), F.lit(0))).alias("passengers"))
     )
-    level = (
-        F.when(F.grouping("depot_name") == 1, "network")
-        .when(F.grouping("route_name") == 1, "depot")
-        .when(F.grouping("from_stage") == 1, "route")
-        .otherwise("stage_pair")
-    )
-    levels = [["weekday", *_NAMES[:depth]] for depth in (0, 1, 2, 4)]
-    weekdays = pair_days.groupingSets(levels, "weekday", *_NAMES).agg(
-        level.alias("group_level"),
-        or_zero(F.sum(F.col("route_forecast") * F.col("pair_share"))).alias("forecast"),
+    first_date, last_date = daily.agg(F.min("ticket_date"), F.max("ticket_date")).first()
+    last_date = as_of or last_date
+    if first_date:
+        weeks = max(1, min(weeks, ((last_date - first_date).days + 1) // 7))
+    last_day = F.lit(last_date).cast("date")
+
+    pairs = materialize(daily.groupBy(_NAMES).agg(F.sum("passengers").alias("passengers")))
+    pair_days = with_share(pairs, _ROUTE, "passengers", "pair_share").withColumn(
+        "weekday", F.explode(F.sequence(F.lit(0), F.lit(6)))
     )
+    routes = _hand_down(_base_forecasts(daily, last_day, weeks))
+    weekdays = _sum_up(join_null_safe(pair_days, routes, ["weekday", *_ROUTE], "left"))
     return (
-        with_forecast_days(weekdays.withColumn("last_date", last_date), horizon)
+        with_forecast_days(weekdays.withColumn("last_date", last_day), horizon)
         .where(F.weekday("forecast_date") == F.col("weekday"))
         .select("group_level", *_NAMES, "step", "forecast_date", "forecast")
     )
 
 
-def _route_forecasts(daily: DataFrame, last_date: Column, weeks: int) -> DataFrame:
-    """Each route's part of the network's base forecast, for every weekday on which it ran lately."""
-    recent = daily.where(F.datediff(last_date, "ticket_date") < 7 * weeks)
-    by_week = [
-        or_zero(F.sum(F.when(F.col("week") == week, F.col("passengers")))) for week in range(weeks)
-    ]
-    ordered = F.sort_array(F.array(by_week))
-    median = (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2
-    bases = materialize(
-        recent.withColumn("week", F.floor(F.datediff(last_date, "ticket_date") / 7))
+def _base_forecasts(daily: DataFrame, last_date: Column, weeks: int) -> DataFrame:
+    """The median per weekday of the network (``depth`` 0), each depot (1) and each route (2)."""
+    weeks_ago = F.floor(F.datediff(last_date, "ticket_date") / 7)
+    weekly = (F.sum(F.when(weeks_ago == week, F.col("passengers"))) for week in range(weeks))
+    ordered = F.sort_array(F.array(*map(or_zero, weekly)))
+    return materialize(
+        daily.where(weeks_ago < weeks)
         .withColumn("weekday", F.weekday("ticket_date"))
         .groupingSets([["weekday", *_ROUTE[:depth]] for depth in range(3)], "weekday", *_ROUTE)
         .agg(
             (2 - F.grouping("depot_name") - F.grouping("route_name")).alias("depth"),
-            median.alias("base"),
+            ((ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2).alias("base"),
             F.sum("passengers").alias("passengers"),
         )
     )
-    network, depots, routes = (bases.where(F.col("depth") == depth) for depth in range(3))
-    # A trace of the plain total settles the shares where all the medians are 0.
-    weight = F.col("base") + 1e-9 * F.col("passengers")
-    depots = _share_within(depots, ["weekday"], weight, "depot_share")
-    routes = _share_within(routes, ["weekday", "depot_name"], weight, "route_share")
-    depot_day = ["weekday", "depot_name"]
-    handed_down = F.col("base") * F.col("depot_share") * F.col("route_share")
-    return (
-        _keyed(routes.drop("base"), depot_day)
-        .join(_keyed(depots, depot_day).select("key", "depot_share"), "key")
-        .join(network.select("weekday", "base"), "weekday")
-        .transform(_keyed, _ROUTE)
-        .select("key", "weekday", handed_down.alias("route_forecast"))
-    )
-
 
-def _passengers_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("passengers").alias("passengers"))
 
-
-def _keyed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add a join ``key`` in which null names match each other."""
-    return rows.withColumn("key", F.struct(*keys))
+def _hand_down(bases: DataFrame) -> DataFrame:
+    """Each route's ``forecast``: its part of its depot's part of the network's base forecast."""
+    # A trace of the plain total settles the shares where all the medians are 0.
+    weight = F.col("base") + 1e-9 * F.col("passengers")
+    parents = bases.where(F.col("depth") == 0).select("weekday", F.col("base").alias("forecast"))
+    for depth, name in enumerate(_ROUTE, start=1):
+        keys = parents.columns[:-1]
+        children = with_share(bases.where(F.col("depth") == depth), keys, weight, "share")
+        parents = join_null_safe(children, parents, keys, "left").select(
+            *keys, name, (F.col("forecast") * F.col("share")).alias("forecast")
+        )
+    return parents
 
 
-def _share_within(rows: DataFrame, keys: list[str], weight: Column, name: str) -> DataFrame:
-    keyed = _keyed(rows, keys)
-    totals = keyed.groupBy("key").agg(F.sum(weight).alias("total"))
-    return keyed.join(totals, "key").select(*rows.columns, F.try_divide(weight, "total").alias(name))
+def _sum_up(pair_days: DataFrame) -> DataFrame:
+    level = (
+        F.when(F.grouping("depot_name") == 1, "network")
+        .when(F.grouping("route_name") == 1, "depot")
+        .when(F.grouping("from_stage") == 1, "route")
+        .otherwise("stage_pair")
+    )
+    levels = [["weekday", *_NAMES[:depth]] for depth in (0, 1, 2, 4)]
+    return pair_days.groupingSets(levels, "weekday", *_NAMES).agg(
+        level.alias("group_level"),
+        or_zero(F.sum(F.col("forecast") * F.col("pair_share"))).alias("forecast"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import is_finite, total
+from farestage.operators.joins import with_group_totals, with_share
 from farestage.operators.spreading import with_running_totals
 from farestage.sources.scratch import materialize
 
@@ -32,12 +33,7 @@ def rider_mix(tickets: DataFrame) -> DataFrame:
         .groupBy(ticket.route(), "facet", "category")
         .agg(F.count("*").alias("n_tickets"), total(fields.AMOUNT).alias("earning"))
     )
-    routes = mix.groupBy("route_name", "facet").agg(F.sum("n_tickets").alias("route_tickets"))
-    return (
-        mix.join(routes, ["route_name", "facet"])
-        .withColumn("ticket_share", F.col("n_tickets") / F.col("route_tickets"))
-        .drop("route_tickets")
-    )
+    return with_share(mix, ["route_name", "facet"], "n_tickets", "ticket_share")
 
 
 def ride_lengths(tickets: DataFrame) -> DataFrame:
@@ -54,8 +50,8 @@ def ride_lengths(tickets: DataFrame) -> DataFrame:
     kms, rides = F.col("kms"), F.col("rides")
     ranked = with_running_totals(histogram, ["route_name", "kms"], rides_so_far=rides)
     ranked = ranked.withColumn("rides_before", F.col("rides_so_far") - rides)
-    routes = ranked.groupBy("route_name").agg(
-        F.min("rides_before").alias("route_start"), F.sum(rides).alias("n_tickets")
+    ranked = with_group_totals(
+        ranked, ["route_name"], route_start=F.min("rides_before"), n_tickets=F.sum(rides)
     )
 
     def at_rank(rank: Column) -> Column:
@@ -67,8 +63,7 @@ def ride_lengths(tickets: DataFrame) -> DataFrame:
         return below + (rank - F.floor(rank)) * (above - below)
 
     return (
-        ranked.join(routes, "route_name")
-        .groupBy("route_name", "n_tickets")
+        ranked.groupBy("route_name", "n_tickets")
         .agg(
             (F.sum(kms * rides) / F.col("n_tickets")).alias("mean_kms"),
             *(percentile(fraction).alias(name) for name, fraction in RIDE_PERCENTILES.items()),

@@ -79,7 +79,7 @@ def _slice_starts(sliced: DataFrame, values: dict[str, Column]) -> dict[str, Col
     """For each value, its sum over all slices before a row's own."""
     if len(sliced.inputFiles()) <= 1:
         return dict.fromkeys(values, F.lit(0))
-    sums = sliced.groupBy("slice").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sums = sliced.groupBy("slice").agg(*(F.sum(values[name]).alias(name) for name in values))
     subtotals = {row["slice"]: row for row in sums.collect()}
     earlier = [subtotals.get(index) for index in range(max(subtotals, default=0))]
 

@@ -1,7 +1,7 @@
 """The rhythm of the day, read from ticket times: peak hours, waits and running times.
 
-Tickets are summed by the minute before any window is used, so a window holds at most one row for each
-minute of a day or a trip.
+Tickets are summed by the minute before any window is used, so a window holds at most one row for
+each minute of a day or a trip.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -98,9 +98,8 @@ def loadable_tickets(raw: DataFrame, batch_day: Column) -> DataFrame:
         .select(*cleaning.fingerprint(fields.ALL), "*", batch_day.alias("batch_day"))
         .groupBy(*cleaning.FINGERPRINT, *map(cleaning.raw_value, fields.ALL))
         .agg(F.min("batch_day").alias("batch_day"))
-        .select(
-            *map(cleaning.clean_value, fields.ALL), *cleaning.FINGERPRINT, "batch_day", ticket.date()
-        )
+        .select(*map(cleaning.clean_value, fields.ALL), *cleaning.FINGERPRINT, "batch_day")
+        .select("*", ticket.date())
     )
 
 

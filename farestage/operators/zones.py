@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR, between_stages
+from farestage.operators.joins import with_group_totals, with_share
 from farestage.operators.network import catchments
 from farestage.sources.scratch import materialize
 
@@ -72,8 +73,7 @@ def travel_zones(pairs: DataFrame, tolerance: float = 0.004) -> DataFrame:
             better = _assess(_apply(zoning, cautious), edges, total_weight)
         zoning, gained = better, better.modularity - zoning.modularity
 
-    names = zoning.members.groupBy("zone").agg(F.min("stage").alias("zone_name"))
-    return zoning.members.join(names, "zone").select(
+    return with_group_totals(zoning.members, ["zone"], zone_name=F.min("stage")).select(
         "stage",
         F.col("weight").alias("stage_weight"),
         "zone_name",
@@ -92,9 +92,7 @@ def zone_flows(pairs: DataFrame, zones: DataFrame) -> DataFrame:
     flows = materialize(
         pairs.groupBy("from_zone", "to_zone").agg(F.sum("ticket_count").alias("ticket_count"))
     )
-    origins = flows.groupBy("from_zone").agg(F.sum("ticket_count").alias("zone_tickets"))
-    share = F.try_divide("ticket_count", "zone_tickets").alias("origin_share")
-    return flows.join(origins, "from_zone").select(*flows.columns, share)
+    return with_share(flows, ["from_zone"], "ticket_count", "origin_share")
 
 
 def _assess(members: DataFrame, edges: DataFrame, total_weight: float) -> _Zoning:

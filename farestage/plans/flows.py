@@ -57,7 +57,7 @@ def od_table_merge(
 
     def merged_into(stored: DataFrame) -> DataFrame:
         last_id = stored.agg(or_zero(F.max("id"))).scalar()
-        pair_id = F.coalesce("stored_id", last_id + 1 + F.monotonically_increasing_id())
+        pair_id = F.coalesce("stored_id", F.try_add(last_id, F.monotonically_increasing_id() + 1))
         merged = flows.merge_period(stored, pairs)
         return merged.withColumns({"id": pair_id, "bucket": bucket(*PAIR)})
 

@@ -38,8 +38,8 @@ def od_scaled_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def od_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matrix with a row per origin. ``od_wide`` gets it as CSV, a column per destination."""
     matrix = OdMatrix(od_counts(spark, data_dir))
-    rows = matrix.wide()
-    write_wide_csv(rows.drop("row_pos"), matrix.headings(), output_path(spark, output_dir, "od_wide"))
+    rows, path = matrix.wide(), output_path(spark, output_dir, "od_wide")
+    write_wide_csv(rows.drop("row_pos"), matrix.headings(), path)
     return rows
 
 

@@ -62,5 +62,5 @@ def route_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each depot takes to upload its tickets, and so when a day's totals are final."""
+    """How long each depot takes to upload its tickets, and so when a day's totals are final."""
     return integrity.upload_delays(read_clean_tickets(spark, data_dir, DEPOT, DATE, UPLOAD_DATE))

@@ -8,7 +8,8 @@ WITH marked AS (
 ), numbered AS (
     SELECT
         *,
-        sum(if(after_silence, 1, 0)) OVER (PARTITION BY etd_etm_no ORDER BY issue_time) AS session_no
+        sum(if(after_silence, 1, 0)) OVER (PARTITION BY etd_etm_no ORDER BY issue_time)
+            AS session_no
     FROM marked
 )
 SELECT

@@ -1,5 +1,7 @@
 -- One row for each ticket and each segment that it rides.
-WITH stops AS (SELECT route_ucode, stage_ucode, min(stage_seq) AS seq FROM route_stages GROUP BY ALL)
+WITH stops AS (
+    SELECT route_ucode, stage_ucode, min(stage_seq) AS seq FROM route_stages GROUP BY ALL
+)
 SELECT
     segment.route_ucode,
     segment.stage_seq AS low_seq,

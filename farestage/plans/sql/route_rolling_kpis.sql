@@ -12,4 +12,6 @@ SELECT
     if(kms_7d > 0, earning_7d / kms_7d, 0) AS earning_per_km_7d,
     if(kms_7d > 0, (earning_7d / 1.5) / (kms_7d * 40), 0) AS load_factor_7d
 FROM daily
-WINDOW trailing_week AS (PARTITION BY route_name ORDER BY ticket_date RANGE INTERVAL 6 DAYS PRECEDING)
+WINDOW trailing_week AS (
+    PARTITION BY route_name ORDER BY ticket_date RANGE INTERVAL 6 DAYS PRECEDING
+)

@@ -5,7 +5,7 @@ WITH ends AS (
     FROM @clean_tickets
 ), spellings AS (
     SELECT
-        TRY_CAST(regexp_extract(code, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS stage_code,
+        TRY_CAST(regexp_extract(code, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INT) AS stage_code,
         stage_name,
         count(*) AS uses
     FROM ends

@@ -1,8 +1,8 @@
 """Jobs that follow the ``tickets`` or ``ticket_uploads`` folder as files arrive in it.
 
 Each run takes what is new since the last run with the same ``output_dir`` and returns the stored
-table. With ``every``, such as ``"1 minute"``, it keeps running. Copies count once across batches and
-no ticket is too late, so the table always equals a batch run over all files so far.
+table. With ``every``, such as ``"1 minute"``, it keeps running. Copies count once across batches
+and no ticket is too late, so the table always equals a batch run over all files so far.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +85,7 @@ def stream_machine_sessions(
     every: str | None = None,
     gap_minutes: int = activity.SESSION_GAP_MINUTES,
 ) -> DataFrame:
-    """Keep each ticket machine's spells of selling in ``live_sessions``, to show silent stretches."""
+    """Keep each machine's spells of selling in ``live_sessions``, to show its silent stretches."""
     tickets = arriving_tickets(spark, data_dir, MACHINE_NO, *ISSUE_TIME, AMOUNT)
     path = output_path(spark, output_dir, "live_sessions")
     return sinks.merge_sessions_to(tickets, path, gap_minutes, every)
@@ -94,7 +94,7 @@ def stream_machine_sessions(
 def stream_latest_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the latest version of every uploaded ticket in ``live_uploads``, in any arrival order."""
+    """Keep each uploaded ticket's latest version in ``live_uploads``, in any order of arrival."""
     received = arriving_rows(spark, data_dir, "ticket_uploads", UPLOAD_SCHEMA)
     latest = uploads.latest_uploads(received, [AMOUNT]).withColumnsRenamed(
         {WAYBILL_NO: "waybill_no", TICKET_NO: "ticket_no", AMOUNT: "amount"}

@@ -28,8 +28,8 @@ def store_json(rows: DataFrame, path: str) -> DataFrame:
 def write_wide_csv(rows: DataFrame, headings: DataFrame, path: str) -> None:
     """Write rows of a label and an array as headed CSV files, with a column per array element.
 
-    ``headings`` is one row with the array of those columns' names. Lines are joined from the arrays,
-    because a plan with thousands of columns is slow to compile and not every text can name a column.
+    ``headings`` is one row with the array of those columns' names. Lines are joined from the
+    arrays, as thousands of real columns are slow to compile and not every text can name one.
     """
     label, values = rows.columns
     names = F.transform(headings.columns[0], _quoted)

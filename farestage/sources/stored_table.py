@@ -1,14 +1,13 @@
 """A Parquet table that jobs revise a few partitions at a time, each change exactly once."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
+from farestage.operators.joins import join_null_safe
 from farestage.operators.spreading import spread
 from farestage.sources.filesystem import Location, locate
 
@@ -61,8 +60,8 @@ class StoredTable:
     def append(self, changes: Sequence[str], rows: DataFrame, key: Sequence[str]) -> None:
         """Add the ``rows`` whose ``key`` is not yet in their partition. Safe to repeat."""
         sizes = self._partition_sizes(rows)
-        new_rows = _without(rows, self._read_partitions(sizes), self._address(key))
-        self._write(new_rows, "append", sizes)
+        stored = self._read_partitions(sizes)
+        self._write(join_null_safe(rows, stored, self._address(key), "left_anti"), "append", sizes)
         for change in changes:
             self._record(change)
 
@@ -82,7 +81,7 @@ class StoredTable:
             if removed is not None:
                 outgoing = outgoing.union(removed.select(address))
             stored = self._read_partitions(self._partition_sizes(outgoing))
-            kept = _without(stored, outgoing, address)
+            kept = join_null_safe(stored, outgoing, address, "left_anti")
             self.replace_partitions(change, kept.union(rows.select(kept.columns)), outgoing)
 
     def replace_partitions(self, change: str, rows: DataFrame, touched: DataFrame) -> None:
@@ -148,10 +147,3 @@ class StoredTable:
 
 def _marker(change: str) -> str:
     return f"{quote(change, safe='')}.done"
-
-
-def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not among ``others``, null matching null."""
-    others = others.select([F.col(name).alias(f"other_{name}") for name in key])
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key))
-    return rows.join(others, same, "left_anti")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farestage import fields
 from farestage.operators.cleaning import clean_value
 
-# The export's dialect: a quote inside a quoted field is written \".
-DIALECT = {"header": True, "quote": '"', "escape": "\\"}
+# Headed CSV in which a quote inside a quoted field is written \". In the files written here a
+# backslash is doubled there as well; in the machines' exports it is not.
+_DIALECT = {"header": True, "quote": '"', "escape": "\\"}
+EXPORT_DIALECT = _DIALECT | {"charToEscapeQuoteEscaping": "\0"}
 
 
 def read_ticket_csv(spark: SparkSession, path: str, names_from_header: bool = False) -> DataFrame:
@@ -17,7 +19,7 @@ def read_ticket_csv(spark: SparkSession, path: str, names_from_header: bool = Fa
     lines end in nulls and surplus fields are dropped.
     """
     schema = None if names_from_header else fields.RAW_SCHEMA
-    return spark.read.options(**DIALECT).csv(path, schema=schema, mode="PERMISSIVE")
+    return spark.read.options(**EXPORT_DIALECT).csv(path, schema=schema, mode="PERMISSIVE")
 
 
 def write_ticket_csv(tickets: DataFrame, path: str) -> None:
@@ -25,13 +27,13 @@ def write_ticket_csv(tickets: DataFrame, path: str) -> None:
 
     Outer spaces are kept, since route names that differ in them are different routes.
     """
-    tickets.write.options(**DIALECT).csv(
+    tickets.write.options(**_DIALECT).csv(
         path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Clean tickets from a folder that :func:`write_ticket_csv` filled, with their types back."""
-    stored = spark.read.options(**DIALECT).csv(path, multiLine=True)
+    stored = spark.read.options(**_DIALECT).csv(path, multiLine=True)
     # CSV cannot tell the empty stage name from null, but a clean ticket has no null stage.
     return stored.select(*map(clean_value, stored.columns)).fillna("", subset=fields.STAGES)

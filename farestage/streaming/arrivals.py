@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from farestage import fields
 from farestage.operators import cleaning
 from farestage.sources.filesystem import locate
-from farestage.sources.ticket_csv import DIALECT
+from farestage.sources.ticket_csv import EXPORT_DIALECT
 
 UPLOAD_SCHEMA = StructType(
     [
@@ -24,7 +24,7 @@ def arriving_rows(spark: SparkSession, data_dir: str, table: str, schema: Struct
     """The files of ``<table>.parquet`` as they arrive or, failing that, of ``<table>.csv``."""
     folder = locate(spark, data_dir)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    for file_format, options in (("parquet", {}), ("csv", DIALECT)):
+    for file_format, options in (("parquet", {}), ("csv", EXPORT_DIALECT)):
         name = f"{table}.{file_format}"
         if (folder / name).exists():
             # The file source takes a folder or a glob, and only a glob also fits a single file.

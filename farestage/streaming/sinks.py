@@ -1,8 +1,8 @@
 """Run a stream into a stored table.
 
-Each sink takes the files that have arrived, stops, and returns the table. Its progress and state lie
-in ``<path>/checkpoint``, so the next run goes on from there and counts nothing twice. With ``every``
-(such as ``"1 minute"``) it instead keeps running until the query is stopped.
+Each sink takes the files that have arrived, stops, and returns the table. With ``every`` (such as
+``"1 minute"``) it instead keeps running until the query is stopped. Progress and state lie beside
+the table in ``<path>/checkpoint``, so the next run goes on from there and counts nothing twice.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -32,7 +32,7 @@ def log_likelihood(values, ar, ma) -> float:
 
 
 def precise_log_likelihood(values, ar, ma) -> float:
-    """:func:`log_likelihood` in 60 digits, for orders up to 2 with an almost singular covariance."""
+    """:func:`log_likelihood` in 60 digits, for orders up to 2 whose covariance is near singular."""
     with localcontext() as context:
         context.prec = 60
         first, second, *_ = map(Decimal, [*ar, 0, 0])

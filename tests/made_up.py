@@ -112,16 +112,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     chance = random.Random(seed)
     tickets = [_awkward_ticket(chance) for _ in range(1500)]
     tickets += [tickets[0]] * 600 + chance.sample(tickets, 100)
-    tickets += [
-        row | {fields.ORIGIN: f" {row[fields.ORIGIN]}".lower()} for row in chance.sample(tickets, 60)
-    ]
+    respelt = chance.sample(tickets, 60)
+    tickets += [row | {fields.ORIGIN: f" {row[fields.ORIGIN]}".lower()} for row in respelt]
     tickets += [{name: text or None for name, text in row.items()} for row in tickets[:200]]
     chance.shuffle(tickets)
 
-    week = datetime.datetime(2023, 12, 19)
+    arrivals = [datetime.datetime(2023, 12, day, hour) for day in range(19, 24) for hour in (0, 12)]
     resent = chance.sample(tickets, 40) + [_awkward_ticket(chance) for _ in range(80)]
     uploads = [
-        row | {"upload_id": number, "received_at": week + datetime.timedelta(chance.randrange(9) / 2)}
+        row | {"upload_id": number, "received_at": chance.choice(arrivals)}
         for number, row in enumerate(resent + resent[30:60])
     ]
     bounds = [None, 0, 1, 3, 7, 20, -1, -4, INT_MAX, -INT_MAX - 1]
@@ -166,7 +165,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
 
 
 _STAGES = ["HUB", " hub ", "OLD MILL", "MILL, OLD", 'THE "NEW" PIER', "\tHUB", "  ", "Ölberg"]
-_STAGES += ["FROM_STAGE", "100%", "Ａ HALT", "\U0001f68f HALT", "LONG" * 90]
+_STAGES += ["FROM_STAGE", "100%", "Ａ HALT", "\U0001f68f HALT", "LONG" * 90, "A\\\\B, \\C"]
 _ROUTES = ["1 HUB - MILL", "1 hub - mill", "1 HUB - MILL ", "2 PIER, via Mill", "HUB"]
 
 
@@ -177,6 +176,8 @@ def _awkward_ticket(chance: random.Random) -> dict:
     integers = ["1.9", " 2 ", "+1", "-1", "007", "x", "1e3", INT_MAX, -INT_MAX - 1, INT_MAX + 1]
     numbers = ["NaN", "-5", "-0", "2e1", " 7.5 ", ".5", "1,250", "3d", "nan", "0x10", "0"]
     days = [datetime.date(2023, 10, 10) + datetime.timedelta(day) for day in range(50)]
+    busy_days = days[25:27] * 20
+    times = [f"{hour:02}:{minute:02}" for hour in (0, 1, 2, 8, 23) for minute in (0, 1, 30, 31, 59)]
     return ticket(
         depot=mostly(["NORTH", "SOUTH", "north"]),
         waybill_no=mostly([1, 1, 1, 2, 3, 4], integers),
@@ -188,12 +189,10 @@ def _awkward_ticket(chance: random.Random) -> dict:
         adults=mostly([0, 1, 1, 1, 2, 30], integers),
         children=mostly([0, 0, 0, 1], integers),
         luggage=mostly([0, 0, 0, 1], integers),
-        time=mostly(
-            [f"{hour:02}:{minute:02}" for hour in (0, 1, 2, 8, 23) for minute in (0, 1, 30, 31, 59)],
-            ["24:00", "8:30", "08:60", "08:30 "],
-        ),
-        date=mostly(days + days[25:27] * 20, ["2023-02-30", "2023-11-5", "2024-01-01", "2022-12-31"]),
+        time=mostly(times, ["24:00", "8:30", "08:60", "08:30 "]),
+        date=mostly(days + busy_days, ["2023-02-30", "2023-11-5", "2024-01-01", "2022-12-31"]),
         amount=mostly([8, 9, 10, 12.5, 30], numbers),
+        upload_date=mostly(days[24:30], ["later"]),
         card_counter=mostly(range(1, 300), integers),
         card_no=mostly([0, 11, 11, 11, 12, 13], integers),
         card_balance=mostly([100, 92, 90, 80], [*numbers, "Infinity"]),
@@ -219,7 +218,8 @@ def _awkward_lines(chance: random.Random) -> list[tuple]:
         needs_quotes = text == "" or any(sign in (text or "") for sign in ',"')
         return '"' + text.replace('"', '\\"') + '"' if needs_quotes else text or ""
 
-    rows = [[written(row.get(name)) for name in fields.ALL] for row in map(_awkward_ticket, [chance] * 90)]
+    tickets = [_awkward_ticket(chance) for _ in range(90)]
+    rows = [[written(row.get(name)) for name in fields.ALL] for row in tickets]
     lines = [",".join(row) for row in rows + rows[:9]]
     lines += [",".join(rows[0][:35]), ",".join(rows[1][:5]), lines[2] + ",", lines[3] + ",x,y"]
     lines += ["", "   ", fields.HEADER]

@@ -1,7 +1,7 @@
 """Run the cases of a parametrized test at the same time.
 
-A Spark job on a few rows mostly waits for its own planning, so this makes long lists of jobs several
-times quicker while each still passes or fails under its own name.
+A Spark job on a few rows mostly waits for its own planning, so this makes long lists of jobs
+several times quicker while each still passes or fails under its own name.
 """
 
 from collections.abc import Callable

@@ -27,7 +27,7 @@ LINKS |= {(b, a): metres for (a, b), metres in LINKS.items()}
 
 def loads_by_listing_paths(links: dict, rides: list) -> list:
     stages = {stage for link in links for stage in link}
-    distance = {(a, b): links.get((a, b), 0 if a == b else INFINITY) for a, b in product(stages, stages)}
+    distance = {(a, b): 0 if a == b else INFINITY for a, b in product(stages, stages)} | links
     for via, a, b in product(stages, repeat=3):
         distance[a, b] = min(distance[a, b], distance[a, via] + distance[via, b])
 
@@ -73,6 +73,7 @@ def test_sample_loads_with_origins_that_straddle_batches(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = planning.od_link_assignment(session, sample_dir).collect()
-    rides = run_sql(sample_dir, f"SELECT COLUMNS('stage_ucode') FROM ({statement('clean_tickets')})")
+    tickets = statement("clean_tickets")
+    rides = run_sql(sample_dir, f"SELECT COLUMNS('stage_ucode') FROM ({tickets})")
     assert sum(row.assigned_tickets for row in rows) > len(rides)
     assert_same_rows(rows, loads_by_listing_paths({row[:2]: row.metres for row in rows}, rides))

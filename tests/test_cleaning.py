@@ -10,7 +10,7 @@ from tests import made_up
 from tests.comparison import assert_same_rows
 from tests.made_up import INFINITY, NAN, ticket
 
-COLUMNS = ("ticket_no", "date", "route", "origin", "destination", "adults", "children", "amount", "kms")
+COLUMNS = "ticket_no date route origin destination adults children amount kms".split()
 OUTCOMES = [
     ((1, "2023-06-01", "NORTH", "A", "B", 1, 0, 15, 10), "kept"),
     ((1, "2023-06-01", "NORTH", "A", "B", 1, 0, 15, 10), "duplicate"),
@@ -39,7 +39,8 @@ def tickets(raw):
 
 
 def figures(spark, *rows: dict) -> list:
-    return kpis.network_kpis(cleaning.clean_tickets(made_up.frame(spark, "tickets", rows))).collect()
+    tickets = cleaning.clean_tickets(made_up.frame(spark, "tickets", rows))
+    return kpis.network_kpis(tickets).collect()
 
 
 def test_rows_that_become_equal_only_through_cleaning_all_stay(tickets):
@@ -125,6 +126,8 @@ def test_each_series_spans_its_own_dates(tickets):
     assert_same_rows(series.collect(), [*expected, ("SOUTH", datetime.date(2023, 6, 2), 1, None)])
 
 
-@pytest.mark.parametrize("routes, count", [("SOUTH", 2), ("south", 0), (["NORTH", "A"], 5), ([], 0)])
+@pytest.mark.parametrize(
+    "routes, count", [("SOUTH", 2), ("south", 0), (["NORTH", "A"], 5), ([], 0)]
+)
 def test_routes_are_matched_exactly(tickets, routes, count):
     assert demand.only_routes(tickets, routes).count() == count

@@ -11,7 +11,8 @@ from tests.comparison import assert_matches_sql
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     chart = parse(["forecast_chart_series", "data", "--last-day", "2024-02-01"])
-    assert (chart.first_day, chart.last_day) == (datetime.date(2023, 1, 1), datetime.date(2024, 2, 1))
+    assert chart.first_day == datetime.date(2023, 1, 1)
+    assert chart.last_day == datetime.date(2024, 2, 1)
     report = parse(["ticket_report", "data", "--routes", "A", "B", "--start-row", "-5"])
     assert (report.routes, report.start_row, report.output_dir) == (["A", "B"], -5, None)
     assert parse(["clean_ticket_files", "export.csv", "--names-from-header"]).names_from_header

@@ -159,7 +159,8 @@ def test_the_backtest_fits_the_training_days_alone(spark, data_dir):
 
 def test_order_search(spark, data_dir):
     results = grouped(forecasts.route_arima_order_search(spark, data_dir), "aic")
-    assert set(results) == {name for name, days in SERIES.items() if len(days) >= 28 and np.ptp(days)}
+    searchable = {name for name, days in SERIES.items() if len(days) >= 28 and np.ptp(days)}
+    assert set(results) == searchable
     for name, rows in results.items():
         differences = np.diff(SERIES[name])
         fits = {(row.ar_order, row.ma_order): row for row in rows}

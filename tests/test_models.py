@@ -75,7 +75,10 @@ def test_the_gravity_model_is_the_least_squares_fit(spark, data_dir):
     ids=["too few pairs", "one distance", "one origin"],
 )
 def test_a_gravity_model_without_a_unique_solution_is_null(spark, rides):
-    rows = [ticket(ticket_no=n, origin=a, destination=b, kms=kms) for n, (a, b, kms) in enumerate(rides)]
+    rows = [
+        ticket(ticket_no=number, origin=a, destination=b, kms=kms)
+        for number, (a, b, kms) in enumerate(rides)
+    ]
     n_pairs = len({ride[:2] for ride in rides})
     assert distribution.fit_gravity_model(clean(spark, rows)).first() == (n_pairs, *[None] * 5)
 
@@ -151,7 +154,8 @@ def test_predicted_destinations_beat_the_commonest_of_each_origin(spark, sample_
     rows = ridership.destination_prediction(spark, sample_dir).collect()
     assert_same_rows([row[:5] for row in rows], [(*key, tested[key].total()) for key in tested])
     assert all(row.hits == tested[row[:4]][row.predicted_stage] for row in rows)
-    baseline = sum(tested[key][stage] for key in tested for stage, _ in learnt[key[-1]].most_common(1))
+    commonest = {origin: max(seen, key=seen.get) for origin, seen in learnt.items()}
+    baseline = sum(tested[key][commonest.get(key[-1])] for key in tested)
     assert sum(row.hits for row in rows) > 1.5 * baseline
 
 
@@ -162,7 +166,9 @@ def test_predictions_use_habits_and_return_trips_but_never_the_answer(spark):
         ticket(ticket_no=number, card_no=card, origin=a, destination=b, date="2023-10-01")
         for number, (card, a, b) in enumerate(earlier)
     ]
-    rows += [ticket(card_no=card, origin=a, destination="NEW", date="2023-10-15") for card, a in later]
+    rows += [
+        ticket(card_no=card, origin=a, destination="NEW", date="2023-10-15") for card, a in later
+    ]
     result = destinations.evaluate(clean(spark, rows)).orderBy("card_no", "from_stage")
     assert [row.predicted_stage for row in result.collect()] == ["WORK", "HOME", "MALL", "MALL"]
 
@@ -185,6 +191,12 @@ def test_every_level_of_the_reconciled_forecast_is_the_sum_of_the_one_below(spar
     assert min(row.forecast for row in rows) >= 0
 
 
+def test_a_short_history_is_not_padded_with_empty_weeks(spark):
+    rows = [ticket(date=f"2023-10-{day:02}", adults=12) for day in range(1, 11)]
+    result = reconciliation.reconciled_forecast(clean(spark, rows), horizon=7)
+    assert [row.forecast for row in result.collect()] == pytest.approx([12] * 4 * 7)
+
+
 def test_the_reconciled_forecast_keeps_the_weekly_rhythm_through_a_strike(spark):
     monday = datetime.date(2023, 10, 2)
     weeks = {("CITY", "B"): [30] * 5 + [6, 3], ("CITY", "C"): [10] * 5 + [2, 1]}

@@ -101,7 +101,8 @@ def test_the_fewest_rides_and_the_fewest_kilometres_may_take_different_ways(spar
     rows = [made_up.ticket(origin=a, destination=b, kms=kms) for a, b, kms in rides]
     result = network.hub_reach(cleaning.clean_tickets(made_up.frame(spark, "tickets", rows)))
     expected = [(stage, hub, steps, float(steps)) for steps, stage in enumerate(line[:-1])]
-    expected += [(far_end, hub, 1, 11.0), ("NO KMS", hub, None, None), ("UPSTREAM", hub, None, None)]
+    expected += [(far_end, hub, 1, 11.0)]
+    expected += [("NO KMS", hub, None, None), ("UPSTREAM", hub, None, None)]
     assert_same_rows(result.collect(), expected)
 
 
@@ -142,5 +143,18 @@ def test_zones_find_towns_that_span_several_catchments(spark):
     counts = {pair: 10 for town in towns for pair in combinations(town, 2)}
     counts |= {(t[a], t[b]): 11 for t in towns for a, b in [(0, 1), (1, 0), (2, 3), (3, 2)]}
     counts |= {("D", "E"): 1, ("H", "I"): 1}
-    result = zones.travel_zones(made_up.pair_counts(spark, counts)).select("stage", "zone_name")
-    assert_same_rows(result.collect(), [(stage, town[0]) for town in towns for stage in town])
+    pairs = made_up.pair_counts(spark, counts | {("Z", "Z"): 3})
+    found = zones.travel_zones(pairs)
+    expected = [(stage, town[0]) for town in towns for stage in town]
+    assert_same_rows(found.select("stage", "zone_name").collect(), expected)
+    assert_same_rows(
+        zones.zone_flows(pairs, found).collect(),
+        [
+            ("A", "A", 84, 84 / 85),
+            ("A", "E", 1, 1 / 85),
+            ("E", "E", 84, 84 / 85),
+            ("E", "I", 1, 1 / 85),
+            ("I", "I", 84, 1.0),
+            ("Z", "Z", 3, 1.0),
+        ],
+    )

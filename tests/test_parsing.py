@@ -10,7 +10,7 @@ from tests import made_up
 from tests.comparison import assert_same_rows
 from tests.made_up import INFINITY, INT_MAX, NAN
 
-UNREADABLE = dict.fromkeys([None, "", " ", "x", "1,250", "1 2", "0x10", "\t5", "5\n", "٣", "+", "."])
+UNREADABLE = [None, "", " ", "x", "1,250", "1 2", "0x10", "\t5", "5\n", "٣", "+", "."]
 
 CASES = {
     parsing.integer: {
@@ -64,7 +64,7 @@ def read_all(spark, read, texts) -> list:
 def test_text_is_read_alike_in_ansi_and_legacy_sessions(spark, read, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    expected = UNREADABLE | CASES[read]
+    expected = dict.fromkeys(UNREADABLE) | CASES[read]
     assert_same_rows(read_all(session, read, expected), expected.items())
 
 

@@ -26,7 +26,7 @@ def explain(rows, mode: str) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_plans_scale_and_read_whole_tickets_at_most_once(request, spark, empty_dir, monkeypatch, name):
+def test_plans_scale_and_read_whole_tickets_once(request, spark, empty_dir, monkeypatch, name):
     current, write = threading.local(), DataFrameWriter.parquet
 
     def record_and_write(writer, *arguments, **options):
@@ -57,7 +57,8 @@ def test_the_patterns_find_what_they_forbid(spark, empty_dir):
 
 
 def test_only_a_jobs_own_columns_are_shuffled_and_its_filter_comes_first(spark, empty_dir):
-    plan = explain(JOBS["daily_route_passengers"](spark, empty_dir, route="NIGHT LINE"), "formatted")
+    one_route = JOBS["daily_route_passengers"](spark, empty_dir, route="NIGHT LINE")
+    plan = explain(one_route, "formatted")
     before_shuffle, shuffled, *_ = re.split(r"\(\d+\) Exchange\n", plan)
     assert "NIGHT LINE" in before_shuffle
     assert shuffled.startswith("Input [6]")

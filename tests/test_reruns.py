@@ -31,7 +31,11 @@ LATER_UPLOADS = [
 
 @pytest.mark.parametrize(
     "job",
-    [loading.ticket_incremental_load, loading.ticket_corrections_upsert, loading.daily_totals_backfill],
+    [
+        loading.ticket_incremental_load,
+        loading.ticket_corrections_upsert,
+        loading.daily_totals_backfill,
+    ],
 )
 def test_uploads_taken_over_several_runs_give_the_same_store(spark, tmp_path, job):
     data_dir = made_up.write_tables(tmp_path / "in", tickets=EXPORT, ticket_uploads=FIRST_UPLOADS)
