@@ -171,5 +171,5 @@ def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarra
             state = advance(state) + gain * weighted
             variance = np.maximum(variance - change[0] * shrink, 1)
             gain, change = gain - moved * shrink, moved - gain * shrink
-        results[:, :running] = squares, log_variances, state[0]
+        results[:, :running] = np.broadcast_arrays(squares, log_variances, state[0])
     return results

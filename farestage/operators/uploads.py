@@ -96,7 +96,8 @@ def loadable_tickets(raw: DataFrame, batch_day: Column) -> DataFrame:
     return (
         raw.where(cleaning.is_acceptable())
         .select(*cleaning.fingerprint(fields.ALL), "*", batch_day.alias("batch_day"))
-        .groupBy(*cleaning.FINGERPRINT, *map(cleaning.raw_value, fields.ALL))
+        .fillna("", subset=fields.ALL)
+        .groupBy(*cleaning.FINGERPRINT, *fields.ALL)
         .agg(F.min("batch_day").alias("batch_day"))
         .select(*map(cleaning.clean_value, fields.ALL), *cleaning.FINGERPRINT, "batch_day")
         .select("*", ticket.date())
