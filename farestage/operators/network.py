@@ -6,7 +6,7 @@ given an edge to itself, which carries its state through a step without a second
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, count, pairwise
+from itertools import combinations_with_replacement, pairwise
 from operator import mul
 
 import numpy as np
@@ -145,7 +145,8 @@ def _converged_scores(
 ) -> DataFrame:
     """Power iteration with reduced rank extrapolation (Eddy, 1979), which saves most of the steps.
 
-    After each run of steps it goes on from the mix of their results whose changes best cancel out.
+    A run of steps leaves each stage's scores side by side. The next run starts from the mix of them
+    whose changes best cancel out, or from the last of them if that has changed even less.
     """
     names = [f"score_{step}" for step in range(_RANK_STEPS_PER_WRITE + 1)]
     carried = [F.max(F.when(F.col("carries"), F.col(name))).alias(name) for name in names]
@@ -154,38 +155,37 @@ def _converged_scores(
         for earlier, later in pairwise(names)
     ]
     changes = [F.col(later) - F.col(earlier) for earlier, later in pairwise(names)]
-    progress = [
-        F.max(F.abs(changes[-1]) / F.greatest(names[-1], F.lit(1 - damping))),
-        F.avg(F.abs(changes[-1])),
-        F.array([F.sum(a * b) for a, b in combinations_with_replacement(changes, 2)]),
-    ]
+    overlaps = [F.sum(a * b) for a, b in combinations_with_replacement(changes, 2)]
+    level = F.greatest(names[-1], F.lit(1 - damping))
 
     scores = stages.select("stage", F.lit(1.0))
-    for steps_done in count(len(stepped), len(stepped)):
+    while True:
         trail = scores.toDF("stage", names[0])
         for known, step in enumerate(stepped, start=1):
             arrivals = trail.join(edges, "stage").groupBy(F.col("to_stage").alias("stage"))
             trail = arrivals.agg(*carried[:known], step)
         trail = materialize(trail)
-        largest_change, mean_change, overlaps = trail.agg(*progress).first()
-        scores = trail.select("stage", names[-1])
-        if largest_change is None or largest_change <= tolerance:
-            return scores.toDF("stage", "score")
-        # Plain steps are sure to converge at this rate, so extrapolate only while ahead of it.
-        if mean_change <= 2 * damping**steps_done:
-            weights = _cancelling_weights(overlaps, len(changes))
-            scores = trail.select("stage", sum(map(mul, weights, map(F.col, names[1:]))))
+
+        weights = _cancelling_weights(trail.agg(*overlaps).fillna(0).first(), len(changes))
+        candidates = [F.col(names[-1]), sum(map(mul, weights, map(F.col, names[1:])))]
+        moves = [F.abs(changes[-1]), F.abs(sum(map(mul, weights, changes)))]
+        sizes = trail.agg(*(F.array(F.sum(move), F.max(move / level)) for move in moves)).first()
+        _, largest_move = smaller = min(sizes)
+        scores = trail.select("stage", candidates[sizes.index(smaller)].alias("score"))
+        if largest_move is None or largest_move <= tolerance:
+            return scores
 
 
-def _cancelling_weights(overlaps: list[float], size: int) -> list[float]:
+def _cancelling_weights(overlaps: Sequence[float], size: int) -> list[float]:
     """Weights that add up to 1 and make a weighted sum of vectors shortest.
 
     ``overlaps`` is the upper triangle of the matrix of their dot products.
     """
     upper = np.zeros((size, size))
     upper[np.triu_indices(size)] = overlaps
-    damped = upper + upper.T - (1 - 1e-12) * np.diag(upper.diagonal())
-    weights = np.linalg.solve(damped, np.ones(size))
+    # A trace more on the diagonal keeps this solvable for vectors that are parallel or zero.
+    matrix = upper + np.triu(upper, 1).T + np.diag(1e-13 * upper.diagonal() + 1e-60)
+    weights = np.linalg.solve(matrix, np.ones(size))
     return (weights / weights.sum()).tolist()
 
 

@@ -89,8 +89,8 @@ def frame(spark: SparkSession, table: str, rows: list) -> DataFrame:
 
 def pair_counts(spark: SparkSession, counts: dict) -> DataFrame:
     """A pair table from ``{(origin, destination): tickets}``."""
-    rows = [(*pair, count) for pair, count in counts.items()]
-    return spark.createDataFrame(rows, "from_stage string, to_stage string, ticket_count long")
+    columns = [*zip(*counts), list(counts.values())]
+    return spark.createDataFrame(pa.table(columns, ["from_stage", "to_stage", "ticket_count"]))
 
 
 def add_file(data_dir, table: str, rows: list) -> None:

@@ -12,6 +12,7 @@ from farestage.plans import planning
 from farestage.plans.sql import statement
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
+from tests.side_by_side import side_by_side
 
 CHAIN = [f"S{number:02}" for number in random.Random(2).sample(range(40), 40)]
 
@@ -73,9 +74,12 @@ def assert_are_good_zones(rows, counts: dict) -> None:
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_importance_is_pagerank(spark, name):
-    result = network.stage_importance(made_up.pair_counts(spark, GRAPHS[name]))
-    assert_is_pagerank(result.collect(), GRAPHS[name])
+def test_importance_is_pagerank(request, spark, name):
+    def check(name: str) -> None:
+        result = network.stage_importance(made_up.pair_counts(spark, GRAPHS[name]))
+        assert_is_pagerank(result.collect(), GRAPHS[name])
+
+    side_by_side(request, check)
 
 
 def test_importance_of_the_sample_stages(spark, sample_dir):

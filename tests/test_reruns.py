@@ -7,6 +7,7 @@ from farestage.sources.ticket_csv import read_clean_csv
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import ticket, upload
+from tests.side_by_side import side_by_side
 
 DUTY = {"waybill_no": 1, "route": "R", "adults": 1}
 EXPORT = [
@@ -37,18 +38,22 @@ LATER_UPLOADS = [
         loading.daily_totals_backfill,
     ],
 )
-def test_uploads_taken_over_several_runs_give_the_same_store(spark, tmp_path, job):
-    data_dir = made_up.write_tables(tmp_path / "in", tickets=EXPORT, ticket_uploads=FIRST_UPLOADS)
-
-    def run() -> set:
-        assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), data_dir, job.__name__)
-        return set(tmp_path.glob("out/*/data/*/*.parquet"))
-
-    untouched = {file for file in run() if file.parent.name == "ticket_date=2023-10-09"}
-    made_up.add_file(data_dir, "ticket_uploads", LATER_UPLOADS)
-    files = run()
-    assert untouched and untouched <= files
-    assert run() == files
+def test_uploads_taken_over_several_runs_give_the_same_store(request, spark, tmp_path, job):
+    def check(job) -> None:
+        folder = tmp_path / job.__name__
+        data_dir = made_up.write_tables(folder, tickets=EXPORT, ticket_uploads=FIRST_UPLOADS)
+
+        def run() -> set:
+            assert_matches_sql(job(spark, data_dir, str(folder)), data_dir, job.__name__)
+            return set(folder.glob("*/data/*/*.parquet"))
+
+        untouched = {file for file in run() if file.parent.name == "ticket_date=2023-10-09"}
+        made_up.add_file(data_dir, "ticket_uploads", LATER_UPLOADS)
+        files = run()
+        assert untouched and untouched <= files
+        assert run() == files
+
+    side_by_side(request, check)
 
 
 def test_loading_one_day_at_a_time_gives_the_same_store(spark, tmp_path):
