@@ -6,7 +6,7 @@ unit cube is a stationary, invertible model. Arrays have a row per series and a
 candidate, which scores all of them in one pass over the days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import product
 
 import numpy as np
@@ -21,6 +21,7 @@ _FINAL_STEP = 2e-4
 _MAX_MOVES = 40
 _SERIES_AT_ONCE = 512
 _SCORES_AT_ONCE = 20_000
+_NEGLIGIBLE = 1e-9
 
 
 def fit(series: Series, orders: Sequence[Order]) -> list[list[dict]]:
@@ -153,6 +154,9 @@ def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarra
         moved[:-1] += vector[1:]
         return moved
 
+    def at_rest() -> bool:
+        return max(np.abs(change).max(), np.abs(state).max()) < _NEGLIGIBLE
+
     change, state = gain, np.zeros((len(ar), len(batch), ar.shape[-1]))
     squares, log_variances = np.zeros_like(state[0]), np.zeros_like(variance)
     results, day = np.empty((3, *squares.shape)), 0
@@ -163,7 +167,7 @@ def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarra
             array[..., :running, :]
             for array in (ar, gain, change, state, variance, squares, log_variances)
         )
-        for observed in stretch.T[:, :, None]:
+        for observed in _telling_days(stretch, at_rest):
             error = observed - state[0]
             weighted, shrink, moved = error / variance, change[0] / variance, advance(change)
             squares += error * weighted
@@ -173,3 +177,17 @@ def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarra
             gain, change = gain - moved * shrink, moved - gain * shrink
         results[:, :running] = np.broadcast_arrays(squares, log_variances, state[0])
     return results
+
+
+def _telling_days(stretch: np.ndarray, at_rest: Callable[[], bool]) -> Iterator[np.ndarray]:
+    """Each day's column of values, skipping zeros that can no longer move the filter.
+
+    One ticket dated 9999-12-31 would otherwise cost its route millions of steps.
+    """
+    eventful = np.append(np.flatnonzero(stretch.any(axis=0)), stretch.shape[1])
+    day = 0
+    while day < stretch.shape[1]:
+        yield stretch[:, day, None]
+        day += 1
+        if day % 500 == 0 and at_rest():
+            day = eventful[np.searchsorted(eventful, day)]

@@ -124,6 +124,14 @@ def test_known_coefficients_are_recovered_from_a_long_series():
     assert model["sigma2"] == pytest.approx(9, rel=0.1)
 
 
+def test_skipping_years_without_tickets_does_not_change_the_fit(monkeypatch):
+    differences = np.diff([3, *[0] * 1600, *SERIES["noisy"]]).astype(float)
+    [[quick]] = arma.fit([differences], [(1, 1)])
+    monkeypatch.setattr(arma, "_NEGLIGIBLE", 0)
+    [[thorough]] = arma.fit([differences], [(1, 1)])
+    assert all(quick[name] == pytest.approx(thorough[name], rel=1e-9) for name in thorough)
+
+
 def test_ranges_come_from_stored_models_without_any_tickets(spark, data_dir, empty_dir, tmp_path):
     models = grouped(forecasts.route_arima_fit(spark, data_dir, str(tmp_path)), "route_name")
     stored = str(tmp_path / "route_models")
