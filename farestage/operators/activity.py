@@ -36,7 +36,10 @@ def selling_minutes(tickets: DataFrame) -> DataFrame:
 
 
 def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Join each machine's sessions that overlap or lie at most ``gap_minutes`` apart."""
+    """Join each machine's sessions that overlap or lie at most ``gap_minutes`` apart.
+
+    Starting from :func:`selling_minutes` keeps even a very busy machine to a row per minute.
+    """
     in_order = Window.partitionBy("machine_no").orderBy("first_issue", "last_issue")
     busy_until = F.max("last_issue").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_issue") <= busy_until + _minutes(gap_minutes)

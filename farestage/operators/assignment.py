@@ -18,7 +18,7 @@ from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.network import shortest_distances
 from farestage.operators.spreading import spread
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 # About 100 MB in each Python worker.
 MAX_BROADCAST_LINKS = 500_000

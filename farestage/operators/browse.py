@@ -13,7 +13,7 @@ from farestage.functions import search
 from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.spreading import explode_range, spread, with_position
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 PAGE_LENGTH = 10
 

@@ -7,7 +7,7 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import is_finite, total
 from farestage.operators.flows import PAIR
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 TRANSFER_MINUTES = 90
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero, total
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 
 def on_route_days(tickets: DataFrame) -> GroupedData:

@@ -9,7 +9,7 @@ from farestage.functions.arithmetic import heaviest
 from farestage.operators.cards import card_tickets
 from farestage.operators.flows import PAIR
 from farestage.operators.joins import join_null_safe
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 TEST_DAYS = 14
 BOARDING = ["card_no", "route_name", "trip_direction", "from_stage"]

@@ -11,7 +11,7 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero, total
 from farestage.operators.joins import with_share
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 PAIR = ["from_stage", "to_stage"]
 

@@ -18,7 +18,7 @@ from farestage.functions import arma
 from farestage.functions.arithmetic import or_zero
 from farestage.operators.demand import fill_gaps, with_difference
 from farestage.operators.spreading import spread
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 HORIZON_DAYS = 30
 MIN_DAYS_TO_FIT = 4

@@ -9,7 +9,7 @@ from farestage.functions.arithmetic import heaviest
 from farestage.operators import cleaning
 from farestage.operators.flows import PAIR, ticket_count
 from farestage.operators.joins import with_group_totals
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 _SERIAL_BLOCK_BITS = 16
 

@@ -15,7 +15,7 @@ from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero, ratio_or_zero, total
 from farestage.operators.demand import on_route_days
 from farestage.operators.spreading import with_running_totals
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 # What the report assumes when no tariff is known.
 FARE_PER_KM = 1.5

@@ -12,7 +12,7 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest, or_zero
 from farestage.operators.kpis import SEATS
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 
 def segment_loads(tickets: DataFrame, route_stages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest, is_finite
 from farestage.operators.flows import PAIR, between_stages, stages_of
 from farestage.operators.joins import with_group_totals
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 DAMPING = 0.85
 

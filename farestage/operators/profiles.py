@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farestage.functions import ticket
 from farestage.functions.arithmetic import constant_array
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 CLUSTERS = 6
 

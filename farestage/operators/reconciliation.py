@@ -17,7 +17,7 @@ from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.forecast import HORIZON_DAYS, with_forecast_days
 from farestage.operators.joins import join_null_safe, with_share
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 RECENT_WEEKS = 6
 

@@ -8,7 +8,7 @@ from farestage.functions import ticket
 from farestage.functions.arithmetic import is_finite, total
 from farestage.operators.joins import with_group_totals, with_share
 from farestage.operators.spreading import with_running_totals
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 RIDE_PERCENTILES = {"p25_kms": 0.25, "median_kms": 0.5, "p75_kms": 0.75, "p95_kms": 0.95}
 

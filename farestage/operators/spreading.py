@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farestage.functions.arithmetic import constant_array
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 RANGE_CHUNK = 256
 _ROW_IN_PARTITION_BITS = 33

@@ -13,6 +13,7 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import total
 from farestage.operators import cleaning
+from farestage.scratch import materialize
 
 
 def has_identity() -> Column:
@@ -54,9 +55,15 @@ def apply_corrections(tickets: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.where(~F.col("voided")).select(tickets.columns))
 
 
-def superseded(tickets: DataFrame, identities: DataFrame) -> DataFrame:
-    """The clean tickets whose identity is among ``identities``."""
-    return tickets.join(identities, list(fields.IDENTITY), "left_semi")
+def pending_corrections(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a store must add, and those it must remove, to agree with the latest uploads.
+
+    ``stored`` has each ticket's ``ticket_date`` and the ``upload_id`` it came from, if any.
+    """
+    version = [*fields.IDENTITY, "upload_id"]
+    named = materialize(_named_by(stored, latest).select(*version, "ticket_date"))
+    added = latest.where(~F.col("voided")).join(named, version, "left_anti")
+    return added.select("*", ticket.date()), named.join(latest, version, "left_anti")
 
 
 def touched_dates(tickets: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def touched_dates(tickets: DataFrame, uploads: DataFrame) -> DataFrame:
     named = uploads.where(has_identity()).select(
         *map(cleaning.clean_value, fields.IDENTITY), fields.DATE
     )
-    dated = superseded(tickets, named).select(fields.DATE).union(named.select(fields.DATE))
+    dated = _named_by(tickets, named).select(fields.DATE).union(named.select(fields.DATE))
     return dated.select(ticket.date()).dropna().distinct()
 
 
@@ -111,3 +118,7 @@ def load_summary(stored: DataFrame) -> DataFrame:
         F.count("batch_day").alias("added_tickets"),
         total(fields.AMOUNT).alias("amount"),
     )
+
+
+def _named_by(tickets: DataFrame, identities: DataFrame) -> DataFrame:
+    return tickets.join(identities, list(fields.IDENTITY), "left_semi")

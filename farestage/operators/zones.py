@@ -15,7 +15,7 @@ from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR, between_stages
 from farestage.operators.joins import with_group_totals, with_share
 from farestage.operators.network import catchments
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 
 _CHANGE = ["gain", "stage", "zone", "target"]
 

@@ -7,8 +7,8 @@ from farestage.fields import AMOUNT, DATE, ISSUE_TIME, PASSENGERS, ROUTE, STAGES
 from farestage.functions.arithmetic import bucket, or_zero
 from farestage.operators import browse, flows
 from farestage.operators.flows import PAIR
+from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import store_json, store_parquet
-from farestage.sources.scratch import materialize, output_path
 from farestage.sources.stored_table import StoredTable
 from farestage.sources.tables import read_clean_tickets, read_table
 

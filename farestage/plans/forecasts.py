@@ -8,8 +8,8 @@ from farestage.fields import AMOUNT, DATE, DEPOT, ORIGIN, PASSENGERS, ROUTE, STA
 from farestage.functions import ticket
 from farestage.operators import demand, forecast, reconciliation
 from farestage.operators.forecast import HORIZON_DAYS
+from farestage.scratch import output_path
 from farestage.sources.outputs import store_parquet
-from farestage.sources.scratch import output_path
 from farestage.sources.tables import read_accepted_tickets, read_clean_tickets, read_table
 
 # The year that the forecast chart shows unless told otherwise.

@@ -6,8 +6,8 @@ from farestage.fields import ORIGIN
 from farestage.functions import ticket
 from farestage.operators.matrix import Block, OdMatrix, origin_list
 from farestage.plans.flows import od_counts
+from farestage.scratch import output_path
 from farestage.sources.outputs import write_wide_csv
-from farestage.sources.scratch import output_path
 from farestage.sources.tables import read_accepted_tickets, read_table
 
 

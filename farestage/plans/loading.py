@@ -7,8 +7,8 @@ from farestage import fields
 from farestage.fields import AMOUNT, DATE, IDENTITY, PASSENGERS, ROUTE
 from farestage.functions import ticket
 from farestage.operators import cleaning, demand, uploads, validation
+from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import require_apart, store_parquet
-from farestage.sources.scratch import materialize, output_path
 from farestage.sources.stored_table import StoredTable
 from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_table
 from farestage.sources.ticket_csv import read_ticket_csv, write_ticket_csv
@@ -77,8 +77,8 @@ def ticket_corrections_upsert(
 ) -> DataFrame:
     """Merge late, corrected and voided tickets into ``corrected_tickets``; the latest upload wins.
 
-    Only the dates that uploads touch are rewritten. Uploads that name no ticket are set aside in
-    ``unidentified_uploads``.
+    Only the dates that new uploads touch are rewritten. Uploads that name no ticket are set aside
+    in ``unidentified_uploads``.
     """
     exported = cleaning.clean_tickets(read_raw_tickets(spark, data_dir))
     first_rows = exported.select("*", F.lit(None).cast("long").alias("upload_id"), ticket.date())
@@ -90,9 +90,8 @@ def ticket_corrections_upsert(
     unidentified = received.where(~uploads.has_identity())
     store_parquet(unidentified, output_path(spark, output_dir, "unidentified_uploads"))
     latest = materialize(uploads.latest_uploads(received))
-    replacements = latest.where(~F.col("voided")).select("*", ticket.date())
-    removed = materialize(uploads.superseded(store.read(), latest).select(*IDENTITY, "ticket_date"))
-    store.upsert(received.agg(uploads.batch_name()).first()[0], replacements, IDENTITY, removed)
+    added, removed = uploads.pending_corrections(store.read(), latest)
+    store.upsert(received.agg(uploads.batch_name()).first()[0], added, IDENTITY, removed)
     return store.read().select(*fields.ALL, "upload_id")
 
 

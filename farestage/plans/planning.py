@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farestage.fields import KMS, ORIGIN, STAGE_CODES, STAGES, TICKET_NO, TIME
 from farestage.operators import assignment, distribution, network, profiles, zones
 from farestage.plans.flows import od_counts
-from farestage.sources.scratch import materialize
+from farestage.scratch import materialize
 from farestage.sources.tables import read_clean_tickets, read_table
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farestage.fields import DATE, DEPOT, ROUTE, STAGE_CODES, STAGES, TICKET_NO, UPLOAD_DATE
 from farestage.operators import integrity, validation
+from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import store_parquet
-from farestage.sources.scratch import materialize, output_path
 from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_table
 
 

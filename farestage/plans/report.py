@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from farestage.operators import demand, flows, forecast, kpis
 from farestage.operators.matrix import Block, OdMatrix, with_default_choice
 from farestage.plans.loading import clean_tickets
+from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import store_parquet
-from farestage.sources.scratch import materialize, output_path
 from farestage.sources.tables import has_table, read_table
 
 

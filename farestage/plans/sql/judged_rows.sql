@@ -1,10 +1,9 @@
--- Every raw row of every source as cleaning reads it, with its raw text and whether it is kept.
+-- Every exported or uploaded row as cleaning reads it, with its raw text and whether it is kept.
 WITH raw AS (
     SELECT source, upload_id, received_at, nullif(COLUMNS('^etd_.*'), '') AS "\0"
     FROM (
         SELECT 'export' AS source, * FROM tickets
         UNION ALL BY NAME SELECT 'upload' AS source, * FROM ticket_uploads
-        UNION ALL BY NAME SELECT 'file' AS source, * FROM @ticket_csv_rows
     )
 ), typed AS (
     SELECT

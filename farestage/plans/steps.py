@@ -11,7 +11,7 @@ from farestage.operators.matrix import OdMatrix
 from farestage.operators.spreading import with_position
 from farestage.plans.flows import od_counts
 from farestage.plans.forecasts import daily_route_passengers, daily_route_totals
-from farestage.sources.scratch import scratch_path
+from farestage.scratch import scratch_path
 from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_table
 from farestage.sources.ticket_csv import read_clean_csv, write_ticket_csv
 

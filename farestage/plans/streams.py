@@ -25,7 +25,7 @@ from farestage.fields import (
 )
 from farestage.functions.arithmetic import bucket
 from farestage.operators import activity, demand, flows, kpis, uploads
-from farestage.sources.scratch import output_path
+from farestage.scratch import output_path
 from farestage.streaming import sinks
 from farestage.streaming.arrivals import UPLOAD_SCHEMA, arriving_rows, arriving_tickets
 

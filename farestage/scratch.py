@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farestage.sources.filesystem import Location, OwnFolder, locate
+from farestage.filesystem import Location, OwnFolder, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

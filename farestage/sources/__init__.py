@@ -1 +1 @@
-"""Readers and writers: input tables, CSV exports, stored tables and scratch space."""
+"""Readers and writers: input tables, CSV exports, results and stored tables."""

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farestage.filesystem import locate
 from farestage.operators.spreading import row_in_partition
-from farestage.sources.filesystem import locate
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:

@@ -3,15 +3,15 @@
 from collections.abc import Collection, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField, StructType
 
+from farestage.filesystem import Location, locate
 from farestage.operators.joins import join_null_safe
 from farestage.operators.spreading import spread
-from farestage.sources.filesystem import Location, locate
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VACANT = "vacant"
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -23,6 +23,8 @@ class StoredTable:
 
     Spark's dynamic partition overwrite is not atomic. The partitions' new content is therefore
     written to ``<path>/staged`` first, and opening the table finishes any change left there.
+    Nor can it replace a partition with nothing, so one that is emptied keeps a ``vacant`` row.
+
     ``append`` and ``upsert`` read their input more than once, so it should be stored already.
     """
 
@@ -38,10 +40,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self._data.exists():
-            return self._no_rows()
-        stored = self._spark.read.schema(self._schema).parquet(self._data.path)
-        return stored.select(self._schema.names)
+        return self._load(self._data).where(~F.col(_VACANT)).select(self._schema.names)
 
     def is_new(self) -> bool:
         """Whether no change has been completed yet."""
@@ -54,14 +53,15 @@ class StoredTable:
     def initialize(self, rows: DataFrame, change: str = "initial") -> None:
         """Fill the table if it is new, in a single pass over ``rows``."""
         if self.is_new():
-            self._write(rows, "overwrite")
+            self._write(self._occupied(rows), "overwrite")
             self._record(change)
 
     def append(self, changes: Sequence[str], rows: DataFrame, key: Sequence[str]) -> None:
         """Add the ``rows`` whose ``key`` is not yet in their partition. Safe to repeat."""
         sizes = self._partition_sizes(rows)
-        stored = self._read_partitions(sizes)
-        self._write(join_null_safe(rows, stored, self._address(key), "left_anti"), "append", sizes)
+        stored = self.read().where(self._among(sizes))
+        new_rows = join_null_safe(rows, stored, self._address(key), "left_anti")
+        self._write(self._occupied(new_rows), "append", sizes)
         for change in changes:
             self._record(change)
 
@@ -73,24 +73,25 @@ class StoredTable:
         ``removed`` names further rows to delete, by key and partition. Null matches null.
         """
         if self.is_new():
-            self._write(rows, "overwrite", self._partition_sizes(rows))
+            self._write(self._occupied(rows), "overwrite", self._partition_sizes(rows))
             self._record(change)
         elif not self.has_applied(change):
             address = self._address(key)
             outgoing = rows.select(address)
             if removed is not None:
                 outgoing = outgoing.union(removed.select(address))
-            stored = self._read_partitions(self._partition_sizes(outgoing))
+            stored = self.read().where(self._among(self._partition_sizes(outgoing)))
             kept = join_null_safe(stored, outgoing, address, "left_anti")
             self.replace_partitions(change, kept.union(rows.select(kept.columns)), outgoing)
 
     def replace_partitions(self, change: str, rows: DataFrame, touched: DataFrame) -> None:
-        """Make ``rows`` the content of their partitions, and empty any others in ``touched``."""
+        """Replace the partitions in ``touched`` with ``rows``, which must all belong to them."""
         if self.has_applied(change):
             return
+        placeholders = touched.select(self._partition, F.lit(True).alias(_VACANT)).distinct()
+        content = self._occupied(rows).unionByName(placeholders, allowMissingColumns=True)
         staging = self._staged.new_folder("change")
-        rows.select(self._schema.names).write.parquet((staging / "rows").path)
-        touched.select(self._partition).distinct().write.parquet((staging / "touched").path)
+        content.write.parquet((staging / "rows").path)
         (staging / "ready" / _marker(change)).touch()
         self._publish(staging)
         staging.remove()
@@ -100,31 +101,29 @@ class StoredTable:
         markers = [self._applied / name for name in (staging / "ready").names()]
         if not markers or markers[0].exists():
             return
-        rows, touched = (
-            self._spark.read.schema(self._schema).parquet((staging / name).path)
-            for name in ("rows", "touched")
-        )
-        sizes = self._partition_sizes(rows)
-        self._write(rows, "overwrite", sizes)
-        for (value,) in touched.select(self._partition).collect():
-            if value not in sizes:
-                self._empty_partition(value)
+        content = self._load(staging / "rows")
+        sizes = self._partition_sizes(content)
+        emptied = [value for value, size in sizes.items() if size == 1]
+        self._write(content.where(~F.col(_VACANT) | self._among(emptied)), "overwrite", sizes)
         markers[0].touch()
 
-    def _write(self, rows: DataFrame, mode: str, sizes: dict | None = None) -> None:
+    def _write(self, content: DataFrame, mode: str, sizes: dict | None = None) -> None:
         """Write each partition as one file, or as few as its size allows."""
-        rows = rows.select(self._schema.names)
         if sizes and max(sizes.values()) <= _ROWS_PER_FILE:
-            arranged = spread(rows, self._partition)
+            arranged = spread(content, self._partition)
         else:
-            arranged = rows.hint("rebalance", self._partition)
+            arranged = content.hint("rebalance", self._partition)
         arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
             self._data.path, mode=mode, partitionBy=self._partition
         )
 
-    def _empty_partition(self, value) -> None:
-        folder = self._data / f"{self._partition}={_NULL_PARTITION if value is None else value}"
-        self._no_rows().drop(self._partition).write.parquet(folder.path, mode="overwrite")
+    def _load(self, folder: Location) -> DataFrame:
+        schema = StructType([*self._schema, StructField(_VACANT, BooleanType())])
+        paths = [folder.path] if folder.exists() else []
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _occupied(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, F.lit(False).alias(_VACANT))
 
     def _address(self, key: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*key, self._partition]))
@@ -135,14 +134,10 @@ class StoredTable:
     def _partition_sizes(self, rows: DataFrame) -> dict:
         return dict(rows.groupBy(self._partition).count().collect())
 
-    def _read_partitions(self, values: Collection) -> DataFrame:
+    def _among(self, values: Collection) -> Column:
         column = F.col(self._partition)
         named = column.isin([value for value in values if value is not None])
-        return self.read().where(named | column.isNull() if None in values else named)
-
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self._spark.range(0).select(nulls)
+        return named | column.isNull() if None in values else named
 
 
 def _marker(change: str) -> str:

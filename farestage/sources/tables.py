@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farestage.filesystem import locate
 from farestage.operators import cleaning
-from farestage.sources.filesystem import locate
 from farestage.sources.ticket_csv import read_ticket_csv
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from farestage import fields
+from farestage.filesystem import locate
 from farestage.operators import cleaning
-from farestage.sources.filesystem import locate
 from farestage.sources.ticket_csv import EXPORT_DIALECT
 
 UPLOAD_SCHEMA = StructType(

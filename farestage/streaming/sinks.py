@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farestage.filesystem import locate
 from farestage.operators import activity
 from farestage.operators.spreading import task_count
-from farestage.sources.filesystem import locate
-from farestage.sources.scratch import materialize, scratch_scope
+from farestage.scratch import materialize, scratch_scope
 from farestage.sources.stored_table import StoredTable
 
 # State that outgrows the heap belongs on disk, and only its changes need uploading after a batch.

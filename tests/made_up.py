@@ -75,6 +75,16 @@ def upload(upload_id: int, received: str, **values) -> dict:
     return arrival | ticket(**values)
 
 
+def csv_fields(row: dict) -> list[str]:
+    """A raw ticket's fields as a ticket machine writes them into its CSV export."""
+
+    def written(text: str | None) -> str:
+        needs_quotes = text == "" or any(sign in (text or "") for sign in ',"')
+        return '"' + text.replace('"', '\\"') + '"' if needs_quotes else text or ""
+
+    return [written(row.get(name)) for name in fields.ALL]
+
+
 def arrow_table(table: str, rows: list) -> pa.Table:
     """Rows, as dicts or tuples, under the schema of an input table."""
     schema = pa.schema(SCHEMAS[table])
@@ -214,12 +224,7 @@ def _awkward_ticket(chance: random.Random) -> dict:
 
 
 def _awkward_lines(chance: random.Random) -> list[tuple]:
-    def written(text: str | None) -> str:
-        needs_quotes = text == "" or any(sign in (text or "") for sign in ',"')
-        return '"' + text.replace('"', '\\"') + '"' if needs_quotes else text or ""
-
-    tickets = [_awkward_ticket(chance) for _ in range(90)]
-    rows = [[written(row.get(name)) for name in fields.ALL] for row in tickets]
+    rows = [csv_fields(_awkward_ticket(chance)) for _ in range(90)]
     lines = [",".join(row) for row in rows + rows[:9]]
     lines += [",".join(rows[0][:35]), ",".join(rows[1][:5]), lines[2] + ",", lines[3] + ",x,y"]
     lines += ["", "   ", fields.HEADER]

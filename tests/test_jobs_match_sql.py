@@ -8,9 +8,7 @@ from tests.comparison import assert_matches_sql
 from tests.side_by_side import side_by_side
 
 JOBS = jobs()
-
-# clean_ticket_files reads CSV files, not a data folder, and is compared in test_ticket_csv.
-STATED = sorted(set(JOBS) & set(sql.names()) - {"clean_ticket_files"})
+STATED = sorted(set(JOBS) & set(sql.names()))
 
 
 def comparison_on(spark, data_dir):

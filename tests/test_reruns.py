@@ -63,6 +63,16 @@ def test_loading_one_day_at_a_time_gives_the_same_store(spark, tmp_path):
     assert_matches_sql(result, data_dir, "ticket_incremental_load")
 
 
+def test_corrections_that_are_already_stored_are_not_written_again(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, tickets=EXPORT, ticket_uploads=FIRST_UPLOADS)
+    corrected_day = tmp_path / "corrected_tickets" / "data" / "ticket_date=2023-10-04"
+    loading.ticket_corrections_upsert(spark, data_dir, data_dir)
+    files = set(corrected_day.iterdir())
+    made_up.add_file(data_dir, "ticket_uploads", LATER_UPLOADS[2:])
+    loading.ticket_corrections_upsert(spark, data_dir, data_dir)
+    assert set(corrected_day.iterdir()) == files
+
+
 def test_uploads_that_name_no_ticket_are_set_aside(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path / "in", ticket_uploads=FIRST_UPLOADS)
     loading.ticket_corrections_upsert(spark, data_dir, str(tmp_path))

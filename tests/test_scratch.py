@@ -2,7 +2,7 @@
 
 import pytest
 
-from farestage.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
+from farestage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
 
 
 @pytest.fixture

@@ -74,7 +74,7 @@ def test_csv_files_are_followed_until_the_query_is_stopped(spark, tmp_path):
     def deliver(number: int) -> None:
         row = made_up.ticket(ticket_no=number)
         draft = tmp_path / "draft"
-        draft.write_text(f"{fields.HEADER}\n{','.join(row.get(name, '') for name in fields.ALL)}")
+        draft.write_text(f"{fields.HEADER}\n{','.join(made_up.csv_fields(row))}")
         draft.rename(tmp_path / "tickets.csv" / f"{number}.csv")
         deadline = time.monotonic() + 120
         while not (tmp_path / "live_od_counts" / "checkpoint" / "commits" / str(number)).exists():

@@ -1,6 +1,5 @@
 """Ticket exports and clean tickets as CSV files."""
 
-from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ from farestage.operators import validation
 from farestage.plans import loading, quality, revenue, steps
 from farestage.sources.ticket_csv import read_clean_csv, read_ticket_csv
 from tests import made_up
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_matches_text, assert_same_rows, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -20,27 +19,33 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def exports(data_dir, tmp_path) -> str:
-    """The table of export lines as real files."""
-    files = defaultdict(lambda: ["a header, whatever it says"])
-    lines = "SELECT file_name, line_text FROM ticket_file_lines WHERE line_no > 1 ORDER BY line_no"
-    for name, line in run_sql(data_dir, lines):
-        files[name].append(line)
+    """The raw tickets spread over three CSV files."""
+    rows = (dict(zip(fields.ALL, row)) for row in run_sql(data_dir, "FROM tickets"))
+    lines = [",".join(made_up.csv_fields(row)) for row in rows]
     (tmp_path / "exports").mkdir()
-    for name, lines in files.items():
-        (tmp_path / "exports" / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    for number in range(3):
+        text = "\n".join([fields.HEADER, *lines[number::3]])
+        (tmp_path / "exports" / f"{number}.csv").write_text(text, encoding="utf-8")
     return str(tmp_path / "exports")
 
 
 def test_exports_are_read_as_text(spark, data_dir, exports):
-    assert_matches_sql(read_ticket_csv(spark, exports), data_dir, "ticket_csv_rows")
+    as_exported = "SELECT nullif(COLUMNS(*), '') FROM tickets"
+    assert_matches_text(read_ticket_csv(spark, exports), data_dir, as_exported)
+
+
+def test_blank_lines_are_skipped_and_others_padded_or_cut(spark, tmp_path):
+    Path(tmp_path, "export.csv").write_text("any header\n\n   \n a ,b\n" + "x," * 40)
+    rows = read_ticket_csv(spark, str(tmp_path)).collect()
+    assert_same_rows(rows, [(" a ", "b", *[None] * 35), ("x",) * 37])
 
 
 def test_a_second_load_replaces_the_first(spark, data_dir, exports, tmp_path):
     loading.clean_ticket_files(spark, exports, str(tmp_path))
     tickets = loading.clean_ticket_files(spark, exports, str(tmp_path))
     stored = read_clean_csv(spark, str(tmp_path / "clean_tickets"))
-    assert_matches_sql(tickets, data_dir, "clean_ticket_files")
-    assert_matches_sql(stored, data_dir, "clean_ticket_files")
+    assert_matches_sql(tickets, data_dir, "clean_tickets")
+    assert_matches_sql(stored, data_dir, "clean_tickets")
 
 
 def test_clean_tickets_survive_being_stored_as_csv(spark, data_dir):
