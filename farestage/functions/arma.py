@@ -15,6 +15,7 @@ Series = Sequence[np.ndarray]
 Order = tuple[int, int]
 
 _GRID = np.arange(-19, 20) / 20
+_COARSE_GRID = np.linspace(-0.9, 0.9, 5)
 _LIMIT = 0.999
 _FIRST_STEP = 0.025
 _FINAL_STEP = 2e-4
@@ -27,8 +28,8 @@ _NEGLIGIBLE = 1e-9
 def fit(series: Series, orders: Sequence[Order]) -> list[list[dict]]:
     """For each series, its zero-mean model of each ``(p, q)`` order. No series may be all zeros.
 
-    Orders up to (1, 1) start from the best point of a grid. A higher order starts from the fits one
-    order below, which must come earlier in ``orders``, so it is never less likely than they are.
+    List ``orders`` from low to high. The search then also starts from the fits of lower orders, so
+    a model is never less likely than one that it contains.
     """
     models = [[] for _ in series]
     longest_first = sorted(range(len(series)), key=lambda index: -len(series[index]))
@@ -36,20 +37,20 @@ def fit(series: Series, orders: Sequence[Order]) -> list[list[dict]]:
         indexes = longest_first[start : start + _SERIES_AT_ONCE]
         batch, best = [series[index] for index in indexes], {}
         for p, q in orders:
-            best[p, q] = _climb(batch, p, _starting_points(p, q, best))
+            best[p, q] = _climb(batch, p, _start(batch, p, q, best))
             for index, model in zip(indexes, _describe(batch, p, best[p, q])):
                 models[index].append(model)
     return models
 
 
-def _starting_points(p: int, q: int, best: dict[Order, np.ndarray]) -> np.ndarray:
-    if max(p, q) <= 1:
-        return _lattice(_GRID, p + q)[None]
-    nested = [np.insert(best[p - 1, q], p - 1, 0, axis=1)] if p else []
-    nested += [np.insert(best[p, q - 1], p + q - 1, 0, axis=1)] if q else []
-    coarse = _lattice(_GRID[1::9], p + q)
-    coarse = np.broadcast_to(coarse, (len(nested[0]), *coarse.shape))
-    return np.concatenate([np.stack(nested, axis=1), coarse], axis=1)
+def _start(batch: Series, p: int, q: int, best: dict[Order, np.ndarray]) -> np.ndarray:
+    """The likeliest of a grid and of the fits one order below, with a 0 for the new term."""
+    grid = _lattice(_GRID if max(p, q) <= 1 else _COARSE_GRID, p + q)
+    starts = [_likeliest(batch, p, grid[None])]
+    for below, new_term in (((p - 1, q), p - 1), ((p, q - 1), p + q - 1)):
+        if below in best:
+            starts.append(np.insert(best[below], new_term, 0, axis=1))
+    return _likeliest(batch, p, np.stack(starts, axis=1))
 
 
 def _lattice(values: Sequence[float], dimensions: int) -> np.ndarray:
@@ -57,9 +58,8 @@ def _lattice(values: Sequence[float], dimensions: int) -> np.ndarray:
     return np.array(sorted(product(values, repeat=dimensions), key=lambda at: sum(map(abs, at))))
 
 
-def _climb(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
-    """Pattern search from each series' best candidate: stride on after a gain, else close in."""
-    centre = _likeliest(batch, p, candidates)
+def _climb(batch: Series, p: int, centre: np.ndarray) -> np.ndarray:
+    """Pattern search from each series' ``centre``: stride on after a gain, else close in."""
     moves = _lattice((-1, 0, 1), centre.shape[1])
     step = np.full(len(batch), _FIRST_STEP)
     for _ in range(_MAX_MOVES):

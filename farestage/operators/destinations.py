@@ -51,11 +51,13 @@ def predict(boardings: DataFrame, history: DataFrame) -> DataFrame:
     their commonest destination: this card on this bus, this card from this stage (rides in the
     opposite direction included, since commuters go back), anyone on this bus, anyone from this
     stage. The view most sure of its answer wins. If none applies, the network's commonest does.
+    Only stages where somebody has got off are ever predicted.
     """
     returns = history.withColumns(dict(zip(PAIR, map(F.col, reversed(PAIR)))))
+    returns = returns.join(history.select("to_stage").distinct(), "to_stage", "left_semi")
     views = {
         "card_on_bus": (history, BOARDING),
-        "card_at_stage": (history.union(returns), ["card_no", "from_stage"]),
+        "card_at_stage": (history.unionByName(returns), ["card_no", "from_stage"]),
         "anyone_on_bus": (history, ["route_name", "trip_direction", "from_stage"]),
         "anyone_at_stage": (history, ["from_stage"]),
     }

@@ -15,7 +15,7 @@ BALANCING_SWEEPS = 20
 _SWEEPS_PER_WRITE = 4
 _POWERS = ("origin_power", "destination_power", "distance_power")
 
-# Predictors count as dependent if some unit mix of them has less variance than this.
+# A logarithm, or a unit mix of several, that varies less than this is constant but for rounding.
 _MIN_VARIANCE = 1e-12
 
 
@@ -93,5 +93,5 @@ def _least_squares(means: np.ndarray, covariances: np.ndarray) -> dict[str, floa
     return {
         "intercept": float(means[-1] - means[:-1] @ powers),
         **dict(zip(_POWERS, powers.tolist())),
-        "r_squared": float(with_outcome @ powers / variance) if variance > 0 else None,
+        "r_squared": float(with_outcome @ powers / variance) if variance > _MIN_VARIANCE else None,
     }

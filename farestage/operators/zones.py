@@ -18,6 +18,7 @@ from farestage.operators.network import catchments
 from farestage.scratch import materialize
 
 _CHANGE = ["gain", "stage", "zone", "target"]
+_ROUNDING_ERROR = 1e-13
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def travel_zones(pairs: DataFrame, tolerance: float = 0.004) -> DataFrame:
     start = catchments(pairs).select("stage", F.col("catchment").alias("zone"))
 
     zoning, gained = _assess(weights.join(start, "stage"), edges, total_weight), 1.0
-    while zoning.best_gain > 0 and (
+    while zoning.best_gain > _ROUNDING_ERROR and (
         max(gained, zoning.best_gain) > tolerance or zoning.modularity < 0
     ):
         bold = zoning.moves.union(_sharing_no_zone(zoning.mergers))

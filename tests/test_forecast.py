@@ -186,6 +186,14 @@ def test_order_search(spark, data_dir):
                 assert row.log_likelihood >= best_on_grid(differences, p, q) - 1e-6
 
 
+def test_no_model_is_less_likely_than_one_it_contains():
+    chance, orders = np.random.default_rng(0), list(product(range(3), repeat=2))
+    series = [np.diff(chance.poisson(3, 28)).astype(float) for _ in range(150)]
+    for models in arma.fit(series, orders):
+        table = np.reshape([model["log_likelihood"] for model in models], (3, 3))
+        assert min(np.diff(table, axis=0).min(), np.diff(table, axis=1).min()) > -1e-6
+
+
 def test_weekday_forecasts_are_the_least_squares_fit(spark, data_dir):
     results = grouped(forecasts.route_weekday_forecast(spark, data_dir))
     assert set(results) == {name for name in SERIES if len(SERIES[name]) >= 14}

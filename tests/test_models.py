@@ -3,6 +3,7 @@
 import datetime
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -83,6 +84,17 @@ def test_a_gravity_model_without_a_unique_solution_is_null(spark, rides):
     assert distribution.fit_gravity_model(clean(spark, rows)).first() == (n_pairs, *[None] * 5)
 
 
+def test_equal_counts_leave_the_gravity_model_nothing_to_explain(large_spark):
+    pairs = [(a, b) for a, b in combinations(range(14), 2) if (a + b) % 5]
+    rows = [
+        ticket(ticket_no=number, origin=a, destination=b, kms=1 + a * b % 7)
+        for a, b in pairs
+        for number in range(7)
+    ]
+    result = distribution.fit_gravity_model(clean(large_spark, rows))
+    assert_same_rows(result.collect(), [(len(pairs), math.log(7), 0.0, 0.0, 0.0, None)])
+
+
 def test_stage_clusters_are_settled(spark, data_dir):
     boardings = defaultdict(lambda: np.zeros(24))
     timed = f"SELECT from_stage, hour(clock) FROM {FACTS} WHERE clock IS NOT NULL"
@@ -154,6 +166,7 @@ def test_predicted_destinations_beat_the_commonest_of_each_origin(spark, sample_
     rows = ridership.destination_prediction(spark, sample_dir).collect()
     assert_same_rows([row[:5] for row in rows], [(*key, tested[key].total()) for key in tested])
     assert all(row.hits == tested[row[:4]][row.predicted_stage] for row in rows)
+    assert {row.predicted_stage for row in rows} <= set().union(*learnt.values())
     commonest = {origin: max(seen, key=seen.get) for origin, seen in learnt.items()}
     baseline = sum(tested[key][commonest.get(key[-1])] for key in tested)
     assert sum(row.hits for row in rows) > 1.5 * baseline
@@ -161,7 +174,8 @@ def test_predicted_destinations_beat_the_commonest_of_each_origin(spark, sample_
 
 def test_predictions_use_habits_and_return_trips_but_never_the_answer(spark):
     earlier = [(1, "HOME", "WORK")] * 3 + [(card, "HOME", "MALL") for card in (2, 3, 4, 5)]
-    later = [(1, "HOME"), (1, "WORK"), (9, "HOME"), (9, "UNSEEN")]
+    earlier += [(2, "MALL", "HOME"), (6, "MISSPELT", "WORK")]
+    later = [(1, "HOME"), (1, "WORK"), (6, "WORK"), (9, "HOME"), (9, "UNSEEN")]
     rows = [
         ticket(ticket_no=number, card_no=card, origin=a, destination=b, date="2023-10-01")
         for number, (card, a, b) in enumerate(earlier)
@@ -170,7 +184,7 @@ def test_predictions_use_habits_and_return_trips_but_never_the_answer(spark):
         ticket(card_no=card, origin=a, destination="NEW", date="2023-10-15") for card, a in later
     ]
     result = destinations.evaluate(clean(spark, rows)).orderBy("card_no", "from_stage")
-    assert [row.predicted_stage for row in result.collect()] == ["WORK", "HOME", "MALL", "MALL"]
+    assert [row.predicted_stage for row in result.collect()] == ["WORK", "HOME", *["MALL"] * 3]
 
 
 def test_every_level_of_the_reconciled_forecast_is_the_sum_of_the_one_below(spark, data_dir):
