@@ -1,11 +1,16 @@
 """Ticket and upload files as streams."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from farestage import fields
 from farestage.filesystem import locate
 from farestage.operators import cleaning
+from farestage.operators.cleaning import FINGERPRINT
 from farestage.sources.ticket_csv import EXPORT_DIALECT
 
 UPLOAD_SCHEMA = StructType(
@@ -39,9 +44,24 @@ def arriving_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     the 16-byte fingerprint of each accepted row.
     """
     raw = arriving_rows(spark, data_dir, "tickets", fields.RAW_SCHEMA)
+    fingerprint = cleaning.fingerprint(fields.ALL)
+    accepted = raw.where(cleaning.is_acceptable()).select(*fingerprint, *columns)
     return (
-        raw.where(cleaning.is_acceptable())
-        .select(*cleaning.fingerprint(fields.ALL), *columns)
-        .dropDuplicates(cleaning.FINGERPRINT)
+        accepted.mapInArrow(_thin_out_copies, accepted.schema)
+        .dropDuplicates(FINGERPRINT)
         .select(*map(cleaning.clean_value, columns))
     )
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch of rows, before they are shuffled.
+
+    On a stream ``dropDuplicates`` has no such step, so a row repeated without end would all go to
+    one task.
+    """
+    for batch in batches:
+        high, low = (batch[name].to_numpy() for name in FINGERPRINT)
+        order = np.argsort(high)
+        is_copy = np.zeros(len(batch), dtype=bool)
+        is_copy[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
+        yield batch.filter(~is_copy)

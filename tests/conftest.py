@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # As on a cluster, tasks cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
