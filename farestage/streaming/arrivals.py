@@ -1,6 +1,6 @@
 """Ticket and upload files as streams."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +47,13 @@ def arriving_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     fingerprint = cleaning.fingerprint(fields.ALL)
     accepted = raw.where(cleaning.is_acceptable()).select(*fingerprint, *columns)
     return (
-        accepted.mapInArrow(_thin_out_copies, accepted.schema)
+        accepted.mapInArrow(thin_out_copies, accepted.schema)
         .dropDuplicates(FINGERPRINT)
         .select(*map(cleaning.clean_value, columns))
     )
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def thin_out_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the copies within each batch of rows, before they are shuffled.
 
     On a stream ``dropDuplicates`` has no such step, so a row repeated without end would all go to

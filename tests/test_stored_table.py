@@ -3,6 +3,7 @@
 import datetime
 import shutil
 
+import pyarrow as pa
 import pytest
 
 from farestage.sources.stored_table import StoredTable
@@ -14,7 +15,13 @@ FIRST_ROWS = [("a", MONDAY, 1), (None, MONDAY, 2), ("a", TUESDAY, 3), ("b", None
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), "name string, day date, count int")
+    schema = pa.schema({"name": pa.string(), "day": pa.date32(), "count": pa.int32()})
+
+    def frame(*values: tuple):
+        named = [dict(zip(schema.names, row)) for row in values]
+        return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+    return frame
 
 
 @pytest.fixture

@@ -3,10 +3,13 @@
 import threading
 import time
 
+import pyarrow as pa
 import pytest
 
 from farestage import fields
+from farestage.operators.cleaning import FINGERPRINT
 from farestage.plans import streams
+from farestage.streaming import arrivals
 from farestage.streaming.sinks import STATE_DEFAULTS
 from tests import made_up
 from tests.comparison import assert_matches_sql
@@ -56,6 +59,14 @@ def test_batches_restarts_and_replays_do_not_matter(request, spark, tmp_path, jo
     side_by_side(request, check)
 
 
+def test_a_row_repeated_without_end_is_thinned_out_before_the_shuffle():
+    rows = [(1, 1, "a")] * 1000
+    rows += [(2, 7, "b"), (2, 8, "c"), (-(2**63), 0, "d"), (2**63 - 1, 0, "e")]
+    batch = pa.record_batch(list(zip(*rows)), names=[*FINGERPRINT, "text"])
+    thinned, nothing = arrivals.thin_out_copies([batch, batch.slice(0, 0)])
+    assert thinned["text"].to_pylist() == list("abcde") and not nothing
+
+
 def test_a_late_ticket_joins_two_sessions_across_a_week_end(spark, tmp_path):
     def sessions_after(*moments: str) -> list:
         sold = [made_up.ticket(machine_no=1, date=at[:10], time=at[11:]) for at in moments]
