@@ -67,11 +67,12 @@ def travel_zones(pairs: DataFrame, tolerance: float = 0.004) -> DataFrame:
     while zoning.best_gain > _ROUNDING_ERROR and (
         max(gained, zoning.best_gain) > tolerance or zoning.modularity < 0
     ):
-        bold = zoning.moves.union(_sharing_no_zone(zoning.mergers))
-        better = _assess(_apply(zoning, bold), edges, total_weight)
+        bold = _apply(zoning.members, zoning.moves, _sharing_no_zone(zoning.mergers))
+        better = _assess(bold, edges, total_weight)
         if better.modularity < zoning.modularity + zoning.best_gain / 2:
-            cautious = _sharing_no_zone(zoning.moves.union(zoning.mergers))
-            better = _assess(_apply(zoning, cautious), edges, total_weight)
+            safe = _sharing_no_zone(zoning.moves.union(zoning.mergers))
+            cautious = _apply(zoning.members, safe, safe.where(F.col("stage").isNull()))
+            better = _assess(cautious, edges, total_weight)
         zoning, gained = better, better.modularity - zoning.modularity
 
     return with_group_totals(zoning.members, ["zone"], zone_name=F.min("stage")).select(
@@ -97,28 +98,19 @@ def zone_flows(pairs: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _assess(members: DataFrame, edges: DataFrame, total_weight: float) -> _Zoning:
-    members = materialize(members)
-    neighbours = members.select(F.col("stage").alias("neighbour"), F.col("zone").alias("target"))
-    zones = members.groupBy(F.col("zone").alias("target")).agg(F.sum("weight").alias("volume"))
-    # Every edge counts once for its stage and once for that stage's whole zone.
-    movers = F.array(F.struct("stage", "weight"), F.lit(None))
-    ties = (
-        edges.join(neighbours, "neighbour")
-        .join(members, "stage")
-        .select("zone", "target", "tickets", F.inline(movers))
-        .groupBy("stage", "weight", "zone", "target")
-        .agg(F.sum("tickets").alias("tickets"))
-        .join(zones, "target")
-        .join(zones.toDF("zone", "own_volume"), "zone")
-        .withColumn("weight", F.coalesce("weight", "own_volume"))
-    )
+    """Find the best change for every stage and every zone.
+
+    A zone's *pull* on a mover is the tickets between them beyond what their weights lead one to
+    expect. A change gains that pull, less the like *hold* of whatever the mover leaves behind.
+    """
     at_home, share = F.col("target") == F.col("zone"), F.col("weight") / total_weight
     pull = F.col("tickets") - share * F.col("volume")
     whole_zone = F.col("stage").isNull()
     left_behind = F.col("own_volume") - F.col("weight")
     hold = F.when(whole_zone, 0).otherwise(F.col("inside") - share * left_behind)
     options = materialize(
-        ties.groupBy("stage", "weight", "zone", "own_volume")
+        _ties(materialize(members), edges)
+        .groupBy("stage", "weight", "zone", "own_volume")
         .agg(
             or_zero(F.sum(F.when(at_home, F.col("tickets")))).alias("inside"),
             F.max(F.when(~at_home, F.struct(pull.alias("pull"), "target"))).alias("best"),
@@ -132,6 +124,24 @@ def _assess(members: DataFrame, edges: DataFrame, total_weight: float) -> _Zonin
     return _Zoning(options, *summary.first())
 
 
+def _ties(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Tickets between each mover and each ``target`` zone, with the weights of both zones."""
+    neighbours = members.select(F.col("stage").alias("neighbour"), F.col("zone").alias("target"))
+    zones = members.groupBy(F.col("zone").alias("target")).agg(F.sum("weight").alias("volume"))
+    # Every edge counts once for its stage and once for that stage's whole zone.
+    movers = F.array(F.struct("stage", "weight"), F.lit(None))
+    return (
+        edges.join(neighbours, "neighbour")
+        .join(members, "stage")
+        .select("zone", "target", "tickets", F.inline(movers))
+        .groupBy("stage", "weight", "zone", "target")
+        .agg(F.sum("tickets").alias("tickets"))
+        .join(zones, "target")
+        .join(zones.toDF("zone", "own_volume"), "zone")
+        .withColumn("weight", F.coalesce("weight", "own_volume"))
+    )
+
+
 def _sharing_no_zone(changes: DataFrame) -> DataFrame:
     """The changes that are the best on offer for both of the zones they touch."""
     return (
@@ -145,13 +155,10 @@ def _sharing_no_zone(changes: DataFrame) -> DataFrame:
     )
 
 
-def _apply(zoning: _Zoning, changes: DataFrame) -> DataFrame:
+def _apply(members: DataFrame, moves: DataFrame, mergers: DataFrame) -> DataFrame:
     """The members after stages have moved and then zones have merged."""
-    moves = changes.dropna(subset="stage").select("stage", F.col("target").alias("moved_to"))
-    mergers = changes.where(F.col("stage").isNull()).select("zone", "target")
-    return (
-        zoning.members.join(moves, "stage", "left")
-        .withColumn("zone", F.coalesce("moved_to", "zone"))
-        .join(mergers, "zone", "left")
-        .select("stage", "weight", F.coalesce("target", "zone").alias("zone"))
-    )
+    for mover, changes in (("stage", moves), ("zone", mergers)):
+        members = members.join(changes.select(mover, "target"), mover, "left").select(
+            "stage", "weight", F.coalesce("target", "zone").alias("zone")
+        )
+    return members
