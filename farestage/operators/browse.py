@@ -1,12 +1,15 @@
-"""Search, sort and page the stage-pair table, for a whole table of searches at once.
+"""Search, sort and page the stage-pair table, for one search or a whole table of them.
 
-Searches are never compared with all pairs. Those with the same terms and order share a *view*. Each
-view looks up its rarest substring in an index of the stage names and checks only the pairs found
-there. The matches of all views are then numbered in one distributed sort, and a page is a range of
-those numbers.
+Many searches are neither compared with all pairs nor sorted one by one. The table is numbered once
+in each of its six orderings, and these *listings* are cut into blocks. Searches with the same terms
+and ordering share a *view*. A view finds its matches through an index of the stage names and only
+counts them, block by block. The counts tell which blocks hold the wanted pages, so just those
+blocks are read again and no other match is ever shuffled or stored.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farestage.functions import search
@@ -16,53 +19,104 @@ from farestage.operators.spreading import explode_range, spread, with_position
 from farestage.scratch import materialize
 
 PAGE_LENGTH = 10
+BLOCK_ROWS = 1024
 
 _ROW = [*PAIR, "passenger_count"]
-_VIEW = ["terms", "sort_column", "descending"]
+_VIEW = ["terms", "ordering"]
+
 
+def page(
+    table: DataFrame,
+    from_text: str = "",
+    to_text: str = "",
+    sort_column: str = "from_stage",
+    sort_desc: bool = False,
+    page_no: int = 0,
+    page_length: int = PAGE_LENGTH,
+) -> DataFrame:
+    """What :func:`browse` gives for a single search, which needs no index."""
+    if sort_column not in _ROW:
+        raise ValueError(f"sort_column must be one of {', '.join(_ROW)}")
+    for stage, text in zip(PAIR, (from_text, to_text)):
+        if text:
+            table = table.where(search.contains_all(F.col(stage), search.terms(F.lit(text))))
+    order = [F.desc(sort_column) if sort_desc else F.asc(sort_column), *PAIR]
+    matches = with_position(table, order, "offset")
+    skipped = page_no * page_length
+    return matches.where(F.col("offset").between(skipped, skipped + page_length - 1)).select(
+        (F.col("offset") + 1).alias("row_no"),
+        *_ROW,
+        matches.agg(F.count("*")).scalar().alias("match_count"),
+    )
 
-def browse(table: DataFrame, searches: DataFrame) -> DataFrame:
+
+def browse(table: DataFrame, searches: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The page that each search asks for, with each row's number and the number of matches.
 
     ``table`` has ``from_stage``, ``to_stage`` and ``passenger_count``. A search has ``search_id``,
     ``from_text``, ``to_text``, ``sort_column``, ``sort_desc``, ``page_no`` (from 0) and
     ``page_length``. Where they are null it takes the first ten of all pairs by origin.
     """
-    searches = materialize(_normalize(searches))
+    searches = _normalize(searches)
     views = materialize(searches.groupBy(_VIEW).agg(F.min("search_id").alias("view_id")))
-    matches = materialize(_matches(materialize(table.select(_ROW)), views))
-    ranked = with_position(matches, ["view_id", *_sort_order()], "position")
-    extents = ranked.groupBy("view_id").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("match_count")
+    listings = _listings(table).withColumn("block", F.floor(F.col("position") / block_rows))
+    blocks = materialize(_count_by_block(_matches(listings, views)))
+    match_counts = blocks.groupBy("view_id").agg(F.sum("matches").alias("match_count"))
+    pages = materialize(
+        searches.join(views, _VIEW)
+        .join(match_counts, "view_id")
+        .withColumn("page_end", F.least("page_end", "match_count"))
+        .where(F.col("skipped") < F.col("page_end"))
     )
-    pages = searches.join(views, _VIEW).drop(*_VIEW).join(extents, "view_id")
-    page_end = F.least(F.col("skipped") + F.col("page_length"), "match_count")
-    wanted = explode_range(pages, F.col("skipped"), page_end, "offset").select(
-        "search_id",
-        "match_count",
-        (F.col("offset") + 1).alias("row_no"),
-        (F.col("first_position") + F.col("offset")).alias("position"),
+    wanted = explode_range(pages.drop(*_VIEW), F.col("skipped"), F.col("page_end"), "offset")
+    return wanted.join(_numbered_matches(listings, blocks, pages), ["view_id", "offset"]).select(
+        "search_id", (F.col("offset") + 1).alias("row_no"), *_ROW, "match_count"
     )
-    return ranked.join(wanted, "position").select("search_id", "row_no", *_ROW, "match_count")
 
 
 def _normalize(searches: DataFrame) -> DataFrame:
     """Searches with defaults filled in and ``terms`` for origin (side 0) and destination (1)."""
-    sort_column = F.when(F.col("sort_column").isin(_ROW), F.col("sort_column"))
+    column_no = F.greatest(F.array_position(F.lit(_ROW), F.col("sort_column")) - 1, F.lit(0))
     page_length = F.coalesce("page_length", F.lit(PAGE_LENGTH)).cast("long")
-    return searches.select(
+    skipped = or_zero("page_no") * page_length
+    return searches.where((page_length > 0) & (skipped >= 0)).select(
         "search_id",
         F.array(search.terms(F.col("from_text")), search.terms(F.col("to_text"))).alias("terms"),
-        sort_column.otherwise("from_stage").alias("sort_column"),
-        F.coalesce("sort_desc", F.lit(False)).alias("descending"),
-        page_length.alias("page_length"),
-        (or_zero("page_no") * page_length).alias("skipped"),
-    ).where((F.col("page_length") > 0) & (F.col("skipped") >= 0))
+        (2 * column_no + or_zero(F.col("sort_desc").cast("int"))).cast("int").alias("ordering"),
+        skipped.alias("skipped"),
+        (skipped + page_length).alias("page_end"),
+    )
+
+
+def _listings(table: DataFrame) -> DataFrame:
+    """Every row with its ``position`` in each ``ordering``: by each column, up and then down."""
+    # One sort serves them all, as the keys of the other orderings are null in a row.
+    keys = [
+        direction(F.when(F.col("ordering") == ordering, F.col(name)))
+        for ordering, (name, direction) in enumerate(product(_ROW, (F.asc, F.desc)))
+    ]
+    copies = table.select(*_ROW, F.explode(F.lit(list(range(len(keys))))).alias("ordering"))
+    return with_position(copies, ["ordering", *keys, *PAIR], "position")
+
+
+def _matches(listings: DataFrame, views: DataFrame) -> DataFrame:
+    """Each view with the rows of its listing that it matches."""
+    side, terms = F.col("side"), F.col("terms")
+    ends = listings.select("*", F.posexplode(F.array(*PAIR)).alias("side", "stage")).withColumn(
+        "other_stage", F.array(*PAIR)[1 - side]
+    )
+    stages = _matching_stages(ends.where(F.col("ordering") == 0), views).select(
+        "view_id", "ordering", "side", "stage", terms[1 - side].alias("other_terms")
+    )
+    return (
+        spread(stages, "view_id", "stage")
+        .join(ends, ["ordering", "side", "stage"])
+        .where(search.contains_all(F.col("other_stage"), F.col("other_terms")))
+    )
 
 
-def _matches(table: DataFrame, views: DataFrame) -> DataFrame:
-    """Every row of ``table`` with each view that it matches."""
-    ends = table.select("*", F.posexplode(F.array(*PAIR)).alias("side", "stage"))
+def _matching_stages(ends: DataFrame, views: DataFrame) -> DataFrame:
+    """Each view's matching stages on one ``side``: that of the substring in the fewest pairs."""
     index = materialize(
         ends.groupBy("side", "stage")
         .agg(F.count("*").alias("pairs"))
@@ -70,32 +124,47 @@ def _matches(table: DataFrame, views: DataFrame) -> DataFrame:
     )
     reach = index.groupBy("side", "gram").agg(F.sum("pairs").alias("pairs"))
     rarest = F.min(F.struct(or_zero("pairs"), "side", "gram"))
-    lookups = (
+    return (
         views.select("*", F.posexplode("terms").alias("side", "side_terms"))
         .withColumn("gram", F.explode(search.term_grams(F.col("side_terms"))))
         .join(reach, ["side", "gram"], "left")
         .groupBy("view_id", *_VIEW)
         .agg(rarest.alias("rarest"))
         .select("view_id", *_VIEW, "rarest.side", "rarest.gram")
+        .join(index, ["side", "gram"])
+        .where(search.contains_all(F.col("stage"), F.col("terms")[F.col("side")]))
     )
-    side, terms = F.col("side"), F.col("terms")
-    stages = lookups.join(index, ["side", "gram"]).where(
-        search.contains_all(F.col("stage"), terms[side])
-    )
+
+
+def _count_by_block(matches: DataFrame) -> DataFrame:
+    """Each view's number of ``matches`` in each block, where they lie, and how many come before."""
+    so_far = F.sum("matches").over(Window.partitionBy("view_id").orderBy("block"))
     return (
-        spread(stages, "view_id", "stage")
-        .join(ends, ["side", "stage"])
-        .where(search.contains_all(F.array(*PAIR)[1 - side], terms[1 - side]))
-        .select("view_id", "sort_column", "descending", *_ROW)
+        matches.groupBy("view_id", "block")
+        .agg(
+            F.count("*").alias("matches"),
+            F.min("position").alias("first_position"),
+            F.max("position").alias("last_position"),
+        )
+        .withColumn("before", so_far - F.col("matches"))
     )
 
 
-def _sort_order() -> list[Column | str]:
-    """One order that serves every view: the keys that a view does not sort by are null in it."""
-    descending = F.col("descending")
-    order = []
-    for name in _ROW:
-        chosen = F.col("sort_column") == name
-        order.append(F.when(chosen & ~descending, F.col(name)).asc())
-        order.append(F.when(chosen & descending, F.col(name)).desc())
-    return [*order, *PAIR]
+def _numbered_matches(listings: DataFrame, blocks: DataFrame, pages: DataFrame) -> DataFrame:
+    """The matches from each view's first wanted page to its last, with their ``offset`` from 0."""
+    spans = pages.groupBy("view_id", "terms").agg(
+        F.min("skipped").alias("skipped"), F.max("page_end").alias("page_end")
+    )
+    before = F.col("before")
+    shown = blocks.join(spans, "view_id").where(
+        (before < F.col("page_end")) & (before + F.col("matches") > F.col("skipped"))
+    )
+    in_block = Window.partitionBy("view_id", "block").orderBy("position")
+    return (
+        spread(shown, "view_id", "block")
+        .join(listings, "block")
+        .where(F.col("position").between(F.col("first_position"), F.col("last_position")))
+        .where(search.contains_all(F.col("from_stage"), F.col("terms")[0]))
+        .where(search.contains_all(F.col("to_stage"), F.col("terms")[1]))
+        .select("view_id", (before + F.row_number().over(in_block) - 1).alias("offset"), *_ROW)
+    )

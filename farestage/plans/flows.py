@@ -44,6 +44,25 @@ def od_table_browse(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.browse(table, read_table(spark, data_dir, "pair_searches"))
 
 
+def od_page(
+    spark: SparkSession,
+    data_dir: str,
+    from_text: str = "",
+    to_text: str = "",
+    sort_column: str = "from_stage",
+    sort_desc: bool = False,
+    page_no: int = 0,
+    page_length: int = browse.PAGE_LENGTH,
+) -> DataFrame:
+    """One page of one search of the stage-pair table; by default the page it opens on.
+
+    A stage matches if it holds every word and every quoted phrase of its text, in any case.
+    """
+    table = od_counts(spark, data_dir).withColumnRenamed("ticket_count", "passenger_count")
+    rows = browse.page(table, from_text, to_text, sort_column, sort_desc, page_no, page_length)
+    return rows.orderBy("row_no")
+
+
 def od_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
