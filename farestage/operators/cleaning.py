@@ -46,6 +46,11 @@ def raw_value(name: str) -> Column:
     return parsing.text(F.col(_quoted(name))).alias(name)
 
 
+def raw_row(columns: Sequence[str]) -> Column:
+    """The :func:`raw_value` of all columns as one struct, a cheaper key than dozens of texts."""
+    return F.struct(*map(raw_value, columns)).alias("raw_row")
+
+
 @cache
 def is_complete() -> Column:
     """True if a raw row has text in every required field; false or null otherwise."""
@@ -65,7 +70,7 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
 
 def drop_copies(raw: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every text. Empty text becomes null first."""
-    return raw.select(*map(raw_value, raw.columns)).distinct()
+    return raw.select(raw_row(raw.columns)).distinct().select("raw_row.*")
 
 
 def cast_integers(raw: DataFrame) -> DataFrame:
@@ -96,12 +101,13 @@ def standardize_dates(rows: DataFrame, pattern: str) -> DataFrame:
     )
 
 
-def clean_tickets(raw: DataFrame) -> DataFrame:
+def clean_tickets(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Typed, valid, de-duplicated tickets with all the columns of ``raw``.
 
     This shuffles whole rows. A job that needs only some columns should use :func:`clean_columns`.
+    Dates that fit ``date_pattern`` are rewritten as ``yyyy-MM-dd``.
     """
-    return (
+    tickets = (
         raw.transform(drop_incomplete)
         .transform(drop_copies)
         .transform(cast_integers)
@@ -109,6 +115,7 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
         .transform(keep_non_negative)
         .transform(standardize_stages)
     )
+    return standardize_dates(tickets, date_pattern) if date_pattern else tickets
 
 
 def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -103,8 +103,9 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
         .when(kms < 0, "negative_kms")
     )
     distinct = (
-        raw.groupBy(*map(cleaning.raw_value, raw.columns))
+        raw.groupBy(cleaning.raw_row(raw.columns))
         .agg(F.count("*").alias("copies"))
+        .select("raw_row.*", "copies")
         .withColumn("fault", fault)
     )
     first_dropped = F.col("fault").isNull().cast("long")

@@ -120,9 +120,6 @@ def daily_totals_backfill(
 
 
 def _clean_to_csv(raw: DataFrame, path: str, date_pattern: str | None) -> DataFrame:
-    tickets = cleaning.clean_tickets(raw)
-    if date_pattern:
-        tickets = cleaning.standardize_dates(tickets, date_pattern)
-    tickets = materialize(tickets)
+    tickets = materialize(cleaning.clean_tickets(raw, date_pattern))
     write_ticket_csv(tickets, path)
     return tickets

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farestage.operators import demand, flows, forecast, kpis
+from farestage.concurrency import run_together
+from farestage.functions import ticket
+from farestage.operators import cleaning, demand, flows, forecast, kpis
 from farestage.operators.matrix import Block, OdMatrix, with_default_choice
-from farestage.plans.loading import clean_tickets
 from farestage.scratch import materialize, output_path
-from farestage.sources.outputs import store_parquet
-from farestage.sources.tables import has_table, read_table
+from farestage.sources.outputs import require_apart, store_parquet
+from farestage.sources.tables import has_table, read_raw_tickets, read_table
+from farestage.sources.ticket_csv import write_ticket_csv
 
 
 def ticket_report(
@@ -34,24 +36,40 @@ def ticket_report(
     stand in for ``report_requests`` if the data folder has no such table.
     """
     assumed = kpis.Assumptions(fare_per_km, seats)
-    tickets = clean_tickets(spark, data_dir, output_dir, date_pattern)
-    matrix = OdMatrix(flows.pair_counts(tickets))
-    daily = materialize(demand.daily_route_passengers(tickets))
-    models = forecast.fit_models(demand.only_routes(daily, routes, "route_name"))
-    requests = _requests(spark, data_dir, routes)
-    results = {
-        "network_kpis": kpis.network_kpis(tickets, assumed),
-        "od_heatmap_cells": matrix.block(Block(start_row, end_row, start_col, end_col)),
-        "origin_stage_list": with_default_choice(matrix.origins),
-        "route_demand_forecast": forecast.point_forecasts(models),
-        "requested_route_status": demand.route_status(requests, daily, matrix.origins),
-    }
-    stored = {"clean_tickets": tickets} | {
-        name: store_parquet(rows, output_path(spark, output_dir, name))
-        for name, rows in results.items()
-    }
+    csv_path = output_path(spark, output_dir, "clean_tickets")
+    require_apart(spark, source=data_dir, target=csv_path)
+    tickets = materialize(cleaning.clean_tickets(read_raw_tickets(spark, data_dir), date_pattern))
+
+    def store(**tables: DataFrame) -> dict[str, DataFrame]:
+        return {
+            name: store_parquet(rows, output_path(spark, output_dir, name))
+            for name, rows in tables.items()
+        }
+
+    def store_tickets() -> dict[str, DataFrame]:
+        write_ticket_csv(tickets, csv_path)
+        return {"clean_tickets": tickets} | store(network_kpis=kpis.network_kpis(tickets, assumed))
+
+    def store_heatmap() -> dict[str, DataFrame]:
+        matrix = OdMatrix(flows.pair_counts(tickets))
+        return store(
+            od_heatmap_cells=matrix.block(Block(start_row, end_row, start_col, end_col)),
+            origin_stage_list=with_default_choice(matrix.origins),
+        )
+
+    def store_forecasts() -> dict[str, DataFrame]:
+        daily = materialize(demand.daily_route_passengers(tickets))
+        models = forecast.fit_models(demand.only_routes(daily, routes, "route_name"))
+        requests, origins = _requests(spark, data_dir, routes), tickets.select(ticket.origin())
+        return store(
+            route_demand_forecast=forecast.point_forecasts(models),
+            requested_route_status=demand.route_status(requests, daily, origins),
+        )
+
+    parts = run_together(spark, store_tickets, store_heatmap, store_forecasts)
     counts = (
         table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for stored in parts
         for name, table in stored.items()
     )
     return reduce(DataFrame.union, counts)

@@ -1,12 +1,14 @@
 """No batch job may plan a step that cannot scale. All of them must also cope with empty tables."""
 
 import re
-import threading
+from contextvars import ContextVar
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from farestage.cli import jobs
+from farestage.operators import cleaning, uploads, validation
 from tests.side_by_side import side_by_side
 
 JOBS = jobs()
@@ -19,6 +21,9 @@ FORBIDDEN = {
 }
 WHOLE_ROW_SCAN = r"Output \[37\].*\n.*\nLocation: .*/tickets\.parquet"
 
+# The JVM interprets a method with more bytes than this, which is several times slower.
+LARGEST_COMPILED_METHOD = 8000
+
 
 def explain(rows, mode: str) -> str:
     helpers = rows.sparkSession._jvm.PythonSQLUtils
@@ -27,17 +32,17 @@ def explain(rows, mode: str) -> str:
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plans_scale_and_read_whole_tickets_once(request, spark, empty_dir, monkeypatch, name):
-    current, write = threading.local(), DataFrameWriter.parquet
+    written, write = ContextVar("written"), DataFrameWriter.parquet
 
     def record_and_write(writer, *arguments, **options):
-        current.frames.append(writer._df)
+        written.get().append(writer._df)
         write(writer, *arguments, **options)
 
     def check(name: str) -> None:
-        current.frames = []
+        written.set([])
         result = JOBS[name](spark, empty_dir)
         trees, details = (
-            "\n".join(explain(rows, mode) for rows in [*current.frames, result])
+            "\n".join(explain(rows, mode) for rows in [*written.get(), result])
             for mode in ("simple", "formatted")
         )
         assert [what for what, pattern in FORBIDDEN.items() if re.search(pattern, trees)] == []
@@ -62,3 +67,21 @@ def test_only_a_jobs_own_columns_are_shuffled_and_its_filter_comes_first(spark,
     before_shuffle, shuffled, *_ = re.split(r"\(\d+\) Exchange\n", plan)
     assert "NIGHT LINE" in before_shuffle
     assert shuffled.startswith("Input [6]")
+
+
+def test_the_code_generated_for_whole_tickets_is_small_enough_to_be_compiled(spark, empty_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    raw, received = (
+        session.read.parquet(f"{empty_dir}/{table}.parquet")
+        for table in ("tickets", "ticket_uploads")
+    )
+    for rows in (
+        cleaning.clean_tickets(raw),
+        validation.apply_declared_schema(raw),
+        validation.dropped_rows(raw),
+        uploads.latest_uploads(received),
+        uploads.loadable_tickets(received, F.to_date("received_at")),
+    ):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
+        assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
