@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result_path:
         result.write.parquet(result_path)
     else:
-        result.show(truncate=40)
+        result.show(truncate=100)
 
 
 def _option_rules(option: inspect.Parameter) -> dict:

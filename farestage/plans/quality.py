@@ -6,14 +6,14 @@ from farestage.fields import DATE, DEPOT, ROUTE, STAGE_CODES, STAGES, TICKET_NO,
 from farestage.operators import integrity, validation
 from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import store_parquet
-from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_table
+from farestage.sources.tables import read_clean_tickets, read_export_lines, read_raw_tickets
 
 
 def ticket_file_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The shape of each CSV export. Short and long lines are stored in ``malformed_lines``."""
-    lines = validation.classify_lines(read_table(spark, data_dir, "ticket_file_lines"))
+    lines = validation.classify_lines(read_export_lines(spark, data_dir))
     tally = materialize(validation.tally_lines(lines))
     quarantine = output_path(spark, output_dir, "malformed_lines")
     store_parquet(validation.malformed_lines(tally), quarantine)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farestage.filesystem import locate
 from farestage.operators import cleaning
-from farestage.sources.ticket_csv import read_ticket_csv
+from farestage.sources.ticket_csv import read_numbered_lines, read_ticket_csv
 
 
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
@@ -25,6 +25,14 @@ def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tickets")
 
 
+def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports line by line: ``ticket_file_lines`` or, failing that, ``tickets.csv``."""
+    as_csv = locate(spark, data_dir) / "tickets.csv"
+    if as_csv.exists() and not has_table(spark, data_dir, "ticket_file_lines"):
+        return read_numbered_lines(spark, as_csv.path)
+    return read_table(spark, data_dir, "ticket_file_lines")
+
+
 def read_clean_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the clean tickets.
 

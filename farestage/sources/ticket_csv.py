@@ -1,9 +1,11 @@
 """Ticket exports as headed CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from farestage import fields
 from farestage.operators.cleaning import clean_value
+from farestage.scratch import materialize
 
 # Headed CSV in which a quote inside a quoted field is written \". In the files written here a
 # backslash is doubled there as well; in the machines' exports it is not.
@@ -22,6 +24,31 @@ def read_ticket_csv(spark: SparkSession, path: str, names_from_header: bool = Fa
     return spark.read.options(**EXPORT_DIALECT).csv(path, schema=schema, mode="PERMISSIVE")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``line_no`` (from 1) and ``line_text`` of a file, folder or glob.
+
+    A large file is read in many splits. Each numbers its own lines, and one row per split tells it
+    how many the file has before them.
+    """
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    splits = materialize(
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
+    )
+    return lines.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def write_ticket_csv(tickets: DataFrame, path: str) -> None:
     """Write tickets as a folder of headed CSV files that replaces any earlier output.
 

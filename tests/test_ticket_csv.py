@@ -7,7 +7,7 @@ import pytest
 from farestage import fields
 from farestage.operators import validation
 from farestage.plans import loading, quality, revenue, steps
-from farestage.sources.ticket_csv import read_clean_csv, read_ticket_csv
+from farestage.sources.ticket_csv import read_clean_csv, read_numbered_lines, read_ticket_csv
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_matches_text, assert_same_rows, run_sql
 
@@ -94,3 +94,26 @@ def test_malformed_lines_are_set_aside_with_their_place(spark, awkward_dir, tmp_
     aside = spark.read.parquet(str(tmp_path / "malformed_lines")).collect()
     assert sorted(line.n_fields for line in aside) == [5, 35, 38, 39]
     assert {line[:3] for line in aside} <= set(run_sql(awkward_dir, "FROM ticket_file_lines"))
+
+
+def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path):
+    files = {"long.csv": [f"Ö{n}" * (n % 5) for n in range(900)], "short.csv": ["a", "", "a"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    numbered = read_numbered_lines(session, str(tmp_path)).collect()
+    assert_same_rows(
+        [(Path(file).name, line_no, text) for file, line_no, text in numbered],
+        [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)],
+    )
+
+
+def test_the_audit_reads_the_files_themselves_if_their_lines_are_not_a_table(spark, tmp_path):
+    good = ",".join(made_up.csv_fields(made_up.ticket()))
+    lines = [fields.HEADER, good, "", "too,few", fields.HEADER, f"{good},one more"]
+    (tmp_path / "tickets.csv").write_text("\n".join(lines))
+    [audit] = quality.ticket_file_audit(spark, str(tmp_path), str(tmp_path)).collect()
+    assert audit[1:] == (True, 5, 1, 1, 1, 1, 1)
+    aside = spark.read.parquet(str(tmp_path / "malformed_lines")).select("line_no", "line_class")
+    assert_same_rows(aside.collect(), [(4, "short"), (6, "long")])
