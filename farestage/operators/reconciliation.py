@@ -21,6 +21,9 @@ from farestage.scratch import materialize
 
 RECENT_WEEKS = 6
 
+# A date with less than this share of the median date's tickets neither opens nor ends the history.
+MIN_DAY_SHARE = 0.1
+
 _ROUTE = ["depot_name", "route_name"]
 _NAMES = [*_ROUTE, *PAIR]
 
@@ -31,7 +34,7 @@ def reconciled_forecast(
     weeks: int = RECENT_WEEKS,
     as_of: datetime.date | None = None,
 ) -> DataFrame:
-    """Passengers per ``group_level`` on the days after ``as_of``, by default the last ticket date.
+    """Passengers per ``group_level`` on the days after ``as_of``, by default the last in service.
 
     Tickets after ``as_of`` are ignored. A null depot or route is a group of its own. If the history
     is shorter than ``weeks``, its whole weeks are used.
@@ -40,9 +43,12 @@ def reconciled_forecast(
     daily = materialize(
         tickets.where(ticket.date() <= (as_of or datetime.date.max))
         .groupBy(*names, ticket.date())
-        .agg(F.sum(F.greatest(ticket.passengers(), F.lit(0))).alias("passengers"))
+        .agg(
+            F.count("*").alias("tickets"),
+            F.sum(F.greatest(ticket.passengers(), F.lit(0))).alias("passengers"),
+        )
     )
-    first_date, last_date = daily.agg(F.min("ticket_date"), F.max("ticket_date")).first()
+    first_date, last_date = _service_period(daily)
     last_date = as_of or last_date
     if first_date:
         weeks = max(1, min(weeks, ((last_date - first_date).days + 1) // 7))
@@ -61,13 +67,24 @@ def reconciled_forecast(
     )
 
 
+def _service_period(daily: DataFrame) -> tuple[datetime.date | None, datetime.date | None]:
+    """The first and last date with ordinary sales.
+
+    One machine with a wrong clock would otherwise put the recent weeks where nobody rode.
+    """
+    days = daily.groupBy("ticket_date").agg(F.sum("tickets").alias("tickets"))
+    usual_tickets = days.agg(F.median("tickets")).scalar()
+    ordinary = days.where(F.col("tickets") >= MIN_DAY_SHARE * usual_tickets)
+    return tuple(ordinary.agg(F.min("ticket_date"), F.max("ticket_date")).first())
+
+
 def _base_forecasts(daily: DataFrame, last_date: Column, weeks: int) -> DataFrame:
     """The median per weekday of the network (``depth`` 0), each depot (1) and each route (2)."""
     weeks_ago = F.floor(F.datediff(last_date, "ticket_date") / 7)
     weekly = (F.sum(F.when(weeks_ago == week, F.col("passengers"))) for week in range(weeks))
     ordered = F.sort_array(F.array(*map(or_zero, weekly)))
     return materialize(
-        daily.where(weeks_ago < weeks)
+        daily.where(weeks_ago.between(0, weeks - 1))
         .withColumn("weekday", F.weekday("ticket_date"))
         .groupingSets([["weekday", *_ROUTE[:depth]] for depth in range(3)], "weekday", *_ROUTE)
         .agg(

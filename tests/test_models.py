@@ -211,6 +211,16 @@ def test_a_short_history_is_not_padded_with_empty_weeks(spark):
     assert [row.forecast for row in result.collect()] == pytest.approx([12] * 4 * 7)
 
 
+def test_a_wrong_clock_does_not_move_the_reconciled_forecast(spark):
+    days = [f"2023-10-{day:02}" for day in range(1, 15)]
+    rows = [ticket(date=day, ticket_no=number, adults=1) for day in days for number in range(20)]
+    rows += [ticket(date="1970-01-01", adults=1), ticket(date="2099-01-01", adults=500)]
+    result = reconciliation.reconciled_forecast(clean(spark, rows), horizon=7)
+    network = result.where("group_level = 'network'").select("forecast_date", "forecast")
+    next_week = [(datetime.date(2023, 10, day), 20.0) for day in range(15, 22)]
+    assert_same_rows(network.collect(), next_week)
+
+
 def test_the_reconciled_forecast_keeps_the_weekly_rhythm_through_a_strike(spark):
     monday = datetime.date(2023, 10, 2)
     weeks = {("CITY", "B"): [30] * 5 + [6, 3], ("CITY", "C"): [10] * 5 + [2, 1]}
