@@ -76,13 +76,20 @@ def with_difference(series: DataFrame, key: str = "route_name") -> DataFrame:
     return series.withColumn("difference", F.col("total_passengers") - day_before)
 
 
-def route_status(requests: DataFrame, daily: DataFrame, origins: DataFrame) -> DataFrame:
-    """Whether each request's route has days to forecast from, and how many.
+def with_default_route(requests: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``request_id`` and the ``route_name`` that it stands for.
 
     A request that names no route takes the selection list's default, the first of ``origins``.
     That is a stage, so it has data only if a route bears the same name.
     """
     default_choice = origins.agg(F.min("from_stage")).scalar()
+    return requests.select(
+        "request_id", F.coalesce("route_name", default_choice).alias("route_name")
+    )
+
+
+def route_status(requests: DataFrame, daily: DataFrame, origins: DataFrame) -> DataFrame:
+    """Whether each request's route, or the default one, has days to forecast from, and how many."""
     routes = daily.groupBy("route_name").agg(
         F.count("*").alias("days"),
         F.min("ticket_date").alias("first_date"),
@@ -90,7 +97,7 @@ def route_status(requests: DataFrame, daily: DataFrame, origins: DataFrame) -> D
         F.sum("total_passengers").alias("passengers"),
     )
     return (
-        requests.select("request_id", F.coalesce("route_name", default_choice).alias("route_name"))
+        with_default_route(requests, origins)
         .join(materialize(routes), "route_name", "left")
         .select(
             "request_id",

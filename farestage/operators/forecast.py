@@ -56,6 +56,21 @@ def point_forecasts(
     )
 
 
+def requested_forecasts(
+    requests: DataFrame, daily: DataFrame, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """The forecast for each ``request_id`` whose ``route_name`` has data.
+
+    Only the routes asked for are fitted, each once however often it is asked for. ``requests`` is
+    read twice, so it should be stored already.
+    """
+    models = materialize(fit_models(daily.join(requests, "route_name", "left_semi")))
+    answered = requests.select("request_id", "route_name").join(models, "route_name")
+    return _with_forecast(answered, horizon).select(
+        "request_id", "route_name", "step", "forecast_date", "forecast", "status"
+    )
+
+
 def interval_forecasts(
     models: DataFrame, key: str = "route_name", horizon: int = HORIZON_DAYS
 ) -> DataFrame:

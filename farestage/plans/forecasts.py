@@ -8,7 +8,7 @@ from farestage.fields import AMOUNT, DATE, DEPOT, ORIGIN, PASSENGERS, ROUTE, STA
 from farestage.functions import ticket
 from farestage.operators import demand, forecast, reconciliation
 from farestage.operators.forecast import HORIZON_DAYS
-from farestage.scratch import output_path
+from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import store_parquet
 from farestage.sources.tables import read_accepted_tickets, read_clean_tickets, read_table
 
@@ -63,6 +63,18 @@ def route_demand_forecast(
     return forecast.point_forecasts(models, horizon=horizon)
 
 
+def requested_route_forecasts(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """The forecast that each row of ``report_requests`` asks for, if its route has data."""
+    requests = demand.with_default_route(
+        read_table(spark, data_dir, "report_requests"),
+        read_accepted_tickets(spark, data_dir, ORIGIN).select(ticket.origin()),
+    )
+    daily = daily_route_passengers(spark, data_dir)
+    return forecast.requested_forecasts(materialize(requests), materialize(daily), horizon)
+
+
 def origin_demand_forecast(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:

@@ -231,3 +231,16 @@ def test_the_chart_is_cut_after_fitting_the_whole_series(spark, data_dir):
 def test_a_forecast_needs_at_least_one_day(spark):
     with pytest.raises(ValueError):
         forecast.with_forecast_days(spark.range(1), horizon=0)
+
+
+def test_each_request_with_data_gets_its_routes_forecast(spark, awkward_dir):
+    requests = run_sql(awkward_dir, statement("requested_route_status"))
+    every_route = forecasts.route_demand_forecast(spark, awkward_dir, horizon=3).collect()
+    expected = [
+        (request_id, *row[:5])
+        for request_id, route, *_ in requests
+        for row in every_route
+        if row.route_name == route
+    ]
+    assert 0 < len(expected) < 3 * len(requests)
+    assert_same_rows(forecasts.requested_route_forecasts(spark, awkward_dir, 3).collect(), expected)
