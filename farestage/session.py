@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind every expression takes as long as building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split the join of a hub or a trunk route even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ticket text compresses more than tenfold, so a small file is still a lot of work.
     "spark.sql.files.openCostInBytes": "1m",
     # Listing a year of daily partitions takes less time than starting a job to do it.
