@@ -6,7 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,9 @@ from farestage import plans
 from farestage.session import build_session
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the modules in :mod:`farestage.plans`, by name."""
-    modules = (
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``modules``, by default those in :mod:`farestage.plans`, by name."""
+    modules = modules or (
         importlib.import_module(f"{plans.__name__}.{found.name}")
         for found in pkgutil.iter_modules(plans.__path__)
         if not found.ispkg
@@ -30,11 +30,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="farestage", description="Bus-ticket analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job named in ``arguments``, and show its first rows or store them all."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if result_path:

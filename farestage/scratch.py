@@ -1,23 +1,27 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farestage.filesystem import Location, OwnFolder, locate
+from farestage.session import overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now, write them to scratch space and read them from there.
 
     This cuts the lineage, so several consumers or a lost executor do not repeat the work. It also
@@ -25,9 +29,41 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The result belongs to ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark, scratch_path(spark, "rows"), compression)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and free the tables and shuffle files behind it.
+
+    Its first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "rows")
+        with scratch_scope(spark), overridden(spark, _DROP_SHUFFLE_FILES):
+            return _store(operator(rows, *arguments, **options), spark, path)
+
+    return run
+
+
+class LoopScratch:
+    """Scratch space for a loop whose every step reads only what the step before it stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = _current_folder(spark)
+        self._latest: OwnFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Hold what the block stores until the next step has ended. The last step's tables stay."""
+        folder = self._parent.new_folder("step")
+        with _storing_in(folder):
+            yield
+        earlier, self._latest = self._latest, folder
+        if earlier:
+            earlier.remove()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -49,12 +85,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside the block must be consumed inside it.
     """
     folder = _current_folder(spark).new_folder("scope")
+    try:
+        with _storing_in(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def _storing_in(folder: OwnFolder) -> Iterator[None]:
     outer = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(outer)
-        folder.remove()
+
+
+def _store(
+    rows: DataFrame, spark: SparkSession, path: str, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> OwnFolder:
