@@ -10,7 +10,6 @@ blocks, each laid out as follows, with all numbers little-endian:
     one line feed
 """
 
-import struct
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,7 +26,7 @@ from farestage.llm.tokenizing import END_ID, Vocabulary
 from farestage.scratch import materialize, scratch_scope
 
 _MAGIC = b"FTK1"
-_HEADER = struct.Struct("<4sqqq")
+_HEADER = np.dtype([("magic", "S4"), ("documents", "<i8"), ("start", "<i8"), ("data_bytes", "<i8")])
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _RANKS = "rank long, token_id long, occurrences long"
 _BATCH_BYTES = 1 << 19
@@ -104,9 +103,9 @@ def read_blocks(content: bytes, token_of_rank: np.ndarray) -> Iterator[pa.Record
         return section
 
     while at < len(content):
-        magic, documents, start, data_bytes = _HEADER.unpack(take(np.uint8, _HEADER.size))
+        magic, documents, start, data_bytes = take(_HEADER, 1).item()
         if magic != _MAGIC:
-            raise ValueError(f"No token block starts at byte {at - _HEADER.size}")
+            raise ValueError(f"No token block starts at byte {at - _HEADER.itemsize}")
         entries = take(_ENTRY, documents)
         counts = entries["n_tokens"].astype(np.int64)
         control = take(np.uint8, varint.control_sizes(counts).sum())
@@ -164,8 +163,9 @@ def _write_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         entries["has_id"] = batch["doc_id"].is_valid()
         entries["n_tokens"] = batch["n_tokens"]
         control, data = (flat_bytes(batch[stream])[0] for stream in ("control", "data"))
-        header = _HEADER.pack(_MAGIC, len(batch), batch["position"][0].as_py(), len(data))
-        yield pa.record_batch({"block": [b"".join((header, entries.tobytes(), control, data))]})
+        header = np.array((_MAGIC, len(batch), batch["position"][0].as_py(), len(data)), _HEADER)
+        block = b"".join(section.tobytes() for section in (header, entries, control, data))
+        yield pa.record_batch({"block": [block]})
 
 
 def _read_files(
