@@ -8,6 +8,8 @@ _PHRASINGS = (
     "Released under {}",
     "Distributed under the terms of {}",
     "This work is licensed under {}",
+    "This project is licensed under {}",
+    "This software is released under {}",
 )
 
 # What such notices call each licence.
