@@ -41,7 +41,7 @@ def with_default_choice(origins: DataFrame) -> DataFrame:
     return origins.withColumn("is_default", F.col("row_pos") == 0)
 
 
-class OdMatrix:
+class PairGrid:
     """Pair counts with a row per origin and a column per destination, each sorted by code point.
 
     ``smallest`` and ``largest`` are taken over all cells, so an absent pair makes the smallest 0.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farestage.fields import ORIGIN
 from farestage.functions import ticket
-from farestage.operators.matrix import Block, OdMatrix, origin_list
+from farestage.operators.matrix import Block, PairGrid, origin_list
 from farestage.plans.flows import od_counts
 from farestage.scratch import output_path
 from farestage.sources.outputs import write_wide_csv
@@ -21,23 +21,23 @@ def od_heatmap_cells(
 ) -> DataFrame:
     """One block of the heatmap, scaled over the whole network. Bounds work like Python slices."""
     bounds = Block(start_row, end_row, start_col, end_col)
-    return OdMatrix(od_counts(spark, data_dir)).block(bounds)
+    return PairGrid(od_counts(spark, data_dir)).block(bounds)
 
 
 def requested_heatmap_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap block that each row of ``report_requests`` asks for."""
     requests = read_table(spark, data_dir, "report_requests")
-    return OdMatrix(od_counts(spark, data_dir)).requested_blocks(requests, "request_id")
+    return PairGrid(od_counts(spark, data_dir)).requested_blocks(requests, "request_id")
 
 
 def od_scaled_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the zero-filled matrix with its scaled intensity."""
-    return OdMatrix(od_counts(spark, data_dir)).all_cells()
+    return PairGrid(od_counts(spark, data_dir)).all_cells()
 
 
 def od_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matrix with a row per origin. ``od_wide`` gets it as CSV, a column per destination."""
-    matrix = OdMatrix(od_counts(spark, data_dir))
+    matrix = PairGrid(od_counts(spark, data_dir))
     rows, path = matrix.wide(), output_path(spark, output_dir, "od_wide")
     write_wide_csv(rows.drop("row_pos"), matrix.headings(), path)
     return rows

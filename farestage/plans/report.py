@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farestage.concurrency import run_together
 from farestage.functions import ticket
 from farestage.operators import cleaning, demand, flows, forecast, kpis
-from farestage.operators.matrix import Block, OdMatrix, with_default_choice
+from farestage.operators.matrix import Block, PairGrid, with_default_choice
 from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import require_apart, store_parquet
 from farestage.sources.tables import has_table, read_raw_tickets, read_table
@@ -51,7 +51,7 @@ def ticket_report(
         return {"clean_tickets": tickets} | store(network_kpis=kpis.network_kpis(tickets, assumed))
 
     def store_heatmap() -> dict[str, DataFrame]:
-        matrix = OdMatrix(flows.pair_counts(tickets))
+        matrix = PairGrid(flows.pair_counts(tickets))
         return store(
             od_heatmap_cells=matrix.block(Block(start_row, end_row, start_col, end_col)),
             origin_stage_list=with_default_choice(matrix.origins),

@@ -7,7 +7,7 @@ from farestage.fields import AMOUNT, DATE, KMS
 from farestage.functions import parsing, ticket
 from farestage.operators import cleaning, forecast, kpis
 from farestage.operators.flows import PAIR
-from farestage.operators.matrix import OdMatrix
+from farestage.operators.matrix import PairGrid
 from farestage.operators.spreading import with_position
 from farestage.plans.flows import od_counts
 from farestage.plans.forecasts import daily_route_passengers, daily_route_totals
@@ -70,12 +70,12 @@ def network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the matrix, and the smallest and largest cell by which it is scaled."""
-    return OdMatrix(od_counts(spark, data_dir)).summary()
+    return PairGrid(od_counts(spark, data_dir)).summary()
 
 
 def matrix_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every stage on the matrix's row axis and on its column axis."""
-    matrix = OdMatrix(od_counts(spark, data_dir))
+    matrix = PairGrid(od_counts(spark, data_dir))
     rows = matrix.origins.select(F.lit("row"), "*")
     columns = matrix.destinations.select(F.lit("column"), "*")
     return rows.union(columns).toDF("axis", "stage", "position")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farestage.operators.matrix import STRIP_WIDTH, Block, OdMatrix
+from farestage.operators.matrix import STRIP_WIDTH, Block, PairGrid
 from farestage.plans import flows, heatmaps
 from farestage.plans.sql import statement
 from tests import made_up
@@ -24,13 +24,13 @@ def dense() -> np.ndarray:
 
 
 @pytest.fixture(scope="module")
-def matrix(spark, dense) -> OdMatrix:
+def matrix(spark, dense) -> PairGrid:
     counts = {(f"O{row:03}", f"D{col:03}"): int(dense[row, col]) for row, col in np.argwhere(dense)}
-    return OdMatrix(made_up.pair_counts(spark, counts))
+    return PairGrid(made_up.pair_counts(spark, counts))
 
 
 def intensities(spark, counts: dict) -> list:
-    cells = OdMatrix(made_up.pair_counts(spark, counts)).all_cells()
+    cells = PairGrid(made_up.pair_counts(spark, counts)).all_cells()
     return [cell.intensity for cell in cells.orderBy("row_pos", "col_pos").collect()]
 
 
