@@ -46,7 +46,8 @@ def test_the_held_out_sample_documents(spark, sample_dir):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [
-        (n, text, "secret" if zlib.crc32(b"%d" % n) % 4 == 2 else lang) for n, text, lang in TRAINING
+        (n, text, "secret" if zlib.crc32(b"%d" % n) % 4 == 2 else lang)
+        for n, text, lang in TRAINING
     ]
     labelled(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = sorted(jobs.document_languages(spark, str(tmp_path)).collect())

@@ -56,7 +56,8 @@ def test_headers_reworded_notices_and_mere_mentions(spark):
 
 
 def test_the_cosine_of_a_hand_worked_case(spark):
-    found = scan(spark, [(1, "free use", "a")], templates=[("X", "free")], cues="", min_similarity=0)
+    files = [(1, "free use", "a")]
+    found = scan(spark, files, templates=[("X", "free")], cues="", min_similarity=0)
     # "free" weighs 1; "use" and "free use" are in no template and weigh 1 + ln 2 each.
     assert found.first().similarity == pytest.approx((1 + 2 * 1.693147**2) ** -0.5, abs=1e-6)
 

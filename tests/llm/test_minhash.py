@@ -17,6 +17,8 @@ from farestage.llm.shingles import Similarity, shingle_sets
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_rows, smallest_reachable
 
+FRAGMENTS = [*"aA \n\x0b\0É\x1c", "abcdefgh", "b " * 4]
+
 
 def shingles(text: str | None) -> set[tuple]:
     words = (text or "").encode().lower().split()
@@ -33,7 +35,7 @@ def brute_force(rows, percent: int) -> list[tuple]:
         and 100 * common >= percent * (len(one) + len(other) - common)
     ]
     firsts = [rows[index][0] for index in smallest_reachable(len(rows), links)]
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)]
+    return [(n, len(own), first, n == first) for (n, _), own, first in zip(rows, sets, firsts)]
 
 
 def assert_exact(spark, rows, percent: int = 85, **options) -> None:
@@ -42,7 +44,7 @@ def assert_exact(spark, rows, percent: int = 85, **options) -> None:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"aA \n\x0b\0É\x1c", "abcdefgh", "b " * 4])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_hashed_sets_overlap_as_the_shingles_do(texts):
     hashed = shingle_sets(*flat_bytes(pa.array(texts, pa.string())), 5)
     assert [len(values) for values in hashed] == [len(shingles(text)) for text in texts]
