@@ -31,6 +31,11 @@ def by_key(findings: DataFrame) -> DataFrame:
     return findings.withColumn("key", F.struct(*KEY)).drop(*KEY)
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Have a table that grows with the corpus joined in the same, spillable way at every size."""
+    return findings.hint("merge")
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where array functions inside ``use`` do not fetch the value per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

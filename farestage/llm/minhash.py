@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 from farestage.functions.arithmetic import heaviest, or_zero
 from farestage.llm.arrays import by_bytes, flat_bytes, flat_lists
 from farestage.llm.components import component_roots, with_root
-from farestage.llm.documents import KEY, by_key, keyed_texts, packed_rows
+from farestage.llm.documents import KEY, by_key, keyed_texts, never_broadcast, packed_rows
 from farestage.llm.shingles import Similarity, shingle_sets, spanning_links
 from farestage.llm.tiles import tile_pairs
 from farestage.scratch import keeps_only_result, materialize
@@ -50,7 +50,8 @@ def near_duplicate_groups(
     nodes = materialize(_distinct_sets(sketches))
     load = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / _BLOCK_SHINGLES)
     members = _neighbourhoods(nodes, rule, F.least(load, F.lit(1.0)))
-    sets = materialize(_full_sets(keyed, nodes.join(members, "node", "semi"), rule))
+    candidates = nodes.join(members, "node", "semi")
+    sets = never_broadcast(materialize(_full_sets(keyed, candidates, rule)))
     roots = component_roots(_link_within_blocks(members, sets, rule))
     roots = _link_across_blocks(members.where(F.col("blocks") > 1), sets, roots, rule)
 
@@ -121,7 +122,7 @@ def _full_sets(keyed: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFram
         for batch, sets in _shingled(batches, rule):
             yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, _HASHES)})
 
-    wanted = by_key(keyed).join(materialize(nodes.select("key", "node")), "key")
+    wanted = by_key(keyed).join(never_broadcast(nodes.select("key", "node")), "key")
     once = wanted.select("node", "text").dropDuplicates(["node"])
     return once.mapInArrow(shingle, "node long, shingles array<long>")
 

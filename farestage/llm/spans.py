@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestage.llm.documents import by_key, evaluated_once, packed_rows
+from farestage.llm.documents import by_key, evaluated_once, never_broadcast, packed_rows
 
 _LONGEST_CHARACTER = 4
 
 
 def with_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document as a struct ``row``, with the spans ``removed`` that were found in it."""
-    joined = packed_rows(docs).join(by_key(findings), "key", "left")
+    joined = packed_rows(docs).join(never_broadcast(by_key(findings)), "key", "left")
     return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farestage.llm import arrays, spans
-from farestage.llm.documents import KEY, by_key, evaluated_once, keyed_texts, texts
+from farestage.llm.documents import KEY, by_key, evaluated_once, keyed_texts, never_broadcast, texts
 from farestage.llm.suffix_sort import WORD_BYTES, sort_suffixes
 from farestage.scratch import keeps_only_result, materialize
 
@@ -99,7 +99,8 @@ def _fetch_segments(keyed: DataFrame, window: int, anchor_length: int) -> DataFr
             "places", lambda at: at.withField("bytes", data.substr(at["start"] + 1, at["length"]))
         )
 
-    wanted = by_key(keyed).join(by_key(_shared_places(keyed, window, anchor_length)), "key")
+    places = never_broadcast(by_key(_shared_places(keyed, window, anchor_length)))
+    wanted = by_key(keyed).join(places, "key")
     segments = evaluated_once(F.col("text").cast("binary"), cut)
     return _stored(wanted.select("key.*", F.inline(segments)))
 
