@@ -7,11 +7,11 @@ candidate, which scores all of them in one pass over the days.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 
-Series = Sequence[np.ndarray]
 Order = tuple[int, int]
 
 _GRID = np.arange(-19, 20) / 20
@@ -19,23 +19,63 @@ _COARSE_GRID = np.linspace(-0.9, 0.9, 5)
 _LIMIT = 0.999
 _FIRST_STEP = 0.025
 _FINAL_STEP = 2e-4
-_MAX_MOVES = 40
+_STRIDES = np.array([[0.5], [1], [2], [4]])
+_LEAST_GAIN = 1e-8
 _SERIES_AT_ONCE = 512
 _SCORES_AT_ONCE = 20_000
 _NEGLIGIBLE = 1e-9
 
 
-def fit(series: Series, orders: Sequence[Order]) -> list[list[dict]]:
+@dataclass(frozen=True)
+class Series:
+    """A run of ``length`` days, from 0, with ``values`` on the ascending ``days`` and else 0."""
+
+    length: int
+    days: np.ndarray
+    values: np.ndarray
+
+    def differences(self) -> "Series":
+        """The changes from each day to the next."""
+        days, places = np.unique(np.append(self.days - 1, self.days), return_inverse=True)
+        changes = np.bincount(places, np.append(self.values, -self.values))
+        inside = (days >= 0) & (days < self.length - 1)
+        return Series(self.length - 1, days[inside], changes[inside])
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Several series, longest first, with a column of ``values`` for each day that any lists."""
+
+    lengths: np.ndarray
+    days: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, series: Sequence[Series]) -> "_Batch":
+        days = np.unique(np.concatenate([one.days for one in series]))
+        values = np.zeros((len(series), len(days)))
+        for row, one in zip(values, series):
+            row[np.searchsorted(days, one.days)] = one.values
+        return cls(np.array([one.length for one in series]), days, values)
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def __getitem__(self, rows: np.ndarray | slice) -> "_Batch":
+        return _Batch(self.lengths[rows], self.days, self.values[rows])
+
+
+def fit(series: Sequence[Series], orders: Sequence[Order]) -> list[list[dict]]:
     """For each series, its zero-mean model of each ``(p, q)`` order. No series may be all zeros.
 
     List ``orders`` from low to high. The search then also starts from the fits of lower orders, so
     a model is never less likely than one that it contains.
     """
     models = [[] for _ in series]
-    longest_first = sorted(range(len(series)), key=lambda index: -len(series[index]))
+    longest_first = sorted(range(len(series)), key=lambda index: -series[index].length)
     for start in range(0, len(series), _SERIES_AT_ONCE):
         indexes = longest_first[start : start + _SERIES_AT_ONCE]
-        batch, best = [series[index] for index in indexes], {}
+        batch, best = _Batch.of([series[index] for index in indexes]), {}
         for p, q in orders:
             best[p, q] = _climb(batch, p, _start(batch, p, q, best))
             for index, model in zip(indexes, _describe(batch, p, best[p, q])):
@@ -43,7 +83,7 @@ def fit(series: Series, orders: Sequence[Order]) -> list[list[dict]]:
     return models
 
 
-def _start(batch: Series, p: int, q: int, best: dict[Order, np.ndarray]) -> np.ndarray:
+def _start(batch: _Batch, p: int, q: int, best: dict[Order, np.ndarray]) -> np.ndarray:
     """The likeliest of a grid and of the fits one order below, with a 0 for the new term."""
     grid = _lattice(_GRID if max(p, q) <= 1 else _COARSE_GRID, p + q)
     starts = [_likeliest(batch, p, grid[None])]
@@ -58,22 +98,24 @@ def _lattice(values: Sequence[float], dimensions: int) -> np.ndarray:
     return np.array(sorted(product(values, repeat=dimensions), key=lambda at: sum(map(abs, at))))
 
 
-def _climb(batch: Series, p: int, centre: np.ndarray) -> np.ndarray:
-    """Pattern search from each series' ``centre``: stride on after a gain, else close in."""
+def _climb(batch: _Batch, p: int, centre: np.ndarray) -> np.ndarray:
+    """Pattern search from each series' ``centre``, until no point close by is likelier.
+
+    The step grows after a gain and shrinks otherwise. Strides along the recent ``heading`` follow
+    the narrow ridges on which single steps would zigzag.
+    """
     moves = _lattice((-1, 0, 1), centre.shape[1])
-    step = np.full(len(batch), _FIRST_STEP)
-    for _ in range(_MAX_MOVES):
-        rows = np.flatnonzero(step >= _FINAL_STEP)
-        if not rows.size:
-            break
-        around = np.clip(centre[rows, None] + step[rows, None, None] * moves, -_LIMIT, _LIMIT)
-        best = _likeliest([batch[row] for row in rows], p, around)
+    step, heading = np.full(len(batch), _FIRST_STEP), np.zeros_like(centre)
+    while (rows := np.flatnonzero(step >= _FINAL_STEP)).size:
+        offsets = np.hstack((step[rows, None, None] * moves, _STRIDES * heading[rows, None]))
+        best = _likeliest(batch[rows], p, np.clip(centre[rows, None] + offsets, -_LIMIT, _LIMIT))
         step[rows] *= np.where((best != centre[rows]).any(axis=1), 1.5, 0.4)
+        heading[rows] = 0.75 * heading[rows] + best - centre[rows]
         centre[rows] = best
     return centre
 
 
-def _likeliest(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
+def _likeliest(batch: _Batch, p: int, candidates: np.ndarray) -> np.ndarray:
     """Each series' best candidate, scored in pieces that fit the processor's cache."""
     own = np.broadcast_to(candidates, (len(batch), *candidates.shape[1:]))
     size = max(1, _SCORES_AT_ONCE // candidates.shape[1])
@@ -81,10 +123,13 @@ def _likeliest(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
     # Candidates that all series share keep their single row, which halves the work.
     shared = len(candidates) == 1
     scores = [_score(batch[piece], p, candidates if shared else own[piece])[0] for piece in pieces]
-    return own[np.arange(len(batch)), np.concatenate(scores).argmax(axis=1)]
+    scores = np.concatenate(scores)
+    # The first candidate is where the search stands, and rounding noise is no reason to leave it.
+    scores[:, 0] += _LEAST_GAIN + 1e-12 * np.abs(scores[:, 0])
+    return own[np.arange(len(batch)), scores.argmax(axis=1)]
 
 
-def _describe(batch: Series, p: int, points: np.ndarray) -> list[dict]:
+def _describe(batch: _Batch, p: int, points: np.ndarray) -> list[dict]:
     log_likelihood, variance, next_value = _score(batch, p, points[:, None])[:, :, 0]
     return [
         {
@@ -124,7 +169,7 @@ def _autocovariances(ar_partials: np.ndarray, ma: list, count: int) -> list:
     ]
 
 
-def _score(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
+def _score(batch: _Batch, p: int, candidates: np.ndarray) -> np.ndarray:
     """Log-likelihood, likeliest noise variance and expected next value, by series and candidate."""
     partials = np.ascontiguousarray(np.moveaxis(candidates, -1, 0))
     size = max(p, len(partials) - p, 1)
@@ -136,13 +181,13 @@ def _score(batch: Series, p: int, candidates: np.ndarray) -> np.ndarray:
         gain[lag] = gamma[lag + 1] - sum(ar[j] * gamma[lag - j] for j in range(lag))
 
     squares, log_variances, next_value = _filter(batch, ar, gain, gamma[0])
-    lengths = np.array([[len(values)] for values in batch])
+    lengths = batch.lengths[:, None]
     sigma2 = squares / lengths
     log_likelihood = -(lengths * (np.log(2 * np.pi * sigma2) + 1) + log_variances) / 2
     return np.array([log_likelihood, sigma2, next_value])
 
 
-def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarray) -> np.ndarray:
+def _filter(batch: _Batch, ar: np.ndarray, gain: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """Predict each day from those before it, starting from the stationary gain and variance.
 
     Returns the sum of squared errors over their variances, the sum of the log variances, and the
@@ -160,14 +205,13 @@ def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarra
     change, state = gain, np.zeros((len(ar), len(batch), ar.shape[-1]))
     squares, log_variances = np.zeros_like(state[0]), np.zeros_like(variance)
     results, day = np.empty((3, *squares.shape)), 0
-    for length in sorted({len(values) for values in batch}):
-        stretch = np.array([values[day:length] for values in batch if len(values) >= length])
-        running, day = len(stretch), length
+    for length in np.unique(batch.lengths).tolist():
+        running, stretch, day = np.sum(batch.lengths >= length), range(day, length), length
         ar, gain, change, state, variance, squares, log_variances = (
             array[..., :running, :]
             for array in (ar, gain, change, state, variance, squares, log_variances)
         )
-        for observed in _telling_days(stretch, at_rest):
+        for observed in _telling_days(batch[:running], stretch, at_rest):
             error = observed - state[0]
             weighted, shrink, moved = error / variance, change[0] / variance, advance(change)
             squares += error * weighted
@@ -179,15 +223,21 @@ def _filter(batch: Series, ar: np.ndarray, gain: np.ndarray, variance: np.ndarra
     return results
 
 
-def _telling_days(stretch: np.ndarray, at_rest: Callable[[], bool]) -> Iterator[np.ndarray]:
+def _telling_days(
+    batch: _Batch, stretch: range, at_rest: Callable[[], bool]
+) -> Iterator[np.ndarray | float]:
     """Each day's column of values, skipping zeros that can no longer move the filter.
 
     One ticket dated 9999-12-31 would otherwise cost its route millions of steps.
     """
-    eventful = np.append(np.flatnonzero(stretch.any(axis=0)), stretch.shape[1])
-    day = 0
-    while day < stretch.shape[1]:
-        yield stretch[:, day, None]
-        day += 1
-        if day % 500 == 0 and at_rest():
-            day = eventful[np.searchsorted(eventful, day)]
+    within = (batch.days >= stretch.start) & (batch.days < stretch.stop)
+    columns = np.flatnonzero(within & batch.values.any(axis=0))
+    day = stretch.start
+    for eventful, column in zip([*batch.days[columns], stretch.stop], [*columns, None]):
+        for zeros in range(1, eventful - day + 1):
+            yield 0.0
+            if zeros % 100 == 0 and at_rest():
+                break
+        if column is not None:
+            yield batch.values[:, column, None]
+        day = eventful + 1

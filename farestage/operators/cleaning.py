@@ -93,8 +93,10 @@ def standardize_stages(raw: DataFrame) -> DataFrame:
     return _clean_in_place(raw, fields.STAGES)
 
 
-def standardize_dates(rows: DataFrame, pattern: str) -> DataFrame:
+def standardize_dates(rows: DataFrame, pattern: str | None) -> DataFrame:
     """Rewrite dates that fit a Spark ``pattern``, such as ``dd/MM/yyyy``, as ``yyyy-MM-dd``."""
+    if not pattern:
+        return rows
     names = [name for name in rows.columns if fields.DECLARED_TYPES.get(name) == "date"]
     return rows.withColumns(
         {name: F.coalesce(F.try_to_date(name, pattern).cast("string"), name) for name in names}
@@ -115,7 +117,7 @@ def clean_tickets(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
         .transform(keep_non_negative)
         .transform(standardize_stages)
     )
-    return standardize_dates(tickets, date_pattern) if date_pattern else tickets
+    return standardize_dates(tickets, date_pattern)
 
 
 def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

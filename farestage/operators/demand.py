@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import or_zero, total
+from farestage.operators.spreading import explode_range
 from farestage.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def only_routes(
 
 
 def daily_route_totals(tickets: DataFrame) -> DataFrame:
-    """Adults, children, takings and passengers per route and day. Works on a stream as well."""
+    """Adults, children, takings and passengers per route and day."""
     return on_route_days(tickets).agg(
         or_zero(F.sum(fields.ADULTS)).alias("adults"),
         or_zero(F.sum(fields.CHILDREN)).alias("children"),
@@ -55,25 +56,31 @@ def daily_boardings(tickets: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(daily: DataFrame, key: str = "route_name") -> DataFrame:
-    """Add a day with 0 passengers for every date missing between a key's own first and last."""
-    next_date = F.lead("ticket_date").over(Window.partitionBy(key).orderBy("ticket_date"))
-    days_later = F.col("days_later")
-    return (
-        daily.withColumn("empty_days", or_zero(F.datediff(next_date, "ticket_date") - 1))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "empty_days")))
-        .select(
-            key,
-            F.date_add("ticket_date", days_later).alias("ticket_date"),
-            or_zero(F.when(days_later == 0, F.col("total_passengers"))).alias("total_passengers"),
-        )
+def daily_series(daily: DataFrame, key: str = "route_name") -> DataFrame:
+    """Every date from a key's own first to its last, with 0 passengers where it was missing.
+
+    ``difference`` is the change since the day before, and null on a series' first day.
+    """
+    in_order = Window.partitionBy(key).orderBy("ticket_date")
+    passengers, days_later = F.col("total_passengers"), F.col("days_later")
+    days_since = F.datediff("ticket_date", F.lag("ticket_date").over(in_order))
+    day_before = F.when(days_since == 1, F.lag(passengers).over(in_order)).when(days_since > 1, 0)
+    days_to_next = F.datediff(F.lead("ticket_date").over(in_order), "ticket_date")
+    observed = daily.withColumns(
+        {"change": passengers - day_before, "days": F.coalesce(days_to_next, F.lit(1))}
+    )
+    change = F.when(days_later == 0, F.col("change")).when(days_later == 1, -passengers)
+    return explode_range(observed, F.lit(0), F.col("days"), "days_later").select(
+        key,
+        F.date_add("ticket_date", days_later.cast("int")).alias("ticket_date"),
+        F.when(days_later == 0, passengers).otherwise(0).alias("total_passengers"),
+        change.otherwise(0).alias("difference"),
     )
 
 
-def with_difference(series: DataFrame, key: str = "route_name") -> DataFrame:
-    """Add the change in passengers since the day before; null on a series' first day."""
-    day_before = F.lag("total_passengers").over(Window.partitionBy(key).orderBy("ticket_date"))
-    return series.withColumn("difference", F.col("total_passengers") - day_before)
+def fill_gaps(daily: DataFrame, key: str = "route_name") -> DataFrame:
+    """Add a day with 0 passengers for every date missing between a key's own first and last."""
+    return daily_series(daily, key).drop("difference")
 
 
 def with_default_route(requests: DataFrame, origins: DataFrame) -> DataFrame:
@@ -131,14 +138,13 @@ def anomalies(series: DataFrame, spreads: float = 5.0, min_days: int = 4) -> Dat
 
 
 def autocorrelation(series: DataFrame, max_lag: int = 14) -> DataFrame:
-    """Autocorrelations of each route's day-on-day changes; null if the changes are all equal."""
+    """Autocorrelations of the changes in :func:`daily_series`; null if they are all equal."""
     route = Window.partitionBy("route_name")
     in_order = route.orderBy("ticket_date")
     centred = F.col("centred")
     lags = range(max_lag + 1)
     products = (
-        with_difference(series)
-        .dropna(subset="difference")
+        series.dropna(subset="difference")
         .withColumn("centred", F.col("difference") - F.avg("difference").over(route))
         .withColumns({f"lag_{lag}": centred * F.lag(centred, lag).over(in_order) for lag in lags})
     )

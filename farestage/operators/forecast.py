@@ -1,9 +1,9 @@
 """Passenger forecasts for every route or stage at once.
 
-Each function takes a daily table with a key, ``ticket_date`` and ``total_passengers``. Spark fills
-the gaps, packs each key's days into one array (no longer than the calendar) and spreads the keys
-over the cluster. Only the search for coefficients runs in NumPy; forecasts, ranges and errors are
-column expressions over the fitted rows.
+Each function takes a daily table with a key, ``ticket_date`` and ``total_passengers``. Spark packs
+the days that a key has into one array and spreads the keys over the cluster; the days between count
+as 0 without being stored. Only the search for coefficients runs in NumPy; forecasts, ranges and
+errors are column expressions over the fitted rows.
 """
 
 import datetime
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farestage.functions import arma
 from farestage.functions.arithmetic import or_zero
-from farestage.operators.demand import fill_gaps, with_difference
+from farestage.operators.demand import fill_gaps
 from farestage.operators.spreading import spread
 from farestage.scratch import materialize
 
@@ -34,7 +34,7 @@ def fit_models(daily: DataFrame, key: str = "route_name") -> DataFrame:
     A row holds all that a forecast needs. Unless ``status`` is ``ok`` the series was ``too_short``
     or ``constant``, and the coefficients are 0, which repeats the last value.
     """
-    return _with_model(_pack(_series(daily, key), key)).select(
+    return _with_model(pack_series(daily, key)).select(
         key,
         "status",
         "n_days",
@@ -142,21 +142,22 @@ def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS, min_train_days: int
         raise ValueError("the weekly baseline needs at least 7 training days")
     train_days = F.col("n_days") - horizon
     training = (
-        _pack(_series(daily, "route_name"), "route_name")
+        pack_series(daily)
         .where(train_days >= min_train_days)
         .select(
             "route_name",
-            train_days.alias("n_days"),
-            F.slice("values", 1, train_days).alias("values"),
-            F.slice("differences", 1, train_days - 1).alias("differences"),
-            F.slice("values", -horizon, horizon).alias("held_out"),
+            train_days,
+            F.filter("days", lambda one: one["day"] < train_days),
+            F.transform(F.sequence(train_days, F.col("n_days") - 1), _value_on),
         )
+        .toDF("route_name", "n_days", "days", "held_out")
     )
 
     def mean_error(predict) -> Column:
         errors = F.transform("held_out", lambda actual, index: F.abs(actual - predict(index + 1)))
         return F.aggregate(errors, F.lit(0.0), lambda so_far, error: so_far + error) / horizon
 
+    last_week = F.col("n_days") - 7
     return _with_model(training).select(
         "route_name",
         F.col("n_days").alias("train_days"),
@@ -164,7 +165,7 @@ def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS, min_train_days: int
         "theta",
         mean_error(_expected).alias("model_mae"),
         mean_error(lambda step: F.col("last_value")).alias("naive_mae"),
-        mean_error(lambda step: F.element_at("values", (step - 1) % 7 - 7)).alias("weekly_mae"),
+        mean_error(lambda step: _value_on(last_week + (step - 1) % 7)).alias("weekly_mae"),
     )
 
 
@@ -173,11 +174,11 @@ def order_search(daily: DataFrame, min_days: int = 28) -> DataFrame:
 
     Routes with fewer than ``min_days`` days or without any change are left out.
     """
-    fits = _fits(F.col("differences"), list(product(range(3), repeat=2)))
+    fits = _fits(F.col("days"), list(product(range(3), repeat=2)))
     by_merit = Window.partitionBy("route_name").orderBy("aic", "ar_order", "ma_order")
     parameters = F.size("ar") + F.size("ma") + 1
     return (
-        _pack(_series(daily, "route_name"), "route_name")
+        pack_series(daily)
         .where((F.col("n_days") >= min_days) & _ever_changes())
         .select("route_name", F.inline_outer(fits))
         .select(
@@ -232,40 +233,50 @@ def weekday_forecasts(
     )
 
 
-def _series(daily: DataFrame, key: str) -> DataFrame:
-    """Unbroken series with differences. All later steps reuse this one shuffle by key."""
-    return with_difference(fill_gaps(spread(daily, key), key), key)
+def pack_series(daily: DataFrame, key: str = "route_name") -> DataFrame:
+    """One row per key: ``last_date``, ``n_days``, and the ``days`` it has, counted from 0."""
+    dates = F.sort_array(F.collect_list(F.struct("ticket_date", "total_passengers")))
+    packed = (
+        spread(daily, key)
+        .groupBy(key)
+        .agg(
+            F.min("ticket_date").alias("first_date"),
+            F.max("ticket_date").alias("last_date"),
+            dates.alias("dates"),
+        )
+    )
 
+    def numbered(one: Column) -> Column:
+        day = F.datediff(one["ticket_date"], "first_date")
+        return F.struct(day.alias("day"), one["total_passengers"].cast("double").alias("value"))
 
-def _pack(series: DataFrame, key: str) -> DataFrame:
-    """One row per key, with its ``values`` and their ``differences`` in date order."""
-    day = F.struct("ticket_date", "total_passengers", "difference")
-    packed = series.groupBy(key).agg(
-        F.max("ticket_date").alias("last_date"), F.sort_array(F.collect_list(day)).alias("days")
-    )
     return packed.select(
         key,
         "last_date",
-        F.size("days").alias("n_days"),
-        F.col("days.total_passengers").cast("array<double>").alias("values"),
-        F.array_compact("days.difference").cast("array<double>").alias("differences"),
+        (F.datediff("last_date", "first_date") + 1).alias("n_days"),
+        F.transform("dates", numbered).alias("days"),
     )
 
 
+def _value_on(day: Column) -> Column:
+    return or_zero(F.get(F.filter("days", lambda one: one["day"] == day), 0)["value"])
+
+
 def _ever_changes() -> Column:
-    return F.exists("differences", lambda difference: difference != 0)
+    level = F.when(F.size("days") == F.col("n_days"), F.get("days", 0)["value"]).otherwise(0)
+    return F.exists("days", lambda one: one["value"] != level)
 
 
-def _fits(differences: Column, orders: Sequence[arma.Order]) -> Column:
-    """An array with the fitted model of each order; null where ``differences`` is null."""
+def _fits(days: Column, orders: Sequence[arma.Order]) -> Column:
+    """An array with the model of each order for the daily changes; null where ``days`` is null."""
 
     @F.pandas_udf(_FITS)
-    def fit_arma(series: pd.Series) -> pd.Series:
-        models = iter(arma.fit([values for values in series if values is not None], orders))
-        fits = [None if values is None else next(models) for values in series]
-        return pd.Series(fits, dtype=object)
+    def fit_arma(lengths: pd.Series, days: pd.Series, values: pd.Series) -> pd.Series:
+        series = [arma.Series(*row) for row in zip(lengths, days, values) if row[1] is not None]
+        models = iter(arma.fit([one.differences() for one in series], orders))
+        return pd.Series([None if own is None else next(models) for own in days], dtype=object)
 
-    return fit_arma(differences)
+    return fit_arma("n_days", days["day"], days["value"])
 
 
 def _with_model(packed: DataFrame) -> DataFrame:
@@ -274,7 +285,7 @@ def _with_model(packed: DataFrame) -> DataFrame:
         .when(_ever_changes(), "ok")
         .otherwise("constant")
     )
-    fit = _fits(F.when(F.col("status") == "ok", F.col("differences")), [(1, 1)])[0]
+    fit = _fits(F.when(F.col("status") == "ok", F.col("days")), [(1, 1)])[0]
     return (
         packed.withColumn("status", status)
         .withColumn("fit", fit)
@@ -284,7 +295,7 @@ def _with_model(packed: DataFrame) -> DataFrame:
             or_zero(F.col("fit.ma")[0]).alias("theta"),
             or_zero("fit.sigma2").alias("sigma2"),
             or_zero("fit.next_value").alias("next_difference"),
-            F.element_at("values", -1).alias("last_value"),
+            _value_on(F.col("n_days") - 1).alias("last_value"),
         )
     )
 

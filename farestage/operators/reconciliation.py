@@ -1,65 +1,91 @@
 """One forecast for the network, its depots, their routes and those routes' stage pairs.
 
 The network, each depot and each route get a base forecast of their own: the median of the same
-weekday over recent weeks, which a strike or festival does not move. Medians do not add up, so the
-network's forecast is handed down in proportion to them (Athanasopoulos, Ahmed and Hyndman, 2009).
-Stage pairs are too thin to forecast and take their past share of the route. Every level is then
-summed from the pairs, so each row equals the sum of the rows below it.
+weekday over the whole history, which a strike or festival does not move, with recent weeks weighing
+more. Medians do not add up, so the network's forecast is handed down in proportion to them
+(Athanasopoulos, Ahmed and Hyndman, 2009). Stage pairs are too thin to forecast and take their share
+of the route in the same weeks. Every level is then summed from the pairs, so each row equals the
+sum of the rows below it.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farestage.functions import ticket
+from farestage import fields
+from farestage.functions import parsing, ticket
 from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.forecast import HORIZON_DAYS, with_forecast_days
 from farestage.operators.joins import join_null_safe, with_share
 from farestage.scratch import materialize
 
-RECENT_WEEKS = 6
-
-# A date with less than this share of the median date's tickets neither opens nor ends the history.
-MIN_DAY_SHARE = 0.1
+HALF_LIFE_WEEKS = 3.0
 
 _ROUTE = ["depot_name", "route_name"]
 _NAMES = [*_ROUTE, *PAIR]
 
 
+def pair_days(tickets: DataFrame) -> DataFrame:
+    """Tickets and passengers per pair of a route and date, with the ``misdated`` ones apart.
+
+    A machine's clock was wrong if it sold a ticket after the day on which that was uploaded. A
+    ticket that does not tell that day came with the latest upload at the latest.
+    """
+    names = (ticket.depot(), ticket.route(), ticket.origin(), ticket.destination())
+    uploaded = parsing.date(F.col(fields.UPLOAD_DATE))
+    days = materialize(
+        tickets.where(ticket.date().isNotNull())
+        .groupBy(*names, ticket.date(), (ticket.date() > uploaded).alias("misdated"))
+        .agg(
+            F.count("*").alias("n_tickets"),
+            F.sum(ticket.passengers()).alias("passengers"),
+            F.max(uploaded).alias("uploaded"),
+        )
+    )
+    last_upload = F.lit(days.agg(F.max("uploaded")).first()[0])
+    misdated = F.coalesce("misdated", F.col("ticket_date") > last_upload, F.lit(False))
+    return days.withColumn("misdated", misdated).drop("uploaded")
+
+
+def misdated_days(days: DataFrame) -> DataFrame:
+    """The tickets and passengers of :func:`pair_days` that no forecast uses, by pair and date."""
+    sums = (F.sum(name).alias(name) for name in ("n_tickets", "passengers"))
+    return days.where("misdated").groupBy(*_NAMES, "ticket_date").agg(*sums)
+
+
 def reconciled_forecast(
-    tickets: DataFrame,
+    days: DataFrame,
     horizon: int = HORIZON_DAYS,
-    weeks: int = RECENT_WEEKS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
     as_of: datetime.date | None = None,
 ) -> DataFrame:
-    """Passengers per ``group_level`` on the days after ``as_of``, by default the last in service.
+    """Passengers per ``group_level`` on the days after ``as_of``, by default the last with a sale.
 
-    Tickets after ``as_of`` are ignored. A null depot or route is a group of its own. If the history
-    is shorter than ``weeks``, its whole weeks are used.
+    ``days`` comes from :func:`pair_days`. Its misdated rows and those after ``as_of`` are ignored.
+    Negative counts are summed like any other, but no day's total counts as less than 0.
     """
-    names = (ticket.depot(), ticket.route(), ticket.origin(), ticket.destination())
-    daily = materialize(
-        tickets.where(ticket.date() <= (as_of or datetime.date.max))
-        .groupBy(*names, ticket.date())
-        .agg(
-            F.count("*").alias("tickets"),
-            F.sum(F.greatest(ticket.passengers(), F.lit(0))).alias("passengers"),
-        )
+    if not half_life_weeks > 0:
+        raise ValueError("half_life_weeks must be above 0")
+    days = days.where(~F.col("misdated") & (F.col("ticket_date") <= (as_of or datetime.date.max)))
+    first_date, last_date = days.agg(F.min("ticket_date"), F.max("ticket_date")).first()
+    last_sale = F.lit(last_date).cast("date")
+    weeks_ago = F.floor(F.datediff(last_sale, "ticket_date") / 7).cast("int")
+    days = days.withColumns(
+        {
+            "week_end": F.date_sub(last_sale, 7 * weeks_ago),
+            "weight": F.pow(0.5, weeks_ago / half_life_weeks),
+        }
     )
-    first_date, last_date = _service_period(daily)
-    last_date = as_of or last_date
-    if first_date:
-        weeks = max(1, min(weeks, ((last_date - first_date).days + 1) // 7))
-    last_day = F.lit(last_date).cast("date")
-
-    pairs = materialize(daily.groupBy(_NAMES).agg(F.sum("passengers").alias("passengers")))
-    pair_days = with_share(pairs, _ROUTE, "passengers", "pair_share").withColumn(
+    ridden = F.sum(F.col("weight") * F.greatest("passengers", F.lit(0)))
+    pairs = materialize(days.groupBy(_NAMES).agg(ridden.alias("passengers")))
+    shares = with_share(pairs, _ROUTE, "passengers", "pair_share").withColumn(
         "weekday", F.explode(F.sequence(F.lit(0), F.lit(6)))
     )
-    routes = _hand_down(_base_forecasts(daily, last_day, weeks))
-    weekdays = _sum_up(join_null_safe(pair_days, routes, ["weekday", *_ROUTE], "left"))
+    routes = _hand_down(_base_forecasts(days, first_date))
+    weekdays = _sum_up(join_null_safe(shares, routes, ["weekday", *_ROUTE], "left"))
+    last_day = F.lit(as_of or last_date).cast("date")
     return (
         with_forecast_days(weekdays.withColumn("last_date", last_day), horizon)
         .where(F.weekday("forecast_date") == F.col("weekday"))
@@ -67,37 +93,42 @@ def reconciled_forecast(
     )
 
 
-def _service_period(daily: DataFrame) -> tuple[datetime.date | None, datetime.date | None]:
-    """The first and last date with ordinary sales.
+def _base_forecasts(days: DataFrame, first_date: datetime.date | None) -> DataFrame:
+    """The weighted median per weekday of the network (``depth`` 0), depots (1) and routes (2).
 
-    One machine with a wrong clock would otherwise put the recent weeks where nobody rode.
+    A day without a sale counts as 0 if the network sold anything in that week.
     """
-    days = daily.groupBy("ticket_date").agg(F.sum("tickets").alias("tickets"))
-    usual_tickets = days.agg(F.median("tickets")).scalar()
-    ordinary = days.where(F.col("tickets") >= MIN_DAY_SHARE * usual_tickets)
-    return tuple(ordinary.agg(F.min("ticket_date"), F.max("ticket_date")).first())
-
-
-def _base_forecasts(daily: DataFrame, last_date: Column, weeks: int) -> DataFrame:
-    """The median per weekday of the network (``depth`` 0), each depot (1) and each route (2)."""
-    weeks_ago = F.floor(F.datediff(last_date, "ticket_date") / 7)
-    weekly = (F.sum(F.when(weeks_ago == week, F.col("passengers"))) for week in range(weeks))
-    ordered = F.sort_array(F.array(*map(or_zero, weekly)))
+    in_service = (
+        days.select("week_end", "weight")
+        .distinct()
+        .withColumn("day", F.explode(F.sequence(F.date_sub("week_end", 6), "week_end")))
+        .where(F.col("day") >= F.lit(first_date))
+        .groupBy(F.weekday("day").alias("weekday"))
+        .agg(F.sum("weight").alias("all_weight"))
+    )
+    day = ["ticket_date", "weight"]
+    series = ["weekday", *_ROUTE, "depth"]
+    as_busy = F.sum("weight").over(Window.partitionBy(series).orderBy(F.desc("passengers")))
     return materialize(
-        daily.where(weeks_ago.between(0, weeks - 1))
-        .withColumn("weekday", F.weekday("ticket_date"))
-        .groupingSets([["weekday", *_ROUTE[:depth]] for depth in range(3)], "weekday", *_ROUTE)
+        days.groupingSets([[*day, *_ROUTE[:depth]] for depth in range(3)], *day, *_ROUTE)
         .agg(
             (2 - F.grouping("depot_name") - F.grouping("route_name")).alias("depth"),
-            ((ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2).alias("base"),
-            F.sum("passengers").alias("passengers"),
+            F.greatest(F.sum("passengers"), F.lit(0)).alias("passengers"),
+        )
+        .withColumn("weekday", F.weekday("ticket_date"))
+        .join(F.broadcast(in_service), "weekday")
+        .withColumn("in_lower_half", 2 * as_busy >= F.col("all_weight"))
+        .groupBy(series)
+        .agg(
+            or_zero(F.max(F.when(F.col("in_lower_half"), F.col("passengers")))).alias("base"),
+            F.sum(F.col("weight") * F.col("passengers")).alias("passengers"),
         )
     )
 
 
 def _hand_down(bases: DataFrame) -> DataFrame:
     """Each route's ``forecast``: its part of its depot's part of the network's base forecast."""
-    # A trace of the plain total settles the shares where all the medians are 0.
+    # A trace of the weighted total settles the shares where all the medians are 0.
     weight = F.col("base") + 1e-9 * F.col("passengers")
     parents = bases.where(F.col("depth") == 0).select("weekday", F.col("base").alias("forecast"))
     for depth, name in enumerate(_ROUTE, start=1):

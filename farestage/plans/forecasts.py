@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farestage.fields import AMOUNT, DATE, DEPOT, ORIGIN, PASSENGERS, ROUTE, STAGES
+from farestage.fields import AMOUNT, DATE, DEPOT, ORIGIN, PASSENGERS, ROUTE, STAGES, UPLOAD_DATE
 from farestage.functions import ticket
 from farestage.operators import demand, forecast, reconciliation
 from farestage.operators.forecast import HORIZON_DAYS
@@ -17,75 +17,99 @@ CHART_FIRST_DAY = datetime.date(2023, 1, 1)
 CHART_LAST_DAY = datetime.date(2023, 12, 31)
 
 
-def daily_route_totals(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def daily_route_totals(
+    spark: SparkSession, data_dir: str, route: str | None = None, date_pattern: str | None = None
+) -> DataFrame:
     """Adults, children, passengers and earnings per day, of one route or of each."""
-    tickets = read_clean_tickets(spark, data_dir, ROUTE, DATE, *PASSENGERS, AMOUNT)
+    columns = (ROUTE, DATE, *PASSENGERS, AMOUNT)
+    tickets = read_clean_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
     return demand.daily_route_totals(demand.only_routes(tickets, route))
 
 
 def daily_route_passengers(
-    spark: SparkSession, data_dir: str, route: str | None = None
+    spark: SparkSession, data_dir: str, route: str | None = None, date_pattern: str | None = None
 ) -> DataFrame:
     """Passengers per day, of one route or of each: the input of every route forecast."""
-    tickets = read_clean_tickets(spark, data_dir, ROUTE, DATE, *PASSENGERS)
+    columns = (ROUTE, DATE, *PASSENGERS)
+    tickets = read_clean_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
     return demand.daily_route_passengers(demand.only_routes(tickets, route))
 
 
-def daily_route_series(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def daily_route_series(
+    spark: SparkSession, data_dir: str, route: str | None = None, date_pattern: str | None = None
+) -> DataFrame:
     """Each route's unbroken daily passenger series and its day-on-day change."""
-    return demand.with_difference(demand.fill_gaps(daily_route_passengers(spark, data_dir, route)))
+    return demand.daily_series(daily_route_passengers(spark, data_dir, route, date_pattern))
 
 
-def requested_route_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_route_status(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """Whether the route of each row of ``report_requests`` has data to forecast from."""
     return demand.route_status(
         read_table(spark, data_dir, "report_requests"),
-        daily_route_passengers(spark, data_dir),
+        daily_route_passengers(spark, data_dir, date_pattern=date_pattern),
         read_accepted_tickets(spark, data_dir, ORIGIN).select(ticket.origin()),
     )
 
 
-def route_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_demand_anomalies(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """Route-days far from the usual for their weekday: strikes, festivals or missing uploads."""
-    return demand.anomalies(demand.fill_gaps(daily_route_passengers(spark, data_dir)))
+    daily = daily_route_passengers(spark, data_dir, date_pattern=date_pattern)
+    return demand.anomalies(demand.fill_gaps(daily))
 
 
-def route_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_autocorrelation(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """Autocorrelations of each route's daily changes, to judge model orders and weekly rhythm."""
-    return demand.autocorrelation(demand.fill_gaps(daily_route_passengers(spark, data_dir)))
+    return demand.autocorrelation(daily_route_series(spark, data_dir, date_pattern=date_pattern))
 
 
 def route_demand_forecast(
-    spark: SparkSession, data_dir: str, route: str | None = None, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    route: str | None = None,
+    horizon: int = HORIZON_DAYS,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """An ARIMA(1,1,1) passenger forecast for one route or, by default, for every route."""
-    models = forecast.fit_models(daily_route_passengers(spark, data_dir, route))
+    models = forecast.fit_models(daily_route_passengers(spark, data_dir, route, date_pattern))
     return forecast.point_forecasts(models, horizon=horizon)
 
 
 def requested_route_forecasts(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, date_pattern: str | None = None
 ) -> DataFrame:
     """The forecast that each row of ``report_requests`` asks for, if its route has data."""
     requests = demand.with_default_route(
         read_table(spark, data_dir, "report_requests"),
         read_accepted_tickets(spark, data_dir, ORIGIN).select(ticket.origin()),
     )
-    daily = daily_route_passengers(spark, data_dir)
+    daily = daily_route_passengers(spark, data_dir, date_pattern=date_pattern)
     return forecast.requested_forecasts(materialize(requests), materialize(daily), horizon)
 
 
 def origin_demand_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, date_pattern: str | None = None
 ) -> DataFrame:
     """An ARIMA(1,1,1) forecast of boardings for every origin stage."""
-    daily = demand.daily_boardings(read_clean_tickets(spark, data_dir, ORIGIN, DATE, *PASSENGERS))
-    return forecast.point_forecasts(forecast.fit_models(daily, "from_stage"), "from_stage", horizon)
+    columns = (ORIGIN, DATE, *PASSENGERS)
+    tickets = read_clean_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
+    models = forecast.fit_models(demand.daily_boardings(tickets), "from_stage")
+    return forecast.point_forecasts(models, "from_stage", horizon)
 
 
-def route_arima_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def route_arima_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_pattern: str | None = None,
+) -> DataFrame:
     """Fit every route's ARIMA(1,1,1) model and store it in ``route_models``."""
-    models = forecast.fit_models(daily_route_passengers(spark, data_dir))
+    models = forecast.fit_models(daily_route_passengers(spark, data_dir, date_pattern=date_pattern))
     return store_parquet(models, output_path(spark, output_dir, "route_models"))
 
 
@@ -95,10 +119,11 @@ def route_forecast_intervals(
     output_dir: str | None = None,
     models_path: str | None = None,
     horizon: int = HORIZON_DAYS,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Forecasts with 95% ranges from stored models: those at ``models_path``, or new ones."""
     if models_path is None:
-        models = route_arima_fit(spark, data_dir, output_dir)
+        models = route_arima_fit(spark, data_dir, output_dir, date_pattern)
     else:
         models = spark.read.parquet(models_path)
     return forecast.interval_forecasts(models, horizon=horizon)
@@ -110,27 +135,38 @@ def forecast_chart_series(
     route: str | None = None,
     first_day: datetime.date = CHART_FIRST_DAY,
     last_day: datetime.date = CHART_LAST_DAY,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """The forecast chart's data: history and forecast on one timeline, labelled by month."""
-    timeline = forecast.history_with_forecast(daily_route_passengers(spark, data_dir, route))
-    return forecast.chart_range(timeline, first_day, last_day)
+    daily = daily_route_passengers(spark, data_dir, route, date_pattern)
+    return forecast.chart_range(forecast.history_with_forecast(daily), first_day, last_day)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, date_pattern: str | None = None
+) -> DataFrame:
     """The forecast's error on each route's last days, beside that of two simple baselines."""
-    return forecast.backtest(daily_route_passengers(spark, data_dir), horizon)
+    daily = daily_route_passengers(spark, data_dir, date_pattern=date_pattern)
+    return forecast.backtest(daily, horizon)
 
 
-def route_arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_arima_order_search(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """Nine candidate model orders fitted to every route, the best by AIC marked."""
-    return forecast.order_search(daily_route_passengers(spark, data_dir))
+    return forecast.order_search(daily_route_passengers(spark, data_dir, date_pattern=date_pattern))
 
 
 def route_weekday_forecast(
-    spark: SparkSession, data_dir: str, route: str | None = None, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    route: str | None = None,
+    horizon: int = HORIZON_DAYS,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """A route forecast that keeps the trend and the weekly rhythm, which ARIMA(1,1,1) cannot."""
-    return forecast.weekday_forecasts(daily_route_passengers(spark, data_dir, route), horizon)
+    daily = daily_route_passengers(spark, data_dir, route, date_pattern)
+    return forecast.weekday_forecasts(daily, horizon)
 
 
 def reconciled_demand_forecast(
@@ -138,7 +174,17 @@ def reconciled_demand_forecast(
     data_dir: str,
     horizon: int = HORIZON_DAYS,
     as_of: datetime.date | None = None,
+    half_life_weeks: float = reconciliation.HALF_LIFE_WEEKS,
+    output_dir: str | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """Passenger forecasts for stage pairs, routes, depots and the network that all add up."""
-    tickets = read_clean_tickets(spark, data_dir, DEPOT, ROUTE, *STAGES, DATE, *PASSENGERS)
-    return reconciliation.reconciled_forecast(tickets, horizon, as_of=as_of)
+    """Passenger forecasts for stage pairs, routes, depots and the network that all add up.
+
+    Tickets sold after their own upload are left out, and counted in ``misdated_tickets``.
+    """
+    columns = (DEPOT, ROUTE, *STAGES, DATE, UPLOAD_DATE, *PASSENGERS)
+    tickets = read_clean_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
+    days = reconciliation.pair_days(tickets)
+    misdated = reconciliation.misdated_days(days)
+    store_parquet(misdated, output_path(spark, output_dir, "misdated_tickets"))
+    return reconciliation.reconciled_forecast(days, horizon, half_life_weeks, as_of)

@@ -46,13 +46,17 @@ def rows_with_standard_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.standardize_stages(read_raw_tickets(spark, data_dir))
 
 
-def ticket_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_date_readings(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """Each date text of the export, the day it is read as, and how many rows have it."""
     return (
         read_raw_tickets(spark, data_dir)
         .groupBy(parsing.text(F.col(DATE)).alias(DATE))
         .agg(F.count("*").alias("row_count"))
-        .select(DATE, ticket.date(), "row_count")
+        .withColumn("written", F.col(DATE))
+        .transform(cleaning.standardize_dates, date_pattern)
+        .select(F.col("written").alias(DATE), ticket.date(), "row_count")
     )
 
 
@@ -87,18 +91,27 @@ def pairs_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select((F.col("row_no") + 1).alias("row_no"), *PAIR, "ticket_count")
 
 
-def requested_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_route_totals(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """The daily totals of the routes that ``report_requests`` names, matched exactly."""
     requests = read_table(spark, data_dir, "report_requests")
-    return daily_route_totals(spark, data_dir).join(requests, "route_name", "left_semi")
+    totals = daily_route_totals(spark, data_dir, date_pattern=date_pattern)
+    return totals.join(requests, "route_name", "left_semi")
 
 
-def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_calendar(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """The days that each route's forecast covers."""
-    routes = daily_route_passengers(spark, data_dir).groupBy("route_name")
-    return forecast.with_forecast_days(routes.agg(F.max("ticket_date").alias("last_date")))
+    daily = daily_route_passengers(spark, data_dir, date_pattern=date_pattern)
+    routes = daily.groupBy("route_name").agg(F.max("ticket_date").alias("last_date"))
+    return forecast.with_forecast_days(routes)
 
 
-def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_with_forecast(
+    spark: SparkSession, data_dir: str, date_pattern: str | None = None
+) -> DataFrame:
     """Each route's whole history and forecast, before the chart cuts them to its year."""
-    return forecast.history_with_forecast(daily_route_passengers(spark, data_dir))
+    daily = daily_route_passengers(spark, data_dir, date_pattern=date_pattern)
+    return forecast.history_with_forecast(daily)

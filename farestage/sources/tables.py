@@ -1,8 +1,9 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farestage.filesystem import locate
+from farestage.filesystem import Location, locate
 from farestage.operators import cleaning
 from farestage.sources.ticket_csv import read_numbered_lines, read_ticket_csv
 
@@ -19,10 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export: ``tickets.parquet`` or, failing that, the headed CSV ``tickets.csv``."""
-    as_csv = locate(spark, data_dir) / "tickets.csv"
-    if as_csv.exists() and not has_table(spark, data_dir, "tickets"):
-        return read_ticket_csv(spark, as_csv.path, names_from_header=True)
-    return read_table(spark, data_dir, "tickets")
+    export = _export(spark, data_dir)
+    if export.path.endswith(".csv"):
+        return read_ticket_csv(spark, export.path, names_from_header=True)
+    return spark.read.parquet(export.path)
+
+
+def export_version(spark: SparkSession, data_dir: str) -> str:
+    """A name that changes when a file of the export is added, removed or written. None is read."""
+    files = spark.read.format("binaryFile").load(_export(spark, data_dir).path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws("-", F.lit("export"), F.hex(digest))).first()[0]
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +41,32 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticket_file_lines")
 
 
-def read_clean_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The named columns of the clean tickets.
+def read_clean_tickets(
+    spark: SparkSession, data_dir: str, *columns: str, date_pattern: str | None = None
+) -> DataFrame:
+    """The named columns of the clean tickets, with dates in ``date_pattern`` made standard.
 
-    They are cleaned from the export, unless the folder has them ready as ``clean_tickets``.
+    They are cleaned from the export. Only a folder without one is read from its table
+    ``clean_tickets``, so that table can never hide a newer export.
     """
-    if has_table(spark, data_dir, "clean_tickets"):
-        return read_table(spark, data_dir, "clean_tickets").select(*columns)
-    return cleaning.clean_columns(read_raw_tickets(spark, data_dir), columns)
+    if _is_cleaned(spark, data_dir):
+        tickets = read_table(spark, data_dir, "clean_tickets").select(*columns)
+    else:
+        tickets = cleaning.clean_columns(read_raw_tickets(spark, data_dir), columns)
+    return cleaning.standardize_dates(tickets, date_pattern)
 
 
 def read_accepted_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Like :func:`read_clean_tickets` but maybe with copies, for jobs that copies cannot sway."""
-    if has_table(spark, data_dir, "clean_tickets"):
+    if _is_cleaned(spark, data_dir):
         return read_clean_tickets(spark, data_dir, *columns)
     return cleaning.accepted_columns(read_raw_tickets(spark, data_dir), columns)
+
+
+def _export(spark: SparkSession, data_dir: str) -> Location:
+    as_table, as_csv = (locate(spark, data_dir) / f"tickets.{kind}" for kind in ("parquet", "csv"))
+    return as_csv if not as_table.exists() and as_csv.exists() else as_table
+
+
+def _is_cleaned(spark: SparkSession, data_dir: str) -> bool:
+    return has_table(spark, data_dir, "clean_tickets") and not _export(spark, data_dir).exists()

@@ -17,11 +17,12 @@ def read_ticket_csv(spark: SparkSession, path: str, names_from_header: bool = Fa
     """Raw tickets from a CSV file, folder or glob, every field as text.
 
     Fields are taken to stand in declared order. With ``names_from_header`` the columns are whatever
-    the header names, for exports that reorder them or add their own. Blank lines are skipped, short
-    lines end in nulls and surplus fields are dropped.
+    the header names, for exports that reorder them or add their own, and files whose headers differ
+    are refused. Blank lines are skipped, short lines end in nulls and surplus fields are dropped.
     """
     schema = None if names_from_header else fields.RAW_SCHEMA
-    return spark.read.options(**EXPORT_DIALECT).csv(path, schema=schema, mode="PERMISSIVE")
+    reader = spark.read.options(**EXPORT_DIALECT)
+    return reader.csv(path, schema=schema, mode="PERMISSIVE", enforceSchema=not names_from_header)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,27 @@ def expected_status(series: np.ndarray) -> str:
     return "too_short" if len(series) < 4 else "ok" if np.ptp(series) else "constant"
 
 
+def fit(series, orders) -> list[list[dict]]:
+    sparse = [arma.Series(len(one), np.flatnonzero(one), one[one != 0]) for one in series]
+    return arma.fit(sparse, orders)
+
+
+def assert_is_local_maximum(differences: np.ndarray, ar, ma, log_likelihood: float) -> None:
+    """No model within 0.001 in its partial autocorrelations, up to their limit, is likelier."""
+
+    def partials(weights) -> list[float]:
+        return [weights[0] / (1 - weights[1]), weights[1]] if len(weights) == 2 else list(weights)
+
+    def weights(some) -> np.ndarray:
+        return np.array([some[0] * (1 - some[1]), some[1]] if len(some) == 2 else some)
+
+    centre = np.array(partials(ar) + partials(np.negative(ma)))
+    for move in product((-1e-3, 0, 1e-3), repeat=len(centre)):
+        near = np.clip(centre + move, -0.999, 0.999)
+        model = (differences, weights(near[: len(ar)]), -weights(near[len(ar) :]))
+        assert dense_arma.precise_log_likelihood(*model) <= log_likelihood + 1e-3
+
+
 def best_on_grid(differences: np.ndarray, p: int = 1, q: int = 1) -> float:
     candidates = product(product(GRID, repeat=p), product(GRID, repeat=q))
     return max(dense_arma.log_likelihood(differences, ar, ma) for ar, ma in candidates)
@@ -119,19 +140,27 @@ def test_known_coefficients_are_recovered_from_a_long_series():
     values = np.zeros_like(noise)
     for t in range(1, len(values)):
         values[t] = 0.6 * values[t - 1] + noise[t] + 0.3 * noise[t - 1]
-    [[model]] = arma.fit([values], [(1, 1)])
+    [[model]] = fit([values], [(1, 1)])
     assert model["ar"] + model["ma"] == pytest.approx([0.6, 0.3], abs=0.05)
     assert model["sigma2"] == pytest.approx(9, rel=0.1)
 
 
 def test_skipping_years_without_tickets_does_not_change_the_fit(monkeypatch):
     differences = np.diff([3, *[0] * 1600, *SERIES["noisy"]]).astype(float)
-    [[quick]] = arma.fit([differences], [(1, 1)])
+    [[quick]] = fit([differences], [(1, 1)])
     monkeypatch.setattr(arma, "_NEGLIGIBLE", 0)
-    [[thorough]] = arma.fit([differences], [(1, 1)])
+    [[thorough]] = fit([differences], [(1, 1)])
     assert all(quick[name] == pytest.approx(thorough[name], rel=1e-9) for name in thorough)
 
 
+def test_a_ticket_dated_9999_adds_one_day_to_its_routes_row(spark, tmp_path):
+    dates = ["2023-10-01", "2023-10-02", "2023-10-05", "9999-01-01"]
+    made_up.add_file(tmp_path, "tickets", [made_up.ticket(route="R", date=on) for on in dates])
+    [row] = forecast.pack_series(forecasts.daily_route_passengers(spark, str(tmp_path))).collect()
+    assert (row.last_date, row.n_days) == (datetime.date(9999, 1, 1), 2_912_902)
+    assert [one.day for one in row.days] == [0, 1, 4, 2_912_901]
+
+
 def test_ranges_come_from_stored_models_without_any_tickets(spark, data_dir, empty_dir, tmp_path):
     models = grouped(forecasts.route_arima_fit(spark, data_dir, str(tmp_path)), "route_name")
     stored = str(tmp_path / "route_models")
@@ -152,7 +181,7 @@ def test_the_backtest_fits_the_training_days_alone(spark, data_dir):
     for row in rows:
         training, held_out = np.split(SERIES[row.route_name], [-30])
         if np.ptp(training):
-            [[model]] = arma.fit([np.diff(training).astype(float)], [(1, 1)])
+            [[model]] = fit([np.diff(training).astype(float)], [(1, 1)])
             assert [row.phi, row.theta] == pytest.approx(model["ar"] + model["ma"])
         else:
             assert row.phi == row.theta == 0
@@ -178,6 +207,7 @@ def test_order_search(spark, data_dir):
             exact = dense_arma.precise_log_likelihood(differences, row.ar, row.ma)
             assert row.log_likelihood == pytest.approx(exact, abs=1e-4)
             assert row.aic == pytest.approx(2 * (p + q + 1 - row.log_likelihood))
+            assert_is_local_maximum(differences, row.ar, row.ma, row.log_likelihood)
             roots = [*np.roots([1, *np.negative(row.ar)]), *np.roots([1, *row.ma])]
             assert all(abs(root) < 1 for root in roots)
             for nested in product(range(p + 1), range(q + 1)):
@@ -186,10 +216,17 @@ def test_order_search(spark, data_dir):
                 assert row.log_likelihood >= best_on_grid(differences, p, q) - 1e-6
 
 
+def test_searches_along_narrow_ridges_end_at_a_maximum():
+    chance = np.random.default_rng(1)
+    series = [np.diff(chance.poisson([40] * 5 + [25, 9], (6, 7)).ravel()) for _ in range(12)]
+    for differences, [model] in zip(series, fit(series, [(2, 2)])):
+        assert_is_local_maximum(differences, model["ar"], model["ma"], model["log_likelihood"])
+
+
 def test_no_model_is_less_likely_than_one_it_contains():
     chance, orders = np.random.default_rng(0), list(product(range(3), repeat=2))
     series = [np.diff(chance.poisson(3, 28)).astype(float) for _ in range(150)]
-    for models in arma.fit(series, orders):
+    for models in fit(series, orders):
         table = np.reshape([model["log_likelihood"] for model in models], (3, 3))
         assert min(np.diff(table, axis=0).min(), np.diff(table, axis=1).min()) > -1e-6
 

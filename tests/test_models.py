@@ -27,6 +27,11 @@ def clean(spark, rows: list[dict]):
     return cleaning.clean_tickets(made_up.frame(spark, "tickets", rows))
 
 
+def reconciled(spark, rows: list[dict], **options):
+    days = reconciliation.pair_days(clean(spark, rows))
+    return reconciliation.reconciled_forecast(days, **options)
+
+
 def totals_at(end: int, counts: dict) -> Counter:
     totals = Counter()
     for pair, count in counts.items():
@@ -187,6 +192,30 @@ def test_predictions_use_habits_and_return_trips_but_never_the_answer(spark):
     assert [row.predicted_stage for row in result.collect()] == ["WORK", "HOME", *["MALL"] * 3]
 
 
+def weekday_medians(data_dir: str, as_of: datetime.date) -> list[float]:
+    """The network's median passengers per weekday, where a week's weight halves in three weeks."""
+    sold = dict(
+        run_sql(
+            data_dir,
+            rf"""SELECT ticket_date, sum(people) FROM (
+                SELECT *,
+                    TRY_CAST(regexp_extract(etd_last_upd_date, '^\d+-\d\d-\d\d$') AS DATE) AS up
+                FROM {FACTS} WHERE ticket_date IS NOT NULL
+                QUALIFY ticket_date <= least(coalesce(up, max(up) OVER ()), DATE '{as_of}')
+            ) GROUP BY ALL""",
+        )
+    )
+    first, last, medians = min(sold), max(sold), [0.0] * 7
+    weeks = {(last - day).days // 7 for day in sold}
+    for back in range(7):
+        days = {last - datetime.timedelta(7 * week + back): 0.5 ** (week / 3) for week in weeks}
+        weighted = [(max(sold.get(day, 0), 0), days[day]) for day in days if day >= first]
+        counts, weights = zip(*sorted(weighted, reverse=True))
+        middle = np.argmax(2 * np.cumsum(weights) >= sum(weights))
+        medians[(last.weekday() - back) % 7] = float(counts[middle])
+    return medians
+
+
 def test_every_level_of_the_reconciled_forecast_is_the_sum_of_the_one_below(spark, data_dir):
     as_of = datetime.date(2023, 11, 28)
     rows = forecasts.reconciled_demand_forecast(spark, data_dir, as_of=as_of).collect()
@@ -200,25 +229,48 @@ def test_every_level_of_the_reconciled_forecast_is_the_sum_of_the_one_below(spar
             elif row.group_level == lower:
                 summed[key] += row.forecast
         assert own == pytest.approx(dict(summed))
-    network = sorted((row.step, row.forecast > 0) for row in rows if row.group_level == "network")
-    assert network == [(step, True) for step in range(1, 31)]
+    network = sorted((row.step, row.forecast) for row in rows if row.group_level == "network")
+    medians = weekday_medians(data_dir, as_of)
+    assert any(medians)
+    assert_same_rows(network, [(n, medians[(as_of.weekday() + n) % 7]) for n in range(1, 31)])
     assert min(row.forecast for row in rows) >= 0
 
 
 def test_a_short_history_is_not_padded_with_empty_weeks(spark):
     rows = [ticket(date=f"2023-10-{day:02}", adults=12) for day in range(1, 11)]
-    result = reconciliation.reconciled_forecast(clean(spark, rows), horizon=7)
+    result = reconciled(spark, rows, horizon=7)
     assert [row.forecast for row in result.collect()] == pytest.approx([12] * 4 * 7)
 
 
-def test_a_wrong_clock_does_not_move_the_reconciled_forecast(spark):
+def test_a_wrong_clock_is_reported_and_moves_neither_dates_nor_shares(spark, tmp_path):
     days = [f"2023-10-{day:02}" for day in range(1, 15)]
-    rows = [ticket(date=day, ticket_no=number, adults=1) for day in days for number in range(20)]
-    rows += [ticket(date="1970-01-01", adults=1), ticket(date="2099-01-01", adults=500)]
-    result = reconciliation.reconciled_forecast(clean(spark, rows), horizon=7)
-    network = result.where("group_level = 'network'").select("forecast_date", "forecast")
+    rows = [ticket(date=day, upload_date=day, adults=20) for day in days]
+    rows.append(ticket(date="1970-01-01", upload_date=days[0], adults=1))
+    rows += [
+        ticket(date="2099-01-01", upload_date=uploaded, adults=500, destination="NEW")
+        for uploaded in (days[3], None)
+    ]
+    made_up.add_file(tmp_path, "tickets", rows)
+    result = forecasts.reconciled_demand_forecast(spark, str(tmp_path), 7, output_dir=str(tmp_path))
     next_week = [(datetime.date(2023, 10, day), 20.0) for day in range(15, 22)]
-    assert_same_rows(network.collect(), next_week)
+    assert_same_rows(
+        result.select("to_stage", "forecast_date", "forecast").collect(),
+        [(stage, *row) for stage in (None, None, None, "B") for row in next_week],
+    )
+    [misdated] = spark.read.parquet(str(tmp_path / "misdated_tickets")).collect()
+    assert misdated[3:] == ("NEW", datetime.date(2099, 1, 1), 2, 1000)
+
+
+@pytest.mark.parametrize(("half_life_weeks", "expected"), [(3, 8.0), (math.inf, 100.0)])
+def test_quiet_weeks_and_old_weeks_both_count(spark, half_life_weeks, expected):
+    first = datetime.date(2023, 9, 1)
+    counts = enumerate([100] * 42 + [8] * 28)
+    rows = [ticket(date=first + datetime.timedelta(day), adults=count) for day, count in counts]
+    result = reconciled(spark, rows, horizon=1, half_life_weeks=half_life_weeks)
+    assert_same_rows(
+        result.select("forecast_date", "forecast").collect(),
+        [(datetime.date(2023, 11, 10), expected)] * 4,
+    )
 
 
 def test_the_reconciled_forecast_keeps_the_weekly_rhythm_through_a_strike(spark):
@@ -234,7 +286,7 @@ def test_the_reconciled_forecast_keeps_the_weekly_rhythm_through_a_strike(spark)
     rows = [ticket(route=r, destination=s, date=day, adults=n) for r, s, day, n in demand if n]
     as_of = monday + datetime.timedelta(41)
     pairs = (
-        reconciliation.reconciled_forecast(clean(spark, rows), as_of=as_of)
+        reconciled(spark, rows, as_of=as_of)
         .where("group_level = 'stage_pair'")
         .select("route_name", "to_stage", "forecast_date", "forecast")
     )
