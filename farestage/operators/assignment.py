@@ -2,11 +2,12 @@
 
 Stages are known by their codes here. Origins are independent of each other, so they are dealt out
 to tasks that each search a broadcast copy of the links. A network too large to broadcast is
-searched with joins instead, with the same result.
+searched with joins instead, a bounded group of origins at a time, with the same result.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -18,14 +19,19 @@ from farestage.functions.arithmetic import or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.network import shortest_distances
 from farestage.operators.spreading import spread
-from farestage.scratch import materialize
+from farestage.scratch import LoopScratch, materialize
 
 # About 100 MB in each Python worker.
 MAX_BROADCAST_LINKS = 500_000
+# The pairs of an origin and a stage that the search by joins may hold at a time.
+MAX_SEARCH_STATES = 1_000_000_000
 
 
 def assign_to_links(
-    tickets: DataFrame, route_stages: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS
+    tickets: DataFrame,
+    route_stages: DataFrame,
+    max_broadcast_links: int = MAX_BROADCAST_LINKS,
+    max_search_states: int = MAX_SEARCH_STATES,
 ) -> DataFrame:
     """Tickets on every link and direction, each split equally among its shortest paths."""
     links = materialize(route_links(route_stages))
@@ -35,8 +41,11 @@ def assign_to_links(
         .count()
         .toDF("start", "stage", "tickets")
     )
-    search = _loads_by_origin if links.count() <= max_broadcast_links else _loads_by_joins
-    loads = search(links, demand).groupBy(PAIR).agg(F.sum("load").alias("load"))
+    if links.count() <= max_broadcast_links:
+        parts = _loads_by_origin(links, demand)
+    else:
+        parts = _loads_in_groups(links, demand, max_search_states)
+    loads = parts.groupBy(PAIR).agg(F.sum("load").alias("load"))
     return links.join(loads, PAIR, "left").select(
         F.col("from_stage").alias("from_ucode"),
         F.col("to_stage").alias("to_ucode"),
@@ -83,11 +92,24 @@ def _loads_by_origin(links: DataFrame, demand: DataFrame) -> DataFrame:
     return by_origin.mapInPandas(search, "from_stage string, to_stage string, load double")
 
 
+def _loads_in_groups(links: DataFrame, demand: DataFrame, max_states: int) -> DataFrame:
+    stages = materialize(links.select(F.col("from_stage").alias("stage")).distinct())
+    demand = materialize(demand.join(stages, "stage", "left_semi"))
+    groups = max(ceil(demand.select("start").distinct().count() * stages.count() / max_states), 1)
+    loads, scratch = links.select(*PAIR, F.lit(0.0).alias("load")), LoopScratch(links.sparkSession)
+    for group in range(groups):
+        with scratch.step():
+            some = demand.where(F.pmod(F.xxhash64("start"), groups) == group)
+            so_far = loads.union(_loads_by_joins(links, some))
+            loads = materialize(so_far.groupBy(PAIR).agg(F.sum("load").alias("load")))
+    return loads
+
+
 def _loads_by_joins(links: DataFrame, demand: DataFrame) -> DataFrame:
     """A link's load is the paths up to it times the demand per path beyond it."""
     demand = materialize(demand)
     origins = demand.select(F.col("start").alias("stage")).distinct()
-    distances = shortest_distances(links, origins, ["metres"])
+    distances = shortest_distances(links, origins, ["metres"], demand)
     on_paths = materialize(
         distances.toDF("start", "from_stage", "before")
         .join(links, "from_stage")

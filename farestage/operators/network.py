@@ -18,7 +18,7 @@ from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest, is_finite
 from farestage.operators.flows import PAIR, between_stages, stages_of
 from farestage.operators.joins import with_group_totals
-from farestage.scratch import materialize
+from farestage.scratch import LoopScratch, materialize
 
 DAMPING = 0.85
 
@@ -97,11 +97,15 @@ def hub_reach(tickets: DataFrame) -> DataFrame:
     )
 
 
-def shortest_distances(edges: DataFrame, starts: DataFrame, costs: Sequence[str]) -> DataFrame:
+def shortest_distances(
+    edges: DataFrame, starts: DataFrame, costs: Sequence[str], targets: DataFrame | None = None
+) -> DataFrame:
     """The least total of each cost from every ``start`` to every ``stage`` that it can reach.
 
     ``edges`` has ``from_stage``, ``to_stage`` and the non-negative ``costs``, each of which is
     minimised on its own. This is Bellman-Ford: a step passes on only what the last one improved.
+    Given ``targets`` (``start``, ``stage``), a search that has met all of its own goes no farther
+    than the farthest of them, by the first cost.
     """
     edges = edges.select(*PAIR, *costs)
     edges = _with_carrying_edges(edges, stages_of(edges).union(starts.select("stage")).distinct())
@@ -116,6 +120,7 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, costs: Sequence[str]
     best = [F.min(offer).alias(name) for name, offer in offers.items()]
     previous = [F.min(F.when(carried, offer)).alias(name) for name, offer in offers.items()]
     improved = ~F.struct(best).eqNullSafe(F.struct(previous))
+    scratch = LoopScratch(edges.sparkSession)
     while True:
         for _ in range(_DISTANCE_STEPS_PER_WRITE):
             reached = (
@@ -124,11 +129,21 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, costs: Sequence[str]
                 .groupBy("start", F.col("to_stage").alias("stage"))
                 .agg(improved.alias("improved"), *best)
             )
-        reached = materialize(reached)
+        with scratch.step():
+            reached = materialize(reached)
+            if targets is not None:
+                reached = _up_to_targets(reached, targets, f"best_{costs[0]}")
         if reached.where("improved").isEmpty():
             return reached.drop("improved").toDF("start", "stage", *costs)
 
 
+def _up_to_targets(reached: DataFrame, targets: DataFrame, cost: str) -> DataFrame:
+    met = targets.join(reached, ["start", "stage"], "left").groupBy("start")
+    radii = materialize(met.agg(F.when(F.count(cost) == F.count("*"), F.max(cost)).alias("radius")))
+    is_inside = F.col("radius").isNull() | (F.col(cost) <= F.col("radius"))
+    return reached.join(radii, "start", "left").where(is_inside).drop("radius")
+
+
 def _with_carrying_edges(edges: DataFrame, stages: DataFrame) -> DataFrame:
     """Edges from ``stage`` to ``to_stage``, plus a loop of zeros that ``carries`` at each stage."""
     zeros = [F.lit(0).alias(name) for name in edges.columns if name not in PAIR]
@@ -158,13 +173,14 @@ def _converged_scores(
     overlaps = [F.sum(a * b) for a, b in combinations_with_replacement(changes, 2)]
     level = F.greatest(names[-1], F.lit(1 - damping))
 
-    scores = stages.select("stage", F.lit(1.0))
+    scores, scratch = stages.select("stage", F.lit(1.0)), LoopScratch(stages.sparkSession)
     while True:
         trail = scores.toDF("stage", names[0])
         for known, step in enumerate(stepped, start=1):
             arrivals = trail.join(edges, "stage").groupBy(F.col("to_stage").alias("stage"))
             trail = arrivals.agg(*carried[:known], step)
-        trail = materialize(trail)
+        with scratch.step():
+            trail = materialize(trail)
 
         weights = _cancelling_weights(trail.agg(*overlaps).fillna(0).first(), len(changes))
         candidates = [F.col(names[-1]), sum(map(mul, weights, map(F.col, names[1:])))]
@@ -198,14 +214,16 @@ def _follow_links(links: DataFrame) -> DataFrame:
     """
     target = F.coalesce("main_destination", "stage")
     paths = materialize(links.withColumns({"ahead": target, "smallest": F.col("stage")}))
+    scratch = LoopScratch(links.sparkSession)
     while True:
         onward = paths.select("stage", "ahead", "smallest").toDF("ahead", "further", "group")
-        paths = materialize(
-            paths.drop("group")
-            .join(onward, "ahead")
-            .withColumns({"ahead": F.col("further"), "smallest": F.least("smallest", "group")})
-            .drop("further")
-        )
+        with scratch.step():
+            paths = materialize(
+                paths.drop("group")
+                .join(onward, "ahead")
+                .withColumns({"ahead": F.col("further"), "smallest": F.least("smallest", "group")})
+                .drop("further")
+            )
         linked = paths.select("stage", "group").toDF("main_destination", "linked_group")
         split = paths.join(linked, "main_destination").where("group <> linked_group")
         if split.isEmpty():

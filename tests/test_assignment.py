@@ -49,7 +49,7 @@ def loads_by_listing_paths(links: dict, rides: list) -> list:
     return [(*link, metres, float(loads[link])) for link, metres in links.items()]
 
 
-@pytest.mark.parametrize("max_broadcast_links", [1000, 0], ids=["in tasks", "by joins"])
+@pytest.mark.parametrize("max_broadcast_links", [1000, 0], ids=["in tasks", "in groups by joins"])
 def test_tickets_split_equally_over_all_shortest_paths(spark, max_broadcast_links):
     rides = [*product([*"abcdefghixyz", None], repeat=2), *[("a", "i")] * 5]
     rows = [
@@ -65,6 +65,7 @@ def test_tickets_split_equally_over_all_shortest_paths(spark, max_broadcast_link
         cleaning.clean_tickets(made_up.frame(spark, "tickets", rows)),
         made_up.frame(spark, "route_stages", stages),
         max_broadcast_links,
+        max_search_states=70,
     )
     assert_same_rows(result.collect(), loads_by_listing_paths(LINKS, rides))
 

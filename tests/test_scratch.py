@@ -2,7 +2,13 @@
 
 import pytest
 
-from farestage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
+from farestage.scratch import (
+    SHARED_FOLDER_SETTING,
+    LoopScratch,
+    keeps_only_result,
+    materialize,
+    scratch_scope,
+)
 
 
 @pytest.fixture
@@ -33,6 +39,23 @@ def test_tables_go_to_the_shared_folder_and_a_scope_frees_only_its_own(
     assert lasting.count() == 3
 
 
+def test_loops_and_operators_keep_only_their_last_table(spark, shared_folder, tmp_path):
+    def tables() -> int:
+        return len(list(tmp_path.rglob("_SUCCESS")))
+
+    @keeps_only_result
+    def doubled_thrice(rows):
+        scratch = LoopScratch(spark)
+        for _ in range(3):
+            with scratch.step():
+                rows = materialize(rows.union(rows))
+            assert tables() == 1
+        return rows
+
+    shared_folder(str(tmp_path))
+    assert doubled_thrice(spark.range(1)).count() == 8 and tables() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, shared_folder, monkeypatch):
     shared_folder(None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
