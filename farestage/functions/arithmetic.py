@@ -34,9 +34,9 @@ def heaviest(value: Column | str, weight: Column | str) -> Column:
     return F.min_by(value, F.struct(F.negative(weight), value))
 
 
-def bucket(*keys: Column | str) -> Column:
+def bucket(keys: Sequence[Column | str], buckets: int) -> Column:
     """A stable partition number for tables that have no date to be partitioned by."""
-    return F.pmod(F.xxhash64(*keys), BUCKETS).cast("int")
+    return F.pmod(F.xxhash64(*keys), buckets).cast("int")
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:

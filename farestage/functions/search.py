@@ -23,6 +23,11 @@ def contains_all(name: Column, wanted: Column) -> Column:
     return F.forall(wanted, lambda term: name.contains(term))
 
 
+def any_contains_each(texts: Column, wanted: Column) -> Column:
+    """Whether every term stands literally within one of an array of texts."""
+    return F.forall(wanted, lambda term: F.exists(texts, lambda text: text.contains(term)))
+
+
 def name_grams(name: Column) -> Column:
     """All distinct substrings of a name up to ``GRAM_LENGTH`` long, the empty one included."""
     by_length = (_grams(name, length) for length in range(1, GRAM_LENGTH + 1))

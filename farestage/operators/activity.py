@@ -11,7 +11,7 @@ SESSION_GAP_MINUTES = 30
 
 
 def sliding_boardings(tickets: DataFrame, minutes: int = 60, every: int = 15) -> DataFrame:
-    """Tickets and boardings per origin in overlapping windows. Works on a stream as well."""
+    """Tickets and boardings per origin in overlapping windows."""
     window = F.window("issue_time", f"{minutes} minutes", f"{every} minutes")
     return (
         tickets.select(ticket.origin(), ticket.issue_time(), ticket.passengers())

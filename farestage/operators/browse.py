@@ -1,21 +1,23 @@
 """Search, sort and page the stage-pair table, for one search or a whole table of them.
 
 Many searches are neither compared with all pairs nor sorted one by one. The table is numbered once
-in each of its six orderings, and these *listings* are cut into blocks. Searches with the same terms
+in each ordering asked for, and these *listings* are cut into blocks. Searches with the same terms
 and ordering share a *view*. A view finds its matches through an index of the stage names and only
 counts them, block by block. The counts tell which blocks hold the wanted pages, so just those
 blocks are read again and no other match is ever shuffled or stored.
 """
 
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farestage.concurrency import run_together
 from farestage.functions import search
-from farestage.functions.arithmetic import or_zero
+from farestage.functions.arithmetic import constant_array, or_zero
 from farestage.operators.flows import PAIR
-from farestage.operators.spreading import explode_range, spread, with_position
+from farestage.operators.spreading import explode_range, row_in_partition, spread, with_position
 from farestage.scratch import materialize
 
 PAGE_LENGTH = 10
@@ -33,20 +35,26 @@ def page(
     sort_desc: bool = False,
     page_no: int = 0,
     page_length: int = PAGE_LENGTH,
+    text: str = "",
 ) -> DataFrame:
-    """What :func:`browse` gives for a single search, which needs no index."""
+    """The page of a single search, which needs no index. ``text`` is the general search box."""
     if sort_column not in _ROW:
         raise ValueError(f"sort_column must be one of {', '.join(_ROW)}")
-    for stage, text in zip(PAIR, (from_text, to_text)):
-        if text:
-            table = table.where(search.contains_all(F.col(stage), search.terms(F.lit(text))))
+    for stage, typed in zip(PAIR, (from_text, to_text)):
+        if typed:
+            table = table.where(search.contains_all(F.col(stage), search.terms(F.lit(typed))))
+    if text:
+        table = table.where(search.any_contains_each(_fields(), search.terms(F.lit(text))))
+    matches = materialize(table.select(_ROW))
+    match_count = matches.count()
+    asked = slice(page_no * page_length, (page_no + 1) * page_length)
+    shown = range(match_count)[asked] if page_no >= 0 and page_length > 0 else range(0)
     order = [F.desc(sort_column) if sort_desc else F.asc(sort_column), *PAIR]
-    matches = with_position(table, order, "offset")
-    skipped = page_no * page_length
-    return matches.where(F.col("offset").between(skipped, skipped + page_length - 1)).select(
-        (F.col("offset") + 1).alias("row_no"),
+    rows = matches.orderBy(order).offset(shown.start).limit(len(shown))
+    return rows.select(
+        (shown.start + 1 + row_in_partition()).alias("row_no"),
         *_ROW,
-        matches.agg(F.count("*")).scalar().alias("match_count"),
+        F.lit(match_count).cast("long").alias("match_count"),
     )
 
 
@@ -57,10 +65,45 @@ def browse(table: DataFrame, searches: DataFrame, block_rows: int = BLOCK_ROWS)
     ``from_text``, ``to_text``, ``sort_column``, ``sort_desc``, ``page_no`` (from 0) and
     ``page_length``. Where they are null it takes the first ten of all pairs by origin.
     """
-    searches = _normalize(searches)
-    views = materialize(searches.groupBy(_VIEW).agg(F.min("search_id").alias("view_id")))
-    listings = _listings(table).withColumn("block", F.floor(F.col("position") / block_rows))
-    blocks = materialize(_count_by_block(_matches(listings, views)))
+    terms = F.array(search.terms(F.col("from_text")), search.terms(F.col("to_text")))
+    origin_fits, destination_fits = (
+        search.contains_all(F.col(stage), F.col("terms")[side]) for side, stage in enumerate(PAIR)
+    )
+    fits = origin_fits & destination_fits
+    return _answer(table, _normalize(searches, terms), _matches, fits, block_rows)
+
+
+def search_anywhere(
+    table: DataFrame, searches: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Like :func:`browse`, but each term of either text may match origin, destination or count."""
+    terms = F.array_union(search.terms(F.col("from_text")), search.terms(F.col("to_text")))
+    fits = search.any_contains_each(_fields(), F.col("terms"))
+
+    def find(listings: DataFrame, index: DataFrame, views: DataFrame) -> DataFrame:
+        return _with_rarest_gram(listings, index, views).where(fits)
+
+    return _answer(table, _normalize(searches, F.sort_array(terms)), find, fits, block_rows)
+
+
+def _answer(
+    table: DataFrame,
+    searches: DataFrame,
+    find: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    fits: Column,
+    block_rows: int,
+) -> DataFrame:
+    """``find`` looks up, through the index, the rows of each view for which ``fits`` holds."""
+
+    def distinct_views() -> tuple[DataFrame, list[int]]:
+        views = materialize(searches.groupBy(_VIEW).agg(F.min("search_id").alias("view_id")))
+        return views, sorted(views.agg(F.collect_set("ordering")).first()[0])
+
+    spark = table.sparkSession
+    rows, (views, orderings) = run_together(spark, lambda: materialize(table), distinct_views)
+    listings, index = run_together(spark, lambda: _listings(rows, orderings), lambda: _index(rows))
+    listings = listings.withColumn("block", F.floor(F.col("position") / block_rows))
+    blocks = materialize(_count_by_block(find(listings, index, views)))
     match_counts = blocks.groupBy("view_id").agg(F.sum("matches").alias("match_count"))
     pages = materialize(
         searches.join(views, _VIEW)
@@ -69,43 +112,79 @@ def browse(table: DataFrame, searches: DataFrame, block_rows: int = BLOCK_ROWS)
         .where(F.col("skipped") < F.col("page_end"))
     )
     wanted = explode_range(pages.drop(*_VIEW), F.col("skipped"), F.col("page_end"), "offset")
-    return wanted.join(_numbered_matches(listings, blocks, pages), ["view_id", "offset"]).select(
+    numbered = _numbered_matches(listings, _shown_blocks(blocks, pages, block_rows), fits)
+    return wanted.join(numbered, ["view_id", "offset"]).select(
         "search_id", (F.col("offset") + 1).alias("row_no"), *_ROW, "match_count"
     )
 
 
-def _normalize(searches: DataFrame) -> DataFrame:
-    """Searches with defaults filled in and ``terms`` for origin (side 0) and destination (1)."""
+def _fields() -> Column:
+    """The texts of a row that a search looks into: origin (side 0), destination and count."""
+    return F.array(*PAIR, F.col("passenger_count").cast("string"))
+
+
+def _normalize(searches: DataFrame, terms: Column) -> DataFrame:
+    """Searches with their ``terms``, and with defaults filled in."""
     column_no = F.greatest(F.array_position(F.lit(_ROW), F.col("sort_column")) - 1, F.lit(0))
     page_length = F.coalesce("page_length", F.lit(PAGE_LENGTH)).cast("long")
     skipped = or_zero("page_no") * page_length
     return searches.where((page_length > 0) & (skipped >= 0)).select(
         "search_id",
-        F.array(search.terms(F.col("from_text")), search.terms(F.col("to_text"))).alias("terms"),
+        terms.alias("terms"),
         (2 * column_no + or_zero(F.col("sort_desc").cast("int"))).cast("int").alias("ordering"),
         skipped.alias("skipped"),
         (skipped + page_length).alias("page_end"),
     )
 
 
-def _listings(table: DataFrame) -> DataFrame:
-    """Every row with its ``position`` in each ``ordering``: by each column, up and then down."""
+def _listings(table: DataFrame, orderings: list[int]) -> DataFrame:
+    """Every row's ``position`` in those of the six ``orderings``: by each column, up and down."""
     # One sort serves them all, as the keys of the other orderings are null in a row.
     keys = [
         direction(F.when(F.col("ordering") == ordering, F.col(name)))
         for ordering, (name, direction) in enumerate(product(_ROW, (F.asc, F.desc)))
+        if ordering in orderings
     ]
-    copies = table.select(*_ROW, F.explode(F.lit(list(range(len(keys))))).alias("ordering"))
+    copies = table.select(*_ROW, F.explode(constant_array(orderings, "int")).alias("ordering"))
     return with_position(copies, ["ordering", *keys, *PAIR], "position")
 
 
-def _matches(listings: DataFrame, views: DataFrame) -> DataFrame:
+def _index(table: DataFrame) -> DataFrame:
+    """Each ``gram`` with the texts (``stage``) of each ``side`` that have it, and their pairs."""
+    return materialize(
+        table.select(F.posexplode(_fields()).alias("side", "stage"))
+        .groupBy("side", "stage")
+        .agg(F.count("*").alias("pairs"))
+        .withColumn("gram", F.explode(search.name_grams(F.col("stage"))))
+    )
+
+
+def _with_rarest_gram(listings: DataFrame, index: DataFrame, views: DataFrame) -> DataFrame:
+    """Each view with the rows of its listing that have its rarest substring on any side, once."""
+    reach = index.groupBy("gram").agg(F.sum("pairs").alias("pairs"))
+    texts = (
+        views.withColumn("gram", F.explode(search.term_grams(F.col("terms"))))
+        .join(reach, "gram", "left")
+        .groupBy("view_id", *_VIEW)
+        .agg(F.min_by("gram", F.struct(or_zero("pairs"), "gram")).alias("gram"))
+        .join(index, "gram")
+    )
+    sides = listings.select("*", F.posexplode(_fields()).alias("side", "stage"))
+    in_origin, in_destination = (F.col(stage).contains(F.col("gram")) for stage in PAIR)
+    return (
+        spread(texts, "view_id", "stage")
+        .join(sides, ["ordering", "side", "stage"])
+        .where(F.col("side") == F.when(in_origin, 0).when(in_destination, 1).otherwise(2))
+    )
+
+
+def _matches(listings: DataFrame, index: DataFrame, views: DataFrame) -> DataFrame:
     """Each view with the rows of its listing that it matches."""
     side, terms = F.col("side"), F.col("terms")
     ends = listings.select("*", F.posexplode(F.array(*PAIR)).alias("side", "stage")).withColumn(
         "other_stage", F.array(*PAIR)[1 - side]
     )
-    stages = _matching_stages(ends.where(F.col("ordering") == 0), views).select(
+    stages = _matching_stages(index, views).select(
         "view_id", "ordering", "side", "stage", terms[1 - side].alias("other_terms")
     )
     return (
@@ -115,13 +194,8 @@ def _matches(listings: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def _matching_stages(ends: DataFrame, views: DataFrame) -> DataFrame:
+def _matching_stages(index: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's matching stages on one ``side``: that of the substring in the fewest pairs."""
-    index = materialize(
-        ends.groupBy("side", "stage")
-        .agg(F.count("*").alias("pairs"))
-        .withColumn("gram", F.explode(search.name_grams(F.col("stage"))))
-    )
     reach = index.groupBy("side", "gram").agg(F.sum("pairs").alias("pairs"))
     rarest = F.min(F.struct(or_zero("pairs"), "side", "gram"))
     return (
@@ -150,21 +224,31 @@ def _count_by_block(matches: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_matches(listings: DataFrame, blocks: DataFrame, pages: DataFrame) -> DataFrame:
-    """The matches from each view's first wanted page to its last, with their ``offset`` from 0."""
-    spans = pages.groupBy("view_id", "terms").agg(
-        F.min("skipped").alias("skipped"), F.max("page_end").alias("page_end")
+def _shown_blocks(blocks: DataFrame, pages: DataFrame, block_rows: int) -> DataFrame:
+    """The blocks that hold a row of a page. They meet by the stretches of matches they reach."""
+
+    def stretches(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / block_rows), F.floor((end - 1) / block_rows)))
+
+    skipped, page_end = F.col("skipped"), F.col("page_end")
+    before, block_end = F.col("before"), F.col("before") + F.col("matches")
+    return (
+        blocks.withColumn("stretch", stretches(before, block_end))
+        .join(pages.withColumn("stretch", stretches(skipped, page_end)), ["view_id", "stretch"])
+        .where((before < page_end) & (block_end > skipped))
+        .select(*blocks.columns, "terms")
+        .distinct()
     )
+
+
+def _numbered_matches(listings: DataFrame, shown: DataFrame, fits: Column) -> DataFrame:
+    """The matches in the blocks shown, with their ``offset`` in their view, from 0."""
     before = F.col("before")
-    shown = blocks.join(spans, "view_id").where(
-        (before < F.col("page_end")) & (before + F.col("matches") > F.col("skipped"))
-    )
     in_block = Window.partitionBy("view_id", "block").orderBy("position")
     return (
         spread(shown, "view_id", "block")
         .join(listings, "block")
         .where(F.col("position").between(F.col("first_position"), F.col("last_position")))
-        .where(search.contains_all(F.col("from_stage"), F.col("terms")[0]))
-        .where(search.contains_all(F.col("to_stage"), F.col("terms")[1]))
+        .where(fits)
         .select("view_id", (before + F.row_number().over(in_block) - 1).alias("offset"), *_ROW)
     )

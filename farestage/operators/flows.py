@@ -22,10 +22,19 @@ def ticket_count() -> Column:
 
 
 def pair_counts(tickets: DataFrame) -> DataFrame:
-    """``ticket_count`` of every directed stage pair with a ticket. Works on a stream as well."""
+    """``ticket_count`` of every directed stage pair with a ticket."""
     return tickets.groupBy(ticket.origin(), ticket.destination()).agg(ticket_count())
 
 
+def pair_table(pairs: DataFrame) -> DataFrame:
+    """Pair counts as rows of the stage-pair table, whose ``passenger_count`` counts tickets."""
+    return pairs.select(
+        (F.monotonically_increasing_id() + 1).alias("id"),
+        *PAIR,
+        F.col("ticket_count").alias("passenger_count"),
+    )
+
+
 def busiest_pairs(pairs: DataFrame, limit: int = 100) -> DataFrame:
     """The ``limit`` pairs with the most tickets, ranked from 1, and their share of all tickets."""
     pairs = materialize(pairs)
@@ -183,33 +192,38 @@ def weekly_change(tickets: DataFrame) -> DataFrame:
     )
 
 
-def counts_digest() -> Column:
-    """Aggregate: a name for exactly these pair counts, whatever their order."""
-    digest = F.hex(F.bit_xor(F.xxhash64(*PAIR, "ticket_count")))
-    return F.concat_ws("-", F.lit("counts"), F.sum("ticket_count"), digest)
+def as_running_table(stored: DataFrame) -> DataFrame:
+    """A pair table with one row per pair, under its smallest ``id``, and counts ``by_period``.
+
+    What it holds so far is the period with the empty name.
+    """
+    earlier = F.create_map(F.lit(""), or_zero(F.sum("passenger_count")))
+    return stored.groupBy(PAIR).agg(F.min("id").alias("id"), earlier.alias("by_period"))
 
 
-def merge_period(stored: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add a period's pair counts to a stored table, and say what that does to each pair.
+def merge_period(running: DataFrame, pairs: DataFrame, period: str) -> DataFrame:
+    """Put a period's pair counts into a running table, and say what that does to each pair.
 
-    A pair that is stored in several rows ends in one, under the smallest of their ids.
+    They take the place of any counts that the same period had there. New pairs have a null ``id``.
     """
-    previous, added = or_zero("passenger_count"), or_zero("ticket_count")
-    action = (
-        F.when(F.col("passenger_count").isNull(), "inserted")
-        .when(added > 0, "updated")
-        .otherwise("unchanged")
-    )
+    no_counts = F.create_map().cast("map<string, long>")
+    others = F.map_filter(F.coalesce("by_period", no_counts), lambda name, _: name != period)
+    was_stored, is_counted = F.size(others) > 0, F.col("ticket_count").isNotNull()
+    previous = F.aggregate(F.map_values(others), F.lit(0).cast("long"), lambda a, b: a + b)
+    added = or_zero("ticket_count")
+    own = F.when(is_counted, F.create_map(F.lit(period), "ticket_count")).otherwise(no_counts)
+    action = F.when(~was_stored, "inserted").when(added > 0, "updated").otherwise("unchanged")
     return (
-        stored.groupBy(PAIR)
-        .agg(F.min("id").alias("id"), F.sum("passenger_count").alias("passenger_count"))
-        .join(pairs, PAIR, "full")
+        running.join(pairs, PAIR, "full")
+        .where(was_stored | is_counted)
         .select(
             *PAIR,
-            F.col("id").alias("stored_id"),
+            F.when(was_stored, F.col("id")).alias("stored_id"),
             previous.alias("previous_count"),
             added.alias("added_count"),
             (previous + added).alias("passenger_count"),
             action.alias("merge_action"),
+            "id",
+            F.map_concat(others, own).alias("by_period"),
         )
     )

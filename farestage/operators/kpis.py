@@ -76,15 +76,13 @@ def network_kpis(tickets: DataFrame, assumed: Assumptions = STANDARD) -> DataFra
     )
 
 
-def depot_kpis(tickets: DataFrame, assumed: Assumptions = STANDARD) -> DataFrame:
-    """The four figures of each depot and of the network. Works on a stream as well."""
+def depot_totals(tickets: DataFrame) -> DataFrame:
+    """The :func:`ticket_totals` of each depot and of the network."""
     level = F.when(F.grouping("depot_name") == 1, "network").otherwise("depot")
     return (
         tickets.withColumnRenamed(fields.DEPOT, "depot_name")
         .rollup("depot_name")
         .agg(level.alias("group_level"), *ticket_totals())
-        .withColumns(assumed.figures())
-        .select("group_level", "depot_name", "n_tickets", *assumed.figures())
     )
 
 

@@ -5,11 +5,12 @@ last shuffle: what travels is a strip of up to ``STRIP_WIDTH`` neighbouring cell
 """
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestage.functions.arithmetic import or_zero
+from farestage.functions.arithmetic import constant_array, or_zero
 from farestage.operators.flows import PAIR
 from farestage.operators.spreading import explode_range, spread, with_position
 from farestage.scratch import materialize
@@ -48,20 +49,17 @@ class PairGrid:
     """
 
     def __init__(self, pairs: DataFrame) -> None:
-        self._pairs = materialize(pairs)
-        labels = self._pairs.select(F.posexplode(F.array(*PAIR)).alias("axis", "stage"), "*")
-        # Both axes are numbered in one go: the origins first, then the destinations.
-        axes = with_position(
+        self.pairs = materialize(pairs)
+        labels = self.pairs.select(F.posexplode(F.array(*PAIR)).alias("axis", "stage"), "*")
+        self._labels = materialize(
             labels.groupBy("axis", "stage").agg(
                 F.count("*").alias("filled"),
                 F.min("ticket_count").alias("smallest"),
                 F.max("ticket_count").alias("largest"),
-            ),
-            ["axis", "stage"],
-            "position",
+            )
         )
         is_origin = F.col("axis") == 0
-        self.n_rows, self.n_cols, filled, smallest, self.largest = axes.agg(
+        self.n_rows, self.n_cols, filled, smallest, self.largest = self._labels.agg(
             F.count_if(is_origin),
             F.count_if(~is_origin),
             or_zero(F.sum(F.when(is_origin, F.col("filled")))),
@@ -69,10 +67,18 @@ class PairGrid:
             F.max("largest"),
         ).first()
         self.smallest = smallest if filled == self.n_rows * self.n_cols else 0
-        self.origins = axes.where(is_origin).select(
+
+    @property
+    def origins(self) -> DataFrame:
+        """Each ``from_stage`` with its ``row_pos``."""
+        return self._axes.where(F.col("axis") == 0).select(
             F.col("stage").alias("from_stage"), F.col("position").cast("int").alias("row_pos")
         )
-        self.destinations = axes.where(~is_origin).select(
+
+    @property
+    def destinations(self) -> DataFrame:
+        """Each ``to_stage`` with its ``col_pos``."""
+        return self._axes.where(F.col("axis") == 1).select(
             F.col("stage").alias("to_stage"),
             (F.col("position") - self.n_rows).cast("int").alias("col_pos"),
         )
@@ -84,21 +90,37 @@ class PairGrid:
         )
 
     def block(self, bounds: Block = DEFAULT_BLOCK) -> DataFrame:
-        """The cells of one block. ``intensity`` scales their counts over the whole matrix."""
+        """The cells of one block. ``intensity`` scales their counts over the whole matrix.
+
+        The block's own row and column names are fetched first, to read only the pairs between them.
+        """
         rows = range(self.n_rows)[bounds.start_row : bounds.end_row]
-        origins = self.origins.where(F.col("row_pos").between(rows.start, rows.stop - 1))
-        return self._cells(self._one_row(**asdict(bounds)), origins)
+        cols = range(self.n_cols)[bounds.start_col : bounds.end_col]
+        cells, pairs = self.pairs.sparkSession.range(len(rows) * len(cols)), self.pairs
+        places = (F.floor(F.col("id") / len(cols)), F.col("id") % len(cols))
+        for axis, (stage, shown, place) in enumerate(zip(PAIR, (rows, cols), places)):
+            labels = self._labels.where(F.col("axis") == axis).select("stage").orderBy("stage")
+            names = [name for (name,) in labels.offset(shown.start).take(len(shown))] or [None]
+            cells = cells.withColumn(stage, constant_array(names, "string")[place.cast("int")])
+            pairs = pairs.where(F.col(stage).between(names[0], names[-1]))
+        return cells.join(pairs, PAIR, "left").select(
+            *PAIR,
+            or_zero("ticket_count").alias("ticket_count"),
+            (rows.start + places[0]).cast("int").alias("row_pos"),
+            (cols.start + places[1]).cast("int").alias("col_pos"),
+            self._intensity(or_zero("ticket_count")),
+        )
 
     def all_cells(self) -> DataFrame:
         """Every origin with every destination."""
-        return self.block(Block(0, self.n_rows, 0, self.n_cols))
+        return self.requested_blocks(self._one_row(**asdict(Block(0, self.n_rows, 0, self.n_cols))))
 
     def requested_blocks(self, requests: DataFrame, *keys: str) -> DataFrame:
         """The cells that each row of ``requests`` asks for, labelled with its ``keys``.
 
         A request has the columns of :class:`Block`; a null bound takes the default.
         """
-        return self._cells(requests, self.origins, *keys)
+        return self._cells(requests, *keys)
 
     def wide(self) -> DataFrame:
         """A row per origin, with ``ticket_counts`` for all destinations in axis order."""
@@ -111,7 +133,7 @@ class PairGrid:
         trailing_zeros = _zeros(self.n_cols - 1 - F.element_at(filled, -1)["col_pos"])
         counts = F.concat(F.flatten(F.transform(filled, after_its_zeros)), trailing_zeros)
         return (
-            spread(self._filled_cells(self.origins), "row_pos")
+            spread(self._filled_cells(), "row_pos")
             .groupBy("from_stage", "row_pos")
             .agg(F.sort_array(F.collect_list(F.struct("col_pos", "ticket_count"))).alias("filled"))
             .select("from_stage", "row_pos", counts.alias("ticket_counts"))
@@ -121,7 +143,16 @@ class PairGrid:
         """The destination names in axis order: the header row that goes with :meth:`wide`."""
         return self.destinations.agg(F.sort_array(F.collect_list("to_stage")).alias("names"))
 
-    def _cells(self, requests: DataFrame, origins: DataFrame, *keys: str) -> DataFrame:
+    @cached_property
+    def _axes(self) -> DataFrame:
+        """Both axes, numbered in one go: the origins first, then the destinations."""
+        return with_position(self._labels.select("axis", "stage"), ["axis", "stage"], "position")
+
+    def _intensity(self, count: Column) -> Column:
+        smallest, largest = (F.lit(end).cast("long") for end in (self.smallest, self.largest))
+        return F.try_divide(count - smallest, largest - smallest).alias("intensity")
+
+    def _cells(self, requests: DataFrame, *keys: str) -> DataFrame:
         blocks = requests.select(
             *keys,
             *(_resolve(name, self.n_rows) for name in ("start_row", "end_row")),
@@ -140,10 +171,9 @@ class PairGrid:
             F.greatest("start_col", strip_start), F.least("end_col", strip_start + STRIP_WIDTH) - 1
         )
         count = or_zero(F.try_element_at("counts", "col_pos"))
-        smallest, largest = (F.lit(end).cast("long") for end in (self.smallest, self.largest))
         return (
-            strips.join(self._strip_counts(origins), ["row_pos", "strip"], "left")
-            .join(origins, "row_pos", "left")
+            strips.join(self._strip_counts(), ["row_pos", "strip"], "left")
+            .join(self.origins, "row_pos", "left")
             .join(self._strip_names(), "strip", "left")
             .withColumn("col_pos", F.explode(wanted))
             .select(
@@ -153,21 +183,21 @@ class PairGrid:
                 count.alias("ticket_count"),
                 "row_pos",
                 "col_pos",
-                F.try_divide(count - smallest, largest - smallest).alias("intensity"),
+                self._intensity(count),
             )
         )
 
     def _one_row(self, **numbers: int | None) -> DataFrame:
         columns = [F.lit(number).cast("long").alias(name) for name, number in numbers.items()]
-        return self._pairs.sparkSession.range(1, numPartitions=1).select(columns)
+        return self.pairs.sparkSession.range(1, numPartitions=1).select(columns)
 
-    def _filled_cells(self, origins: DataFrame) -> DataFrame:
-        return self._pairs.join(origins, "from_stage").join(self.destinations, "to_stage")
+    def _filled_cells(self) -> DataFrame:
+        return self.pairs.join(self.origins, "from_stage").join(self.destinations, "to_stage")
 
-    def _strip_counts(self, origins: DataFrame) -> DataFrame:
+    def _strip_counts(self) -> DataFrame:
         counts = F.map_from_entries(F.collect_list(F.struct("col_pos", "ticket_count")))
         strip = _strip(F.col("col_pos")).alias("strip")
-        return self._filled_cells(origins).groupBy("row_pos", strip).agg(counts.alias("counts"))
+        return self._filled_cells().groupBy("row_pos", strip).agg(counts.alias("counts"))
 
     def _strip_names(self) -> DataFrame:
         strip = _strip(F.col("col_pos")).alias("strip")

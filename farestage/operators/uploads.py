@@ -28,8 +28,13 @@ def batch_name() -> Column:
     return F.concat_ws("-", F.lit("uploads"), F.to_date(F.max("received_at")), F.count("*"), digest)
 
 
+def arrival_day() -> Column:
+    """The calendar day on which an upload was received, which is its batch."""
+    return F.to_date("received_at").alias("arrival_day")
+
+
 def latest_uploads(uploads: DataFrame, columns: Sequence[str] = fields.ALL) -> DataFrame:
-    """The latest upload of each identity, cleaned. Works on a stream as well.
+    """The latest upload of each identity, cleaned.
 
     Latest means greatest ``received_at``, then greatest ``upload_id``. ``uploads`` counts all the
     identity's uploads, and ``voided`` says that cleaning would drop the latest.
@@ -49,6 +54,17 @@ def latest_uploads(uploads: DataFrame, columns: Sequence[str] = fields.ALL) -> D
     )
 
 
+def latest_of(versions: DataFrame, identity: Sequence[str] = fields.IDENTITY) -> DataFrame:
+    """What :func:`latest_uploads` gives for all the uploads, from what it gave for their parts."""
+    version = F.struct(*versions.drop(*identity, "uploads").columns)
+    latest = F.max_by(version, F.struct("received_at", "upload_id"))
+    return (
+        versions.groupBy(*identity)
+        .agg(F.sum("uploads").alias("uploads"), latest.alias("latest"))
+        .select(*identity, "uploads", "latest.*")
+    )
+
+
 def apply_corrections(tickets: DataFrame, latest: DataFrame) -> DataFrame:
     """Clean tickets after each latest upload has replaced or voided all rows of its identity."""
     untouched = tickets.join(latest, list(fields.IDENTITY), "left_anti").select(tickets.columns)
@@ -66,16 +82,16 @@ def pending_corrections(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame
     return added.select("*", ticket.date()), named.join(latest, version, "left_anti")
 
 
-def touched_dates(tickets: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Each valid ``ticket_date`` that an upload gives a ticket or takes one from.
+def touched_dates(tickets: DataFrame, uploads: DataFrame, is_new: Column) -> DataFrame:
+    """Each valid ``ticket_date`` that a new upload gives a ticket or takes one from.
 
-    Overruled uploads count too: an earlier run may have moved a ticket to their date.
+    The ticket's other uploads count too: an earlier run may have moved it to their date.
     """
     named = uploads.where(has_identity()).select(
-        *map(cleaning.clean_value, fields.IDENTITY), fields.DATE
+        *map(cleaning.clean_value, fields.IDENTITY), fields.DATE, is_new.alias("is_new")
     )
-    dated = _named_by(tickets, named).select(fields.DATE).union(named.select(fields.DATE))
-    return dated.select(ticket.date()).dropna().distinct()
+    versions = tickets.select(*fields.IDENTITY, fields.DATE).union(named.drop("is_new"))
+    return _named_by(versions, named.where("is_new")).select(ticket.date()).dropna().distinct()
 
 
 def totals_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:

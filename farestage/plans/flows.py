@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farestage.fields import AMOUNT, DATE, ISSUE_TIME, PASSENGERS, ROUTE, STAGES, TICKET_NO
-from farestage.functions.arithmetic import bucket, or_zero
+from farestage.functions.arithmetic import BUCKETS, bucket, or_zero
 from farestage.operators import browse, flows
 from farestage.operators.flows import PAIR
 from farestage.scratch import materialize, output_path
 from farestage.sources.outputs import store_json, store_parquet
-from farestage.sources.stored_table import StoredTable
+from farestage.sources.stored_table import StoredTable, one_off
 from farestage.sources.tables import read_clean_tickets, read_table
 
 # The key under which the browsing table expects a pair's count.
@@ -23,11 +23,7 @@ def od_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def od_table_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the stage-pair table ``od_table``. Its ``passenger_count`` counts tickets."""
-    table = od_counts(spark, data_dir).select(
-        (F.monotonically_increasing_id() + 1).alias("id"),
-        *PAIR,
-        F.col("ticket_count").alias("passenger_count"),
-    )
+    table = flows.pair_table(od_counts(spark, data_dir))
     return store_parquet(table, output_path(spark, output_dir, "od_table"))
 
 
@@ -44,6 +40,19 @@ def od_table_browse(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.browse(table, read_table(spark, data_dir, "pair_searches"))
 
 
+def od_table_general_search(
+    spark: SparkSession, data_dir: str, text: str | None = None
+) -> DataFrame:
+    """Pages found by the general search box, whose terms may match origin, destination or count.
+
+    It takes both texts of each search in ``pair_searches``, or gives the first page for ``text``.
+    """
+    table = od_counts(spark, data_dir).withColumnRenamed("ticket_count", "passenger_count")
+    if text is None:
+        return browse.search_anywhere(table, read_table(spark, data_dir, "pair_searches"))
+    return browse.page(table, text=text).select(F.lit(0).cast("long").alias("search_id"), "*")
+
+
 def od_page(
     spark: SparkSession,
     data_dir: str,
@@ -53,42 +62,51 @@ def od_page(
     sort_desc: bool = False,
     page_no: int = 0,
     page_length: int = browse.PAGE_LENGTH,
+    text: str = "",
 ) -> DataFrame:
     """One page of one search of the stage-pair table; by default the page it opens on.
 
-    A stage matches if it holds every word and every quoted phrase of its text, in any case.
+    A stage matches if it holds every word and every quoted phrase of its text, in any case. Each
+    term of the general ``text`` may stand in the origin, the destination or the count.
     """
     table = od_counts(spark, data_dir).withColumnRenamed("ticket_count", "passenger_count")
-    rows = browse.page(table, from_text, to_text, sort_column, sort_desc, page_no, page_length)
-    return rows.orderBy("row_no")
+    wish = (from_text, to_text, sort_column, sort_desc, page_no, page_length, text)
+    return browse.page(table, *wish)
 
 
 def od_table_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Add a period's pair counts to the running table ``merged_od_table``, once.
+    """Add a period's pair counts to the running table ``merged_od_table``.
 
-    The table starts from ``stored_pairs``, and each row tells what the latest period did to it. A
-    period is known by its name or, without one, by its counts.
+    The table starts from ``stored_pairs``, and each row tells what this period did to it. A table
+    kept in ``output_dir`` needs the ``period``'s name, under which a rerun replaces its counts.
     """
-    pairs = materialize(od_counts(spark, data_dir))
-    period = period or pairs.agg(flows.counts_digest()).first()[0]
+    if output_dir and not period:
+        raise ValueError("Name the period, so that a rerun replaces its counts and adds nothing")
+    path = output_path(spark, output_dir, "merged_od_table")
+    pairs = od_counts(spark, data_dir)
 
-    def merged_into(stored: DataFrame) -> DataFrame:
+    def merged_into(running: DataFrame, stored: DataFrame) -> DataFrame:
         last_id = stored.agg(or_zero(F.max("id"))).scalar()
-        pair_id = F.coalesce("stored_id", F.try_add(last_id, F.monotonically_increasing_id() + 1))
-        merged = flows.merge_period(stored, pairs)
-        return merged.withColumns({"id": pair_id, "bucket": bucket(*PAIR)})
+        pair_id = F.coalesce("id", F.try_add(last_id, F.monotonically_increasing_id() + 1))
+        merged = flows.merge_period(running, pairs, period or "latest")
+        return merged.withColumns({"id": pair_id, "bucket": bucket(PAIR, buckets)})
 
-    first_rows = merged_into(read_table(spark, data_dir, "stored_pairs"))
-    path = output_path(spark, output_dir, "merged_od_table")
+    earlier = read_table(spark, data_dir, "stored_pairs")
+    first_rows = merged_into(flows.as_running_table(earlier), earlier)
     store = StoredTable(spark, path, first_rows.schema, "bucket")
     if store.is_new():
         # New ids depend on row order, so they are fixed before the rows are shuffled again.
-        store.initialize(materialize(first_rows), period)
+        store.initialize(materialize(first_rows))
     else:
-        store.replace_partitions(period, merged_into(store.read()), store.read())
-    return store.read().drop("id", "bucket")
+        running = store.read()
+        store.replace_partitions(one_off(period), merged_into(running, running), running)
+    return store.read().drop("id", "by_period", "bucket")
 
 
 def busiest_stage_pairs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

@@ -8,9 +8,16 @@ from farestage.fields import AMOUNT, DATE, IDENTITY, PASSENGERS, ROUTE
 from farestage.functions import ticket
 from farestage.operators import cleaning, demand, uploads, validation
 from farestage.scratch import materialize, output_path
+from farestage.sources.corrected_tickets import CorrectedTickets, pending_days
 from farestage.sources.outputs import require_apart, store_parquet
-from farestage.sources.stored_table import StoredTable
-from farestage.sources.tables import read_clean_tickets, read_raw_tickets, read_table
+from farestage.sources.stored_table import StoredTable, one_off
+from farestage.sources.tables import (
+    export_version,
+    read_accepted_tickets,
+    read_clean_tickets,
+    read_raw_tickets,
+    read_table,
+)
 from farestage.sources.ticket_csv import read_ticket_csv, write_ticket_csv
 
 
@@ -22,10 +29,11 @@ def clean_tickets(
 ) -> DataFrame:
     """Typed, valid, de-duplicated tickets, also stored as the CSV folder ``clean_tickets``.
 
+    The table ``clean_tickets.parquet`` beside it lets other jobs run on ``output_dir``.
     Give a ``date_pattern`` such as ``dd/MM/yyyy`` if the export does not write ``yyyy-MM-dd``.
     """
     path = output_path(spark, output_dir, "clean_tickets")
-    require_apart(spark, source=data_dir, target=path)
+    require_apart(spark, data_dir, path, f"{path}.parquet")
     return _clean_to_csv(read_raw_tickets(spark, data_dir), path, date_pattern)
 
 
@@ -38,7 +46,7 @@ def clean_ticket_files(
 ) -> DataFrame:
     """The load from file to file: clean the CSV exports at a path into ``clean_tickets``."""
     path = output_path(spark, output_dir, "clean_tickets")
-    require_apart(spark, source=csv_path, target=path)
+    require_apart(spark, csv_path, path, f"{path}.parquet")
     return _clean_to_csv(read_ticket_csv(spark, csv_path, names_from_header), path, date_pattern)
 
 
@@ -48,78 +56,85 @@ def declared_schema_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_per_append: int = 7
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each day's uploads to ``ticket_store``, no raw row twice, and sum it up by date.
 
-    The store starts from the export. Days that it has already taken are skipped, and a backlog is
-    caught up ``days_per_append`` daily batches at a time, which keeps the store's files large.
+    The store starts from the export, takes up whatever that gains later, and never loses a row.
+    Days that it has already taken are skipped.
     """
-    exported = read_raw_tickets(spark, data_dir)
-    first_rows = uploads.loadable_tickets(exported, F.lit(None).cast("date"))
+    raw, version = read_raw_tickets(spark, data_dir), export_version(spark, data_dir)
+    exported = uploads.loadable_tickets(raw, F.lit(None).cast("date"))
     path = output_path(spark, output_dir, "ticket_store")
-    store = StoredTable(spark, path, first_rows.schema, "ticket_date")
-    store.initialize(first_rows)
-
-    received = read_table(spark, data_dir, "ticket_uploads")
-    day = F.to_date("received_at")
-    batches = sorted(received.groupBy(day).agg(uploads.batch_name()).collect())
-    pending = [(date, name) for date, name in batches if not store.has_applied(name)]
-    for start in range(0, len(pending), days_per_append):
-        dates, names = zip(*pending[start : start + days_per_append])
-        arrived = uploads.loadable_tickets(received.where(day.isin(*dates)), day)
-        store.append(names, materialize(arrived), cleaning.FINGERPRINT)
+    store = StoredTable(spark, path, exported.schema, "ticket_date")
+    store.initialize(exported, version)
+    if not store.has_applied(version):
+        known = store.read().where(F.col("batch_day").isNull())
+        gained = materialize(exported).join(known, list(cleaning.FINGERPRINT), "left_anti")
+        store.upsert(version, materialize(gained), cleaning.FINGERPRINT)
+
+    received, day = read_table(spark, data_dir, "ticket_uploads"), uploads.arrival_day()
+    if pending := pending_days(received, store):
+        arrived = materialize(uploads.loadable_tickets(received.where(day.isin(*pending)), day))
+        for date, batch in pending.items():
+            store.append(batch, arrived.where(F.col("batch_day") == date), cleaning.FINGERPRINT)
     return uploads.load_summary(store.read())
 
 
 def ticket_corrections_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Merge late, corrected and voided tickets into ``corrected_tickets``; the latest upload wins.
 
-    Only the dates that new uploads touch are rewritten. Uploads that name no ticket are set aside
-    in ``unidentified_uploads``.
+    A run writes only the new corrections, and the export if it changed. ``compact`` also folds the
+    corrections into the dates they touch, which makes reading cheaper. Uploads that name no ticket
+    are set aside in ``unidentified_uploads``.
     """
-    exported = cleaning.clean_tickets(read_raw_tickets(spark, data_dir))
-    first_rows = exported.select("*", F.lit(None).cast("long").alias("upload_id"), ticket.date())
-    path = output_path(spark, output_dir, "corrected_tickets")
-    store = StoredTable(spark, path, first_rows.schema, "ticket_date")
-    store.initialize(first_rows)
-
     received = read_table(spark, data_dir, "ticket_uploads")
     unidentified = received.where(~uploads.has_identity())
     store_parquet(unidentified, output_path(spark, output_dir, "unidentified_uploads"))
-    latest = materialize(uploads.latest_uploads(received))
-    added, removed = uploads.pending_corrections(store.read(), latest)
-    store.upsert(received.agg(uploads.batch_name()).first()[0], added, IDENTITY, removed)
+    store = CorrectedTickets(spark, data_dir, output_path(spark, output_dir, "corrected_tickets"))
+    store.update()
+    if compact:
+        store.compact()
     return store.read().select(*fields.ALL, "upload_id")
 
 
 def daily_totals_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute the dates of the stored ``daily_route_totals`` that uploads touch.
+    """Recompute the dates of the stored ``daily_route_totals`` that new uploads touch.
 
-    Returns each route-day's totals as exported and as stored now.
+    Returns each route-day's totals as exported, which ``exported_route_totals`` keeps, and as
+    stored now. Both start afresh if the export changed. With nothing new, no ticket is read.
     """
     columns = (*IDENTITY, ROUTE, DATE, *PASSENGERS, AMOUNT)
-    tickets = materialize(read_clean_tickets(spark, data_dir, *columns))
-    before = materialize(demand.daily_route_totals(tickets))
-    path = output_path(spark, output_dir, "daily_route_totals")
-    store = StoredTable(spark, path, before.schema, "ticket_date")
-    store.upsert("export", before, ["route_name"])
+    tickets = read_clean_tickets(spark, data_dir, *columns)
+    dated = read_accepted_tickets(spark, data_dir, *IDENTITY, DATE)
+    schema, version = demand.daily_route_totals(tickets).schema, export_version(spark, data_dir)
+    before, after = (
+        StoredTable(spark, output_path(spark, output_dir, name), schema, "ticket_date")
+        for name in ("exported_route_totals", "daily_route_totals")
+    )
+    if not before.has_applied(version):
+        tickets = dated = materialize(tickets)
+        before.start_over(version, demand.daily_route_totals(tickets))
+    after.start_over(version, before.read())
 
     received = read_table(spark, data_dir, "ticket_uploads")
-    latest = materialize(uploads.latest_uploads(received, columns))
-    dates = materialize(uploads.touched_dates(tickets, received))
-    corrected = uploads.apply_corrections(tickets, latest)
-    on_those_dates = corrected.join(dates, ticket.date() == dates.ticket_date, "left_semi")
-    change = received.agg(uploads.batch_name()).first()[0]
-    store.replace_partitions(change, demand.daily_route_totals(on_those_dates), dates)
-    return uploads.totals_before_and_after(before, store.read())
+    if pending := pending_days(received, after):
+        touched = uploads.touched_dates(dated, received, uploads.arrival_day().isin(*pending))
+        dates = materialize(touched)
+        corrected = uploads.apply_corrections(
+            tickets, materialize(uploads.latest_uploads(received, columns))
+        ).where(ticket.date().isin([date for (date,) in dates.collect()]))
+        after.replace_partitions(one_off("backfill"), demand.daily_route_totals(corrected), dates)
+        for batch in pending.values():
+            after.record(batch)
+    return uploads.totals_before_and_after(before.read(), after.read())
 
 
 def _clean_to_csv(raw: DataFrame, path: str, date_pattern: str | None) -> DataFrame:
-    tickets = materialize(cleaning.clean_tickets(raw, date_pattern))
+    tickets = store_parquet(cleaning.clean_tickets(raw, date_pattern), f"{path}.parquet")
     write_ticket_csv(tickets, path)
     return tickets

@@ -1,19 +1,22 @@
-"""The whole report in one run."""
+"""The whole report in one run, and its daily refresh."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farestage.concurrency import run_together
-from farestage.functions import ticket
-from farestage.operators import cleaning, demand, flows, forecast, kpis
+from farestage.fields import AMOUNT, DATE, KMS, PASSENGERS, ROUTE, STAGES, TICKET_NO
+from farestage.filesystem import locate
+from farestage.functions.arithmetic import constant_array
+from farestage.operators import changes, cleaning, demand, flows, forecast, kpis
 from farestage.operators.matrix import Block, PairGrid, with_default_choice
 from farestage.scratch import materialize, output_path
+from farestage.sources.corrected_tickets import CorrectedTickets
 from farestage.sources.outputs import require_apart, store_parquet
 from farestage.sources.tables import has_table, read_raw_tickets, read_table
-from farestage.sources.ticket_csv import write_ticket_csv
+from farestage.sources.ticket_csv import read_clean_csv, write_ticket_csv
 
 
 def ticket_report(
@@ -31,48 +34,79 @@ def ticket_report(
 ) -> DataFrame:
     """Clean the export once, store everything the report shows, and return each table's row count.
 
-    The clean tickets become a CSV folder and the five results Parquet tables. Every run replaces
-    all six, so a run that stopped is simply repeated. ``routes`` limits the forecasts; they also
-    stand in for ``report_requests`` if the data folder has no such table.
+    The clean tickets become a CSV folder and, like the five results, a Parquet table. Every run
+    replaces them all, so a run that stopped is simply repeated. ``routes`` limits the forecasts;
+    they also stand in for ``report_requests`` if the data folder has no such table.
     """
     assumed = kpis.Assumptions(fare_per_km, seats)
     csv_path = output_path(spark, output_dir, "clean_tickets")
-    require_apart(spark, source=data_dir, target=csv_path)
-    tickets = materialize(cleaning.clean_tickets(read_raw_tickets(spark, data_dir), date_pattern))
+    require_apart(spark, data_dir, csv_path, f"{csv_path}.parquet")
+    clean = cleaning.clean_tickets(read_raw_tickets(spark, data_dir), date_pattern)
+    tickets = store_parquet(clean, f"{csv_path}.parquet")
+    store = partial(_store, spark, output_dir)
 
-    def store(**tables: DataFrame) -> dict[str, DataFrame]:
-        return {
-            name: store_parquet(rows, output_path(spark, output_dir, name))
-            for name, rows in tables.items()
-        }
-
-    def store_tickets() -> dict[str, DataFrame]:
+    def store_tickets() -> dict[str, int]:
         write_ticket_csv(tickets, csv_path)
-        return {"clean_tickets": tickets} | store(network_kpis=kpis.network_kpis(tickets, assumed))
+        return {"clean_tickets": read_clean_csv(spark, csv_path).count()}
 
-    def store_heatmap() -> dict[str, DataFrame]:
-        matrix = PairGrid(flows.pair_counts(tickets))
-        return store(
-            od_heatmap_cells=matrix.block(Block(start_row, end_row, start_col, end_col)),
-            origin_stage_list=with_default_choice(matrix.origins),
+    def store_results() -> dict[str, int]:
+        matrix, daily = run_together(
+            spark,
+            lambda: PairGrid(flows.pair_counts(tickets)),
+            lambda: materialize(demand.daily_route_passengers(tickets)),
         )
-
-    def store_forecasts() -> dict[str, DataFrame]:
-        daily = materialize(demand.daily_route_passengers(tickets))
-        models = forecast.fit_models(demand.only_routes(daily, routes, "route_name"))
-        requests, origins = _requests(spark, data_dir, routes), tickets.select(ticket.origin())
+        chosen = demand.only_routes(daily, routes, "route_name")
         return store(
-            route_demand_forecast=forecast.point_forecasts(models),
-            requested_route_status=demand.route_status(requests, daily, origins),
+            route_demand_forecast=lambda: forecast.point_forecasts(forecast.fit_models(chosen)),
+            od_heatmap_cells=lambda: matrix.block(Block(start_row, end_row, start_col, end_col)),
+            origin_stage_list=lambda: with_default_choice(matrix.origins),
+            network_kpis=lambda: kpis.network_kpis(tickets, assumed),
+            requested_route_status=lambda: demand.route_status(
+                _requests(spark, data_dir, routes), daily, matrix.pairs
+            ),
         )
 
-    parts = run_together(spark, store_tickets, store_heatmap, store_forecasts)
-    counts = (
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for stored in parts
-        for name, table in stored.items()
+    as_csv, as_tables = run_together(spark, store_tickets, store_results)
+    counts = [{"table_name": name, "row_count": n} for name, n in (as_csv | as_tables).items()]
+    listed = constant_array(counts, "struct<table_name: string, row_count: long>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def report_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored report up to date with the uploads, and list how it differs from the export.
+
+    The tickets are kept in ``report_tickets``. Figures, pair table, heatmap and origin list are
+    replaced, and only the routes whose series changed since the last run are forecast again.
+    """
+    stored = CorrectedTickets(spark, data_dir, output_path(spark, output_dir, "report_tickets"))
+    stored.update()
+    columns = (ROUTE, DATE, *STAGES, TICKET_NO, *PASSENGERS, AMOUNT, KMS)
+    before = changes.summarize(stored.read_uncorrected())
+    after = changes.summarize(materialize(stored.read().select(*columns)))
+    matrix = PairGrid(after.pairs)
+    forecasts = locate(spark, output_path(spark, output_dir, "route_demand_forecast"))
+    earlier = spark.read.parquet(forecasts.path) if (forecasts / "_SUCCESS").exists() else None
+    _store(
+        spark,
+        output_dir,
+        network_kpis=lambda: after.figures,
+        od_table=lambda: flows.pair_table(after.pairs),
+        od_heatmap_cells=matrix.block,
+        origin_stage_list=lambda: with_default_choice(matrix.origins),
+        route_demand_forecast=lambda: materialize(changes.renewed_forecasts(after.daily, earlier)),
     )
-    return reduce(DataFrame.union, counts)
+    return changes.differences(before, after)
+
+
+def _store(
+    spark: SparkSession, output_dir: str | None, **tables: Callable[[], DataFrame]
+) -> dict[str, int]:
+    """Build and store the tables side by side, and count the rows then found in each."""
+
+    def store(name: str) -> int:
+        return store_parquet(tables[name](), output_path(spark, output_dir, name)).count()
+
+    return dict(zip(tables, run_together(spark, *(partial(store, name) for name in tables))))
 
 
 def _requests(spark: SparkSession, data_dir: str, routes: Sequence[str] | None) -> DataFrame:

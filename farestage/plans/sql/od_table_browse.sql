@@ -1,17 +1,4 @@
-WITH searches AS (
-    SELECT
-        * EXCLUDE (from_text, to_text),
-        regexp_extract_all(upper(coalesce(COLUMNS('_text$'), '')), '"([^"]*)"', 1) || string_split(
-            replace(
-                regexp_replace(upper(coalesce(COLUMNS('_text$'), '')), '"[^"]*"', ' ', 'g'), '"', ''
-            ),
-            ' '
-        ),
-        coalesce(sort_desc, false) AS descending,
-        coalesce(page_length, 10)::BIGINT AS size,
-        coalesce(page_no, 0) AS page
-    FROM pair_searches
-), matches AS (
+WITH matches AS (
     SELECT
         *,
         CASE sort_column
@@ -19,7 +6,7 @@ WITH searches AS (
             WHEN 'passenger_count' THEN lpad(ticket_count::VARCHAR, 20, '0')
             ELSE from_stage
         END AS sort_key
-    FROM searches
+    FROM @search_terms
     JOIN @od_counts
         ON list_bool_and([contains(from_stage, term) FOR term IN from_text])
         AND list_bool_and([contains(to_stage, term) FOR term IN to_text])

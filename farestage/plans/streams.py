@@ -2,9 +2,12 @@
 
 Each run takes what is new since the last run with the same ``output_dir`` and returns the stored
 table. With ``every``, such as ``"1 minute"``, it keeps running. Copies count once across batches
-and no ticket is too late, so the table always equals a batch run over all files so far.
+and no ticket is too late, so the table always equals a batch run over all files so far. A
+``date_pattern`` must stay the same for the life of a table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from farestage.fields import (
     TICKET_NO,
     WAYBILL_NO,
 )
-from farestage.functions.arithmetic import bucket
+from farestage.functions.arithmetic import BUCKETS, bucket
 from farestage.operators import activity, demand, flows, kpis, uploads
 from farestage.scratch import output_path
 from farestage.streaming import sinks
@@ -33,49 +36,70 @@ WAYBILLS_PER_PARTITION = 1_000_000
 
 
 def stream_clean_tickets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Clean tickets as they arrive and append them to ``live_tickets``."""
-    tickets = arriving_tickets(spark, data_dir, *fields.ALL)
+    tickets = arriving_tickets(spark, data_dir, *fields.ALL, date_pattern=date_pattern)
     return sinks.append_to(tickets, output_path(spark, output_dir, "live_tickets"), every)
 
 
 def stream_od_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep the pair counts in ``live_od_counts`` current."""
-    counts = flows.pair_counts(arriving_tickets(spark, data_dir, *STAGES, TICKET_NO))
+    """Keep the pair counts in ``live_od_counts`` current. Its first run fixes the ``buckets``."""
+    tickets = arriving_tickets(spark, data_dir, *STAGES, TICKET_NO)
     path = output_path(spark, output_dir, "live_od_counts")
-    return sinks.upsert_to(counts, path, flows.PAIR, bucket("from_stage"), every)
+    partition, layout = bucket(flows.PAIR, buckets), f"{buckets}-buckets"
+    return sinks.add_to(tickets, path, flows.pair_counts, flows.PAIR, partition, every, layout)
 
 
 def stream_daily_route_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Keep ``live_route_totals`` current while waybills arrive days or weeks late."""
-    tickets = arriving_tickets(spark, data_dir, ROUTE, DATE, *PASSENGERS, AMOUNT)
+    columns = (ROUTE, DATE, *PASSENGERS, AMOUNT)
+    tickets = arriving_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
     path = output_path(spark, output_dir, "live_route_totals")
     key, week = ["route_name", "ticket_date"], F.trunc("ticket_date", "week")
-    return sinks.upsert_to(demand.daily_route_totals(tickets), path, key, week, every)
+    return sinks.add_to(tickets, path, demand.daily_route_totals, key, week, every)
 
 
 def stream_network_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Publish the four figures of the network and each depot to ``live_kpis`` after each batch."""
-    figures = kpis.depot_kpis(arriving_tickets(spark, data_dir, DEPOT, AMOUNT, KMS))
+    tickets = arriving_tickets(spark, data_dir, DEPOT, AMOUNT, KMS)
     path = output_path(spark, output_dir, "live_kpis")
-    return sinks.upsert_to(figures, path, ["group_level", "depot_name"], F.lit(0), every)
+    key, figures = ["group_level", "depot_name"], kpis.STANDARD.figures()
+    table = sinks.add_to(tickets, path, kpis.depot_totals, key, F.lit(0), every, derived=figures)
+    return table.select(*key, "n_tickets", *figures)
 
 
 def stream_stage_boardings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Keep each stage's boardings over the last hour, every quarter hour, in ``live_boardings``."""
-    tickets = arriving_tickets(spark, data_dir, ORIGIN, *ISSUE_TIME, *PASSENGERS)
+    columns = (ORIGIN, *ISSUE_TIME, *PASSENGERS)
+    tickets = arriving_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
     path = output_path(spark, output_dir, "live_boardings")
     key, week = ["from_stage", "window_start"], F.trunc(F.to_date("window_start"), "week")
-    return sinks.upsert_to(activity.sliding_boardings(tickets), path, key, week, every)
+    return sinks.add_to(tickets, path, activity.sliding_boardings, key, week, every)
 
 
 def stream_machine_sessions(
@@ -84,9 +108,11 @@ def stream_machine_sessions(
     output_dir: str | None = None,
     every: str | None = None,
     gap_minutes: int = activity.SESSION_GAP_MINUTES,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Keep each machine's spells of selling in ``live_sessions``, to show its silent stretches."""
-    tickets = arriving_tickets(spark, data_dir, MACHINE_NO, *ISSUE_TIME, AMOUNT)
+    columns = (MACHINE_NO, *ISSUE_TIME, AMOUNT)
+    tickets = arriving_tickets(spark, data_dir, *columns, date_pattern=date_pattern)
     path = output_path(spark, output_dir, "live_sessions")
     return sinks.merge_sessions_to(tickets, path, gap_minutes, every)
 
@@ -95,11 +121,14 @@ def stream_latest_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each uploaded ticket's latest version in ``live_uploads``, in any order of arrival."""
-    received = arriving_rows(spark, data_dir, "ticket_uploads", UPLOAD_SCHEMA)
-    latest = uploads.latest_uploads(received, [AMOUNT]).withColumnsRenamed(
-        {WAYBILL_NO: "waybill_no", TICKET_NO: "ticket_no", AMOUNT: "amount"}
-    )
-    path = output_path(spark, output_dir, "live_uploads")
+
+    def latest(received: DataFrame) -> DataFrame:
+        names = {WAYBILL_NO: "waybill_no", TICKET_NO: "ticket_no", AMOUNT: "amount"}
+        return uploads.latest_uploads(received, [AMOUNT]).withColumnsRenamed(names)
+
+    stream = arriving_rows(spark, data_dir, "ticket_uploads", UPLOAD_SCHEMA)
+    path, key = output_path(spark, output_dir, "live_uploads"), ["waybill_no", "ticket_no"]
     # Waybills are numbered as they are issued, so a batch falls into a few ranges of them.
     waybill_range = F.floor(F.col("waybill_no") / WAYBILLS_PER_PARTITION)
-    return sinks.upsert_to(latest, path, ["waybill_no", "ticket_no"], waybill_range, every)
+    combine = partial(uploads.latest_of, identity=key)
+    return sinks.merge_to(stream, path, latest, combine, key, waybill_range, every)

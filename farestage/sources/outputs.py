@@ -7,10 +7,11 @@ from farestage.filesystem import locate
 from farestage.operators.spreading import row_in_partition
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Raise ``ValueError`` if replacing ``target`` would destroy ``source``."""
-    if locate(spark, target).holds(locate(spark, source)):
-        raise ValueError(f"The output {target} would replace the input {source}")
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Raise ``ValueError`` if replacing any of ``targets`` would destroy ``source``."""
+    for target in targets:
+        if locate(spark, target).holds(locate(spark, source)):
+            raise ValueError(f"The output {target} would replace the input {source}")
 
 
 def store_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,8 @@ from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField,
 
 from farestage.filesystem import Location, locate
 from farestage.operators.joins import join_null_safe
-from farestage.operators.spreading import spread
 
 _VACANT = "vacant"
-_ROWS_PER_FILE = 1_000_000
 
 
 class StoredTable:
@@ -26,15 +25,22 @@ class StoredTable:
     Nor can it replace a partition with nothing, so one that is emptied keeps a ``vacant`` row.
 
     ``append`` and ``upsert`` read their input more than once, so it should be stored already.
+    ``layout`` names any setting that the partitions depend on, which then cannot be changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: str, layout: str = ""
+    ) -> None:
         if not isinstance(schema[partition].dataType, DateType | IntegralType):
             raise TypeError(f"{partition} must be a date or an integer to partition by")
+        if layout:
+            _require_layout(locate(spark, path) / "layout", layout)
         self._spark, self._schema, self._partition = spark, schema, partition
-        self._data, self._applied, self._staged = (
+        self._data, self._histories, self._staged = (
             locate(spark, path) / name for name in ("data", "applied", "staged")
         )
+        # Each fresh start opens a history of its own, and only the latest counts.
+        self._history = max(map(int, self._histories.names()), default=0)
         for staging in self._staged.names():
             self._publish(self._staged / staging)
 
@@ -42,6 +48,14 @@ class StoredTable:
         """The current rows."""
         return self._load(self._data).where(~F.col(_VACANT)).select(self._schema.names)
 
+    def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The current rows that share ``key`` and partition with one of ``rows``."""
+        return join_null_safe(self._partitions_of(rows), rows, self._address(key), "left_semi")
+
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose ``key`` is not yet in their partition."""
+        return join_null_safe(rows, self._partitions_of(rows), self._address(key), "left_anti")
+
     def is_new(self) -> bool:
         """Whether no change has been completed yet."""
         return not self._applied.exists()
@@ -50,20 +64,29 @@ class StoredTable:
         """Whether the change of that name is complete."""
         return (self._applied / _marker(change)).exists()
 
+    def record(self, change: str) -> None:
+        """Note that the change of that name is complete."""
+        (self._applied / _marker(change)).touch()
+
     def initialize(self, rows: DataFrame, change: str = "initial") -> None:
         """Fill the table if it is new, in a single pass over ``rows``."""
         if self.is_new():
             self._write(self._occupied(rows), "overwrite")
-            self._record(change)
+            self.record(change)
+
+    def start_over(self, change: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table and forget all other changes, unless this is applied."""
+        if not self.has_applied(change):
+            self._history += 1
+            self.record("started")
+            self._write(self._occupied(rows), "overwrite", partitions="static")
+            self.record(change)
 
-    def append(self, changes: Sequence[str], rows: DataFrame, key: Sequence[str]) -> None:
+    def append(self, change: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the ``rows`` whose ``key`` is not yet in their partition. Safe to repeat."""
-        sizes = self._partition_sizes(rows)
-        stored = self.read().where(self._among(sizes))
-        new_rows = join_null_safe(rows, stored, self._address(key), "left_anti")
-        self._write(self._occupied(new_rows), "append", sizes)
-        for change in changes:
-            self._record(change)
+        if not self.has_applied(change):
+            self._write(self._occupied(self.lacking(rows, key)), "append")
+            self.record(change)
 
     def upsert(
         self, change: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -73,15 +96,14 @@ class StoredTable:
         ``removed`` names further rows to delete, by key and partition. Null matches null.
         """
         if self.is_new():
-            self._write(self._occupied(rows), "overwrite", self._partition_sizes(rows))
-            self._record(change)
+            self._write(self._occupied(rows), "overwrite")
+            self.record(change)
         elif not self.has_applied(change):
             address = self._address(key)
             outgoing = rows.select(address)
             if removed is not None:
                 outgoing = outgoing.union(removed.select(address))
-            stored = self.read().where(self._among(self._partition_sizes(outgoing)))
-            kept = join_null_safe(stored, outgoing, address, "left_anti")
+            kept = join_null_safe(self._partitions_of(outgoing), outgoing, address, "left_anti")
             self.replace_partitions(change, kept.union(rows.select(kept.columns)), outgoing)
 
     def replace_partitions(self, change: str, rows: DataFrame, touched: DataFrame) -> None:
@@ -92,28 +114,29 @@ class StoredTable:
         content = self._occupied(rows).unionByName(placeholders, allowMissingColumns=True)
         staging = self._staged.new_folder("change")
         content.write.parquet((staging / "rows").path)
-        (staging / "ready" / _marker(change)).touch()
+        (staging / f"ready-{self._history}" / _marker(change)).touch()
         self._publish(staging)
         staging.remove()
 
+    @property
+    def _applied(self) -> Location:
+        return self._histories / str(self._history)
+
     def _publish(self, staging: Location) -> None:
         """Carry out a change that is fully staged and not yet recorded as complete."""
-        markers = [self._applied / name for name in (staging / "ready").names()]
+        markers = [self._applied / name for name in (staging / f"ready-{self._history}").names()]
         if not markers or markers[0].exists():
             return
         content = self._load(staging / "rows")
         sizes = self._partition_sizes(content)
         emptied = [value for value, size in sizes.items() if size == 1]
-        self._write(content.where(~F.col(_VACANT) | self._among(emptied)), "overwrite", sizes)
+        self._write(content.where(~F.col(_VACANT) | self._among(emptied)), "overwrite")
         markers[0].touch()
 
-    def _write(self, content: DataFrame, mode: str, sizes: dict | None = None) -> None:
+    def _write(self, content: DataFrame, mode: str, partitions: str = "dynamic") -> None:
         """Write each partition as one file, or as few as its size allows."""
-        if sizes and max(sizes.values()) <= _ROWS_PER_FILE:
-            arranged = spread(content, self._partition)
-        else:
-            arranged = content.hint("rebalance", self._partition)
-        arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
+        arranged = content.hint("rebalance", self._partition)
+        arranged.write.option("partitionOverwriteMode", partitions).parquet(
             self._data.path, mode=mode, partitionBy=self._partition
         )
 
@@ -128,8 +151,8 @@ class StoredTable:
     def _address(self, key: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*key, self._partition]))
 
-    def _record(self, change: str) -> None:
-        (self._applied / _marker(change)).touch()
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        return self.read().where(self._among(self._partition_sizes(rows)))
 
     def _partition_sizes(self, rows: DataFrame) -> dict:
         return dict(rows.groupBy(self._partition).count().collect())
@@ -140,5 +163,16 @@ class StoredTable:
         return named | column.isNull() if None in values else named
 
 
+def one_off(label: str) -> str:
+    """A name for a change that is harmless to repeat, so that it is never skipped."""
+    return f"{label}-{uuid4().hex}"
+
+
+def _require_layout(folder: Location, layout: str) -> None:
+    if (earlier := folder.names()) and earlier != [layout]:
+        raise ValueError(f"{folder.path} is {earlier[0]}, which cannot be changed to {layout}")
+    (folder / layout).touch()
+
+
 def _marker(change: str) -> str:
     return f"{quote(change, safe='')}.done"

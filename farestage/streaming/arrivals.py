@@ -1,16 +1,12 @@
 """Ticket and upload files as streams."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from farestage import fields
 from farestage.filesystem import locate
+from farestage.functions import ticket
 from farestage.operators import cleaning
-from farestage.operators.cleaning import FINGERPRINT
 from farestage.sources.ticket_csv import EXPORT_DIALECT
 
 UPLOAD_SCHEMA = StructType(
@@ -21,15 +17,21 @@ UPLOAD_SCHEMA = StructType(
     ]
 )
 
+SALE_DAY = "sale_day"
+
 # A long backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
 def arriving_rows(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    """The files of ``<table>.parquet`` as they arrive or, failing that, of ``<table>.csv``."""
+    """The files of ``<table>.parquet`` as they arrive or, failing that, of ``<table>.csv``.
+
+    A CSV file whose header does not name the fields of ``schema`` in that order is refused.
+    """
     folder = locate(spark, data_dir)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    for file_format, options in (("parquet", {}), ("csv", EXPORT_DIALECT)):
+    checked_header = EXPORT_DIALECT | {"enforceSchema": False}
+    for file_format, options in (("parquet", {}), ("csv", checked_header)):
         name = f"{table}.{file_format}"
         if (folder / name).exists():
             # The file source takes a folder or a glob, and only a glob also fits a single file.
@@ -37,31 +39,18 @@ def arriving_rows(spark: SparkSession, data_dir: str, table: str, schema: Struct
     raise FileNotFoundError(f"Neither {table}.parquet nor {table}.csv is in {data_dir}")
 
 
-def arriving_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The named columns of the clean tickets, each raw row once however late its copies come.
+def arriving_tickets(
+    spark: SparkSession, data_dir: str, *columns: str, date_pattern: str | None = None
+) -> DataFrame:
+    """The named columns of the accepted tickets, cleaned, but with their copies still among them.
 
-    Waybills can be weeks late, so there is no watermark and the state only grows. It is kept to
-    the 16-byte fingerprint of each accepted row.
+    The sinks drop those by the raw row's fingerprint, which they look up under its ``SALE_DAY``.
     """
     raw = arriving_rows(spark, data_dir, "tickets", fields.RAW_SCHEMA)
-    fingerprint = cleaning.fingerprint(fields.ALL)
-    accepted = raw.where(cleaning.is_acceptable()).select(*fingerprint, *columns)
+    values = map(cleaning.clean_value, dict.fromkeys([*columns, fields.DATE]))
     return (
-        accepted.mapInArrow(thin_out_copies, accepted.schema)
-        .dropDuplicates(FINGERPRINT)
-        .select(*map(cleaning.clean_value, columns))
+        raw.where(cleaning.is_acceptable())
+        .select(*cleaning.fingerprint(fields.ALL), *values)
+        .transform(cleaning.standardize_dates, date_pattern)
+        .select(*columns, *cleaning.FINGERPRINT, ticket.date().alias(SALE_DAY))
     )
-
-
-def thin_out_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the copies within each batch of rows, before they are shuffled.
-
-    On a stream ``dropDuplicates`` has no such step, so a row repeated without end would all go to
-    one task.
-    """
-    for batch in batches:
-        high, low = (batch[name].to_numpy() for name in FINGERPRINT)
-        order = np.argsort(high)
-        is_copy = np.zeros(len(batch), dtype=bool)
-        is_copy[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
-        yield batch.filter(~is_copy)

@@ -1,55 +1,85 @@
 """Run a stream into a stored table.
 
 Each sink takes the files that have arrived, stops, and returns the table. With ``every`` (such as
-``"1 minute"``) it instead keeps running until the query is stopped. Progress and state lie beside
-the table in ``<path>/checkpoint``, so the next run goes on from there and counts nothing twice.
+``"1 minute"``) it instead keeps running until the query is stopped. Progress lies beside the table
+in ``<path>/checkpoint``, so the next run goes on from there and counts nothing twice.
+
+No ticket is ever too late, so no watermark could free Spark's own state. The tables are the state
+instead, and a batch reads only those of their partitions that it touches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from farestage.filesystem import locate
 from farestage.operators import activity
-from farestage.operators.spreading import task_count
+from farestage.operators.cleaning import FINGERPRINT
 from farestage.scratch import materialize, scratch_scope
 from farestage.sources.stored_table import StoredTable
+from farestage.streaming.arrivals import SALE_DAY
 
-# State that outgrows the heap belongs on disk, and only its changes need uploading after a batch.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+Step = Callable[[DataFrame], DataFrame]
 
 _PART = "part"
 
 
-def append_to(rows: DataFrame, path: str, every: str | None = None) -> DataFrame:
-    """Append a stream's rows to the Parquet table in ``<path>/data``."""
-    data = (locate(rows.sparkSession, path) / "data").path
-    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", data), path, every)
-    return rows.sparkSession.read.schema(rows.schema).parquet(data)
+def append_to(tickets: DataFrame, path: str, every: str | None = None) -> DataFrame:
+    """Append arriving tickets to a table partitioned by day, each raw row once."""
+    table = StoredTable(tickets.sparkSession, path, tickets.schema, SALE_DAY)
+    _run(tickets, lambda change, rows: table.append(change, rows, FINGERPRINT), path, every)
+    return table.read().drop(*FINGERPRINT, SALE_DAY)
 
 
-def upsert_to(
-    totals: DataFrame, path: str, key: Sequence[str], partition: Column, every: str | None = None
+def merge_to(
+    stream: DataFrame,
+    path: str,
+    summarize: Step,
+    combine: Step,
+    key: Sequence[str],
+    partition: Column,
+    every: str | None = None,
+    layout: str = "",
 ) -> DataFrame:
-    """Keep a streaming aggregate in a table, rewriting only the partitions that a batch changes.
+    """Keep a summary with a row per ``key`` in a table whose ``partition`` depends on that alone.
 
-    ``partition`` must depend on the ``key`` alone.
+    Each batch is summarized, and ``combine`` merges those rows with the stored ones of their keys.
     """
-    totals = totals.withColumn(_PART, partition)
-    table = StoredTable(totals.sparkSession, path, totals.schema, _PART)
-    _run_batches(totals, lambda change, rows: table.upsert(change, rows, key), path, every)
+    schema = combine(summarize(stream)).withColumn(_PART, partition).schema
+    table = StoredTable(stream.sparkSession, path, schema, _PART, layout)
+
+    def merge(change: str, batch: DataFrame) -> None:
+        rows = summarize(batch).withColumn(_PART, partition)
+        if not table.is_new():
+            rows = materialize(rows)
+            rows = rows.union(table.read_matching(rows, key).select(rows.columns))
+        merged = combine(rows.drop(_PART)).withColumn(_PART, partition)
+        table.upsert(change, materialize(merged), key)
+
+    run = _run_without_copies if SALE_DAY in stream.columns else _run
+    run(stream, merge, path, every)
     return table.read().drop(_PART)
 
 
+def add_to(
+    tickets: DataFrame,
+    path: str,
+    totals: Step,
+    key: Sequence[str],
+    partition: Column,
+    every: str | None = None,
+    layout: str = "",
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`merge_to` for ``totals`` that add up, with further columns ``derived`` from them."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in key)
+        return rows.groupBy(*key).agg(*sums).withColumns(dict(derived or {}))
+
+    return merge_to(tickets, path, totals, add_up, key, partition, every, layout)
+
+
 def merge_sessions_to(
     tickets: DataFrame, path: str, gap_minutes: int, every: str | None = None
 ) -> DataFrame:
@@ -69,40 +99,36 @@ def merge_sessions_to(
         merged = materialize(merged.withColumn(_PART, week))
         table.upsert(change, merged, ["machine_no", "first_issue"], removed=near)
 
-    _run_batches(tickets, merge, path, every)
+    _run_without_copies(tickets, merge, path, every)
     return table.read().drop(_PART)
 
 
-def _run_batches(
+def _run_without_copies(
+    tickets: DataFrame, store: Callable[[str, DataFrame], None], path: str, every: str | None
+) -> None:
+    """Store only the tickets whose fingerprints are not yet in the table ``<path>/seen``."""
+    schema = tickets.select(*FINGERPRINT, SALE_DAY).schema
+    seen = StoredTable(tickets.sparkSession, f"{path}/seen", schema, SALE_DAY)
+
+    def store_unseen(change: str, batch: DataFrame) -> None:
+        # In this order a replayed batch is either still unseen or already stored.
+        store(change, seen.lacking(batch, FINGERPRINT))
+        seen.append(change, batch, FINGERPRINT)
+
+    _run(tickets, store_unseen, path, every)
+
+
+def _run(
     stream: DataFrame, store: Callable[[str, DataFrame], None], path: str, every: str | None
 ) -> None:
+    """Hand the distinct rows of each batch to ``store``, under a name that a replay has too."""
     spark = stream.sparkSession
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
+        distinct = rows.select(F.struct("*").alias("row")).distinct().select("row.*")
         with scratch_scope(spark):
-            # Spark commits a batch's state only if all its rows are read, also when it is replayed
-            # and the table has them already.
-            store(f"batch-{batch_id}", materialize(rows, spark))
-
-    _run(spark, stream.writeStream.outputMode("update").foreachBatch(store_batch), path, every)
-
+            store(f"batch-{batch_id}", materialize(distinct, spark))
 
-def _run(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> None:
+    writer = stream.writeStream.foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
-        query = writer.start(checkpointLocation=(locate(spark, path) / "checkpoint").path)
-    query.awaitTermination()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so these need to hold only that long."""
-    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    writer.start(checkpointLocation=f"{path}/checkpoint").awaitTermination()

@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 COLUMNS = ["from_stage", "to_stage", "passenger_count"]
 STAGES = ["", *map(" ".join, product(["OLD", "NEW", "MILL"], ["MILL", "PIER", "OLD", "ÖL 5%"]))]
 TERMS = {"": [], "mill old": ["MILL", "OLD"], '"mill old"': ["MILL OLD"], "ö %": ["Ö", "%"]}
-TERMS["nowhere"] = ["NOWHERE"]
+TERMS |= {"nowhere": ["NOWHERE"], "3 pier": ["3", "PIER"], '5 "pier new"': ["5", "PIER NEW"]}
 
 chance = random.Random(3)
 COUNTS = {pair: chance.randrange(4) for pair in product(STAGES, STAGES) if chance.random() < 0.8}
@@ -24,12 +24,14 @@ def table(large_spark):
     return made_up.pair_counts(large_spark, COUNTS).toDF(*COLUMNS)
 
 
-def expected_page(from_text, to_text, sort_column, sort_desc, page_no, page_length) -> list:
+def expected_page(from_text, to_text, sort_column, sort_desc, page_no, page_length, *texts) -> list:
+    anywhere = [term for text in texts for term in TERMS[text]]
     matches = sorted(
         (origin, destination, count)
         for (origin, destination), count in COUNTS.items()
         if all(term in origin for term in TERMS[from_text])
         and all(term in destination for term in TERMS[to_text])
+        and all(term in f"{origin}|{destination}|{count}" for term in anywhere)
     )
     matches.sort(key=itemgetter(COLUMNS.index(sort_column)), reverse=sort_desc)
     return [
@@ -47,9 +49,15 @@ def test_pages_do_not_depend_on_where_blocks_end(large_spark, table, block_rows)
         (search_id, *view, *page)
         for search_id, (*view, page) in enumerate(random.Random(block_rows).sample(possible, 350))
     ]
-    result = browse.browse(table, made_up.frame(large_spark, "pair_searches", searches), block_rows)
+    asked = made_up.frame(large_spark, "pair_searches", searches)
     expected = [(search_id, *row) for search_id, *wish in searches for row in expected_page(*wish)]
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(browse.browse(table, asked, block_rows).collect(), expected)
+    expected = [
+        (search_id, *row)
+        for search_id, from_text, to_text, *page in searches
+        for row in expected_page("", "", *page, from_text, to_text)
+    ]
+    assert_same_rows(browse.search_anywhere(table, asked, block_rows).collect(), expected)
 
 
 @pytest.mark.parametrize(
@@ -58,6 +66,9 @@ def test_pages_do_not_depend_on_where_blocks_end(large_spark, table, block_rows)
         ("mill old", "", "passenger_count", True, 1, 6),
         ("ö %", '"mill old"', "to_stage", False, 0, 10),
         ("", "", "from_stage", False, -1, -10),
+        ("", "", "from_stage", False, 2**31 - 1, 2**31 - 1),
+        ("", "", "to_stage", True, 1, 4, "3 pier"),
+        ("ö %", "", "from_stage", False, 0, 99, "mill old"),
     ],
 )
 def test_a_single_search(table, wish):

@@ -69,6 +69,21 @@ def test_only_a_jobs_own_columns_are_shuffled_and_its_filter_comes_first(spark,
     assert shuffled.startswith("Input [6]")
 
 
+def test_one_page_is_a_top_k_and_not_a_sort(spark, awkward_dir):
+    plan = explain(JOBS["od_page"](spark, awkward_dir, page_no=2), "simple")
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_the_heatmap_takes_few_spark_jobs(spark, awkward_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "heatmap")
+    try:
+        JOBS["od_heatmap_cells"](spark, awkward_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("heatmap")) <= 12
+
+
 def test_the_code_generated_for_whole_tickets_is_small_enough_to_be_compiled(spark, empty_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -1,7 +1,9 @@
 """Jobs that keep stored tables, run again and again as their input grows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from farestage.operators import forecast
 from farestage.plans import flows, forecasts, loading, report
 from farestage.sources.ticket_csv import read_clean_csv
 from tests import made_up
@@ -28,6 +30,11 @@ LATER_UPLOADS = [
     upload(6, "2023-12-21 09:00", **DUTY, ticket_no=3, date="2023-10-06"),
     upload(7, "2023-12-21 09:00", **DUTY, ticket_no="?", date="2023-10-03"),
 ]
+# A new ticket, and one that came as an upload first.
+LATER_EXPORT = [
+    ticket(**DUTY, ticket_no=9, date="2023-10-20"),
+    ticket(**DUTY, ticket_no=3, date="2023-10-06"),
+]
 
 
 @pytest.mark.parametrize(
@@ -38,39 +45,59 @@ LATER_UPLOADS = [
         loading.daily_totals_backfill,
     ],
 )
-def test_uploads_taken_over_several_runs_give_the_same_store(request, spark, tmp_path, job):
+def test_uploads_and_exports_taken_over_several_runs_give_one_store(request, spark, tmp_path, job):
     def check(job) -> None:
         folder = tmp_path / job.__name__
         data_dir = made_up.write_tables(folder, tickets=EXPORT, ticket_uploads=FIRST_UPLOADS)
 
         def run() -> set:
             assert_matches_sql(job(spark, data_dir, str(folder)), data_dir, job.__name__)
-            return set(folder.glob("*/data/*/*.parquet"))
+            return set(folder.glob("**/data/*/*.parquet"))
 
         untouched = {file for file in run() if file.parent.name == "ticket_date=2023-10-09"}
         made_up.add_file(data_dir, "ticket_uploads", LATER_UPLOADS)
         files = run()
         assert untouched and untouched <= files
         assert run() == files
+        made_up.add_file(data_dir, "tickets", LATER_EXPORT)
+        assert run() == run()
 
     side_by_side(request, check)
 
 
-def test_loading_one_day_at_a_time_gives_the_same_store(spark, tmp_path):
-    uploads = FIRST_UPLOADS + LATER_UPLOADS
-    data_dir = made_up.write_tables(tmp_path, tickets=EXPORT, ticket_uploads=uploads)
-    result = loading.ticket_incremental_load(spark, data_dir, days_per_append=1)
-    assert_matches_sql(result, data_dir, "ticket_incremental_load")
+def test_each_days_uploads_are_appended_by_themselves(spark, tmp_path):
+    uploads = [upload(day, f"2023-12-{day} 08:00", ticket_no=day) for day in (19, 20, 21)]
+    data_dir = made_up.write_tables(tmp_path, ticket_uploads=uploads)
+    loading.ticket_incremental_load(spark, data_dir, data_dir)
+    assert len(list(tmp_path.glob("ticket_store/data/*/*.parquet"))) == 3
+
+
+def test_a_correction_costs_one_row_until_the_store_is_compacted(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, tickets=EXPORT, ticket_uploads=LATER_UPLOADS[:1])
+    store = tmp_path / "corrected_tickets"
+
+    def run(**options) -> set:
+        result = loading.ticket_corrections_upsert(spark, data_dir, data_dir, **options)
+        assert_matches_sql(result, data_dir, "ticket_corrections_upsert")
+        return set(store.glob("tickets/data/*/*.parquet"))
 
+    files = run()
+    made_up.add_file(data_dir, "ticket_uploads", FIRST_UPLOADS[1:2])
+    assert run() == files and spark.read.parquet(str(store / "corrections/data")).count() == 2
+    compacted = run(compact=True)
+    assert len(compacted & files) == 2
+    # Uploads that are older than those folded in must not win by coming later.
+    made_up.add_file(data_dir, "ticket_uploads", [FIRST_UPLOADS[0], *LATER_UPLOADS[1:]])
+    assert run() == compacted
 
-def test_corrections_that_are_already_stored_are_not_written_again(spark, tmp_path):
+
+def test_a_backfill_with_nothing_new_writes_nothing(spark, tmp_path, monkeypatch):
     data_dir = made_up.write_tables(tmp_path, tickets=EXPORT, ticket_uploads=FIRST_UPLOADS)
-    corrected_day = tmp_path / "corrected_tickets" / "data" / "ticket_date=2023-10-04"
-    loading.ticket_corrections_upsert(spark, data_dir, data_dir)
-    files = set(corrected_day.iterdir())
-    made_up.add_file(data_dir, "ticket_uploads", LATER_UPLOADS[2:])
-    loading.ticket_corrections_upsert(spark, data_dir, data_dir)
-    assert set(corrected_day.iterdir()) == files
+    loading.daily_totals_backfill(spark, data_dir, data_dir)
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    again = loading.daily_totals_backfill(spark, data_dir, data_dir)
+    assert not any("tickets.parquet" in file for file in again.inputFiles())
+    assert_matches_sql(again, data_dir, "daily_totals_backfill")
 
 
 def test_uploads_that_name_no_ticket_are_set_aside(spark, tmp_path):
@@ -86,8 +113,8 @@ def test_each_period_is_added_to_the_pair_table_once(spark, tmp_path):
     november = [ticket(destination="C"), ticket(destination="D")]
     first = made_up.write_tables(tmp_path / "october", tickets=october, stored_pairs=stored)
     second = made_up.write_tables(tmp_path / "november", tickets=november)
-    for data_dir in (first, first, second, second, first):
-        merged = flows.od_table_merge(spark, data_dir, str(tmp_path))
+    for data_dir in (first, second, first, second):
+        merged = flows.od_table_merge(spark, data_dir, str(tmp_path), period=data_dir[-7:])
     assert_same_rows(
         merged.drop("stored_id").collect(),
         [
@@ -101,14 +128,68 @@ def test_each_period_is_added_to_the_pair_table_once(spark, tmp_path):
     assert len(ids) == 4 and sorted(ids)[:2] == [4, 9]
 
 
+def test_a_rerun_replaces_its_period_and_an_equal_period_is_added(spark, tmp_path):
+    def merge(name: str, period: str, tickets: list) -> dict:
+        stored = [(1, "A", "B", 100)]
+        data_dir = made_up.write_tables(tmp_path / name, tickets=tickets, stored_pairs=stored)
+        merged = flows.od_table_merge(spark, data_dir, str(tmp_path), period)
+        return dict(merged.select("to_stage", "passenger_count").collect())
+
+    eleven = [ticket(ticket_no=number) for number in range(11)]
+    assert merge("early", "May", [*eleven[:10], ticket(destination="C")]) == {"B": 110, "C": 1}
+    assert merge("late", "May", eleven) == {"B": 111}
+    assert merge("next", "June", eleven) == {"B": 122}
+    with pytest.raises(ValueError, match="period"):
+        merge("unnamed", None, eleven)
+
+
+def test_a_refresh_forecasts_only_the_routes_that_changed(spark, tmp_path, monkeypatch):
+    def sale(number: int, route: str, **more) -> dict:
+        return dict(DUTY, ticket_no=number, route=route, origin=route, date="2023-10-01", **more)
+
+    export = [ticket(**sale(number, route)) for number, route in enumerate("PQR")]
+    data_dir = made_up.write_tables(tmp_path, tickets=export)
+    report.report_refresh(spark, data_dir, data_dir)
+    changes = [sale(0, "P", amount=-1), sale(1, "Q", adults=5)]
+    uploads = [upload(number, "2023-12-19", **row) for number, row in enumerate(changes)]
+    made_up.add_file(data_dir, "ticket_uploads", uploads)
+    fitted, fit = [], forecast.fit_models
+    monkeypatch.setattr(
+        forecast, "fit_models", lambda daily: fitted.extend(daily.collect()) or fit(daily)
+    )
+    assert_matches_sql(report.report_refresh(spark, data_dir, data_dir), data_dir, "report_refresh")
+
+    def stored(table: str, *columns: str) -> set:
+        return set(spark.read.parquet(f"{data_dir}/{table}").select(*columns).collect())
+
+    assert [row.route_name for row in fitted] == ["Q"]
+    assert stored("route_demand_forecast", "route_name", "forecast") == {("Q", 5), ("R", 1)}
+    for table in ("od_table", "od_heatmap_cells", "origin_stage_list"):
+        assert stored(table, "from_stage") == {("Q",), ("R",)}
+
+
+def test_the_report_counts_the_tickets_in_its_csv_folder(spark, awkward_dir, monkeypatch):
+    write = report.write_ticket_csv
+    monkeypatch.setattr(report, "write_ticket_csv", lambda rows, path: write(rows.limit(3), path))
+    assert dict(report.ticket_report(spark, awkward_dir).collect())["clean_tickets"] == 3
+
+
+def test_tickets_cleaned_earlier_never_hide_the_export(spark, tmp_path):
+    made_up.add_file(tmp_path, "tickets", [ticket()])
+    loading.clean_tickets(spark, str(tmp_path), str(tmp_path))
+    made_up.add_file(tmp_path, "tickets", [ticket(ticket_no=2)])
+    assert (tmp_path / "clean_tickets.parquet").exists()
+    assert flows.od_counts(spark, str(tmp_path)).collect() == [("A", "B", 2)]
+
+
 def test_the_report_stores_what_the_single_jobs_return(spark, sample_dir, awkward_dir, tmp_path):
     report.ticket_report(spark, sample_dir, str(tmp_path))
     counts = dict(report.ticket_report(spark, awkward_dir, str(tmp_path)).collect())
     stored = {"clean_tickets": read_clean_csv(spark, str(tmp_path / "clean_tickets"))}
     stored |= {name: spark.read.parquet(str(tmp_path / name)) for name in counts.keys() - stored}
     assert len(counts) == 6 and counts == {name: table.count() for name, table in stored.items()}
-    forecast = forecasts.route_demand_forecast(spark, awkward_dir)
-    assert_same_rows(stored.pop("route_demand_forecast").collect(), forecast.collect())
+    expected = forecasts.route_demand_forecast(spark, awkward_dir)
+    assert_same_rows(stored.pop("route_demand_forecast").collect(), expected.collect())
     for name, table in stored.items():
         assert_matches_sql(table, awkward_dir, name)
 

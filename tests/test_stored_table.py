@@ -63,7 +63,7 @@ def test_a_change_is_applied_once_whatever_its_name(table, rows):
 
 def test_an_append_skips_the_rows_that_are_there(table, rows):
     for change in ("first try", "second try"):
-        table.append([change], rows(("b", None, 9), ("b", MONDAY, 5)), ["name"])
+        table.append(change, rows(("b", None, 9), ("b", MONDAY, 5)), ["name"])
     assert_same_rows(table.read().collect(), [*FIRST_ROWS, ("b", MONDAY, 5)])
 
 
@@ -94,6 +94,13 @@ def test_a_stop_while_staging_changes_nothing(table, reopen, rows):
     assert_same_rows(reopen().read().collect(), FIRST_ROWS)
 
 
+def test_starting_over_forgets_all_rows_and_changes_once(table, reopen, rows):
+    table.upsert("fix", rows(("a", MONDAY, 10)), ["name"])
+    for count in (7, 8):
+        table.start_over("second export", rows(("z", FRIDAY, count)))
+    assert reopen().read().collect() == [("z", FRIDAY, 7)] and not reopen().has_applied("fix")
+
+
 def test_text_cannot_name_a_partition(spark, rows, tmp_path):
     with pytest.raises(TypeError):
         StoredTable(spark, str(tmp_path), rows().schema, "name")

@@ -1,16 +1,14 @@
 """Streams fed in several batches, with stops in between, must end where a batch run does."""
 
+import re
 import threading
 import time
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farestage import fields
-from farestage.operators.cleaning import FINGERPRINT
-from farestage.plans import streams
-from farestage.streaming import arrivals
-from farestage.streaming.sinks import STATE_DEFAULTS
+from farestage.plans import flows, streams
 from tests import made_up
 from tests.comparison import assert_matches_sql
 from tests.side_by_side import side_by_side
@@ -59,12 +57,52 @@ def test_batches_restarts_and_replays_do_not_matter(request, spark, tmp_path, jo
     side_by_side(request, check)
 
 
-def test_a_row_repeated_without_end_is_thinned_out_before_the_shuffle():
-    rows = [(1, 1, "a")] * 1000
-    rows += [(2, 7, "b"), (2, 8, "c"), (-(2**63), 0, "d"), (2**63 - 1, 0, "e")]
-    batch = pa.record_batch(list(zip(*rows)), names=[*FINGERPRINT, "text"])
-    thinned, nothing = arrivals.thin_out_copies([batch, batch.slice(0, 0)])
-    assert thinned["text"].to_pylist() == list("abcde") and not nothing
+def test_copies_go_before_the_shuffle_without_python_or_state(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    made_up.add_file(tmp_path, "tickets", [made_up.ticket()] * 1000)
+    assert streams.stream_od_counts(spark, str(tmp_path), str(tmp_path)).first().ticket_count == 1
+    assert re.search(r"Exchange hashpartitioning\(row.*\n.*HashAggregate\(keys=\[row", plans[0])
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
+    assert not list(tmp_path.glob("*/checkpoint/state"))
+    with pytest.raises(ValueError, match="16-buckets"):
+        streams.stream_od_counts(spark, str(tmp_path), str(tmp_path), buckets=64)
+
+
+def test_a_stop_before_the_fingerprints_are_stored_doubles_nothing(spark, tmp_path, monkeypatch):
+    def run() -> int:
+        return streams.stream_od_counts(spark, str(tmp_path), str(tmp_path)).first().ticket_count
+
+    def stop(*_):
+        raise InterruptedError
+
+    made_up.add_file(tmp_path, "tickets", [made_up.ticket()])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr("farestage.sources.stored_table.StoredTable.append", stop)
+        run()
+    made_up.add_file(tmp_path, "tickets", [made_up.ticket(), made_up.ticket(ticket_no=2)])
+    assert run() == 2
+
+
+def test_a_csv_file_with_swapped_columns_is_read_by_header_or_refused(spark, tmp_path):
+    def deliver(name: str, header: list[str]) -> None:
+        row = ",".join(made_up.ticket().get(field, "") for field in header)
+        (tmp_path / "tickets.csv" / name).write_text(f"{','.join(header)}\n{row}")
+
+    (tmp_path / "tickets.csv").mkdir()
+    other = dict([fields.STAGES, fields.STAGES[::-1]])
+    deliver("swapped.csv", [other.get(name, name) for name in fields.ALL])
+    assert flows.od_counts(spark, str(tmp_path)).collect() == [("A", "B", 1)]
+    with pytest.raises(Exception, match="header does not conform"):
+        streams.stream_od_counts(spark, str(tmp_path))
+    deliver("usual.csv", list(fields.ALL))
+    with pytest.raises(Exception, match="header does not conform"):
+        flows.od_counts(spark, str(tmp_path)).collect()
 
 
 def test_a_late_ticket_joins_two_sessions_across_a_week_end(spark, tmp_path):
@@ -106,4 +144,3 @@ def test_csv_files_are_followed_until_the_query_is_stopped(spark, tmp_path):
             query.stop()
         job.join()
     assert results[0].collect() == [("A", "B", 2)]
-    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)

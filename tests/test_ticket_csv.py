@@ -1,15 +1,26 @@
 """Ticket exports and clean tickets as CSV files."""
 
+import datetime
+from inspect import signature
 from pathlib import Path
 
 import pytest
 
 from farestage import fields
+from farestage.cli import jobs
 from farestage.operators import validation
 from farestage.plans import loading, quality, revenue, steps
 from farestage.sources.ticket_csv import read_clean_csv, read_numbered_lines, read_ticket_csv
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_matches_text, assert_same_rows, run_sql
+from tests.side_by_side import side_by_side
+
+JOBS = jobs()
+READING_DATES = {
+    name
+    for name, job in JOBS.items()
+    if {"data_dir", "date_pattern"} <= {*signature(job).parameters}
+}
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -81,6 +92,24 @@ def test_dates_in_another_pattern_are_rewritten(spark, tmp_path):
     assert sorted(row[fields.DATE] for row in tickets) == ["2023-10-02", "2023-10-03", "31/02/2023"]
 
 
+@pytest.mark.parametrize("name", sorted(READING_DATES))
+def test_a_date_pattern_gives_what_standard_dates_give(request, spark, tmp_path, name):
+    def export(folder: str, style: str) -> str:
+        days = [datetime.date(2023, 10, 1) + datetime.timedelta(day) for day in range(0, 45, 4)]
+        sale = {"route": "A", "machine_no": 1, "time": "08:00"}
+        rows = [made_up.ticket(**sale, date=f"{day:{style}}", adults=day.day) for day in days]
+        return made_up.write_tables(tmp_path / folder, tickets=rows, report_requests=[(1, "A")])
+
+    def check(name: str) -> None:
+        job, texts = JOBS[name], [fields.DATE] if name == "ticket_date_readings" else []
+        expected = job(spark.newSession(), standard).drop(*texts).collect()
+        found = job(spark.newSession(), day_first, date_pattern="dd/MM/yyyy").drop(*texts)
+        assert_same_rows(found.collect(), expected)
+
+    standard, day_first = export("standard", "%Y-%m-%d"), export("day_first", "%d/%m/%Y")
+    side_by_side(request, check)
+
+
 def test_fields_are_counted_outside_quotes(spark):
     counts = {",": 2, '"a,b",c': 2, 'a"b,c"d': 2, '"a\\",b",c': 2, 'a,"open,to the end': 2}
     counts |= {'"",""': 2, '"a"b,"c,d"': 2, ' "a,b"': 2, '"' + "x," * 50_000 + '"': 1}
