@@ -67,6 +67,7 @@ CARD_BALANCE = "etd_rfid_bal_amt"
 GENDER = "etd_gender"
 AGE = "etd_age"
 PAYMENT = "etd_cash_or_card"
+SCHEDULE_NO = "etd_schd_no"
 BUS_TYPE = "etd_bus_type_name"
 ROUTE = "etd_route_name"
 ROUTE_CODE = "etd_route_no_ucode"

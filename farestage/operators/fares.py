@@ -43,18 +43,18 @@ def kpis_at_tariff(
     fare = F.coalesce("fare_per_km", F.lit(fallback.fare_per_km))
     seats = F.coalesce("seats", F.lit(fallback.seats))
     without_tariff = F.when(F.col("valid_from").isNull(), F.col("n_tickets")).otherwise(0)
-    load_factor = ratio_or_zero(F.col("passenger_kilometers"), F.col("capacity_kilometers"))
+    passenger_kms, capacity_kms = F.sum(F.col("earning") / fare), F.sum(F.col("kms") * seats)
     return (
         with_tariff(days, usable, "left")
         .groupBy("route_name")
         .agg(
             F.sum("n_tickets").alias("n_tickets"),
             F.sum(without_tariff).alias("default_tickets"),
-            F.sum(F.col("earning") / fare).alias("passenger_kilometers"),
-            F.sum(F.col("kms") * seats).alias("capacity_kilometers"),
+            passenger_kms.alias("passenger_kilometers"),
+            capacity_kms.alias("capacity_kilometers"),
+            ratio_or_zero(passenger_kms, capacity_kms).alias("load_factor"),
             ratio_or_zero(F.sum("earning"), F.sum("kms")).alias("earning_per_km"),
         )
-        .withColumn("load_factor", load_factor)
     )
 
 

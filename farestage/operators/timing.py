@@ -1,9 +1,11 @@
-"""The rhythm of the day, read from ticket times: peak hours, waits and running times.
+"""The rhythm of the day, read from ticket times: peak hours, waits, running times and timetables.
 
 Tickets are summed by the minute before any window is used, so a window holds at most one row for
 each minute of a day or a trip.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from farestage.functions import ticket
 from farestage.functions.arithmetic import heaviest, or_zero
 from farestage.functions.ticket import MINUTES_PER_DAY
 
+ON_TIME_MINUTES = 5
+
 
 def route_peak_hour(tickets: DataFrame) -> DataFrame:
     """The 60 minutes with each route's most passengers, all days pooled; the earliest on ties."""
@@ -38,7 +42,7 @@ def route_peak_hour(tickets: DataFrame) -> DataFrame:
         )
         .select(
             "route_name",
-            F.format_string("%02d:%02d", F.floor(minute / 60), minute % 60).alias("peak_start"),
+            _clock_text(minute).alias("peak_start"),
             peak,
             whole_day,
             F.when(whole_day > 0, peak / whole_day).alias("peak_share"),
@@ -95,6 +99,49 @@ def running_times(tickets: DataFrame) -> DataFrame:
     )
 
 
+def observed_timetable(tickets: DataFrame, on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
+    """Each scheduled trip's ``usual_time`` at every stage, and how its calls scatter around that.
+
+    It is the call time from which the calls deviate least on average, measured around the clock;
+    the earliest on ties. Calls more than ``on_time_minutes`` off are early or late.
+    """
+    stop = ["schedule_no", "trip_no", "from_stage"]
+    named = tickets.where(F.col(fields.ORIGIN) != "")
+    times = (
+        _calls(named, F.col(fields.SCHEDULE_NO).alias("schedule_no"))
+        .withColumnRenamed(fields.TRIP_NO, "trip_no")
+        .groupBy(*stop, F.pmod("minute", MINUTES_PER_DAY).alias("minute"))
+        .agg(F.count("*").alias("calls"))
+        .groupBy(stop)
+        .agg(F.sum("calls").alias("calls"), F.collect_list(F.struct("minute", "calls")).alias("at"))
+    )
+
+    def summed(measure: Callable[[Column], Column], usual: Column) -> Column:
+        def add(so_far: Column, time: Column) -> Column:
+            half_day = MINUTES_PER_DAY // 2
+            late_by = F.pmod(time["minute"] - usual + half_day, MINUTES_PER_DAY) - half_day
+            return so_far + time["calls"] * measure(late_by).cast("long")
+
+        return F.aggregate("at", F.lit(0).cast("long"), add)
+
+    def scored(minute: Column) -> Column:
+        return F.struct(summed(F.abs, minute).alias("deviation"), minute.alias("minute"))
+
+    usual = F.col("best.minute")
+    return times.withColumn("best", F.array_min(F.transform("at.minute", scored))).select(
+        *stop,
+        "calls",
+        _clock_text(usual).alias("usual_time"),
+        (F.col("best.deviation") / F.col("calls")).alias("mean_deviation_minutes"),
+        summed(lambda late_by: late_by < -on_time_minutes, usual).alias("early_calls"),
+        summed(lambda late_by: late_by > on_time_minutes, usual).alias("late_calls"),
+    )
+
+
+def _clock_text(minute: Column) -> Column:
+    return F.format_string("%02d:%02d", F.floor(minute / 60), minute % 60)
+
+
 def _calls(tickets: DataFrame, *keys: Column) -> DataFrame:
     """The ``minute`` of each trip's first sale at each stage."""
     sales = tickets.select(*keys, *fields.TRIP, ticket.origin(), ticket.issue_minute()).dropna()

@@ -2,8 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farestage.fields import KMS, ORIGIN, STAGE_CODES, STAGES, TICKET_NO, TIME
-from farestage.operators import assignment, distribution, network, profiles, zones
+from farestage.fields import (
+    AMOUNT,
+    DIRECTION,
+    KMS,
+    ORIGIN,
+    PASSENGERS,
+    ROUTE_CODE,
+    STAGE_CODES,
+    STAGES,
+    TICKET_NO,
+    TIME,
+)
+from farestage.operators import (
+    assignment,
+    charts,
+    distribution,
+    network,
+    profiles,
+    withdrawal,
+    zones,
+)
 from farestage.plans.flows import od_counts
 from farestage.scratch import materialize
 from farestage.sources.tables import read_clean_tickets, read_table
@@ -31,10 +50,14 @@ def travel_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.travel_zones(od_counts(spark, data_dir))
 
 
-def od_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The origin-destination table of the travel zones: the whole network on one page."""
+def od_zone_flows(spark: SparkSession, data_dir: str, zones_path: str | None = None) -> DataFrame:
+    """The origin-destination table of the travel zones: the whole network on one page.
+
+    ``zones_path`` is a stored result of ``travel_zones``; without it the zones are found anew.
+    """
     pairs = materialize(od_counts(spark, data_dir))
-    return zones.zone_flows(pairs, zones.travel_zones(pairs))
+    found = spark.read.parquet(zones_path) if zones_path else zones.travel_zones(pairs)
+    return zones.zone_flows(pairs, found)
 
 
 def od_link_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +66,18 @@ def od_link_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.assign_to_links(tickets, read_table(spark, data_dir, "route_stages"))
 
 
+def route_stage_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route's stage distances as its tickets imply them, beside those in ``route_stages``."""
+    tickets = read_clean_tickets(spark, data_dir, ROUTE_CODE, DIRECTION, *STAGE_CODES, KMS)
+    return charts.stage_chart(tickets, read_table(spark, data_dir, "route_stages"))
+
+
+def route_withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who would keep a direct bus, have to change or be stranded if their route were withdrawn."""
+    tickets = read_clean_tickets(spark, data_dir, ROUTE_CODE, *STAGE_CODES, *PASSENGERS, AMOUNT)
+    return withdrawal.withdrawal_impact(tickets, read_table(spark, data_dir, "route_stages"))
+
+
 def od_growth_balancing(
     spark: SparkSession, data_dir: str, sweeps: int = distribution.BALANCING_SWEEPS
 ) -> DataFrame:

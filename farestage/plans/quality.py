@@ -1,11 +1,14 @@
 """Jobs that find what is wrong with the export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farestage.fields import DATE, DEPOT, ROUTE, STAGE_CODES, STAGES, TICKET_NO, UPLOAD_DATE
-from farestage.operators import integrity, validation
+from farestage.operators import cleaning, dating, integrity, validation
 from farestage.scratch import materialize, output_path
-from farestage.sources.outputs import store_parquet
+from farestage.sources.outputs import require_apart, store_parquet
 from farestage.sources.tables import read_clean_tickets, read_export_lines, read_raw_tickets
 
 
@@ -64,3 +67,25 @@ def route_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each depot takes to upload its tickets, and so when a day's totals are final."""
     return integrity.upload_delays(read_clean_tickets(spark, data_dir, DEPOT, DATE, UPLOAD_DATE))
+
+
+def ticket_date_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_patterns: Sequence[str] = dating.DATE_PATTERNS,
+) -> DataFrame:
+    """Date the tickets that daily totals would lose, and sum all up by where their date came from.
+
+    ``dated_tickets`` becomes a data folder that the other jobs can run on, and the tickets that
+    cannot be dated are set aside in ``undated_tickets``.
+    """
+    folder, quarantine = (
+        output_path(spark, output_dir, name) for name in ("dated_tickets", "undated_tickets")
+    )
+    require_apart(spark, data_dir, folder, quarantine)
+    tickets = materialize(cleaning.clean_tickets(read_raw_tickets(spark, data_dir)))
+    redated = dating.redate(tickets, date_patterns)
+    is_dated = F.col("date_source") != dating.UNDATED
+    dated = store_parquet(redated.where(is_dated), f"{folder}/clean_tickets.parquet")
+    return dating.totals_by_source(dated.union(store_parquet(redated.where(~is_dated), quarantine)))

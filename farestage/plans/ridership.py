@@ -18,6 +18,7 @@ from farestage.fields import (
     PAYMENT,
     ROUTE,
     ROUTE_CODE,
+    SCHEDULE_NO,
     STAGE_CODES,
     STAGES,
     TICKET_KIND,
@@ -93,3 +94,9 @@ def stage_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each route's buses take between stages, to check timetables against."""
     tickets = read_accepted_tickets(spark, data_dir, ROUTE, *TRIP, ORIGIN, *ISSUE_TIME)
     return timing.running_times(tickets)
+
+
+def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable that buses really keep, and how often they run early or late."""
+    tickets = read_accepted_tickets(spark, data_dir, SCHEDULE_NO, *TRIP, ORIGIN, *ISSUE_TIME)
+    return timing.observed_timetable(tickets)

@@ -40,6 +40,8 @@ def large_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

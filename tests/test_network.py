@@ -50,7 +50,7 @@ def assert_is_pagerank(rows, counts: dict) -> None:
     assert_same_rows(rows, zip(stages, map(int, outgoing), scores), tolerance=1e-10)
 
 
-def assert_are_good_zones(rows, counts: dict) -> None:
+def assert_are_good_zones(rows, counts: dict, catchments) -> None:
     linked = {(a, b): count for (a, b), count in counts.items() if a != b and count}
     stages, weights, names, reported = map(list, zip(*sorted(rows)))
     assert stages == sorted({stage for pair in linked for stage in pair})
@@ -62,7 +62,8 @@ def assert_are_good_zones(rows, counts: dict) -> None:
         return excess[np.equal.outer(labels, labels)].sum()
 
     assert reported == pytest.approx([modularity(names)] * len(stages), abs=1e-12)
-    assert reported[0] >= 0
+    catchment = dict(catchments.select("stage", "catchment").collect())
+    assert reported[0] >= max(0, modularity([catchment[stage] for stage in stages]) - 0.01)
     assert all(stages[names.index(name)] == name for name in names)
     moved = [
         [*names[:index], zone, *names[index + 1 :]]
@@ -133,13 +134,30 @@ def test_reach_agrees_with_relaxing_every_ride_again_and_again(spark, request, t
 
 @pytest.mark.parametrize("name", ["dead ends, loops and an island", "ring"])
 def test_no_move_or_merger_improves_the_zones(spark, name):
-    result = zones.travel_zones(made_up.pair_counts(spark, GRAPHS[name]))
-    assert_are_good_zones(result.collect(), GRAPHS[name])
+    pairs = made_up.pair_counts(spark, GRAPHS[name])
+    result = zones.travel_zones(pairs)
+    assert_are_good_zones(result.collect(), GRAPHS[name], network.catchments(pairs))
 
 
 def test_zones_of_the_sample_stages(spark, sample_dir):
     result = planning.travel_zones(spark, sample_dir)
-    assert_are_good_zones(result.collect(), sample_counts(sample_dir))
+    catchments = planning.stage_catchments(spark, sample_dir)
+    assert_are_good_zones(result.collect(), sample_counts(sample_dir), catchments)
+
+
+def test_zone_flows_can_use_stored_zones(spark, tmp_path):
+    made_up.add_file(tmp_path, "tickets", [made_up.ticket()])
+    spark.sql("SELECT 'B' AS stage, 'EAST' AS zone_name").write.parquet(str(tmp_path / "zones"))
+    flows = planning.od_zone_flows(spark, str(tmp_path), str(tmp_path / "zones"))
+    assert flows.collect() == [("A", "EAST", 1, 1.0)]
+
+
+def test_a_search_ends_at_its_farthest_target(spark):
+    edges = made_up.pair_counts(spark, dict.fromkeys(pairwise(CHAIN), 1))
+    targets = spark.createDataFrame([(CHAIN[0], CHAIN[2])], "start string, stage string")
+    starts = targets.selectExpr("start AS stage")
+    found = network.shortest_distances(edges, starts, ["ticket_count"], targets)
+    assert_same_rows(found.collect(), [(CHAIN[0], CHAIN[steps], steps) for steps in range(3)])
 
 
 def test_zones_find_towns_that_span_several_catchments(spark):
