@@ -6,7 +6,6 @@ is that close to their border, so comparing each cell's own nodes with all in it
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil, sqrt
 
 import numpy as np
