@@ -5,7 +5,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +20,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
 _BATCH_BYTES = 1 << 21
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 500_000
 _LONGEST_WORD = 32
 _WORDS_PER_CALL = 8192
+_WORDS_PER_TEXT = 64
 # Control characters, and the bytes that start U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -49,6 +50,7 @@ class Vocabulary:
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
             ids, offsets = state["encoder"].encode(*flat_bytes(batch["text"]))
             yield batch, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        pa.default_memory_pool().release_unused()
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
@@ -71,6 +73,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._id_type = np.dtype(id_type)
         self._by_word = _splits_at_spaces(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,11 +101,24 @@ class Encoder:
         return pa.array(packed, pa.large_binary())
 
     def _ask_library(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
+        words = [word.decode(errors="replace").encode() for word in words]
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        data = b"".join(words)
+        stands_alone = np.ones(len(offsets), bool)
+        if self._by_word:
+            # Words that would be cut off any text before them can share one, which is quicker.
+            stands_alone = ~_last_blanks(np.frombuffer(data, np.uint8))[offsets]
+            stands_alone[:-1] |= np.diff(offsets) == 1
+            stands_alone[::_WORDS_PER_TEXT] = True
+        texts = [data[start:end].decode() for start, end in pairwise(offsets[stands_alone])]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = [encoding.ids for encoding in encoded]
         ids = np.fromiter(chain.from_iterable(lists), self._id_type)
-        return binary_column(ids, offsets_of(np.fromiter(map(len, lists), np.int64))).to_pylist()
+        if self._by_word:
+            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        else:
+            bounds = offsets_of(np.fromiter(map(len, lists), np.int64))
+        return binary_column(ids, bounds).to_pylist()
 
 
 @cache
@@ -128,11 +144,26 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary writes each as one character."""
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    sizes = np.fromiter((len(token or "") for token in tokens), np.int32)
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
+
+
+def _last_blanks(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space or line feed stands there that surely ends its run."""
+    opens = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    opens[blanks] = ~_MAY_START_SPACE[data[blanks + 1]]
+    return opens
+
+
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cuts between texts, before the last blank of a run, and between a letter and . or ,"""
-    is_bound = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_bound[blanks] = ~_MAY_START_SPACE[data[blanks + 1]]
+    is_bound = _last_blanks(data)
     after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_bound[1:-1] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_bound[offsets] = True
