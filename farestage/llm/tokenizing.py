@@ -107,8 +107,7 @@ class Encoder:
         stands_alone = np.ones(len(offsets), bool)
         if self._by_word:
             # Words that would be cut off any text before them can share one, which is quicker.
-            stands_alone = ~_last_blanks(np.frombuffer(data, np.uint8))[offsets]
-            stands_alone[:-1] |= np.diff(offsets) == 1
+            stands_alone = ~_last_blanks(np.frombuffer(data, np.uint8), offsets)[offsets]
             stands_alone[::_WORDS_PER_TEXT] = True
         texts = [data[start:end].decode() for start, end in pairwise(offsets[stands_alone])]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -153,17 +152,18 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return sizes
 
 
-def _last_blanks(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space or line feed stands there that surely ends its run."""
+def _last_blanks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each place holds a space or line feed that its own text follows with no other."""
     opens = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     opens[blanks] = ~_MAY_START_SPACE[data[blanks + 1]]
+    opens[offsets - 1] = False
     return opens
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cuts between texts, before the last blank of a run, and between a letter and . or ,"""
-    is_bound = _last_blanks(data)
+    is_bound = _last_blanks(data, offsets)
     after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_bound[1:-1] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_bound[offsets] = True

@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,7 @@ def test_looking_words_up_changes_no_id(tokenizer_file, name):
     encoder, library = Encoder(definition, "<u2"), Tokenizer.from_str(definition)
 
     @settings(deadline=None, max_examples=300)
+    @example(["\n\n", "0", " ", "a  ", "b", "."])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()))
     def check(texts):
         ids, offsets = encoder.encode(*flat_bytes(pa.array(texts, pa.string())))
