@@ -24,8 +24,9 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_WORD = 32
 _WORDS_PER_CALL = 8192
 _WORDS_PER_TEXT = 64
-# Control characters, and the bytes that start U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes that may start white space (control characters, U+0085, U+00A0, U+1680, U+2000 to U+205F
+# and U+3000), and the one that starts an added token, before which a text ends for the library.
+_MAY_PROLONG_BLANKS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,8 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            set(added["content"]) & set(" \n.,")
+            not added["content"].startswith("<")
+            or set(added["content"]) & set(" \n.,")
             or any(added[rule] for rule in ("lstrip", "rstrip", "single_word"))
             for added in definition["added_tokens"]
         )
@@ -156,7 +158,7 @@ def _last_blanks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each place holds a space or line feed that its own text follows with no other."""
     opens = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    opens[blanks] = ~_MAY_START_SPACE[data[blanks + 1]]
+    opens[blanks] = ~_MAY_PROLONG_BLANKS[data[blanks + 1]]
     opens[offsets - 1] = False
     return opens
 

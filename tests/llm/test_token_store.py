@@ -1,5 +1,6 @@
 """Token ids against the library's own, and their round trip through the binary files."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -30,7 +31,7 @@ def test_looking_words_up_changes_no_id(tokenizer_file, name):
     encoder, library = Encoder(definition, "<u2"), Tokenizer.from_str(definition)
 
     @settings(deadline=None, max_examples=300)
-    @example(["\n\n", "0", " ", "a  ", "b", "."])
+    @example(["\n\n", "0", " ", "a  ", "b", ".", " \n\n<|endoftext|>"])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()))
     def check(texts):
         ids, offsets = encoder.encode(*flat_bytes(pa.array(texts, pa.string())))
@@ -38,6 +39,9 @@ def test_looking_words_up_changes_no_id(tokenizer_file, name):
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
     check()
+    chance = random.Random(1)
+    many = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(10))) for _ in range(30_000)]
+    check.hypothesis.inner_test(many)
 
 
 @settings(deadline=None)
