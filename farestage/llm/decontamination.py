@@ -3,6 +3,7 @@
 Only built-in Spark functions are used.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from math import ceil
 
@@ -111,7 +112,8 @@ def find_leaks(
     )
     words = F.slice("tokens", F.col("position") + 1, F.col("width")).alias("words")
     found = materialize(reduce(DataFrame.union, hits).select(*KEY, "position", "hash", words))
-    alignments = _alignments(found.join(index, "hash"))
+    found = found.withColumn("wording", _wording(F.col("words")))
+    alignments = _alignments(found.join(index, ["hash", "wording"]))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     changed = F.exists("slots", lambda slot: slot.was != slot.now)
     leaks = (
@@ -148,16 +150,12 @@ def template(token: Column) -> Column:
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as written, in lower case and in upper case.
+    """The windows of each item as written, in lower case, in upper case and capitalised.
 
     Names show only by their capitals, so copies in one case throughout have templates of their own.
     """
     item = F.struct("item_id", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("text"))
-    cased = F.array(
-        "tokens",
-        F.transform("tokens", lambda token: F.lower(token)),
-        F.transform("tokens", lambda token: F.upper(token)),
-    )
+    cased = F.array("tokens", *(_in_case("tokens", case) for case in (F.lower, F.upper, F.initcap)))
     width = F.least(F.lit(window), "item.size")
     stretches = F.transform(
         F.sequence(F.lit(1), F.col("item.size") - width + 1), lambda at: F.slice("cased", at, width)
@@ -167,6 +165,7 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
         .select("item", F.posexplode(stretches).alias("item_position", "item_words"))
         .withColumn("template", F.transform("item_words", lambda token: template(token)))
         .withColumns({"hash": F.xxhash64("template"), "width": F.size("template")})
+        .withColumn("wording", _wording(F.col("item_words")))
     )
 
 
@@ -186,12 +185,8 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and offset: the tokens ``covered`` and how the ``slots`` changed."""
-    was, now = (F.transform(side, lambda word: F.lower(word)) for side in ("item_words", "words"))
-    n_slots = F.size(F.filter("template", _is_slot))
-    telling = matches.withColumns({"was": was, "now": now}).where(
-        (2 * n_slots <= F.col("width")) | (F.col("was") == F.col("now"))
-    )
-    aligned = telling.select(
+    sides = {"was": _in_case("item_words", F.lower), "now": _in_case("words", F.lower)}
+    aligned = matches.withColumns(sides).select(
         *KEY,
         "item",
         "item_position",
@@ -210,5 +205,18 @@ def _consistency(slots: Column) -> Column:
     return F.coalesce(F.try_divide(values, F.size(slots)), F.lit(1.0))
 
 
+def _wording(words: Column) -> Column:
+    """A further join key: the words of a window that is mostly slots, and 0 for all others.
+
+    Without it, every row of numbers in the corpus would meet every such row in the benchmark.
+    """
+    slots = F.size(F.filter(words, lambda word: _is_slot(template(word))))
+    return F.when(2 * slots > F.size(words), F.xxhash64(_in_case(words, F.lower))).otherwise(0)
+
+
+def _in_case(words: Column | str, case: Callable[[Column], Column]) -> Column:
+    return F.transform(words, lambda word: case(word))
+
+
 def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)

@@ -13,6 +13,8 @@ _CODES = np.arange(256)[:, None] >> 2 * np.arange(_PER_CONTROL) & 3
 # The four lengths in each control byte, and the bits that a value of each length fills.
 _LENGTHS = (_CODES + 1).astype(np.uint8)
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+# For each length less one: which of a value's four bytes are stored, as four packed flags.
+_STORED = np.tri(4, dtype=bool).view(np.uint32).ravel()
 
 
 def control_sizes(counts: np.ndarray) -> np.ndarray:
@@ -28,7 +30,7 @@ def encode(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     slots = np.zeros(len(in_use), np.uint8)
     slots[in_use] = codes
     control = slots[0::4] | slots[1::4] << 2 | slots[2::4] << 4 | slots[3::4] << 6
-    stored = (_MASKS & 0x01010101).astype("<u4").take(codes + 1).view(bool)
+    stored = _STORED.take(codes).view(bool)
     return control, values.view(np.uint8).compress(stored), offsets_of(codes + 1)[offsets]
 
 

@@ -48,6 +48,7 @@ def test_changed_values_are_caught_if_the_slots_agree(large_spark, hashes_per_pa
         f"{prose(1, 100_000)} {ASKED}": ([1], 1.0, False),
         ASKED.upper().replace(" ", "!!\n"): ([1], 1.0, False),
         ASKED.lower(): ([1], 1.0, False),
+        ASKED.title(): ([1], 1.0, False),
         f"{changed} {SHORT}": ([1, 2], 1.0, True),
         "So, which river flows through Oster, then?": ([2], 1.0, True),
         " ".join(ASKED.split()[:13]): ([1], 13 / len(ASKED.split()), False),
