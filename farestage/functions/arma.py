@@ -109,7 +109,8 @@ def _climb(batch: _Batch, p: int, centre: np.ndarray) -> np.ndarray:
     while (rows := np.flatnonzero(step >= _FINAL_STEP)).size:
         offsets = np.hstack((step[rows, None, None] * moves, _STRIDES * heading[rows, None]))
         best = _likeliest(batch[rows], p, np.clip(centre[rows, None] + offsets, -_LIMIT, _LIMIT))
-        step[rows] *= np.where((best != centre[rows]).any(axis=1), 1.5, 0.4)
+        growth = np.where((best != centre[rows]).any(axis=1), 1.5, 0.4)
+        step[rows] = np.minimum(step[rows] * growth, _LIMIT)
         heading[rows] = 0.75 * heading[rows] + best - centre[rows]
         centre[rows] = best
     return centre

@@ -44,6 +44,7 @@ def merge_to(
     """Keep a summary with a row per ``key`` in a table whose ``partition`` depends on that alone.
 
     Each batch is summarized, and ``combine`` merges those rows with the stored ones of their keys.
+    A stream of tickets first loses the copies of rows that earlier batches had.
     """
     schema = combine(summarize(stream)).withColumn(_PART, partition).schema
     table = StoredTable(stream.sparkSession, path, schema, _PART, layout)
