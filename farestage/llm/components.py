@@ -18,11 +18,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     loop = LoopScratch(links.sparkSession)
     while True:
         with loop.step():
-            edges = materialize(edges.distinct())
-            if _are_stars(edges):
-                return edges
-            parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        edges = _lifted(edges, parents)
+            edges = materialize(edges)
+            parents = materialize(_parents(edges))
+        if parents.where(~F.col("is_leaf")).count() == 0:
+            return parents.select("node", F.col("parent").alias("root"))
+        edges = _lifted(edges, parents.drop("is_leaf"))
+
+
+def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of :func:`component_roots` once further ``links`` between its roots count too."""
+    further = component_roots(links)
+    moved = roots.join(further.toDF("root", "above"), "root", "left")
+    return further.union(moved.select("node", F.coalesce("above", "root")))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -30,10 +37,16 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_child", "node"))
-    uses = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("uses"))
-    return uses.where((F.col("is_child") == 1) & (F.col("uses") > 1)).count() == 0
+def _parents(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node that has a smaller one, and whether it has no other."""
+    node, root = F.col("node"), F.col("root")
+    ways = (F.struct(a.alias("node"), b.alias("other")) for a, b in ((node, root), (root, node)))
+    return (
+        edges.select(F.inline(F.array(*ways)))
+        .groupBy("node")
+        .agg(F.min("other").alias("parent"), (F.min("other") == F.max("other")).alias("is_leaf"))
+        .where(F.col("parent") < node)
+    )
 
 
 def _lifted(edges: DataFrame, parents: DataFrame) -> DataFrame:

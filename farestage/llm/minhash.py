@@ -17,9 +17,9 @@ from xxhash import xxh3_128_digest
 
 from farestage.functions.arithmetic import heaviest, or_zero
 from farestage.llm.arrays import by_bytes, flat_bytes, flat_lists
-from farestage.llm.components import component_roots, with_root
+from farestage.llm.components import component_roots, merged_roots, with_root
 from farestage.llm.documents import KEY, by_key, keyed_texts, never_broadcast, packed_rows
-from farestage.llm.shingles import Similarity, shingle_sets, spanning_links
+from farestage.llm.shingles import Similarity, merged_labels, shingle_sets
 from farestage.llm.tiles import tile_pairs
 from farestage.scratch import keeps_only_result, materialize
 
@@ -57,7 +57,7 @@ def near_duplicate_groups(
 
     grouped = with_root(nodes.select("node", "digest", "key.doc_id"), roots)
     names = materialize(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    named = materialize(grouped.join(names, "root").select("digest", "component_id"))
+    named = grouped.join(names, "root").select("digest", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(named, "digest", "left").select(
         *KEY,
@@ -154,8 +154,7 @@ def _link_across_blocks(
     hopeful = _within_reach(materialize(placed.join(divided, "hub").join(sets, "node")), rule)
     in_main = F.col("root") == F.col("main")
     dealt = tile_pairs(hopeful, "hub", ~in_main, F.col("load"))
-    links = materialize(_link(dealt, ["hub", "low_tile", "high_tile"], in_main, rule))
-    return roots if links.isEmpty() else component_roots(links.union(roots))
+    return merged_roots(roots, _link(dealt, ["hub", "low_tile", "high_tile"], in_main, rule))
 
 
 def _within_reach(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -182,15 +181,16 @@ def _within_reach(members: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _link(dealt: DataFrame, task: list[str], is_central: Column, rule: Similarity) -> DataFrame:
+    """Links from each ``root`` to the smallest that its task's near copies connect it with."""
     least_shared = rule.least_shared()
 
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by([("is_central", "descending")])
         values, offsets = flat_lists(block["shingles"].combine_chunks())
         labels = block["root"].to_numpy()
-        links = spanning_links(values.to_numpy(), offsets, labels, rule, least_shared)
-        a, b = block["node"].to_numpy()[np.array(links, int).reshape(-1, 2)].T
-        return pa.table({"a": a, "b": b})
+        merged = merged_labels(values.to_numpy(), offsets, labels, rule, least_shared)
+        a, firsts = np.unique(labels, return_index=True)
+        return pa.table({"a": a, "b": merged[firsts]})
 
     rows = dealt.select(*task, "node", "root", "shingles", is_central.alias("is_central"))
     return rows.groupBy(*task).applyInArrow(link, "a long, b long")

@@ -54,10 +54,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     return sets
 
 
-def spanning_links(
+def merged_labels(
     values: np.ndarray, offsets: np.ndarray, labels: np.ndarray, rule: Similarity, least_shared: int
-) -> list[tuple[int, int]]:
-    """Verified links that connect all near copies among some sets, one link per merger.
+) -> np.ndarray:
+    """For each of some sets, the smallest label that verified near copies connect it with.
 
     Sets with equal ``labels`` are connected already and never compared. The first set should be a
     central one: whatever gets connected to it need not search by itself.
@@ -68,7 +68,7 @@ def spanning_links(
     sketches = np.full((len(sizes), rule.sketch_size), len(distinct), np.int32)
     in_use = np.arange(rule.sketch_size) < retained[:, None]
     sketches[in_use] = codes[arrays.ranges(offsets[:-1], retained)]
-    waiting, links = np.ones(len(sizes), bool), []
+    waiting = np.ones(len(sizes), bool)
     for probe in range(len(sizes)):
         if probe and labels[probe] == labels[0]:
             continue
@@ -85,10 +85,9 @@ def spanning_links(
         hits = np.flatnonzero(in_probe[codes[arrays.ranges(offsets[others], sizes[others])]])
         common = np.diff(np.searchsorted(hits, arrays.offsets_of(sizes[others])))
         linked = others[100 * common >= rule.percent * (sizes[others] + sizes[probe] - common)]
-        merged, firsts = np.unique(labels[linked], return_index=True)
-        links += [(probe, other) for other in linked[firsts].tolist()]
-        labels[np.isin(labels, merged)] = labels[probe]
-    return links
+        merged = labels[np.append(linked, probe)]
+        labels[np.isin(labels, merged)] = merged.min()
+    return labels
 
 
 def _union_sketch_overlap(
