@@ -19,8 +19,8 @@ from farestage.llm.arrays import binary_column, by_bytes, flat_bytes, offsets_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
-_BATCH_BYTES = 1 << 21
-_REMEMBERED_WORDS = 500_000
+_BATCH_BYTES = 1 << 20
+_REMEMBERED_WORDS = 340_000
 _LONGEST_WORD = 32
 _WORDS_PER_CALL = 8192
 _WORDS_PER_TEXT = 64
