@@ -149,7 +149,7 @@ CASES = {
     ),
     "kpis_at_actual_fares": Case(
         sales("date", *([october(day)] for day in (9, 10, 12)), [None], bus_type="CITY", amount=6),
-        [(None, 4, 1, 16.0, 1500.0, 16 / 1500, 0.6)],
+        [(None, 4, 1, 16.0, 1500.0, 0.6, 16 / 1500)],
         TARIFFS,
     ),
     "ticket_measures": Case(
