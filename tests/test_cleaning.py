@@ -120,7 +120,7 @@ def test_a_pair_with_only_unreadable_ticket_numbers_counts_zero(tickets):
 
 
 def test_each_series_spans_its_own_dates(tickets):
-    series = demand.with_difference(demand.fill_gaps(demand.daily_route_passengers(tickets)))
+    series = demand.daily_series(demand.daily_route_passengers(tickets))
     north = zip(range(1, 5), [4, 0, 0, 3], [None, -4, 0, 3])
     expected = [("NORTH", datetime.date(2023, 6, day), *values) for day, *values in north]
     assert_same_rows(series.collect(), [*expected, ("SOUTH", datetime.date(2023, 6, 2), 1, None)])
