@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farestage.functions.arithmetic import constant_array, heaviest
-from farestage.llm.documents import KEY, by_key, evaluated_once, keyed_texts
+from farestage.llm.documents import KEY, by_key, evaluated_once, keyed_texts, never_broadcast
 from farestage.llm.license_templates import RESERVED, TEMPLATES
 from farestage.scratch import keeps_only_result, materialize
 
@@ -48,7 +48,7 @@ def scan_licenses(
     path = F.col("path").cast("string")
     governs = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     keyed = keyed_texts(files, path.alias("path"), governs.alias("governs"))
-    own = materialize(_own_licenses(keyed, templates, cues, min_similarity))
+    own = never_broadcast(materialize(_own_licenses(keyed, templates, cues, min_similarity)))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     directory = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     listed = by_key(keyed.drop("text")).join(by_key(own), ["key", "governs"], "left")
@@ -64,7 +64,8 @@ def scan_licenses(
     )
     origin = F.when(F.isnotnull("own"), "own").when(F.isnotnull("inherited"), "inherited")
     chosen = F.coalesce("own", "inherited")
-    return listed.join(materialize(_inherited(listed)), "directory", "left").select(
+    inherited = never_broadcast(materialize(_inherited(listed)))
+    return listed.join(inherited, "directory", "left").select(
         "doc_id",
         "path",
         chosen["license"].alias("license"),
@@ -92,7 +93,7 @@ def _own_licenses(
     )
     distinct = passages.select("passage", "wording").dropDuplicates(["passage"])
     nearest = _nearest_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
-    matched = passages.join(materialize(nearest), "passage")
+    matched = passages.join(never_broadcast(materialize(nearest)), "passage")
     preference = F.struct(
         F.col("license") == RESERVED, -F.col("evidence"), "license", -F.col("similarity")
     )
@@ -121,7 +122,7 @@ def _nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
         heaviest("license", "evidence").alias("license"), F.max("evidence").alias("evidence")
     )
     similarity = F.round(F.col("evidence") / F.col("norm"), 6)
-    return nearest.join(norms, "passage").withColumn("similarity", similarity).drop("norm")
+    return nearest.join(never_broadcast(norms), "passage").withColumn("similarity", similarity)
 
 
 def _template_postings(
@@ -177,7 +178,7 @@ def _inherited(listed: DataFrame) -> DataFrame:
         .select("directory")
         .distinct()
         .withColumn("ancestor", F.explode(ancestors))
-        .join(materialize(licensed), "ancestor")
+        .join(never_broadcast(materialize(licensed)), "ancestor")
         .groupBy("directory")
         .agg(F.max_by("found", F.size("ancestor")).alias("inherited"))
     )
