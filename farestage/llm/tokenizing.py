@@ -1,4 +1,4 @@
-"""Token ids from the ``tokenizers`` library, which is asked only once for each distinct word."""
+"""Token ids from the ``tokenizers`` library, which is not asked again for remembered words."""
 
 import json
 import os
@@ -15,13 +15,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from farestage.llm.arrays import binary_column, by_bytes, flat_bytes, offsets_of, ranges
+from farestage.llm.word_memory import WordMemory, word_keys
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
 _BATCH_BYTES = 1 << 20
-_REMEMBERED_WORDS = 340_000
-_LONGEST_WORD = 32
 _WORDS_PER_CALL = 8192
 _WORDS_PER_TEXT = 64
 # The bytes that may start white space (control characters, U+0085, U+00A0, U+1680, U+2000 to U+205F
@@ -75,33 +74,32 @@ class Encoder:
         self._id_type = np.dtype(id_type)
         self._by_word = _splits_at_spaces(json.loads(definition))
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._memory = WordMemory(self._id_type)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts that lie at ``offsets`` in UTF-8 ``data``, and their own offsets."""
         bounds = _word_bounds(data, offsets) if self._by_word else np.unique(offsets)
-        words = binary_column(data, bounds).dictionary_encode()
-        packed, packed_offsets = flat_bytes(self._packed_ids(words.dictionary.to_pylist()))
-        starts, which = packed_offsets // self._id_type.itemsize, words.indices.to_numpy()
-        sizes = np.diff(starts)[which]
-        ids = packed.view(self._id_type)[ranges(starts[which], sizes)]
-        return ids, offsets_of(sizes)[np.searchsorted(bounds, offsets)]
-
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indices, self._ask_library([words[at] for at in indices])):
-                packed[index] = ids
-        # Frequent words are met early, so a full memory already holds the useful ones.
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update(
-            (words[at], packed[at]) for at in missing[:room] if len(words[at]) <= _LONGEST_WORD
+        keys = word_keys(data, bounds)
+        starts, sizes = self._memory.find(keys)
+        missing = np.flatnonzero(sizes == 0)
+        words = binary_column(data, bounds).take(missing).dictionary_encode()
+        new_words, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        answers = (
+            self._ask_library(new_words[first : first + _WORDS_PER_CALL])
+            for first in range(0, max(len(new_words), 1), _WORDS_PER_CALL)
         )
-        return pa.array(packed, pa.large_binary())
-
-    def _ask_library(self, words: list[bytes]) -> list[bytes]:
+        new_ids, new_sizes = map(np.concatenate, zip(*answers))
+
+        sizes[missing] = new_sizes[which]
+        places = offsets_of(sizes)
+        ids = self._memory.ids.take(ranges(starts, sizes), mode="clip")
+        asked = ranges(offsets_of(new_sizes)[which], sizes[missing])
+        ids[ranges(places[missing], sizes[missing])] = new_ids[asked]
+        self._memory.add(keys[missing[np.unique(which, return_index=True)[1]]], new_ids, new_sizes)
+        return ids, places[np.searchsorted(bounds, offsets)]
+
+    def _ask_library(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after the other, and how many each word has."""
         words = [word.decode(errors="replace").encode() for word in words]
         offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         data = b"".join(words)
@@ -118,7 +116,7 @@ class Encoder:
             bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         else:
             bounds = offsets_of(np.fromiter(map(len, lists), np.int64))
-        return binary_column(ids, bounds).to_pylist()
+        return ids, np.diff(bounds)
 
 
 @cache

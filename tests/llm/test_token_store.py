@@ -16,6 +16,7 @@ from farestage.llm import jobs, varint
 from farestage.llm.arrays import flat_bytes, offsets_of
 from farestage.llm.token_store import read_blocks, read_token_store, write_token_store
 from farestage.llm.tokenizing import Encoder
+from farestage.llm.word_memory import WordMemory, word_keys
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 
@@ -53,6 +54,18 @@ def test_any_lists_of_values_come_back(lists):
     assert varint.decode(control, data, counts).tolist() == values.tolist()
 
 
+def test_the_memory_tells_words_apart_and_stops_when_full():
+    def keys(*words: bytes) -> np.ndarray:
+        return word_keys(*flat_bytes(pa.array(words)))
+
+    memory = WordMemory(np.dtype("<u2"), capacity=3)
+    memory.add(keys(b"a", b"b" * 24, b"b" * 23), np.arange(6), np.array([1, 2, 3]))
+    memory.add(keys(b"late"), np.array([9]), np.array([1]))
+    starts, sizes = memory.find(keys(b"b" * 23, b"a", b"a\0", b"b" * 24, b"b" * 25, b"late"))
+    found = [memory.ids[start : start + size].tolist() for start, size in zip(starts, sizes)]
+    assert found == [[3, 4, 5], [0], [], [], [], []]
+
+
 def test_the_bytes_of_a_known_list():
     control, data, offsets = varint.encode(np.array([255, 256, 2**16, 2**24, 1]), np.array([0, 5]))
     assert control.tolist() == [0b11_10_01_00, 0] and offsets.tolist() == [0, 11]
