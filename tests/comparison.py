@@ -17,6 +17,8 @@ TABLES = (
     "pair_searches",
     "route_stages",
     "bus_fares",
+    "documents",
+    "embeddings",
 )
 
 _SPARK_TYPES = {
@@ -33,7 +35,8 @@ def run_sql(data_dir, text: str) -> list[tuple]:
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
     return connection.execute(text).fetchall()
 
 
