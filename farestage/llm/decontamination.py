@@ -10,13 +10,16 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestage.llm.documents import KEY, by_key, evaluated_once, keyed_texts, packed_rows
+from farestage.llm.documents import KEY, by_key, keyed_texts, packed_rows
+from farestage.operators.spreading import spread
 from farestage.scratch import keeps_only_result, materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers in digits, with any separators between them, and words of any script.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+"
+# Tokens that start with 0 to 9, and no others, sort before this character.
+_AFTER_DIGITS = ":"
 # English number words.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -86,7 +89,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document key and ``item_id`` in it, with ``coverage`` and ``reparameterised``.
 
-    Both sides become :func:`template` tokens, and all their stretches of ``window`` tokens are
+    Both sides become :func:`templates`, and all their stretches of ``window`` tokens are
     joined by hash. Matches at one offset between item and document form an alignment. It counts if
     its slots are consistent: in ``min_consistency`` of the substitutions or more, one value stands
     for one value throughout. A document holds an item once such alignments cover ``min_tokens`` of
@@ -112,7 +115,7 @@ def find_leaks(
     )
     words = F.slice("tokens", F.col("position") + 1, F.col("width")).alias("words")
     found = materialize(reduce(DataFrame.union, hits).select(*KEY, "position", "hash", words))
-    found = found.withColumn("wording", _wording(F.col("words")))
+    found = found.withColumn("wording", _wording(F.col("words"), templates(F.col("words"))))
     alignments = _alignments(found.join(index, ["hash", "wording"]))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     changed = F.exists("slots", lambda slot: slot.was != slot.now)
@@ -134,38 +137,46 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def template(token: Column) -> Column:
-    """The placeholder of a number, a unit or a capitalised name; else the word in lower case."""
+def templates(words: Column) -> Column:
+    """Each number, unit and capitalised name as its placeholder, and other words in lower case."""
 
-    def classify(lower: Column) -> Column:
-        is_name = (token != lower) & ~lower.isin(_OPENERS) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
+    def classify(word: Column, lower: Column) -> Column:
+        listed = F.when(lower.isin(_UNITS), UNIT).otherwise(NUMBER)
         return (
-            F.when(F.ascii(token).between(ord("0"), ord("9")) | lower.isin(_NUMBER_WORDS), NUMBER)
-            .when(lower.isin(_UNITS), UNIT)
-            .when(is_name, NAME)
+            F.when(lower.isin(_NUMBER_WORDS + _UNITS), listed)
+            .when(word < _AFTER_DIGITS, NUMBER)
+            .when(word == lower, word)
+            .when(~lower.isin(_OPENERS) & word.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
             .otherwise(lower)
         )
 
-    return evaluated_once(F.lower(token), classify)
+    return F.zip_with(words, _in_case(words, F.lower), classify)
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
     """The windows of each item as written, in lower case, in upper case and capitalised.
 
     Names show only by their capitals, so copies in one case throughout have templates of their own.
+    Windows are many times the size of their items, so even a small benchmark is dealt to all tasks.
     """
     item = F.struct("item_id", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("text"))
     cased = F.array("tokens", *(_in_case("tokens", case) for case in (F.lower, F.upper, F.initcap)))
     width = F.least(F.lit(window), "item.size")
-    stretches = F.transform(
-        F.sequence(F.lit(1), F.col("item.size") - width + 1), lambda at: F.slice("cased", at, width)
-    )
+    first = F.col("item_position") + 1
     return (
-        items.select(item.alias("item"), F.explode(F.array_distinct(cased)).alias("cased"))
-        .select("item", F.posexplode(stretches).alias("item_position", "item_words"))
-        .withColumn("template", F.transform("item_words", lambda token: template(token)))
+        # Spark would skip a shuffle by the very columns that made the items distinct.
+        spread(items, F.xxhash64("item_id", "tokens"))
+        .select(item.alias("item"), F.explode(F.array_distinct(cased)).alias("cased"))
+        .withColumn("templates", templates(F.col("cased")))
+        .withColumn("item_position", F.explode(F.sequence(F.lit(0), F.col("item.size") - width)))
+        .select(
+            "item",
+            "item_position",
+            F.slice("cased", first, width).alias("item_words"),
+            F.slice("templates", first, width).alias("template"),
+        )
         .withColumns({"hash": F.xxhash64("template"), "width": F.size("template")})
-        .withColumn("wording", _wording(F.col("item_words")))
+        .withColumn("wording", _wording(F.col("item_words"), F.col("template")))
     )
 
 
@@ -175,7 +186,7 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     return (
         keyed_texts(docs)
         .select(*KEY, tokens(F.col("text")).alias("tokens"))
-        .withColumn("templates", F.transform("tokens", lambda token: template(token)))
+        .withColumn("templates", templates(F.col("tokens")))
         .withColumn("width", F.explode(F.lit(widths)))
         # An outer explode keeps Spark from tokenising once more, only to skip empty texts.
         .select("*", F.posexplode_outer("templates").alias("position", "first"))
@@ -205,12 +216,12 @@ def _consistency(slots: Column) -> Column:
     return F.coalesce(F.try_divide(values, F.size(slots)), F.lit(1.0))
 
 
-def _wording(words: Column) -> Column:
+def _wording(words: Column, template: Column) -> Column:
     """A further join key: the words of a window that is mostly slots, and 0 for all others.
 
     Without it, every row of numbers in the corpus would meet every such row in the benchmark.
     """
-    slots = F.size(F.filter(words, lambda word: _is_slot(template(word))))
+    slots = F.size(F.filter(template, _is_slot))
     return F.when(2 * slots > F.size(words), F.xxhash64(_in_case(words, F.lower))).otherwise(0)
 
 

@@ -64,6 +64,14 @@ def test_changed_values_are_caught_if_the_slots_agree(large_spark, hashes_per_pa
     assert_same_rows(found.collect(), [(n, bool(cases[text][0]), *cases[text]) for n, text in rows])
 
 
+def test_many_items_and_a_very_long_one(spark):
+    items = [*((n, prose(f"item {n}", 20)) for n in range(100)), (100, prose("long item", 2000))]
+    ending = " ".join(items[100][1].split()[-500:])
+    docs = documents(spark, [(1, f"{items[7][1]}. {items[93][1]}"), (2, ending), (3, prose(3, 50))])
+    found = flag_contaminated(docs, benchmark(spark, items)).select("doc_id", "items", "coverage")
+    assert_same_rows(found.collect(), [(1, [7, 93], 1.0), (2, [100], 0.25), (3, [], 0.0)])
+
+
 def test_leaking_rows_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, [(1, ASKED), (1, "clean"), (None, SHORT), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(1, ASKED), (None, SHORT)]))
