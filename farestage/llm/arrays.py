@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,14 @@ def runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.concatenate((starts[1:], (len(opens),)))[: len(starts)] - starts
 
 
+def widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
+    """From a value for every stretch of ``width`` to one for every stretch of ``wanted``."""
+    while width < wanted:
+        step = min(width, wanted - width)
+        values, width = combine(values[:-step], values[step:]), width + step
+    return values
+
+
 def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """The 64-bit word that starts at each byte, with zeros beyond the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))

@@ -109,10 +109,14 @@ def embedding_groups(
 
 
 def texts_without_repeated_lines(
-    spark: SparkSession, data_dir: str, *, unit: str = "line"
+    spark: SparkSession, data_dir: str, *, unit: str = "line", passage_words: int = 50
 ) -> DataFrame:
-    """Every document without the lines, or paragraphs, that an earlier one already has."""
-    cleaned = line_dedup.remove_repeated_units(read_table(spark, data_dir, "documents"), unit=unit)
+    """Every document without the lines, or paragraphs, that an earlier one already has.
+
+    Passages of ``passage_words`` go even where they were pasted into another line; 0 leaves them.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = line_dedup.remove_repeated_units(docs, unit=unit, passage_words=passage_words)
     return cleaned.withColumn("n_removed", spans.total_length(F.col("removed")))
 
 

@@ -6,79 +6,108 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from farestage.llm import spans
-from farestage.llm.arrays import by_bytes
+from farestage.llm import arrays, spans
 from farestage.llm.documents import KEY, keyed_texts, texts
+from farestage.llm.shingles import word_hashes
 from farestage.scratch import keeps_only_result, materialize
 
 # What ends a unit: a line feed, or a line feed and any blank lines, one at least.
 UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n\s*\n"}
 
-_BATCH_BYTES = 1 << 22
+_STRETCH_SHARE = 0.7
+_BATCH_BYTES = 1 << 19
+_FOUND = pa.schema(
+    {"row": pa.int64(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}
+)
 
 
 def remove_repeated_units(
-    docs: DataFrame, *, unit: str = "line", min_chars: int = 30, rank: Column | None = None
+    docs: DataFrame,
+    *,
+    unit: str = "line",
+    min_chars: int = 30,
+    passage_words: int = 0,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Keep each line or paragraph only where it occurs first, and cut it out everywhere else.
 
     Units are compared after NFKC normalisation, case folding and collapsing white space. Those left
-    with fewer than ``min_chars`` characters repeat by chance and always stay. The first occurrence
+    with fewer than ``min_chars`` characters repeat by chance and do not count. The first occurrence
     is that of the lowest ``rank``, a number computed from the document's columns; ties go by id,
     text hash and offset. Null ranks and ids come last.
 
+    A passage that was pasted into another line, or wrapped anew, shares no line with its source.
+    With ``passage_words``, stretches of 70% of that many words are units too, compared without
+    their white space and with A to Z in lower case. Their own words decide where they begin, so
+    every repeated passage of that length is found. Of 50 words, up to 15 at either end may stay,
+    and twice as many where the passage only repeats a few words over and over.
+
     One row per input row: ``doc_id``, the remaining ``text`` as it was written, and ``removed``,
-    the span of each unit cut, with its line ends, in UTF-8 bytes of the original text. Null and
-    empty texts stay as they are, and units may have any length. Rows equal in id and text are one
-    document listed twice, and get the same result. No rows give no rows.
+    the span of each unit cut, with the white space that ends it, in UTF-8 bytes of the original
+    text. Units that overlap give one span. Null and empty texts stay as they are, and units may
+    have any length. Rows equal in id and text are one document listed twice, and get the same
+    result. No rows give no rows.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
+    if passage_words < 0:
+        raise ValueError("passage_words must not be negative")
     order = F.lit(0) if rank is None else rank
-    ranked = keyed_texts(docs, order.cast("double").alias("rank"))
-    marked = spans.with_spans(texts(docs), _later_occurrences(ranked, unit, min_chars))
+    units = keyed_texts(docs, order.cast("double").alias("rank")).mapInArrow(
+        partial(_digest_units, re.compile(UNIT_ENDS[unit]), max(min_chars, 1), passage_words),
+        "doc_id long, text_hash long, rank double, start int, end int, digest binary",
+    )
+    marked = spans.with_spans(texts(docs), _later_occurrences(units))
     text, removed = F.col("row.text"), F.col("removed")
     left = F.when(F.size(removed) > 0, spans.bytes_outside(text, removed).cast("string"))
     return marked.select("row.doc_id", left.otherwise(text).alias("text"), removed)
 
 
 @keeps_only_result
-def _later_occurrences(ranked: DataFrame, unit: str, min_chars: int) -> DataFrame:
-    units = materialize(
-        ranked.mapInArrow(
-            partial(_digest_units, re.compile(UNIT_ENDS[unit]), max(min_chars, 1)),
-            "doc_id long, text_hash long, rank double, start int, end int, digest binary",
-        )
-    )
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    repeated = _repeated(units)
     place = F.struct(*KEY, "start")
     first = F.min_by(place, F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), place))
-    groups = units.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
-    firsts = materialize(groups.where(F.col("copies") > 1).drop("copies"))
-    later = units.join(firsts, "digest").where(place != F.col("first"))
-    removed = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return later.groupBy(*KEY).agg(removed.alias("removed"))
+    firsts = materialize(repeated.groupBy("digest").agg(first.alias("first")))
+    later = repeated.join(firsts, "digest").where(place != F.col("first"))
+    cuts = spans.ascending(F.collect_set(F.struct("start", "end")))
+    return later.groupBy(*KEY).agg(spans.merged(cuts, min_overlap=1).alias("removed"))
+
+
+@keeps_only_result
+def _repeated(units: DataFrame) -> DataFrame:
+    """The units whose digest occurs again. Most do not, and are spared the ranking."""
+    units = materialize(units)
+    counts = units.groupBy("digest").count()
+    shared = materialize(counts.where(F.col("count") > 1).select("digest"))
+    return units.join(shared, "digest", "semi")
 
 
 def _digest_units(
-    unit_end: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]
+    unit_end: re.Pattern, min_chars: int, passage_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        units = [
-            (row, *unit)
-            for row, text in enumerate(batch["text"].cast(pa.large_binary()).to_pylist())
-            for unit in _units(text or b"", unit_end, min_chars)
-        ]
-        if units:
-            rows, starts, ends, digests = zip(*units)
-            owners = batch.drop_columns("text").take(pa.array(rows))
-            places = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests)]
-            names = [*owners.column_names, "start", "end", "digest"]
-            yield pa.record_batch(owners.columns + places, names=names)
+    for batch in arrays.by_bytes(batches, "text", _BATCH_BYTES):
+        whole = _whole_units(batch["text"], unit_end, min_chars)
+        for found in filter(None, (whole, _stretches(batch["text"], passage_words))):
+            owners = batch.drop_columns("text").take(found["row"])
+            places = found.drop_columns("row")
+            names = owners.column_names + places.column_names
+            yield pa.record_batch(owners.columns + places.columns, names=names)
+
+
+def _whole_units(column: pa.Array, unit_end: re.Pattern, min_chars: int) -> pa.RecordBatch | None:
+    units = [
+        (row, *unit)
+        for row, text in enumerate(column.cast(pa.large_binary()).to_pylist())
+        for unit in _units(text or b"", unit_end, min_chars)
+    ]
+    return pa.record_batch(list(zip(*units)), schema=_FOUND) if units else None
 
 
 def _units(text: bytes, unit_end: re.Pattern, min_chars: int) -> Iterator[tuple[int, int, bytes]]:
@@ -88,3 +117,40 @@ def _units(text: bytes, unit_end: re.Pattern, min_chars: int) -> Iterator[tuple[
         normal = " ".join(unit.casefold().split())
         if len(normal) >= min_chars:
             yield start, end, xxh3_128_digest(normal.encode())
+
+
+def _stretches(column: pa.Array, passage_words: int) -> pa.RecordBatch | None:
+    if not passage_words:
+        return None
+    data, offsets = arrays.flat_bytes(column)
+    hashes, starts = word_hashes(data, offsets)
+    if len(hashes) < passage_words:
+        return None
+    bounds = np.searchsorted(starts, offsets)
+    width = round(_STRETCH_SHARE * passage_words)
+    rows, firsts = _winnow(hashes, bounds, width, passage_words)
+    ends = np.minimum(np.append(starts, len(data))[firsts + width], offsets[rows + 1])
+    words = memoryview(hashes)
+    digests = [xxh3_128_digest(words[first : first + width]) for first in firsts.tolist()]
+    places = (at - offsets[rows] for at in (starts[firsts], ends))
+    return pa.record_batch([rows, *places, digests], schema=_FOUND)
+
+
+def _winnow(
+    hashes: np.ndarray, bounds: np.ndarray, width: int, passage_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and first word of each stretch that has the least hash of some passage.
+
+    Every copy of a passage thus picks the same one (Schleimer, Wilkerson and Aiken, 2003).
+    """
+    choices = passage_words - width + 1
+    stretches = arrays.widen(hashes, 1, width, arrays.chain)
+    least = arrays.widen(stretches, 1, choices, np.minimum)
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    in_one_text = rows[: len(least)] == rows[passage_words - 1 :]
+    to_match = arrays.widen(np.pad(least * in_one_text, choices - 1), 1, choices, np.maximum)
+    firsts = np.flatnonzero(stretches == to_match)
+    # Where a few words repeat over and over, all stretches tie. Some are enough to cover them.
+    steps = (firsts - bounds[rows[firsts]]) // choices
+    needed = arrays.changes(stretches[firsts]) | arrays.changes(rows[firsts] << 32 | steps)
+    return rows[firsts[needed]], firsts[needed]

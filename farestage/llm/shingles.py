@@ -41,7 +41,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer than ``words``
     words is one shingle, and a text without words has none.
     """
-    hashes, starts = _word_hashes(data, offsets)
+    hashes, starts = word_hashes(data, offsets)
     bounds = np.searchsorted(starts, offsets).tolist()
     grams = [hashes]
     for ahead in range(1, words):
@@ -100,7 +100,7 @@ def _union_sketch_overlap(
     return (sampled & ~is_new).sum(axis=1), (sampled & is_new).sum(axis=1)
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's hash, summed over its 8-byte limbs, and where the word starts."""
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     joined = np.zeros(len(data) + 1, bool)

@@ -14,12 +14,16 @@ def with_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
 
 
-def merged(spans: Column) -> Column:
-    """Join the spans that touch or overlap. Both their starts and their ends must ascend."""
+def merged(spans: Column, min_overlap: int = 0) -> Column:
+    """Join the spans that share ``min_overlap`` bytes, which at 0 is those that touch.
+
+    Both their starts and their ends must ascend.
+    """
 
     def merge(spans: Column) -> Column:
         def apart(index: Column) -> Column:
-            return F.coalesce(F.get(spans, index).end < F.get(spans, index + 1).start, F.lit(True))
+            overlap = F.get(spans, index).end - F.get(spans, index + 1).start
+            return F.coalesce(overlap < min_overlap, F.lit(True))
 
         opening = F.filter(spans, lambda _, index: apart(index - 1))
         closing = F.filter(spans, lambda _, index: apart(index))
@@ -28,6 +32,11 @@ def merged(spans: Column) -> Column:
     return evaluated_once(spans, merge)
 
 
+def ascending(spans: Column) -> Column:
+    """As many spans over the same bytes, with both their starts and their ends in order."""
+    return F.zip_with(F.sort_array(spans.start), F.sort_array(spans.end), span)
+
+
 def span(start: Column, end: Column) -> Column:
     """The span from ``start`` up to ``end``."""
     return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))

@@ -5,7 +5,7 @@ short string in it, so equal windows have equal anchors wherever they stand, and
 their bucket. Neighbouring windows mostly share it, and travel together as one *segment* of text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -192,9 +192,10 @@ def _cut_slab(
     data: np.ndarray, begin: int, breaks: np.ndarray, window: int, anchor_length: int
 ) -> tuple[np.ndarray, ...]:
     words = arrays.eight_bytes_at(data[begin : begin + _SLAB_WINDOWS + window - 1])
-    hashes = _widen(arrays.mix(words[: 1 - WORD_BYTES]), WORD_BYTES, anchor_length, arrays.chain)
+    mixed = arrays.mix(words[: 1 - WORD_BYTES])
+    hashes = arrays.widen(mixed, WORD_BYTES, anchor_length, arrays.chain)
     choices = window - anchor_length + 1
-    anchors = _widen(hashes, 1, choices, np.minimum)
+    anchors = arrays.widen(hashes, 1, choices, np.minimum)
     opens = arrays.changes(anchors)
     opens[breaks[(breaks >= begin) & (breaks < begin + len(opens))] - begin] = True
     starts, windows = arrays.runs(opens)
@@ -208,14 +209,6 @@ def _cut_slab(
     return begin + starts, windows, chosen, np.minimum(uses, 2).astype(np.int8)
 
 
-def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for every stretch of ``width`` to one for every stretch of ``wanted``."""
-    while width < wanted:
-        step = min(width, wanted - width)
-        values, width = combine(values[:-step], values[step:]), width + step
-    return values
-
-
 def _find_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the windows of whole buckets, and report each segment's runs of repeated windows."""
     for large in batches:

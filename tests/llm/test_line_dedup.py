@@ -1,9 +1,11 @@
 """Repeated lines and paragraphs, against one pass that remembers all it has seen."""
 
 import re
+import textwrap
 import unicodedata
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from farestage.llm import jobs
@@ -35,10 +37,70 @@ def plain(result) -> list[tuple]:
     return [(row.doc_id, row.text, list(map(tuple, row.removed))) for row in result.collect()]
 
 
+def seen_before(rows, length: int, margin: int) -> list[set[int]]:
+    """Per row, the bytes of all runs of ``length`` words met earlier, less a margin of words."""
+    seen, results = set(), []
+    for _, text in rows:
+        words = list(re.finditer(rb"(\S+)\s*", (text or "").encode().lower()))
+        spelt, repeated = [word[1] for word in words], set()
+        for first in range(len(words) - length + 1):
+            run = tuple(spelt[first : first + length])
+            if run in seen:
+                spared = margin * (2 if len(set(run)) < 15 else 1)
+                repeated.update(range(first + spared, first + length - spared))
+            seen.add(run)
+        results.append({at for index in repeated for at in range(*words[index].span())})
+    return results
+
+
+def assert_passages_cut(rows, result) -> None:
+    """Repeated lines and the core of every repeated passage go, and nothing that is new."""
+    found, beyond_lines = {doc_id: rest for doc_id, *rest in plain(result)}, 0
+    bounds = zip(rows, brute_force(rows), seen_before(rows, 50, 15), seen_before(rows, 35, 0))
+    for (doc_id, text), (*_, lines), least, most in bounds:
+        left, removed = found.pop(doc_id)
+        in_lines = {at for span in lines for at in range(*span)}
+        gone = {at for span in removed for at in range(*span)}
+        assert in_lines | least <= gone <= in_lines | most
+        assert removed == sorted(removed) and len(gone) == sum(b - a for a, b in removed)
+        kept = bytes(byte for at, byte in enumerate((text or "").encode()) if at not in gone)
+        assert left == (text and kept.decode())
+        beyond_lines += len(gone - in_lines)
+    assert beyond_lines and not found
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = brute_force(sorted(sample_rows(sample_dir, "documents", "doc_id", "text")))
     assert any(removed for *_, removed in expected)
-    assert_same_rows(plain(jobs.texts_without_repeated_lines(spark, sample_dir)), expected)
+    cleaned = jobs.texts_without_repeated_lines(spark, sample_dir, passage_words=0)
+    assert_same_rows(plain(cleaned), expected)
+
+
+def test_the_sample_documents_lose_their_pasted_passages_too(spark, sample_dir):
+    rows = sorted(sample_rows(sample_dir, "documents", "doc_id", "text"))
+    assert_passages_cut(rows, jobs.texts_without_repeated_lines(spark, sample_dir))
+
+
+def test_passages_go_wherever_they_are_pasted(large_spark):
+    exact, short, wrapped, long = prose(1, 50), prose(2, 34), prose(3, 200), prose(4, 30_000)
+    halves = prose(5, 60).split()
+    texts = [
+        *ODD_TEXTS * 2,
+        *(f"é{n} {prose(n, n)} {exact} {n} {short} {prose(-n - 0.5, 9)}" for n in range(10, 40)),
+        *(exact, wrapped, textwrap.fill(wrapped.upper(), 25), f"{FIRST}\n{wrapped}\nown"),
+        *(" ".join(halves[:30]), " ".join(halves[30:]), " ".join(halves)),
+        *(f"a {long}", f"b {long} c {long}", "la " * 5000, f"and {'ha ho ' * 300}"),
+    ]
+    rows = [*enumerate(texts), (None, f"mine {exact}")]
+    docs = documents(large_spark, rows)
+    assert_passages_cut(rows, remove_repeated_units(docs, passage_words=50))
+
+
+def test_the_cuts_do_not_depend_on_the_neighbouring_rows(spark):
+    rows = [(n, f"{prose(n, n)} {prose(0, 70)} {'la ' * 90}") for n in range(1, 30)]
+    docs = documents(spark, rows)
+    layouts = (docs, docs.coalesce(1).sortWithinPartitions(F.desc("doc_id")))
+    assert_same_rows(*(plain(remove_repeated_units(one, passage_words=50)) for one in layouts))
 
 
 def test_odd_rows(large_spark):
@@ -67,5 +129,6 @@ def test_paragraphs_stay_in_the_best_ranked_document(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == {1: "", 2: FIRST, 3: both, 4: ""}
 
 
-def test_no_rows(spark):
-    assert remove_repeated_units(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("passage_words", [0, 50])
+def test_no_rows(spark, passage_words):
+    assert remove_repeated_units(documents(spark, []), passage_words=passage_words).collect() == []
