@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return rows with the columns they were given, whatever those are called. An empty table
 passes through every stage.
+
+Unless the session has chosen its own, the stages set its Arrow batch size to ``BATCH_SIZE``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from farestage.llm.tokenizing import load_vocabulary
 from farestage.scratch import LoopScratch, materialize
 from farestage.sources.tables import read_table
 
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and keep the texts that are more likely than not in one.
@@ -20,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. Rows with a null ``lang`` or id are judged like the others,
     and so is each of several repeated rows. If no row has a ``lang``, all texts with a letter stay.
     """
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
@@ -29,6 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A repeated row stays once, and texts without words are copies of nothing. A row with a null id
     stays only if no near copy has an id.
     """
+    _use_small_batches(spark)
     return minhash.drop_near_duplicates(docs)
 
 
@@ -37,6 +43,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents that lose all their text go, as long repeated rows do. Null and empty texts stay.
     """
+    _use_small_batches(spark)
     cut = suffix_dedup.cut_repeated_text(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -53,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text gives one piece, the end id.
     """
+    _use_small_batches(spark)
     pieces = packing.pack_along_curve(docs, load_vocabulary(spark))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
@@ -74,3 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.step():
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch lies several times outside the heap, in buffers that outlast their stage.
+
+    The setting is not undone, because a stage's result is computed only after it has returned.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from farestage.scratch import materialize
@@ -45,5 +46,14 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path, pl
     assert packed == {n: plain_ids(text) for n, text in (CLEAN | own).items()}
 
 
+@pytest.mark.parametrize("chosen", [None, "16m"])
+def test_batches_are_small_unless_the_session_chose_a_size(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(corpus_pipeline.BATCH_SETTING, chosen)
+    corpus_pipeline.keep_known_languages(session, documents(session, [], lang=pa.string()), "")
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING) == (chosen or corpus_pipeline.BATCH_SIZE)
+
+
 def test_no_rows_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
