@@ -109,14 +109,22 @@ def embedding_groups(
 
 
 def texts_without_repeated_lines(
-    spark: SparkSession, data_dir: str, *, unit: str = "line", passage_words: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    unit: str = "line",
+    passage_words: int = 50,
+    chance_count: int = 1,
 ) -> DataFrame:
     """Every document without the lines, or paragraphs, that an earlier one already has.
 
     Passages of ``passage_words`` go even where they were pasted into another line; 0 leaves them.
+    Short lines go like all others, unless the corpus has them only ``chance_count`` times or less.
     """
     docs = read_table(spark, data_dir, "documents")
-    cleaned = line_dedup.remove_repeated_units(docs, unit=unit, passage_words=passage_words)
+    cleaned = line_dedup.remove_repeated_units(
+        docs, unit=unit, passage_words=passage_words, chance_count=chance_count
+    )
     return cleaned.withColumn("n_removed", spans.total_length(F.col("removed")))
 
 

@@ -23,7 +23,13 @@ UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n\s*\n"}
 _STRETCH_SHARE = 0.7
 _BATCH_BYTES = 1 << 19
 _FOUND = pa.schema(
-    {"row": pa.int64(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}
+    {
+        "row": pa.int64(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "digest": pa.binary(),
+        "short": pa.bool_(),
+    }
 )
 
 
@@ -32,15 +38,18 @@ def remove_repeated_units(
     *,
     unit: str = "line",
     min_chars: int = 30,
+    chance_count: int = 1,
     passage_words: int = 0,
     rank: Column | None = None,
 ) -> DataFrame:
     """Keep each line or paragraph only where it occurs first, and cut it out everywhere else.
 
-    Units are compared after NFKC normalisation, case folding and collapsing white space. Those left
-    with fewer than ``min_chars`` characters repeat by chance and do not count. The first occurrence
-    is that of the lowest ``rank``, a number computed from the document's columns; ties go by id,
-    text hash and offset. Null ranks and ids come last.
+    Units are compared after NFKC normalisation, case folding and collapsing white space, and all
+    that are not blank count. The first occurrence is that of the lowest ``rank``, a number computed
+    from the document's columns; ties go by id, text hash and offset. Null ranks and ids come last.
+
+    A unit of fewer than ``min_chars`` characters is spared if the whole corpus has it no more than
+    ``chance_count`` times. By default that spares no repeat.
 
     A passage that was pasted into another line, or wrapped anew, shares no line with its source.
     With ``passage_words``, stretches of 70% of that many words are units too, compared without
@@ -60,18 +69,18 @@ def remove_repeated_units(
         raise ValueError("passage_words must not be negative")
     order = F.lit(0) if rank is None else rank
     units = keyed_texts(docs, order.cast("double").alias("rank")).mapInArrow(
-        partial(_digest_units, re.compile(UNIT_ENDS[unit]), max(min_chars, 1), passage_words),
-        "doc_id long, text_hash long, rank double, start int, end int, digest binary",
+        partial(_digest_units, re.compile(UNIT_ENDS[unit]), min_chars, passage_words),
+        "doc_id long, text_hash long, rank double, start int, end int, digest binary, short boolean",
     )
-    marked = spans.with_spans(texts(docs), _later_occurrences(units))
+    marked = spans.with_spans(texts(docs), _later_occurrences(units, chance_count))
     text, removed = F.col("row.text"), F.col("removed")
     left = F.when(F.size(removed) > 0, spans.bytes_outside(text, removed).cast("string"))
     return marked.select("row.doc_id", left.otherwise(text).alias("text"), removed)
 
 
 @keeps_only_result
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    repeated = _repeated(units)
+def _later_occurrences(units: DataFrame, chance_count: int) -> DataFrame:
+    repeated = _repeated(units, chance_count)
     place = F.struct(*KEY, "start")
     first = F.min_by(place, F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), place))
     firsts = materialize(repeated.groupBy("digest").agg(first.alias("first")))
@@ -81,12 +90,13 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _repeated(units: DataFrame) -> DataFrame:
+def _repeated(units: DataFrame, chance_count: int) -> DataFrame:
     """The units whose digest occurs again. Most do not, and are spared the ranking."""
     units = materialize(units)
-    counts = units.groupBy("digest").count()
-    shared = materialize(counts.where(F.col("count") > 1).select("digest"))
-    return units.join(shared, "digest", "semi")
+    counts = units.groupBy("digest", "short").count()
+    allowed = F.when(F.col("short"), chance_count).otherwise(1)
+    shared = materialize(counts.where(F.col("count") > allowed).select("digest"))
+    return units.drop("short").join(shared, "digest", "semi")
 
 
 def _digest_units(
@@ -110,13 +120,15 @@ def _whole_units(column: pa.Array, unit_end: re.Pattern, min_chars: int) -> pa.R
     return pa.record_batch(list(zip(*units)), schema=_FOUND) if units else None
 
 
-def _units(text: bytes, unit_end: re.Pattern, min_chars: int) -> Iterator[tuple[int, int, bytes]]:
+def _units(
+    text: bytes, unit_end: re.Pattern, min_chars: int
+) -> Iterator[tuple[int, int, bytes, bool]]:
     ends = (found.end() for found in unit_end.finditer(text))
     for start, end in pairwise(chain([0], ends, [len(text)])):
         unit = unicodedata.normalize("NFKC", text[start:end].decode(errors="replace"))
         normal = " ".join(unit.casefold().split())
-        if len(normal) >= min_chars:
-            yield start, end, xxh3_128_digest(normal.encode())
+        if normal:
+            yield start, end, xxh3_128_digest(normal.encode()), len(normal) < min_chars
 
 
 def _stretches(column: pa.Array, passage_words: int) -> pa.RecordBatch | None:
@@ -133,7 +145,7 @@ def _stretches(column: pa.Array, passage_words: int) -> pa.RecordBatch | None:
     words = memoryview(hashes)
     digests = [xxh3_128_digest(words[first : first + width]) for first in firsts.tolist()]
     places = (at - offsets[rows] for at in (starts[firsts], ends))
-    return pa.record_batch([rows, *places, digests], schema=_FOUND)
+    return pa.record_batch([rows, *places, digests, np.zeros(len(rows), bool)], schema=_FOUND)
 
 
 def _winnow(

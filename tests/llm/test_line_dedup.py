@@ -23,7 +23,7 @@ def brute_force(rows) -> list[tuple]:
         for line in re.findall("[^\n]*\n|[^\n]+", text or ""):
             normal = " ".join(unicodedata.normalize("NFKC", line).casefold().split())
             end = offset + len(line.encode())
-            if normal in seen and len(normal) >= 30:
+            if normal and normal in seen:
                 removed.append((offset, end))
             else:
                 kept.append(line)
@@ -115,6 +115,19 @@ def test_odd_rows(large_spark):
     assert_same_rows(plain(remove_repeated_units(documents(large_spark, rows))), brute_force(rows))
 
 
+def test_short_lines_go_too_and_blank_ones_stay(spark):
+    rows = [(n, f"own {n}\n\nAll rights reserved.\n") for n in range(20)]
+    docs = documents(spark, [*rows, (20, "x\n \nX")])
+    expected = [rows[0], *((n, f"own {n}\n\n") for n in range(1, 20)), (20, "x\n \n")]
+    assert_same_rows(remove_repeated_units(docs).select("doc_id", "text").collect(), expected)
+
+
+def test_only_lines_both_short_and_rare_are_spared_on_request(spark):
+    rows = [(1, f"Yes.\nMenu\n{FIRST}"), (2, f"Yes.\nMenu\n{FIRST}"), (3, "Menu")]
+    cleaned = remove_repeated_units(documents(spark, rows), chance_count=2)
+    assert dict(cleaned.select("doc_id", "text").collect()) == {1: rows[0][1], 2: "Yes.\n", 3: ""}
+
+
 def test_a_repeated_row_is_one_document_and_a_shared_id_is_not(spark):
     rows = [(1, FIRST), (1, FIRST), (2, f"a\n{SECOND}"), (2, f"b\n{SECOND}")]
     texts = [row.text for row in remove_repeated_units(documents(spark, rows)).collect()]
