@@ -93,7 +93,11 @@ def find_leaks(
     joined by hash. Matches at one offset between item and document form an alignment. It counts if
     its slots are consistent: in ``min_consistency`` of the substitutions or more, one value stands
     for one value throughout. A document holds an item once such alignments cover ``min_tokens`` of
-    its tokens, or all of a shorter one. A window that is mostly slots must match word for word.
+    its tokens, or all of a shorter one.
+
+    A window that is mostly slots extends an alignment by its template, but starts one only word for
+    word. In an item that has no other windows, those with a number and a plain word start one by
+    their template too. A bare row of numbers, or of names, with all new values is another text.
 
     Whole texts are searched, whatever their length, case and punctuation. Null and empty texts
     match nothing, nor do items of fewer than ``shortest_item`` tokens, which any text may hold by
@@ -116,7 +120,7 @@ def find_leaks(
     words = F.slice("tokens", F.col("position") + 1, F.col("width")).alias("words")
     found = materialize(reduce(DataFrame.union, hits).select(*KEY, "position", "hash", words))
     found = found.withColumn("wording", _wording(F.col("words"), templates(F.col("words"))))
-    alignments = _alignments(found.join(index, ["hash", "wording"]))
+    alignments = _alignments(_matches(by_key(found), index))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     changed = F.exists("slots", lambda slot: slot.was != slot.now)
     leaks = (
@@ -158,25 +162,36 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
 
     Names show only by their capitals, so copies in one case throughout have templates of their own.
     Windows are many times the size of their items, so even a small benchmark is dealt to all tasks.
+    ``written`` is the template of the window as written. An ``anchor`` starts alignments for an
+    item whose every window is mostly slots.
     """
     item = F.struct("item_id", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("text"))
     cased = F.array("tokens", *(_in_case("tokens", case) for case in (F.lower, F.upper, F.initcap)))
     width = F.least(F.lit(window), "item.size")
     first = F.col("item_position") + 1
+    positions = F.sequence(F.lit(0), F.col("item.size") - width)
+    dense = F.forall(positions, lambda at: _mostly_slots(F.slice("written", at + 1, width)))
+    worded = F.exists("written", lambda token: ~_is_slot(token))
     return (
         # Spark would skip a shuffle by the very columns that made the items distinct.
         spread(items, F.xxhash64("item_id", "tokens"))
-        .select(item.alias("item"), F.explode(F.array_distinct(cased)).alias("cased"))
+        .withColumns({"item": item, "written": templates(F.col("tokens"))})
+        .withColumn("dense", dense)
+        .withColumn("cased", F.explode(F.array_distinct(cased)))
         .withColumn("templates", templates(F.col("cased")))
-        .withColumn("item_position", F.explode(F.sequence(F.lit(0), F.col("item.size") - width)))
+        .withColumn("item_position", F.explode(positions))
         .select(
             "item",
             "item_position",
+            "dense",
+            F.slice("written", first, width).alias("written"),
             F.slice("cased", first, width).alias("item_words"),
             F.slice("templates", first, width).alias("template"),
         )
         .withColumns({"hash": F.xxhash64("template"), "width": F.size("template")})
         .withColumn("wording", _wording(F.col("item_words"), F.col("template")))
+        .withColumn("anchor", F.col("dense") & worded & F.array_contains("written", NUMBER))
+        .drop("dense")
     )
 
 
@@ -194,19 +209,57 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _matches(found: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs of windows that ``seed`` an alignment, and all others at the same ``offset``."""
+    # In a capitalised copy every word looks like a name, but only those written as names may vary.
+    same_words = F.forall(
+        F.zip_with("written", "words", lambda was, now: _is_slot(was) | (was == F.lower(now))),
+        lambda same: same,
+    )
+    by_template = found.where(F.col("wording") != 0).drop("wording")
+    anchored = by_template.join(index.where("anchor"), "hash").where(same_words)
+    seeds = (
+        found.join(index, ["hash", "wording"])
+        .unionByName(anchored)
+        .withColumn("offset", F.col("position") - F.col("item_position"))
+    )
+    extensions = (
+        seeds.select("key", "item", "offset")
+        .distinct()
+        .join(index.where(F.col("wording") != 0), "item")
+        .withColumn("position", F.col("item_position") + F.col("offset"))
+        .join(by_template, ["key", "position", "hash"])
+        .where(same_words)
+        .withColumn("seed", F.lit(False))
+    )
+    return seeds.withColumn("seed", F.lit(True)).unionByName(extensions)
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and offset: the tokens ``covered`` and how the ``slots`` changed."""
+    """Per document, item and offset: the tokens ``covered`` and how the ``slots`` changed.
+
+    An extended alignment also stands with its seeds alone, so that unrelated values beside a copy
+    cannot hide it.
+    """
     sides = {"was": _in_case("item_words", F.lower), "now": _in_case("words", F.lower)}
     aligned = matches.withColumns(sides).select(
-        *KEY,
+        "key.*",
         "item",
         "item_position",
-        (F.col("position") - F.col("item_position")).alias("offset"),
+        "offset",
+        "seed",
         F.posexplode(F.arrays_zip("template", "was", "now")).alias("step", "pair"),
     )
-    return aligned.groupBy(*KEY, "item", "offset").agg(
-        F.sort_array(F.collect_set(F.col("item_position") + F.col("step"))).alias("covered"),
-        F.collect_set(F.when(_is_slot(F.col("pair.template")), F.col("pair"))).alias("slots"),
+
+    def reading(counted: Column) -> Column:
+        covered = F.collect_set(F.when(counted, F.col("item_position") + F.col("step")))
+        slots = F.collect_set(F.when(counted & _is_slot(F.col("pair.template")), F.col("pair")))
+        return F.struct(F.sort_array(covered).alias("covered"), slots.alias("slots"))
+
+    return (
+        aligned.groupBy(*KEY, "item", "offset")
+        .agg(F.array(reading(F.lit(True)), reading(F.col("seed"))).alias("readings"))
+        .select(*KEY, "item", F.inline(F.array_distinct("readings")))
     )
 
 
@@ -217,12 +270,15 @@ def _consistency(slots: Column) -> Column:
 
 
 def _wording(words: Column, template: Column) -> Column:
-    """A further join key: the words of a window that is mostly slots, and 0 for all others.
+    """A further key for seeds: the words of a window that is mostly slots, and 0 for all others.
 
     Without it, every row of numbers in the corpus would meet every such row in the benchmark.
     """
-    slots = F.size(F.filter(template, _is_slot))
-    return F.when(2 * slots > F.size(words), F.xxhash64(_in_case(words, F.lower))).otherwise(0)
+    return F.when(_mostly_slots(template), F.xxhash64(_in_case(words, F.lower))).otherwise(0)
+
+
+def _mostly_slots(template: Column) -> Column:
+    return 2 * F.size(F.filter(template, _is_slot)) > F.size(template)
 
 
 def _in_case(words: Column | str, case: Callable[[Column], Column]) -> Column:

@@ -64,6 +64,34 @@ def test_changed_values_are_caught_if_the_slots_agree(large_spark, hashes_per_pa
     assert_same_rows(found.collect(), [(n, bool(cases[text][0]), *cases[text]) for n, text in rows])
 
 
+def test_questions_full_of_values_are_caught_with_other_values(large_spark):
+    intro, plain = prose("intro", 15), prose("plain", 20).split()
+    items = [
+        (1, "Tom ran 5 km in 30 minutes. How fast did he run?"),
+        (2, "What is the mean of 12, 15, 18, 21, 24, 27 and 30?"),
+        (3, "What is 12 + 15 + 18?"),
+        (4, f"{intro} 1 2 3 4 5 6 7 8 9 10"),
+        (5, " ".join(plain)),
+    ]
+    cases = {
+        "Sam ran 8 km in 45 minutes. How fast did he run?": ([1], 1.0, True),
+        f"{prose(1, 9)} What is the mean of 2, 3, 5, 7, 11, 13 and 17?": ([2], 1.0, True),
+        "So what is 7 + 9 + 40?": ([3], 1.0, True),
+        f"{intro} 11 12 13 14 15 16 17 18 19 20": ([4], 1.0, True),
+        f"{intro} 1 2 3 4 0 0 0 0 0 0": ([4], 19 / 25, False),
+    }
+    clean = [
+        "What is the mean of 2, 3, 5, 7, 7, 7 and 7?",
+        "the primes up to here are 2, 3, 5, 7, 11, 13 and 17",
+        "What is the mean of 2, 3, 5, 7, said nobody of 2, 3, 5, 7, 11, 13 and 17",
+        " ".join([*plain[:10], prose(2, 10)]).title(),
+    ]
+    cases |= dict.fromkeys(clean, ([], 0.0, False))
+    rows = [*enumerate(cases), (None, next(iter(cases)))]
+    found = flag_contaminated(documents(large_spark, rows), benchmark(large_spark, items))
+    assert_same_rows(found.collect(), [(n, bool(cases[text][0]), *cases[text]) for n, text in rows])
+
+
 def test_many_items_and_a_very_long_one(spark):
     items = [*((n, prose(f"item {n}", 20)) for n in range(100)), (100, prose("long item", 2000))]
     ending = " ".join(items[100][1].split()[-500:])
