@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farestage.operators.spreading import spread
 from farestage.scratch import keeps_only_result, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,10 +47,11 @@ def mine_block_rules(
 ) -> DataFrame:
     """Token combinations that mark unwanted URLs, from ``url`` and the boolean ``unwanted``.
 
-    FP-growth finds those of up to ``max_rule_tokens`` tokens in at least ``min_support`` of the
-    unwanted URLs, and in ``min_urls`` of them. Their number doubles with each token that such URLs
-    share, so a URL brings its ``mined_tokens`` most telling frequent tokens to the mining. Then
-    ``support`` (unwanted URLs) and ``confidence`` are counted on all tokens of all labelled URLs.
+    Rules have up to ``max_rule_tokens`` tokens that stand in at least ``min_support`` of the
+    unwanted URLs, and in ``min_urls`` of them. A token that is telling alone is a rule at once, and
+    FP-growth combines the others. Its work doubles with each token that URLs share, so where a URL
+    has more than ``mined_tokens`` its subsets are counted directly; that number decides only the
+    speed. ``support`` (unwanted URLs) and ``confidence`` are counted on all labelled URLs.
     A rule stays if it reaches ``min_confidence`` and no shorter rule blocks all that it does.
 
     One row per rule: its sorted ``tokens``, the rarest of them as ``token``, and the two figures.
@@ -69,32 +71,58 @@ def mine_block_rules(
     frequent = materialize(
         occurrences.groupBy("token").agg(*figures).where(F.col("support") >= least)
     )
-    ranked = F.sort_array(F.collect_list(F.struct(-confidence, "token")))["token"]
+    telling = confidence >= min_confidence
+    as_rule = ["tokens", "token", "support", confidence.alias("confidence")]
+    counted = frequent.withColumn("tokens", F.array("token"))
+    rules = counted.where(telling).select(as_rule)
     baskets = materialize(
-        occurrences.where("unwanted")
-        .join(frequent, "token")
-        .groupBy("url")
-        .agg(F.slice(ranked, 1, mined_tokens).alias("items"))
+        occurrences.join(frequent.where(~telling), "token", "semi")
+        .groupBy("url", "unwanted")
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .where(F.size("items") > 1)
     )
+    weighted = materialize(baskets.groupBy("items").agg(*figures))
+    # A frequent combination has this share of the short baskets, or else of the long ones.
     # Half a URL less, so that rounding cannot lose a combination that has just enough support.
+    share = min((least - 0.5) / max(baskets.where("unwanted").count(), 1), 1.0)
+    short = F.size("items") <= mined_tokens
     miner = FPGrowth(
-        minSupport=min((least - 0.5) / max(n_unwanted, 1), 1.0),
-        numPartitions=labelled.sparkSession.sparkContext.defaultParallelism,
-    )
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
-    candidates = materialize(
-        itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-        .join(frequent, "token")
-        .groupBy("tokens")
-        .agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
+        minSupport=share, numPartitions=labelled.sparkSession.sparkContext.defaultParallelism
     )
-    rules = materialize(
-        _matches(examples.drop("url"), candidates)
-        .groupBy("tokens", "token")
-        .agg(*figures)
-        .where((F.col("support") >= least) & (confidence >= min_confidence))
-        .select("tokens", "token", "support", confidence.alias("confidence"))
+    itemsets = miner.fit(baskets.where(F.col("unwanted") & short)).freqItemsets
+    of_short = materialize(
+        itemsets.where(F.size("items").between(2, max_rule_tokens)).select(
+            F.sort_array("items").alias("tokens")
+        )
     )
+    long = weighted.where(~short & (F.col("support") > 0))
+    least_in_long = share * (long.agg(F.sum("support")).first()[0] or 0)
+    subsets = _one_token_longer(long.withColumn("tokens", F.array().cast("array<string>")))
+    totals = [F.sum(name).alias(name) for name in ("support", "urls")]
+    for size in range(2, max_rule_tokens + 1):
+        # Only a frequent combination that is not yet a rule can grow into one.
+        growing = subsets.join(counted.where(~telling), "tokens", "semi")
+        subsets = _one_token_longer(spread(growing, F.xxhash64("tokens", "items")))
+        of_long = subsets.groupBy("tokens").agg(F.sum("support").alias("support"))
+        candidates = materialize(
+            of_long.where(F.col("support") >= least_in_long)
+            .select("tokens")
+            .union(of_short.where(F.size("tokens") == size))
+            .withColumn("token", F.explode("tokens"))
+            .join(frequent, "token")
+            .groupBy("tokens")
+            .agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
+        )
+        if candidates.isEmpty():
+            break
+        counted = materialize(
+            _matches(weighted.withColumnRenamed("items", "url_tokens"), candidates)
+            .groupBy("tokens", "token")
+            .agg(*totals)
+            .where(F.col("support") >= least)
+        )
+        rules = rules.union(counted.where(telling).select(as_rule))
+    rules = materialize(rules)
     within = _matches(rules.select("tokens", "tokens").toDF("whole", "url_tokens"), rules)
     redundant = within.where(F.col("tokens") != F.col("whole")).select("whole")
     return rules.join(redundant.toDF("tokens"), "tokens", "anti")
@@ -155,6 +183,15 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def _one_token_longer(subsets: DataFrame) -> DataFrame:
+    """Each subset's ``tokens`` with each of the ``items`` that follow them in its basket."""
+    return subsets.select("*", F.posexplode("items").alias("at", "token")).select(
+        F.array_append("tokens", F.col("token")).alias("tokens"),
+        F.slice("items", F.col("at") + 2, F.size("items")).alias("items"),
+        "support",
+    )
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join distinct rows to the rules that their ``url_tokens`` fulfil.
 

@@ -105,6 +105,23 @@ def test_a_long_shared_path_does_not_flood_the_mining(spark):
     assert {len(rule.tokens) for rule in mine(spark, rows).collect()} == {1}
 
 
+def test_no_rule_is_lost_in_long_urls(spark):
+    shared, alone = (prose(seed, 14).replace(" ", "/") for seed in (1, 2))
+    unwanted = {
+        f"{shared}/zfree/zpills": 3,
+        "zfree/zpills": 2,
+        f"{shared}/zwin/zcash/znow": 5,
+        alone: 5,
+    }
+    harmless = ["zfree", "zpills", "zwin/zcash", "zwin/znow", "zcash/znow"]
+    rows = [(f"http://a.test/{path}/{n}", True) for path in unwanted for n in range(unwanted[path])]
+    rows += [(f"http://a.test/{path}/{n}", False) for path in harmless for n in range(40)]
+    rows += [(f"http://a.test/{shared}/{path}/{n}", False) for path in harmless for n in range(3)]
+    rules = [["zfree", "zpills"], ["zcash", "znow", "zwin"], *([word] for word in alone.split("/"))]
+    expected = [([f"path:{word}" for word in rule], 5, 1.0) for rule in rules]
+    assert_same_rows(mine(spark, rows).drop("token").collect(), expected)
+
+
 def test_empty_tables_and_a_tie(spark):
     nothing, page = mine(spark, []), [(1, "http://a.b/")]
     assert nothing.collect() == [] and judge(spark, [], nothing, []).collect() == []
