@@ -3,15 +3,19 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import total
 from farestage.operators.joins import with_share
+from farestage.operators.spreading import spread
 from farestage.scratch import LoopScratch, materialize
 
+# The busiest neighbours of a stage that are tried first as a place to change. Decides only speed.
+LIKELY_CHANGES = 32
+
 _SEARCH = ["route_ucode", "start"]
 _TOTALS = ("n_tickets", "passengers", "earning")
 
@@ -25,10 +29,12 @@ def withdrawal_impact(tickets: DataFrame, route_stages: DataFrame) -> DataFrame:
     sold = tickets.groupBy(fields.ROUTE_CODE, *fields.STAGE_CODES).agg(
         F.count("*"), F.sum(ticket.passengers()), total(fields.AMOUNT)
     )
-    demand = sold.toDF(*direct.columns, *_TOTALS).join(direct, direct.columns, "left_semi")
+    sold = materialize(sold.toDF(*direct.columns, *_TOTALS))
+    # Spark takes ``direct`` to be as small as ``route_stages`` and would broadcast it.
+    demand = sold.join(direct.hint("merge"), direct.columns, "left_semi")
     only_route = F.when(F.count("*") == 1, F.min("route_ucode")).alias("only_route")
     rides = direct.groupBy(F.col("start").alias("stage"), "goal").agg(only_route)
-    judged = _with_fewest_rides(materialize(demand), materialize(rides))
+    judged = _with_fewest_rides(demand, materialize(rides))
     sums = (F.sum(name).alias(name) for name in _TOTALS)
     totals = materialize(judged.groupBy("route_ucode", "min_rides").agg(*sums))
     return with_share(totals, ["route_ucode"], "n_tickets", "ticket_share")
@@ -44,31 +50,102 @@ def _direct_rides(route_stages: DataFrame) -> DataFrame:
     )
 
 
-def _with_fewest_rides(waiting: DataFrame, rides: DataFrame) -> DataFrame:
-    """A breadth-first search per route and start, which ends once its last goal is one ride away.
+def _with_fewest_rides(demand: DataFrame, rides: DataFrame) -> DataFrame:
+    """The route and totals of each row of ``demand``, with its ``min_rides``.
 
     ``rides`` has a row per pair of stages however many routes serve it, and names the route only
-    where withdrawing that one would cut the pair.
+    where withdrawing that one would cut the pair. In a dense network nearly all pairs keep a direct
+    bus or a change at a busy stage, which is cheap to see. All the others are searched in full.
+    """
+    stages = materialize(_likely_changes(rides))
+    # Millions of rides compress so well that Spark would broadcast them for every step.
+    rides = rides.hint("merge")
+    pairs = demand.join(rides.withColumnRenamed("stage", "start"), ["start", "goal"])
+    for end in ("start", "goal"):
+        left = F.filter("changes", lambda ride: _still_runs(ride["only_route"]))["goal"]
+        pairs = (
+            pairs.join(stages.toDF(end, f"{end}_neighbours", "changes"), end)
+            .withColumn(f"{end}_changes", F.when(~_still_runs(F.col("only_route")), left))
+            .drop("changes")
+        )
+    one_change = F.arrays_overlap("start_changes", "goal_changes")
+    min_rides = F.when(_still_runs(F.col("only_route")), 1).when(one_change, 2).alias("min_rides")
+    quieter_first = F.when(
+        F.col("start_neighbours") <= F.col("goal_neighbours"), F.array("start", "goal")
+    ).otherwise(F.array("goal", "start"))
+    pairs = materialize(
+        pairs.select("route_ucode", *_TOTALS, min_rides, quieter_first.alias("ends"))
+    )
+    searched = _search_from_both_ends(pairs.where(F.col("min_rides").isNull()), rides)
+    return reduce(DataFrame.unionByName, searched, pairs.dropna(subset="min_rides").drop("ends"))
+
+
+def _likely_changes(rides: DataFrame) -> DataFrame:
+    """Each ``stage`` with its number of ``neighbours``, and its rides to those that have most."""
+    sizes = materialize(rides.groupBy("stage").agg(F.count("*").alias("neighbours")))
+    place = F.row_number().over(Window.partitionBy("stage").orderBy(F.desc("neighbours"), "goal"))
+    changes = (
+        rides.join(sizes.withColumnRenamed("stage", "goal"), "goal")
+        .withColumn("place", place)
+        .where(F.col("place") <= LIKELY_CHANGES)
+        .groupBy("stage")
+        .agg(F.collect_list(F.struct("goal", "only_route")).alias("changes"))
+    )
+    return sizes.join(changes, "stage")
+
+
+def _search_from_both_ends(pairs: DataFrame, rides: DataFrame) -> list[DataFrame]:
+    """A breadth-first search from both ``ends`` of each pair, until they meet or one is cut off.
+
+    A side holds only its outermost ``ring`` of stages and the ``inner`` one before it. Each step
+    widens the smaller ring, so riders stranded on a branch cost no search of the whole network.
     """
-    still_runs = ~F.col("only_route").eqNullSafe(F.col("route_ucode"))
-    starts = waiting.select(*_SEARCH, F.col("start").alias("stage")).distinct()
-    reached = starts.withColumn("rides", F.lit(0))
+
+    def side(end: Column, radius: Column, ring: Column, inner: Column) -> Column:
+        parts = {"start": end, "radius": radius, "ring": ring, "inner": inner}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def with_sides(rows: DataFrame, near: Column, far: Column) -> DataFrame:
+        return rows.select("route_ucode", *_TOTALS, near.alias("near"), far.alias("far"))
+
+    ends = (F.col("ends")[index] for index in (0, 1))
+    waiting = with_sides(pairs, *(side(end, F.lit(0), F.array(end), F.array(end)) for end in ends))
+    search, ring, far = [*_SEARCH, "radius"], F.col("ring"), F.col("far")
     judged, scratch = [], LoopScratch(rides.sparkSession)
     for n_rides in count(1):
-        frontier = reached.where(F.col("rides") == n_rides - 1)
-        if frontier.isEmpty():
-            stranded = waiting.withColumn("min_rides", F.lit(None).cast("int"))
-            return reduce(DataFrame.unionByName, judged, stranded)
-        last_rides = waiting.join(rides, "goal").where(still_runs)
-        arrived = last_rides.join(frontier, [*_SEARCH, "stage"], "left_semi")
-        arrived = materialize(arrived.select(waiting.columns).distinct())
-        judged.append(arrived.withColumn("min_rides", F.lit(n_rides)))
+        if waiting.isEmpty():
+            return judged
+        onward = (
+            waiting.select("route_ucode", "near.*")
+            .select(*search, F.explode("ring").alias("stage"))
+            .distinct()
+            .transform(spread, "stage")
+            .join(rides, "stage")
+            .where(_still_runs(F.col("only_route")))
+            .groupBy(search)
+            .agg(F.collect_set("goal").alias("onward"))
+        )
+        met = F.arrays_overlap(ring, "far.ring")
+        wider = side(F.col("start"), F.col("radius") + 1, ring, F.col("near.ring"))
+        smaller_first = F.when(F.size(ring) < F.size("far.ring"), F.array(wider, far)).otherwise(
+            F.array(far, wider)
+        )
         with scratch.step():
-            waiting = materialize(waiting.join(arrived, [*_SEARCH, "goal"], "left_anti"))
-            reached = reached.join(waiting, _SEARCH, "left_semi")
-            onward = reached.where(F.col("rides") == n_rides - 1).join(rides, "stage")
-            reached = materialize(
-                reached.union(onward.where(still_runs).select(*_SEARCH, "goal", F.lit(n_rides)))
-                .groupBy(*_SEARCH, "stage")
-                .agg(F.min("rides").alias("rides"))
+            widened = materialize(
+                waiting.select("*", "near.start", "near.radius")
+                .join(onward.hint("merge"), search, "left")
+                .withColumn("ring", F.array_except("onward", F.concat("near.ring", "near.inner")))
+                .select(
+                    "route_ucode",
+                    *_TOTALS,
+                    F.when(met, n_rides).alias("min_rides"),
+                    F.when(~met & (F.size(ring) > 0), smaller_first).alias("sides"),
+                )
             )
+        sides = F.col("sides")
+        judged.append(materialize(widened.where(sides.isNull()).drop("sides")))
+        waiting = with_sides(widened.where(sides.isNotNull()), sides[0], sides[1])
+
+
+def _still_runs(only_route: Column) -> Column:
+    return ~only_route.eqNullSafe(F.col("route_ucode"))

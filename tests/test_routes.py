@@ -1,14 +1,19 @@
 """Stage charts and route withdrawals against dense least squares and a plain search."""
 
+import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
 
+from farestage.operators import withdrawal
 from farestage.plans import planning
 from farestage.plans.sql import statement
+from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
+from tests.volumes import shuffled_bytes
 
 FACTS = f"({statement('ticket_facts')})"
 
@@ -38,6 +43,34 @@ def test_withdrawals(large_spark, data_dir):
     assert expected and {row[:2]: row.n_tickets for row in found} == expected
 
 
+def assert_withdrawals(spark, folder, routes: dict, sold: list) -> None:
+    listed = [(name, *stop, 0.0) for name, stages in routes.items() for stop in enumerate(stages)]
+    tickets = [made_up.ticket(route_code=r, origin_code=a, destination_code=b) for r, a, b in sold]
+    data_dir = made_up.write_tables(folder, tickets=tickets, route_stages=listed)
+    others = {route: [set(routes[name]) for name in routes if name != route] for route in routes}
+    expected = Counter((route, fewest_rides(others[route], *ends)) for route, *ends in sold)
+    found = planning.route_withdrawal_impact(spark, data_dir).collect()
+    assert {row[:2]: row.n_tickets for row in found} == expected
+
+
+def test_withdrawals_do_not_list_a_hubs_neighbours_for_every_route(large_spark, tmp_path):
+    routes = {f"R{n}": ["hub", *(f"{n}-{stop}" for stop in range(4))] for n in range(300)}
+    sold = [(name, "hub", stages[1]) for name, stages in routes.items()]
+    sold += [(name, goal, start) for name, start, goal in sold]
+    moved = shuffled_bytes(
+        large_spark, lambda: assert_withdrawals(large_spark, tmp_path, routes, sold)
+    )
+    assert moved < 4000 * len(routes)
+
+
+def test_withdrawals_find_the_changes_at_quiet_stages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(withdrawal, "LIKELY_CHANGES", 1)
+    chance, stages = random.Random(3), [str(code) for code in range(30)]
+    routes = {f"R{n}": chance.sample(stages, 4) for n in range(18)}
+    sold = [(name, *ends) for name in routes for ends in permutations(routes[name], 2)]
+    assert_withdrawals(spark, tmp_path, routes, sold)
+
+
 def test_stage_charts(large_spark, data_dir):
     rides = run_sql(
         data_dir,
