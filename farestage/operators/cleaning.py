@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farestage import fields
 from farestage.functions import parsing
+from farestage.operators import sieve
 
 # Stage codes are declared as integers but stay text, as they are in the route tables.
 INTEGER_FIELDS = tuple(
@@ -68,9 +69,19 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(is_complete())
 
 
+def split_copies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a copy and those that surely have none, with empty text as null."""
+    texts = raw.select(*map(raw_value, raw.columns))
+    return sieve.split_repeats(texts, [_quoted(name) for name in raw.columns])
+
+
 def drop_copies(raw: DataFrame) -> DataFrame:
-    """Keep one of the rows that are equal in every text. Empty text becomes null first."""
-    return raw.select(raw_row(raw.columns)).distinct().select("raw_row.*")
+    """Keep one of the rows that are equal in every text. Empty text becomes null first.
+
+    ``raw`` is read now. Only the rows that may have a copy are shuffled and compared.
+    """
+    repeats, singles = split_copies(raw)
+    return singles.union(repeats.select(raw_row(raw.columns)).distinct().select("raw_row.*"))
 
 
 def cast_integers(raw: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def standardize_dates(rows: DataFrame, pattern: str | None) -> DataFrame:
 def clean_tickets(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Typed, valid, de-duplicated tickets with all the columns of ``raw``.
 
-    This shuffles whole rows. A job that needs only some columns should use :func:`clean_columns`.
+    This stores whole rows. A job that needs only some columns should use :func:`clean_columns`.
     Dates that fit ``date_pattern`` are rewritten as ``yyyy-MM-dd``.
     """
     tickets = (

@@ -19,7 +19,8 @@ def redate(tickets: DataFrame, patterns: Sequence[str] = DATE_PATTERNS) -> DataF
 
     That is the first of ``patterns`` in which it is exactly written. Else it is ``trip``, if all of
     its trip's tickets with a date of their own have the same, and else ``undated``, which leaves
-    the text as it is. ``tickets`` is read twice, so it should be stored already.
+    the text as it is. ``tickets`` is read three times, so it should be stored already. Only those
+    without a date of their own are joined to their trips.
     """
     read = tickets.withColumn("own", F.coalesce(*map(_read_as, patterns)))
     own_day = F.col("own.day")
@@ -27,8 +28,10 @@ def redate(tickets: DataFrame, patterns: Sequence[str] = DATE_PATTERNS) -> DataF
     trips = materialize(read.groupBy(*fields.TRIP).agg(only_day.alias("trip_day")).dropna())
     source = F.when(F.col("trip_day").isNotNull(), "trip").otherwise(UNDATED)
     written = F.coalesce(F.coalesce(own_day, "trip_day").cast("string"), fields.DATE)
+    by_trip = read.where(F.col("own").isNull()).join(trips, list(fields.TRIP), "left")
     return (
-        read.join(trips, list(fields.TRIP), "left")
+        read.where(F.col("own").isNotNull())
+        .unionByName(by_trip, allowMissingColumns=True)
         .withColumn(fields.DATE, written)
         .select(*tickets.columns, F.coalesce("own.pattern", source).alias("date_source"))
     )

@@ -28,18 +28,18 @@ class CorrectedTickets:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, path: str) -> None:
-        clean = cleaning.clean_tickets(read_raw_tickets(spark, data_dir))
-        no_upload = F.lit(None).cast("long").alias("upload_id")
-        self._export = clean.select(*fields.ALL, no_upload, ticket.date())
+        self._raw = read_raw_tickets(spark, data_dir)
         self._version = export_version(spark, data_dir)
         self._received = read_table(spark, data_dir, "ticket_uploads")
-        self._tickets = StoredTable(spark, f"{path}/tickets", self._export.schema, "ticket_date")
+        schema = _exported(self._raw.limit(0)).schema
+        self._tickets = StoredTable(spark, f"{path}/tickets", schema, "ticket_date")
         schema = _versions(self._received).schema
         self._corrections = StoredTable(spark, f"{path}/corrections", schema, "arrival_day")
 
     def update(self) -> None:
         """Store the export if it has changed, and the uploads that are new."""
-        self._tickets.start_over(self._version, self._export)
+        if not self._tickets.has_applied(self._version):
+            self._tickets.start_over(self._version, _exported(self._raw))
         if pending := pending_days(self._received, self._corrections):
             versions = _versions(self._received.where(uploads.arrival_day().isin(*pending)))
             self._corrections.append(one_off("uploads"), materialize(versions), ["upload_id"])
@@ -73,5 +73,10 @@ class CorrectedTickets:
         return uploads.latest_of(named), list(pending.values())
 
 
+def _exported(raw: DataFrame) -> DataFrame:
+    no_upload = F.lit(None).cast("long").alias("upload_id")
+    return cleaning.clean_tickets(raw).select(*fields.ALL, no_upload, ticket.date())
+
+
 def _versions(received: DataFrame) -> DataFrame:
     return uploads.latest_uploads(received).select("*", uploads.arrival_day())
