@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import total
-from farestage.operators import cleaning
+from farestage.operators import cleaning, sieve
 from farestage.scratch import materialize
 
 
@@ -114,16 +114,21 @@ def loadable_tickets(raw: DataFrame, batch_day: Column) -> DataFrame:
     """Clean tickets as the append-only store keeps them.
 
     Each has its ``ticket_date``, the fingerprint by which later copies of its raw row are known,
-    and the earliest ``batch_day`` on which that row came.
+    and the earliest ``batch_day`` on which that row came. ``raw`` is read now.
     """
+    accepted = raw.where(cleaning.is_acceptable()).select(
+        *map(cleaning.raw_value, fields.ALL),
+        *cleaning.fingerprint(fields.ALL),
+        batch_day.alias("batch_day"),
+        ticket.date(),
+    )
+    repeats, singles = sieve.split_repeats(accepted, cleaning.FINGERPRINT)
+    copies = repeats.groupBy(*fields.ALL, *cleaning.FINGERPRINT, "ticket_date")
     return (
-        raw.where(cleaning.is_acceptable())
-        .select(*cleaning.fingerprint(fields.ALL), "*", batch_day.alias("batch_day"))
-        .fillna("", subset=fields.ALL)
-        .groupBy(*cleaning.FINGERPRINT, *fields.ALL)
-        .agg(F.min("batch_day").alias("batch_day"))
-        .select(*map(cleaning.clean_value, fields.ALL), *cleaning.FINGERPRINT, "batch_day")
-        .select("*", ticket.date())
+        singles.unionByName(copies.agg(F.min("batch_day").alias("batch_day")))
+        .transform(cleaning.cast_integers)
+        .transform(cleaning.cast_measures)
+        .transform(cleaning.standardize_stages)
     )
 
 

@@ -1,5 +1,7 @@
 """Jobs that load tickets and keep the stored ones up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +66,14 @@ def ticket_incremental_load(
     Days that it has already taken are skipped.
     """
     raw, version = read_raw_tickets(spark, data_dir), export_version(spark, data_dir)
-    exported = uploads.loadable_tickets(raw, F.lit(None).cast("date"))
+    exported = partial(uploads.loadable_tickets, batch_day=F.lit(None).cast("date"))
     path = output_path(spark, output_dir, "ticket_store")
-    store = StoredTable(spark, path, exported.schema, "ticket_date")
-    store.initialize(exported, version)
-    if not store.has_applied(version):
+    store = StoredTable(spark, path, exported(raw.limit(0)).schema, "ticket_date")
+    if store.is_new():
+        store.initialize(exported(raw), version)
+    elif not store.has_applied(version):
         known = store.read().where(F.col("batch_day").isNull())
-        gained = materialize(exported).join(known, list(cleaning.FINGERPRINT), "left_anti")
+        gained = materialize(exported(raw)).join(known, list(cleaning.FINGERPRINT), "left_anti")
         store.upsert(version, materialize(gained), cleaning.FINGERPRINT)
 
     received, day = read_table(spark, data_dir, "ticket_uploads"), uploads.arrival_day()

@@ -10,6 +10,8 @@ from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField,
 
 from farestage.filesystem import Location, locate
 from farestage.operators.joins import join_null_safe
+from farestage.operators.sieve import split_by_keys
+from farestage.scratch import materialize
 
 _VACANT = "vacant"
 
@@ -53,8 +55,17 @@ class StoredTable:
         return join_null_safe(self._partitions_of(rows), rows, self._address(key), "left_semi")
 
     def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``key`` is not yet in their partition."""
-        return join_null_safe(rows, self._partitions_of(rows), self._address(key), "left_anti")
+        """The ``rows`` whose ``key`` is not yet in their partition.
+
+        Of the table and of ``rows``, only what may have a match on the other side is shuffled.
+        """
+        if not self._data.exists():
+            return rows
+        address = self._address(key)
+        stored, _ = split_by_keys(self._partitions_of(rows).select(address), rows, address)
+        stored = materialize(stored)
+        doubtful, new = split_by_keys(rows, stored, address)
+        return new.union(join_null_safe(doubtful, stored, address, "left_anti"))
 
     def is_new(self) -> bool:
         """Whether no change has been completed yet."""

@@ -8,6 +8,7 @@ import pytest
 
 from farestage.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows
+from tests.volumes import shuffled_bytes
 
 MONDAY, TUESDAY, FRIDAY = (datetime.date(2023, 10, day) for day in (2, 3, 6))
 FIRST_ROWS = [("a", MONDAY, 1), (None, MONDAY, 2), ("a", TUESDAY, 3), ("b", None, 4)]
@@ -67,6 +68,17 @@ def test_an_append_skips_the_rows_that_are_there(table, rows):
     assert_same_rows(table.read().collect(), [*FIRST_ROWS, ("b", MONDAY, 5)])
 
 
+def test_a_small_append_does_not_shuffle_the_stored_keys(large_spark, tmp_path):
+    stored, arrived = (
+        large_spark.range(*span).selectExpr("md5(string(id)) AS name", "1 AS day")
+        for span in ((0, 20_000), (19_990, 20_010))
+    )
+    table = StoredTable(large_spark, str(tmp_path), stored.schema, "day")
+    table.initialize(stored)
+    assert shuffled_bytes(large_spark, lambda: table.append("late", arrived, ["name"])) < 20_000
+    assert table.read().count() == 20_010
+
+
 def test_a_stop_that_loses_a_partition_is_repaired_on_opening(
     table, reopen, rows, tmp_path, monkeypatch
 ):

@@ -13,6 +13,7 @@ TICKETS, TEXT_BYTES = 1000, 2000
 # Each job, how often it may shuffle all tickets, and the rows that it returns.
 CASES = [
     (quality.ticket_date_recovery, 0, 2),
+    (loading.ticket_incremental_load, 1, 2),
 ]
 
 
