@@ -14,6 +14,7 @@ TICKETS, TEXT_BYTES = 1000, 2000
 CASES = [
     (quality.ticket_date_recovery, 0, 2),
     (loading.ticket_incremental_load, 1, 2),
+    (loading.clean_tickets, 0, TICKETS),
 ]
 
 
