@@ -15,6 +15,7 @@ CASES = [
     (quality.ticket_date_recovery, 0, 2),
     (loading.ticket_incremental_load, 1, 2),
     (loading.clean_tickets, 0, TICKETS),
+    (report.ticket_report, 0, 6),
 ]
 
 
