@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestage.operators import activity
+from farestage.operators import activity, sieve
 from farestage.operators.cleaning import FINGERPRINT
 from farestage.scratch import materialize, scratch_scope
 from farestage.sources.stored_table import StoredTable
@@ -27,7 +27,12 @@ _PART = "part"
 def append_to(tickets: DataFrame, path: str, every: str | None = None) -> DataFrame:
     """Append arriving tickets to a table partitioned by day, each raw row once."""
     table = StoredTable(tickets.sparkSession, path, tickets.schema, SALE_DAY)
-    _run(tickets, lambda change, rows: table.append(change, rows, FINGERPRINT), path, every)
+
+    def append(change: str, batch: DataFrame) -> None:
+        repeats, singles = sieve.split_repeats(batch, FINGERPRINT, tickets.sparkSession)
+        table.append(change, singles.union(materialize(_distinct(repeats))), FINGERPRINT)
+
+    _run_batches(tickets, append, path, every)
     return table.read().drop(*FINGERPRINT, SALE_DAY)
 
 
@@ -122,14 +127,27 @@ def _run_without_copies(
 def _run(
     stream: DataFrame, store: Callable[[str, DataFrame], None], path: str, every: str | None
 ) -> None:
-    """Hand the distinct rows of each batch to ``store``, under a name that a replay has too."""
-    spark = stream.sparkSession
+    """Hand the distinct rows of each batch to ``store``."""
+
+    def store_distinct(change: str, batch: DataFrame) -> None:
+        store(change, materialize(_distinct(batch), stream.sparkSession))
+
+    _run_batches(stream, store_distinct, path, every)
+
+
+def _run_batches(
+    stream: DataFrame, store: Callable[[str, DataFrame], None], path: str, every: str | None
+) -> None:
+    """Hand each batch to ``store``, under a name that a replay has too."""
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
-        distinct = rows.select(F.struct("*").alias("row")).distinct().select("row.*")
-        with scratch_scope(spark):
-            store(f"batch-{batch_id}", materialize(distinct, spark))
+        with scratch_scope(stream.sparkSession):
+            store(f"batch-{batch_id}", rows)
 
     writer = stream.writeStream.foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{path}/checkpoint").awaitTermination()
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")

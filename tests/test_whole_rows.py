@@ -16,6 +16,7 @@ CASES = [
     (loading.ticket_incremental_load, 1, 2),
     (loading.clean_tickets, 0, TICKETS),
     (report.ticket_report, 0, 6),
+    (streams.stream_clean_tickets, 1, TICKETS),
 ]
 
 
