@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.fields import IDENTITY
 from farestage.functions import ticket
-from farestage.operators import cleaning, uploads
+from farestage.operators import cleaning, sieve, uploads
 from farestage.scratch import materialize
 from farestage.sources.stored_table import StoredTable, one_off
 from farestage.sources.tables import export_version, read_raw_tickets, read_table
@@ -49,7 +49,8 @@ class CorrectedTickets:
     def read(self) -> DataFrame:
         """The current tickets, each with the ``upload_id`` it came from, if any."""
         latest, _ = self._unfolded()
-        return uploads.apply_corrections(self.read_uncorrected(), latest)
+        named, others = sieve.split_by_keys(self.read_uncorrected(), latest, IDENTITY)
+        return others.union(uploads.apply_corrections(named, latest))
 
     def read_uncorrected(self) -> DataFrame:
         """The tickets as exported or, if that has been done, as last compacted."""

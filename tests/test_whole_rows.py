@@ -17,6 +17,7 @@ CASES = [
     (loading.clean_tickets, 0, TICKETS),
     (report.ticket_report, 0, 6),
     (streams.stream_clean_tickets, 1, TICKETS),
+    (loading.ticket_corrections_upsert, 1, TICKETS - 1),
 ]
 
 
