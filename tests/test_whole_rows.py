@@ -18,6 +18,7 @@ CASES = [
     (report.ticket_report, 0, 6),
     (streams.stream_clean_tickets, 1, TICKETS),
     (loading.ticket_corrections_upsert, 1, TICKETS - 1),
+    (steps.clean_tickets_read_back, 0, TICKETS),
 ]
 
 
