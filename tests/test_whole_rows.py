@@ -19,6 +19,7 @@ CASES = [
     (streams.stream_clean_tickets, 1, TICKETS),
     (loading.ticket_corrections_upsert, 1, TICKETS - 1),
     (steps.clean_tickets_read_back, 0, TICKETS),
+    (report.report_refresh, 1, 5),
 ]
 
 
