@@ -20,6 +20,7 @@ CASES = [
     (loading.ticket_corrections_upsert, 1, TICKETS - 1),
     (steps.clean_tickets_read_back, 0, TICKETS),
     (report.report_refresh, 1, 5),
+    (steps.distinct_rows, 0, TICKETS),
 ]
 
 
