@@ -102,10 +102,12 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
         .when(kms.isNull(), "unreadable_kms")
         .when(kms < 0, "negative_kms")
     )
+    repeats, singles = cleaning.split_copies(raw)
     distinct = (
-        raw.groupBy(cleaning.raw_row(raw.columns))
+        repeats.groupBy(cleaning.raw_row(raw.columns))
         .agg(F.count("*").alias("copies"))
         .select("raw_row.*", "copies")
+        .union(singles.withColumn("copies", F.lit(1)))
         .withColumn("fault", fault)
     )
     first_dropped = F.col("fault").isNull().cast("long")

@@ -21,6 +21,7 @@ CASES = [
     (steps.clean_tickets_read_back, 0, TICKETS),
     (report.report_refresh, 1, 5),
     (steps.distinct_rows, 0, TICKETS),
+    (quality.ticket_quarantine, 0, 2),
 ]
 
 
