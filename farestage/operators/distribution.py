@@ -8,11 +8,10 @@ from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import is_finite
 from farestage.operators.flows import PAIR
-from farestage.scratch import materialize
+from farestage.scratch import LoopScratch, materialize
 
 BALANCING_SWEEPS = 20
 
-_SWEEPS_PER_WRITE = 4
 _POWERS = ("origin_power", "destination_power", "distance_power")
 
 # A logarithm, or a unit mix of several, that varies less than this is constant but for rounding.
@@ -36,14 +35,15 @@ def balance_to_totals(
 
     def factors(end: str, scaled: DataFrame) -> DataFrame:
         reached = F.sum(F.col("stored_count") * F.col("factor"))
-        return scaled.groupBy(end).agg((F.max(f"{end}_total") / reached).alias("factor"))
-
-    scaled = cells.withColumn("factor", F.lit(1.0))
-    for sweep in range(1, sweeps + 1):
-        origins = factors("from_stage", scaled)
-        if sweep % _SWEEPS_PER_WRITE == 0 or sweep == sweeps:
-            origins = materialize(origins)
-        scaled = cells.join(factors("to_stage", cells.join(origins, "from_stage")), "to_stage")
+        factor = (F.max(f"{end}_total") / reached).alias("factor")
+        # Unless they are stored, Spark takes the factors for the larger side and broadcasts cells.
+        return materialize(scaled.groupBy(end).agg(factor))
+
+    scaled, scratch = cells.withColumn("factor", F.lit(1.0)), LoopScratch(cells.sparkSession)
+    for _ in range(sweeps):
+        with scratch.step():
+            origins = factors("from_stage", scaled)
+            scaled = cells.join(factors("to_stage", cells.join(origins, "from_stage")), "to_stage")
     balanced = F.col("stored_count") * (F.col("factor") * F.col("origin_factor"))
     return scaled.join(origins.toDF("from_stage", "origin_factor"), "from_stage").select(
         *PAIR, "stored_count", balanced.alias("balanced_count")

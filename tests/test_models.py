@@ -2,11 +2,13 @@
 
 import datetime
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farestage.operators import cleaning, destinations, distribution, profiles, reconciliation
 from farestage.plans import forecasts, planning, revenue, ridership
@@ -56,6 +58,22 @@ def test_balancing_equals_scaling_rows_and_columns_twenty_times(spark, data_dir)
     assert_same_rows(planning.od_growth_balancing(spark, data_dir).collect(), expected)
 
 
+def test_balancing_broadcasts_the_factors_and_never_the_pairs(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    counts = {(f"S{a}", f"S{b}"): 80 * a + b + 1 for a in range(80) for b in range(80)}
+    pairs = made_up.pair_counts(spark, counts)
+    stored = pairs.withColumnRenamed("ticket_count", "passenger_count")
+    assert distribution.balance_to_totals(stored, pairs, sweeps=4).count() == len(counts)
+    broadcast = re.findall(r"(?s)BroadcastExchange.*?FileScan parquet \[(.*?)\]", "".join(plans))
+    assert broadcast and not any("stored_count" in columns for columns in broadcast)
+
+
 def test_the_gravity_model_is_the_least_squares_fit(spark, data_dir):
     pairs = run_sql(
         data_dir,
