@@ -1,23 +1,36 @@
 """Activity in ticket time: boardings in sliding windows, and ticket machines' spells of selling."""
 
+from math import ceil, gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farestage import fields
 from farestage.functions import ticket
 from farestage.functions.arithmetic import total
+from farestage.operators.spreading import task_count
 
 SESSION_GAP_MINUTES = 30
 
 
 def sliding_boardings(tickets: DataFrame, minutes: int = 60, every: int = 15) -> DataFrame:
-    """Tickets and boardings per origin in overlapping windows."""
-    window = F.window("issue_time", f"{minutes} minutes", f"{every} minutes")
+    """Tickets and boardings per origin in overlapping windows.
+
+    Tickets are summed in slots that do not overlap first. A slot lies in several windows, so those
+    are summed only once they are dealt out, to as many times the usual number of tasks.
+    """
+    slot = F.window("issue_time", f"{gcd(minutes, every)} minutes")["start"].alias("slot")
+    start = F.window("slot", f"{minutes} minutes", f"{every} minutes")["start"]
+    key, sums = ("from_stage", "window_start"), ("n_tickets", "boardings")
     return (
         tickets.select(ticket.origin(), ticket.issue_time(), ticket.passengers())
-        .groupBy("from_stage", window)
+        .select("from_stage", slot, "passengers")
+        .groupBy("from_stage", "slot")
         .agg(F.count("*").alias("n_tickets"), F.sum("passengers").alias("boardings"))
-        .select("from_stage", F.col("window.start").alias("window_start"), "n_tickets", "boardings")
+        .select("from_stage", start.alias("window_start"), *sums)
+        .repartition(task_count(tickets.sparkSession) * ceil(minutes / every), *key)
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
 
