@@ -1,6 +1,7 @@
 """How much data a piece of work moves between its tasks."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -19,6 +20,11 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
                     found[file] = file.stat().st_size
         return found
 
-    earlier = sizes()
-    work()
-    return sum(size for file, size in sizes().items() if file not in earlier)
+    # Spark may free a shuffle's files before the work has ended, so they are watched meanwhile.
+    earlier, seen = sizes(), {}
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        running = thread.submit(work)
+        while wait([running], timeout=0.03).not_done:
+            seen |= sizes()
+    running.result()
+    return sum(size for file, size in (seen | sizes()).items() if file not in earlier)
