@@ -9,7 +9,7 @@ from farestage import fields
 from farestage.fields import AMOUNT, DATE, IDENTITY, PASSENGERS, ROUTE
 from farestage.functions import ticket
 from farestage.operators import cleaning, demand, uploads, validation
-from farestage.scratch import materialize, output_path
+from farestage.scratch import materialize, output_path, scratch_scope
 from farestage.sources.corrected_tickets import CorrectedTickets, pending_days
 from farestage.sources.outputs import require_apart, store_parquet
 from farestage.sources.stored_table import StoredTable, one_off
@@ -138,6 +138,7 @@ def daily_totals_backfill(
 
 
 def _clean_to_csv(raw: DataFrame, path: str, date_pattern: str | None) -> DataFrame:
-    tickets = store_parquet(cleaning.clean_tickets(raw, date_pattern), f"{path}.parquet")
+    with scratch_scope(raw.sparkSession):
+        tickets = store_parquet(cleaning.clean_tickets(raw, date_pattern), f"{path}.parquet")
     write_ticket_csv(tickets, path)
     return tickets

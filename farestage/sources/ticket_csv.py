@@ -12,6 +12,8 @@ from farestage.scratch import materialize
 _DIALECT = {"header": True, "quote": '"', "escape": "\\"}
 EXPORT_DIALECT = _DIALECT | {"charToEscapeQuoteEscaping": "\0"}
 
+COMPRESSION_SETTING = "spark.farestage.csv.compression"
+
 
 def read_ticket_csv(spark: SparkSession, path: str, names_from_header: bool = False) -> DataFrame:
     """Raw tickets from a CSV file, folder or glob, every field as text.
@@ -54,8 +56,11 @@ def write_ticket_csv(tickets: DataFrame, path: str) -> None:
     """Write tickets as a folder of headed CSV files that replaces any earlier output.
 
     Outer spaces are kept, since route names that differ in them are different routes.
+    Plain text is over ten times the size of the same tickets in Parquet, so the files are gzipped
+    unless the session's ``COMPRESSION_SETTING`` names another codec, or ``none``.
     """
-    tickets.write.options(**_DIALECT).csv(
+    compression = tickets.sparkSession.conf.get(COMPRESSION_SETTING, "gzip")
+    tickets.write.options(**_DIALECT, compression=compression).csv(
         path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
