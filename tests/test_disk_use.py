@@ -8,7 +8,7 @@ import pytest
 from pyarrow import parquet
 
 from farestage import fields, scratch
-from farestage.plans import loading
+from farestage.plans import loading, report
 from tests import made_up
 
 TICKETS = 2000
@@ -16,6 +16,7 @@ TICKETS = 2000
 # Each job, and how many Parquet tables of whole tickets it delivers.
 CASES = [
     (loading.clean_tickets, 1),
+    (report.ticket_report, 1),
 ]
 
 
