@@ -8,7 +8,7 @@ import pytest
 from pyarrow import parquet
 
 from farestage import fields, scratch
-from farestage.plans import loading, report
+from farestage.plans import loading, report, steps
 from tests import made_up
 
 TICKETS = 2000
@@ -17,6 +17,7 @@ TICKETS = 2000
 CASES = [
     (loading.clean_tickets, 1),
     (report.ticket_report, 1),
+    (steps.clean_tickets_read_back, 0),
 ]
 
 
