@@ -1,0 +1,58 @@
+"""Shuffle wide rows in compressed bundles, where every one of them has to move.
+
+Spark shuffles row by row, which takes several times the space of the same rows as Parquet.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import compute as pc
+from pyarrow import parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+# So many bytes of rows are gathered in a task before they are bundled by key.
+GATHERED_BYTES = 32 * 2**20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def rebalance_bundled(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with each ``key`` in one task, or in as few as its size allows.
+
+    For a key that many rows share, such as a date. Null is a key like any other.
+    """
+    limit = GATHERED_BYTES
+
+    def gather(batches: Batches) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= limit:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def compressed(table: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        pq.write_table(table, sink, compression="zstd", write_statistics=False)
+        return sink.getvalue().to_pybytes()
+
+    def bundle(batches: Batches) -> Batches:
+        for table in gather(batches):
+            ordered = table.sort_by(key)
+            keys, counts = pc.value_counts(ordered[key]).flatten()
+            spans = zip(pc.cumulative_sum(counts).to_pylist(), counts.to_pylist())
+            bundles = [compressed(ordered.slice(end - count, count)) for end, count in spans]
+            yield pa.record_batch([keys, pa.array(bundles, pa.binary())], ["key", "bundle"])
+
+    def unbundle(batches: Batches) -> Batches:
+        for batch in batches:
+            for value in batch["bundle"]:
+                yield from pq.ParquetFile(value.as_buffer()).iter_batches(use_threads=False)
+
+    schema = StructType().add("key", rows.schema[key].dataType).add("bundle", "binary")
+    bundled = rows.mapInArrow(bundle, schema).hint("rebalance", "key")
+    return bundled.mapInArrow(unbundle, rows.schema)

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField, StructType
 
 from farestage.filesystem import Location, locate
+from farestage.operators.bundles import rebalance_bundled
 from farestage.operators.joins import join_null_safe
 from farestage.operators.sieve import split_by_keys
 from farestage.scratch import materialize
+from farestage.session import overridden
 
 _VACANT = "vacant"
+# Rows with so many columns are worth compressing on the way to their partition.
+_WIDE_COLUMNS = 20
+# With only one file open at a time, each task would first sort its rows, and spill them.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class StoredTable:
@@ -146,10 +152,14 @@ class StoredTable:
 
     def _write(self, content: DataFrame, mode: str, partitions: str = "dynamic") -> None:
         """Write each partition as one file, or as few as its size allows."""
-        arranged = content.hint("rebalance", self._partition)
-        arranged.write.option("partitionOverwriteMode", partitions).parquet(
-            self._data.path, mode=mode, partitionBy=self._partition
-        )
+        if len(self._schema) >= _WIDE_COLUMNS:
+            arranged, settings = rebalance_bundled(content, self._partition), _WRITE_WITHOUT_SORTING
+        else:
+            arranged, settings = content.hint("rebalance", self._partition), {}
+        with overridden(content.sparkSession, settings):
+            arranged.write.option("partitionOverwriteMode", partitions).parquet(
+                self._data.path, mode=mode, partitionBy=self._partition
+            )
 
     def _load(self, folder: Location) -> DataFrame:
         schema = StructType([*self._schema, StructField(_VACANT, BooleanType())])

@@ -1,0 +1,42 @@
+"""Wide rows reach their partition unchanged, and take little space on the way."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from farestage.operators import bundles
+from farestage.sources.stored_table import StoredTable
+from tests.volumes import shuffled_bytes
+
+
+@pytest.mark.parametrize("gathered", [1, bundles.GATHERED_BYTES])
+@pytest.mark.parametrize("key", ["day", "bucket"])
+def test_bundled_rows_arrive_unchanged_and_by_key(spark, monkeypatch, gathered, key):
+    monkeypatch.setattr(bundles, "GATHERED_BYTES", gathered)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    # The last text is broken UTF-8, made up for the test.
+    rows = session.range(0, 300, numPartitions=2).selectExpr(
+        "date_add(DATE'0001-01-01', int(nullif(id % 7, 3))) AS day",
+        "nullif(id % 3, 1) AS bucket",
+        "array('', NULL, ' Ö ', string(X'FF'))[int(id % 4)] AS text",
+        "double(array('NaN', '-0.0', NULL, 'Infinity', '0.1')[int(id % 5)]) AS amount",
+    )
+    rows = rows.union(rows)
+    moved = bundles.rebalance_bundled(rows, key).withColumn("task", F.spark_partition_id())
+    found, expected = (side.withColumn("text", F.hex("text")).collect() for side in (moved, rows))
+    assert sorted(repr(row[:-1]) for row in found) == sorted(repr(row[:]) for row in expected)
+    assert len({(row[key], row.task) for row in found}) == len({row[key] for row in expected})
+
+
+def test_a_wide_table_is_stored_with_a_fraction_of_a_plain_shuffle(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(
+        "date_add(DATE'2023-10-01', int(id % 5)) AS day",
+        *(f"pmod(hash(id, {n}), 9) AS count_{n}" for n in range(36)),
+    )
+    table = StoredTable(spark, str(tmp_path), rows.schema, "day")
+    plain = rows.repartition("day").write.format("noop").mode("overwrite")
+    moved = shuffled_bytes(spark, lambda: table.start_over("export", rows))
+    assert moved < shuffled_bytes(spark, plain.save) / 3
+    assert sorted(table.read().collect()) == sorted(rows.collect())
+    assert len(list(tmp_path.glob("data/*/*.parquet"))) == 5
