@@ -18,8 +18,8 @@ from farestage.session import overridden
 _VACANT = "vacant"
 # Rows with so many columns are worth compressing on the way to their partition.
 _WIDE_COLUMNS = 20
-# With only one file open at a time, each task would first sort its rows, and spill them.
-_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Bundles unpack to many times their size, and a task should sort its rows without spilling.
+_TASK_SIZE, _BUNDLED_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
 
 
 class StoredTable:
@@ -152,11 +152,15 @@ class StoredTable:
 
     def _write(self, content: DataFrame, mode: str, partitions: str = "dynamic") -> None:
         """Write each partition as one file, or as few as its size allows."""
-        if len(self._schema) >= _WIDE_COLUMNS:
-            arranged, settings = rebalance_bundled(content, self._partition), _WRITE_WITHOUT_SORTING
+        spark, settings = content.sparkSession, {}
+        if len(self._schema) < _WIDE_COLUMNS:
+            arranged = content.hint("rebalance", self._partition)
         else:
-            arranged, settings = content.hint("rebalance", self._partition), {}
-        with overridden(content.sparkSession, settings):
+            arranged = rebalance_bundled(content, self._partition)
+            # If a write in another thread has set it, that one restores the session's own value.
+            if spark.conf.get(_TASK_SIZE, None) != _BUNDLED_TASK_SIZE:
+                settings = {_TASK_SIZE: _BUNDLED_TASK_SIZE}
+        with overridden(spark, settings):
             arranged.write.option("partitionOverwriteMode", partitions).parquet(
                 self._data.path, mode=mode, partitionBy=self._partition
             )
