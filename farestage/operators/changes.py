@@ -1,65 +1,99 @@
 """What corrections to the tickets change in the report."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farestage.functions.arithmetic import or_zero
+from farestage import fields
+from farestage.functions.arithmetic import or_zero, total
 from farestage.operators import demand, flows, forecast, kpis
 from farestage.scratch import materialize
 
-_SIDES = ("value_before", "value_after")
+_SIDES = ("before", "after")
+_VALUES = ("value_before", "value_after")
 
 
 @dataclass(frozen=True)
 class Summary:
-    """The three small tables that the whole report follows from."""
+    """The three small tables that the whole report follows from, before and after corrections.
+
+    Each row names its ``side``. Those of ``pairs`` on ``both`` sides add to either side's own.
+    """
 
     figures: DataFrame
     pairs: DataFrame
     daily: DataFrame
 
+    @property
+    def figures_after(self) -> DataFrame:
+        """The corrected tickets' four figures."""
+        return _of_side(self.figures, "after")
+
+    @property
+    def pairs_after(self) -> DataFrame:
+        """The corrected tickets' ``ticket_count`` per pair."""
+        counts = _of_side(self.pairs, "after", "both").groupBy(*flows.PAIR)
+        return counts.agg(F.sum("ticket_count").alias("ticket_count"))
+
+    @property
+    def daily_after(self) -> DataFrame:
+        """The corrected tickets' ``total_passengers`` per route and day."""
+        return _of_side(self.daily, "after")
+
+
+def by_side(**tables: DataFrame) -> DataFrame:
+    """The rows of all ``tables``, with their keyword as ``side``: before, after or both."""
+    labelled = (rows.withColumn("side", F.lit(side)) for side, rows in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
+
 
 def summarize(tickets: DataFrame) -> Summary:
-    """The summary of tickets, which are read three times and so should be stored already."""
-    steps = (kpis.network_kpis, flows.pair_counts, demand.daily_route_passengers)
-    return Summary(*(materialize(step(tickets)) for step in steps))
+    """The summary of clean tickets :func:`by_side`. Those on both sides are summed only once.
 
+    ``tickets`` is read twice, so it should be stored already.
+    """
+    # Figures and passengers are sums, so a route's day can stand in for all of its tickets.
+    route_days = materialize(
+        tickets.groupBy("side", fields.ROUTE, fields.DATE).agg(
+            *(F.sum(name).alias(name) for name in fields.PASSENGERS),
+            *(total(name).alias(name) for name in (fields.AMOUNT, fields.KMS)),
+        )
+    )
+    sums = {side: _of_side(route_days, side, "both") for side in _SIDES}
+    figures = {side: kpis.network_kpis(rows) for side, rows in sums.items()}
+    daily = {side: demand.daily_route_passengers(rows) for side, rows in sums.items()}
+    pairs = {side: flows.pair_counts(_of_side(tickets, side)) for side in (*_SIDES, "both")}
+    return Summary(*(materialize(by_side(**tables)) for tables in (figures, pairs, daily)))
 
-def differences(before: Summary, after: Summary) -> DataFrame:
+
+def differences(summary: Summary) -> DataFrame:
     """By ``section``: all four figures, and the pairs and routes that differ between the sides.
 
     A route differs if its series does in any day, even where its total of passengers does not.
     """
-    old, new = map(F.col, _SIDES)
-
-    def side_by_side(tables: list[DataFrame], *keys: str) -> DataFrame:
-        left, right = (table.toDF(*keys, side) for table, side in zip(tables, _SIDES))
-        return left.join(right, list(keys), "full")
+    old, new = map(F.col, _VALUES)
 
-    def section(name: str, rows: DataFrame) -> DataFrame:
+    def section(name: str, rows: DataFrame, item: str) -> DataFrame:
         to_stage = F.col("to_stage") if name == "pair" else F.lit(None).cast("string")
-        values = (F.col(side).cast("double") for side in _SIDES)
-        names = (F.lit(name).alias("section"), "item", to_stage.alias("to_stage"))
-        return rows.select(*names, *values)
-
-    figures = [side.figures.unpivot([], None, "item", "value") for side in (before, after)]
-    pairs = side_by_side([before.pairs, after.pairs], "item", "to_stage")
-    old_day, new_day = (F.when(value.isNotNull(), F.col("day")) for value in (old, new))
+        values = (F.col(value).cast("double") for value in _VALUES)
+        names = (F.col(item).alias("item"), to_stage.alias("to_stage"))
+        return rows.select(F.lit(name).alias("section"), *names, *values)
+
+    figures = summary.figures.unpivot("side", None, "figure", "value")
+    pairs = _side_by_side(summary.pairs, "ticket_count", *flows.PAIR)
+    daily = _side_by_side(summary.daily, "total_passengers", "route_name", "ticket_date")
+    old_day, new_day = (F.when(value.isNotNull(), F.col("ticket_date")) for value in (old, new))
     same_ends = F.array(F.min(old_day), F.max(old_day)) == F.array(F.min(new_day), F.max(new_day))
-    routes = (
-        side_by_side([before.daily, after.daily], "item", "day")
-        .groupBy("item")
-        .agg(
-            *(F.sum(side).alias(side) for side in _SIDES),
-            (same_ends & F.bool_and(or_zero(old) == or_zero(new))).alias("is_same"),
-        )
+    routes = daily.groupBy("route_name").agg(
+        *(F.sum(value).alias(value) for value in _VALUES),
+        (same_ends & F.bool_and(or_zero(old) == or_zero(new))).alias("is_same"),
     )
     return (
-        section("figure", side_by_side(figures, "item"))
-        .union(section("pair", pairs.where(~old.eqNullSafe(new))))
-        .union(section("route", routes.where(~F.col("is_same"))))
+        section("figure", _side_by_side(figures, "value", "figure"), "figure")
+        .union(section("pair", pairs.where(~old.eqNullSafe(new)), "from_stage"))
+        .union(section("route", routes.where(~F.col("is_same")), "route_name"))
     )
 
 
@@ -70,11 +104,24 @@ def renewed_forecasts(daily: DataFrame, earlier: DataFrame | None) -> DataFrame:
     digest = F.xxhash64(F.min("ticket_date"), F.max("ticket_date"), days)
     series = materialize(daily.groupBy("route_name").agg(digest.alias("series_digest")))
 
-    def fitted(routes: DataFrame) -> DataFrame:
-        models = forecast.fit_models(daily.join(routes, "route_name", "left_semi"))
-        return forecast.point_forecasts(models).join(series, "route_name")
+    def fitted(route_days: DataFrame) -> DataFrame:
+        return forecast.point_forecasts(forecast.fit_models(route_days)).join(series, "route_name")
 
     if earlier is None or "series_digest" not in earlier.columns:
-        return fitted(series)
-    changed = series.join(earlier, series.columns, "left_anti")
+        return fitted(daily)
+    routes = series.join(earlier, series.columns, "left_anti")
+    changed = daily.join(routes, "route_name", "left_semi")
     return fitted(changed).unionByName(earlier.join(series, series.columns, "left_semi"))
+
+
+def _of_side(rows: DataFrame, *sides: str) -> DataFrame:
+    return rows.where(F.col("side").isin(*sides)).drop("side")
+
+
+def _side_by_side(rows: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Each side's sum of ``measure`` per key; null where the side has no such row."""
+    sums = (
+        F.sum(F.when(F.col("side").isin(side, "both"), F.col(measure))).alias(value)
+        for side, value in zip(_SIDES, _VALUES)
+    )
+    return rows.groupBy(*keys).agg(*sums)

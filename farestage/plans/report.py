@@ -57,7 +57,7 @@ def ticket_report(
             lambda: materialize(demand.daily_route_passengers(tickets)),
         )
         chosen = demand.only_routes(daily, routes, "route_name")
-        return store(
+        tables = store(
             route_demand_forecast=lambda: forecast.point_forecasts(forecast.fit_models(chosen)),
             od_heatmap_cells=lambda: matrix.block(Block(start_row, end_row, start_col, end_col)),
             origin_stage_list=lambda: with_default_choice(matrix.origins),
@@ -66,6 +66,7 @@ def ticket_report(
                 _requests(spark, data_dir, routes), daily, matrix.pairs
             ),
         )
+        return dict(zip(tables, run_together(spark, *(table.count for table in tables.values()))))
 
     as_csv, as_tables = run_together(spark, store_tickets, store_results)
     counts = [{"table_name": name, "row_count": n} for name, n in (as_csv | as_tables).items()]
@@ -82,30 +83,35 @@ def report_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = CorrectedTickets(spark, data_dir, output_path(spark, output_dir, "report_tickets"))
     stored.update()
     columns = (ROUTE, DATE, *STAGES, TICKET_NO, *PASSENGERS, AMOUNT, KMS)
-    before = changes.summarize(stored.read_uncorrected())
-    after = changes.summarize(materialize(stored.read().select(*columns)))
-    matrix = PairGrid(after.pairs)
+    summary = changes.summarize(stored.read(columns, by_side=True))
+    matrix = PairGrid(summary.pairs_after)
     forecasts = locate(spark, output_path(spark, output_dir, "route_demand_forecast"))
     earlier = spark.read.parquet(forecasts.path) if (forecasts / "_SUCCESS").exists() else None
+
+    def renewed_forecasts() -> DataFrame:
+        renewed = changes.renewed_forecasts(summary.daily_after, earlier)
+        # Earlier forecasts are read from the folder that these replace.
+        return renewed if earlier is None else materialize(renewed)
+
     _store(
         spark,
         output_dir,
-        network_kpis=lambda: after.figures,
-        od_table=lambda: flows.pair_table(after.pairs),
+        network_kpis=lambda: summary.figures_after,
+        od_table=lambda: flows.pair_table(matrix.pairs),
         od_heatmap_cells=matrix.block,
         origin_stage_list=lambda: with_default_choice(matrix.origins),
-        route_demand_forecast=lambda: materialize(changes.renewed_forecasts(after.daily, earlier)),
+        route_demand_forecast=renewed_forecasts,
     )
-    return changes.differences(before, after)
+    return changes.differences(summary)
 
 
 def _store(
     spark: SparkSession, output_dir: str | None, **tables: Callable[[], DataFrame]
-) -> dict[str, int]:
-    """Build and store the tables side by side, and count the rows then found in each."""
+) -> dict[str, DataFrame]:
+    """Build and store the tables side by side, and return them as stored."""
 
-    def store(name: str) -> int:
-        return store_parquet(tables[name](), output_path(spark, output_dir, name)).count()
+    def store(name: str) -> DataFrame:
+        return store_parquet(tables[name](), output_path(spark, output_dir, name))
 
     return dict(zip(tables, run_together(spark, *(partial(store, name) for name in tables))))
 

@@ -1,6 +1,7 @@
 """The stored clean tickets, with the uploads that add to them, replace them and void them."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.fields import IDENTITY
 from farestage.functions import ticket
-from farestage.operators import cleaning, sieve, uploads
+from farestage.operators import changes, cleaning, sieve, uploads
 from farestage.scratch import materialize
 from farestage.sources.stored_table import StoredTable, one_off
 from farestage.sources.tables import export_version, read_raw_tickets, read_table
@@ -46,11 +47,23 @@ class CorrectedTickets:
             for batch in pending.values():
                 self._corrections.record(batch)
 
-    def read(self) -> DataFrame:
-        """The current tickets, each with the ``upload_id`` it came from, if any."""
-        latest, _ = self._unfolded()
-        named, others = sieve.split_by_keys(self.read_uncorrected(), latest, IDENTITY)
-        return others.union(uploads.apply_corrections(named, latest))
+    def read(self, columns: Sequence[str] = fields.ALL, *, by_side: bool = False) -> DataFrame:
+        """Each current ticket's identity, ``columns`` and the ``upload_id`` it came from, if any.
+
+        ``by_side`` adds the uncorrected tickets. A row's ``side`` is then ``before`` or ``after``
+        the corrections, or ``both`` if surely none of them names it.
+        """
+        unwanted = set(fields.ALL) - {*IDENTITY, *columns}
+        latest, _ = self._unfolded(*unwanted)
+        if by_side:
+            latest = materialize(latest)
+        stored = self.read_uncorrected().drop(*unwanted)
+        named, others = sieve.split_by_keys(stored, latest, IDENTITY)
+        if not by_side:
+            return others.union(uploads.apply_corrections(named, latest))
+        named = materialize(named)
+        corrected = materialize(uploads.apply_corrections(named, latest))
+        return changes.by_side(both=others, before=named, after=corrected)
 
     def read_uncorrected(self) -> DataFrame:
         """The tickets as exported or, if that has been done, as last compacted."""
@@ -65,9 +78,9 @@ class CorrectedTickets:
             for batch in batches:
                 self._tickets.record(batch)
 
-    def _unfolded(self) -> tuple[DataFrame, list[str]]:
+    def _unfolded(self, *unwanted: str) -> tuple[DataFrame, list[str]]:
         """The latest version of each ticket corrected since compaction, and those batches."""
-        versions = self._corrections.read()
+        versions = self._corrections.read().drop(*unwanted)
         pending = pending_days(versions, self._tickets)
         recent = versions.where(F.col("arrival_day").isin(*pending))
         named = versions.join(recent.select(*IDENTITY), list(IDENTITY), "left_semi")

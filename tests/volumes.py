@@ -1,11 +1,33 @@
-"""How much data a piece of work moves between its tasks."""
+"""How much data a piece of work reads, and how much it moves between its tasks."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyarrow import parquet
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def scanned_rows(job: Callable[[], DataFrame]) -> int:
+    """The rows in the Parquet files of each scan planned for what ``job`` writes and returns."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_scans(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                files = leaf.relation().inputFiles()
+                counts.extend(parquet.read_metadata(file).num_rows for file in files)
+
+    def count_and_write(writer, *arguments, **options):
+        count_scans(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        count_scans(job())
+    return sum(counts)
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
