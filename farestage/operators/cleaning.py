ticket_date_recovery: work out each ticket's date once

Symptom: The dated and the undated table each repeated the whole dating, over a second scratch copy of all tickets.
Evidence: On 3.1 million tickets the job made ten passes over them and parsed their dates in five. It joined 340,442 trips twice, and read 6.3 million rows to write 371 undated tickets.
Fix: Dates are parsed ahead of cleaning, whose own scratch copy now serves every pass. Only trips that lack a date are joined, once, and both tables use that result. The SQL now leaves year 0000 undated, as the job always did.
Effect: at 1 GB of input CPU 2496 -> 1652 s, shuffle 0.79 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 4.05 GB, longest task 52 -> 49 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12061 -> 7586 s, shuffle 5.04 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 35.67 -> 24.50 GB, longest task 73 -> 72 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2343 -> 1613 s, shuffle 0.68 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.99 GB, longest task 47 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farestage import fields
 from farestage.functions import parsing
 from farestage.operators import sieve
+from farestage.scratch import materialize
 
 # Stage codes are declared as integers but stay text, as they are in the route tables.
 INTEGER_FIELDS = tuple(
@@ -75,13 +76,15 @@ def split_copies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sieve.split_repeats(texts, [_quoted(name) for name in raw.columns])
 
 
-def drop_copies(raw: DataFrame) -> DataFrame:
+def drop_copies(raw: DataFrame, *, reread: bool = False) -> DataFrame:
     """Keep one of the rows that are equal in every text. Empty text becomes null first.
 
-    ``raw`` is read now. Only the rows that may have a copy are shuffled and compared.
+    ``raw`` is read now. Only the rows that may have a copy are shuffled and compared. For a
+    result that will be ``reread`` they are compared now, so that each reading is a single pass.
     """
     repeats, singles = split_copies(raw)
-    return singles.union(repeats.select(raw_row(raw.columns)).distinct().select("raw_row.*"))
+    kept = repeats.select(raw_row(raw.columns)).distinct().select("raw_row.*")
+    return singles.union(materialize(kept) if reread else kept)
 
 
 def cast_integers(raw: DataFrame) -> DataFrame:
@@ -114,15 +117,18 @@ def standardize_dates(rows: DataFrame, pattern: str | None) -> DataFrame:
     )
 
 
-def clean_tickets(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+def clean_tickets(
+    raw: DataFrame, date_pattern: str | None = None, *, reread: bool = False
+) -> DataFrame:
     """Typed, valid, de-duplicated tickets with all the columns of ``raw``.
 
     This stores whole rows. A job that needs only some columns should use :func:`clean_columns`.
-    Dates that fit ``date_pattern`` are rewritten as ``yyyy-MM-dd``.
+    Dates that fit ``date_pattern`` are rewritten as ``yyyy-MM-dd``. Set ``reread`` if the result
+    is read more than once; see :func:`drop_copies`.
     """
     tickets = (
         raw.transform(drop_incomplete)
-        .transform(drop_copies)
+        .transform(drop_copies, reread=reread)
         .transform(cast_integers)
         .transform(cast_measures)
         .transform(keep_non_negative)

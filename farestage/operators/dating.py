@@ -1,6 +1,8 @@
 """Dates for the tickets that lack a valid one, from other formats or the rest of their trip."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +16,44 @@ DATE_PATTERNS = ("yyyy-MM-dd", "dd/MM/yyyy")
 UNDATED = "undated"
 
 
+def with_own_date(tickets: DataFrame, patterns: Sequence[str] = DATE_PATTERNS) -> DataFrame:
+    """Add each ticket's own day as ``found_date`` and its pattern as ``date_source``, or nulls.
+
+    Both are text that follows from the date text alone, so raw tickets can take them through
+    cleaning, which finds the same copies.
+    """
+    own = F.coalesce(*map(_read_as, patterns))
+    return tickets.withColumns(
+        {"found_date": own["day"].cast("string"), "date_source": own["pattern"]}
+    )
+
+
 def redate(tickets: DataFrame, patterns: Sequence[str] = DATE_PATTERNS) -> DataFrame:
     """Write each ticket's date as ``yyyy-MM-dd``, and add the ``date_source`` it came from.
 
     That is the first of ``patterns`` in which it is exactly written. Else it is ``trip``, if all of
     its trip's tickets with a date of their own have the same, and else ``undated``, which leaves
-    the text as it is. ``tickets`` is read three times, so it should be stored already. Only those
-    without a date of their own are joined to their trips.
+    the text as it is. ``tickets`` is read three times, so it should be stored already, best
+    :func:`with_own_date` for the same patterns. Only those without a date of their own are joined
+    to their trips. They are stored now, so picking the undated ones reads no other ticket.
     """
-    read = tickets.withColumn("own", F.coalesce(*map(_read_as, patterns)))
-    own_day = F.col("own.day")
-    only_day = F.when(F.min(own_day) == F.max(own_day), F.min(own_day))
-    trips = materialize(read.groupBy(*fields.TRIP).agg(only_day.alias("trip_day")).dropna())
-    source = F.when(F.col("trip_day").isNotNull(), "trip").otherwise(UNDATED)
-    written = F.coalesce(F.coalesce(own_day, "trip_day").cast("string"), fields.DATE)
-    by_trip = read.where(F.col("own").isNull()).join(trips, list(fields.TRIP), "left")
+    source, day = F.col("date_source"), F.col("found_date").cast("date")
+    read = tickets if "found_date" in tickets.columns else with_own_date(tickets, patterns)
+    day_to_lend = F.when(F.bool_or(day.isNull()) & (F.min(day) == F.max(day)), F.min(day))
+    trips = read.groupBy(*fields.TRIP).agg(day_to_lend.cast("string").alias("found_date"))
+    by_trip = materialize(
+        read.where(source.isNull())
+        .drop("found_date")
+        .join(materialize(trips.dropna()), list(fields.TRIP), "left")
+        .withColumn("date_source", F.when(day.isNotNull(), "trip").otherwise(UNDATED))
+    )
+    # With the patterns named, Spark sees that a filter on another source needs none of these rows.
+    has_own_date = reduce(or_, (source == pattern for pattern in patterns))
     return (
-        read.where(F.col("own").isNotNull())
-        .unionByName(by_trip, allowMissingColumns=True)
-        .withColumn(fields.DATE, written)
-        .select(*tickets.columns, F.coalesce("own.pattern", source).alias("date_source"))
+        read.where(has_own_date)
+        .unionByName(by_trip)
+        .withColumn(fields.DATE, F.coalesce("found_date", fields.DATE))
+        .drop("found_date")
     )
 
 

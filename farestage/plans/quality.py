@@ -84,8 +84,9 @@ def ticket_date_recovery(
         output_path(spark, output_dir, name) for name in ("dated_tickets", "undated_tickets")
     )
     require_apart(spark, data_dir, folder, quarantine)
-    tickets = materialize(cleaning.clean_tickets(read_raw_tickets(spark, data_dir)))
-    redated = dating.redate(tickets, date_patterns)
+    # Cleaning stores its input, so dates that are read ahead of it are parsed only once.
+    raw = dating.with_own_date(read_raw_tickets(spark, data_dir), date_patterns)
+    redated = dating.redate(cleaning.clean_tickets(raw, reread=True), date_patterns)
     is_dated = F.col("date_source") != dating.UNDATED
     dated = store_parquet(redated.where(is_dated), f"{folder}/clean_tickets.parquet")
     return dating.totals_by_source(dated.union(store_parquet(redated.where(~is_dated), quarantine)))

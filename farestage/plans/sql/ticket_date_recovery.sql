@@ -4,7 +4,8 @@ WITH own AS (
         coalesce(
             ticket_date,
             try_strptime(regexp_extract(etd_ticket_date, '^\d\d/\d\d/\d{4}$'), '%d/%m/%Y')::DATE
-        ) AS own_day
+        ) AS written_day,
+        if(year(written_day) > 0, written_day, NULL) AS own_day
     FROM @ticket_facts
 ), trips AS (
     SELECT etd_waybill_no, etd_trip_no, min(own_day) AS trip_day
@@ -16,7 +17,7 @@ SELECT
     route_name,
     coalesce(own_day, trip_day) AS ticket_date,
     CASE
-        WHEN own.ticket_date IS NOT NULL THEN 'yyyy-MM-dd'
+        WHEN own_day = own.ticket_date THEN 'yyyy-MM-dd'
         WHEN own_day IS NOT NULL THEN 'dd/MM/yyyy'
         WHEN trip_day IS NOT NULL THEN 'trip'
         ELSE 'undated'

@@ -2,7 +2,8 @@
 
 import pytest
 
-from farestage.plans import report
+from farestage import fields
+from farestage.plans import quality, report
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import ticket, upload
@@ -55,3 +56,31 @@ def test_a_refresh_keeps_odd_tickets_on_their_own_side(large_spark, tmp_path):
     assert_same_rows(stored("network_kpis"), [(0.025, 40.0, 1600.0, 1.5)])
     pairs = [("A", "B", 2), ("A", "UNNUMBERED", 0), ("", "B", 1), ("N", "B", 1)]
     assert_same_rows(stored("od_table"), pairs)
+
+
+def test_date_recovery_passes_over_the_tickets_seven_times(spark, data_dir):
+    assert passes(quality.ticket_date_recovery, spark, data_dir) == 7
+
+
+def test_date_recovery_stores_each_odd_ticket_in_its_table(large_spark, tmp_path):
+    sold = [
+        *[(1, "1", "03/10/2023"), (1, "2", "")] * 2,
+        *((1, "2.0", None), (2, "3", "2023-10-03"), (2, "4", "2023-10-04"), (2, "5", "soon")),
+        *((None, "6", "2023-10-05"), (None, "7", None), (3, "8", "0000-01-01")),
+    ]
+    export = [ticket(waybill_no=1, trip_no=trip, ticket_no=n, date=day) for trip, n, day in sold]
+    refunded = ticket(waybill_no=1, trip_no=3, date="2023-10-06", amount=-1)
+    data_dir = made_up.write_tables(tmp_path / "in", tickets=[*export, refunded])
+    totals = quality.ticket_date_recovery(large_spark, data_dir, str(tmp_path))
+    assert_matches_sql(totals, data_dir, "ticket_date_recovery")
+
+    def stored(table: str) -> list:
+        rows = large_spark.read.parquet(str(tmp_path / table))
+        assert rows.columns == [*fields.ALL, "date_source"]
+        return rows.select(fields.TICKET_NO, fields.DATE, "date_source").collect()
+
+    own = [(n, f"2023-10-0{day}", "yyyy-MM-dd") for n, day in ((3, 3), (4, 4), (6, 5))]
+    recovered = [(1, "2023-10-03", "dd/MM/yyyy"), *[(2, "2023-10-03", "trip")] * 2]
+    assert_same_rows(stored("dated_tickets/clean_tickets.parquet"), own + recovered)
+    undated = [(5, "soon", "undated"), (7, None, "undated"), (8, "0000-01-01", "undated")]
+    assert_same_rows(stored("undated_tickets"), undated)

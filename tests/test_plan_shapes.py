@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farestage.cli import jobs
-from farestage.operators import cleaning, uploads, validation
+from farestage.operators import cleaning, dating, uploads, validation
 from tests.side_by_side import side_by_side
 
 JOBS = jobs()
@@ -93,6 +93,7 @@ def test_the_code_generated_for_whole_tickets_is_small_enough_to_be_compiled(spa
     )
     for rows in (
         cleaning.clean_tickets(raw),
+        dating.redate(cleaning.clean_tickets(dating.with_own_date(raw), reread=True)),
         validation.apply_declared_schema(raw),
         validation.dropped_rows(raw),
         uploads.latest_uploads(received),
