@@ -30,7 +30,11 @@ def append_to(tickets: DataFrame, path: str, every: str | None = None) -> DataFr
 
     def append(change: str, batch: DataFrame) -> None:
         repeats, singles = sieve.split_repeats(batch, FINGERPRINT, tickets.sparkSession)
-        table.append(change, singles.union(materialize(_distinct(repeats))), FINGERPRINT)
+        kept = _distinct(repeats)
+        # A new table reads the rows once. Later it reads them again to compare them with its own.
+        if not table.is_new():
+            kept = materialize(kept)
+        table.append(change, singles.union(kept), FINGERPRINT)
 
     _run_batches(tickets, append, path, every)
     return table.read().drop(*FINGERPRINT, SALE_DAY)

@@ -3,7 +3,7 @@
 import pytest
 
 from farestage import fields
-from farestage.plans import quality, report
+from farestage.plans import quality, report, streams
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import ticket, upload
@@ -84,3 +84,22 @@ def test_date_recovery_stores_each_odd_ticket_in_its_table(large_spark, tmp_path
     assert_same_rows(stored("dated_tickets/clean_tickets.parquet"), own + recovered)
     undated = [(5, "soon", "undated"), (7, None, "undated"), (8, "0000-01-01", "undated")]
     assert_same_rows(stored("undated_tickets"), undated)
+
+
+def test_a_first_batch_does_not_store_and_reread_its_copied_tickets(spark, tmp_path):
+    made_up.add_file(tmp_path, "tickets", [ticket(ticket_no=n // 2) for n in range(TICKETS)])
+    read = scanned_rows(lambda: streams.stream_clean_tickets(spark, str(tmp_path)))
+    marks = stored = TICKETS // 2
+    assert 0 < read <= 3 * TICKETS + 2 * marks + stored
+
+
+def test_odd_copies_are_stored_once_in_the_first_batch_and_later(large_spark, tmp_path):
+    undated, unnumbered = ticket(), ticket(**SALE, ticket_no="?")
+    first = [undated, ticket(date=""), ticket(origin="a"), ticket(kms=None), *[unnumbered] * 300]
+    later = [undated, unnumbered, *[ticket(**SALE)] * 2]
+    data_dir = made_up.write_tables(tmp_path)
+    for batch, n_stored in ((first, 3), (later, 4)):
+        made_up.add_file(data_dir, "tickets", batch)
+        stored = streams.stream_clean_tickets(large_spark, data_dir, data_dir)
+        assert_matches_sql(stored, data_dir, "clean_tickets")
+        assert stored.count() == n_stored
